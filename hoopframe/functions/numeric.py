@@ -65,3 +65,8 @@ def bin_number(value: str, low: str, high: str, n_bins: str | int) -> Column:
 def pearson(x: str, y: str) -> Column:
     """Aggregate: the correlation over rows with both values; null if either is constant."""
     return F.expr(f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))")
+
+
+def rmse(predicted: str, actual: str) -> Column:
+    """Aggregate: the root mean squared error."""
+    return F.expr(f"sqrt(avg(pow({predicted} - {actual}, 2)))")

@@ -1,0 +1,59 @@
+"""Principal components of the standardized features."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from hoopframe.columns import TEAM_SEASON
+from hoopframe.functions.numeric import dot_product, double_array
+from hoopframe.operators.correlation import product_means, to_numpy
+from hoopframe.operators.scaling import Scaler
+from hoopframe.sources.scratch import small_table
+
+SAME_SIZE = 1e-9
+
+
+@dataclass(frozen=True)
+class PrincipalComponents:
+    """Unit vectors, a row of ``loadings`` each, with the share of the variance along them."""
+
+    scaler: Scaler
+    loadings: np.ndarray
+    explained_shares: list[float | None]
+
+    @classmethod
+    def fit(cls, features: DataFrame, n_components: int) -> PrincipalComponents:
+        """Decompose the covariance matrix. Each vector's largest entry is made positive."""
+        scaler = Scaler.fit(features)
+        covariances = to_numpy(product_means(scaler.standardize(features), scaler.features))
+        variances, vectors = np.linalg.eigh(covariances)
+        loadings = vectors.T[::-1][:n_components].copy()
+        for vector in loadings:
+            leading = np.argmax(np.abs(vector) >= np.abs(vector).max() - SAME_SIZE)
+            vector *= np.sign(vector[leading])
+        total = np.trace(covariances)
+        greatest = np.maximum(variances[::-1][:n_components], 0)
+        return cls(scaler, loadings, [float(part / total) if total else None for part in greatest])
+
+    def scores(self, features: DataFrame) -> DataFrame:
+        """Each row's position along every component, as ``component_1`` and so on."""
+        return self.scaler.with_point(features).select(
+            *TEAM_SEASON,
+            *[
+                dot_product("point", double_array(vector)).alias(f"component_{number}")
+                for number, vector in enumerate(self.loadings, start=1)
+            ],
+        )
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per component and feature."""
+        rows = [
+            (index + 1, feature, loading, self.explained_shares[index])
+            for index, vector in enumerate(self.loadings.tolist())
+            for feature, loading in zip(self.scaler.features, vector, strict=True)
+        ]
+        schema = "component_no int, feature string, loading double, explained_share double"
+        return small_table(spark, rows, schema)

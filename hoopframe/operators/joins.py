@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BY_OPPONENT = {"season": "season", "opp_id": "team_id"}
+from hoopframe.columns import TEAM_SEASON
+
 NAME_COLUMNS = {
     "team_id": "team_name",
     "opp_id": "opp_name",
@@ -14,6 +15,14 @@ NAME_COLUMNS = {
 }
 
 
+def by_team(id_column: str) -> dict[str, str]:
+    """The ``lookup`` keys that find, in a table of team-seasons, the team named in a column."""
+    return {"season": "season", id_column: "team_id"}
+
+
+BY_OPPONENT = by_team("opp_id")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -52,3 +61,12 @@ def with_team_names(rows: DataFrame, teams: DataFrame) -> DataFrame:
             named = lookup(named, names, {column: "team_id"})
             ordered.append(NAME_COLUMNS[column])
     return named.select(ordered)
+
+
+def with_both_teams(games: DataFrame, team_seasons: DataFrame) -> DataFrame:
+    """The games whose teams both have a row, with those rows' columns as ``w_*`` and ``l_*``."""
+    figures = [name for name in team_seasons.columns if name not in TEAM_SEASON]
+    for side in ("w", "l"):
+        renamed = team_seasons.withColumnsRenamed({name: f"{side}_{name}" for name in figures})
+        games = lookup(games, renamed, by_team(f"{side}_team_id"), "inner")
+    return games

@@ -1,4 +1,4 @@
-"""Pairings of the members of a group, for the results that are defined per pairing."""
+"""Bringing the rows of a group together in tiles of bounded size, however large the group is."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,48 @@ from pyspark.sql import functions as F
 from hoopframe.operators.joins import lookup
 from hoopframe.sources.scratch import materialize
 
-BLOCK_SIZE = 256
+BLOCK_SIZE = 1024
+BLOCKS = ("_left_block", "_right_block")
+
+
+def in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    group: Sequence[str],
+    identity: Sequence[str],
+    block_size: int = BLOCK_SIZE,
+) -> tuple[DataFrame, DataFrame]:
+    """Copy both sides so that any left and right row of a group share exactly one tile.
+
+    Each side of a group is cut into blocks, and a tile is one left block with one right block,
+    keyed by the group and ``BLOCKS``. A group that fits one block is not copied at all.
+
+    Args:
+        identity: Columns of both sides that tell the rows of a group apart.
+    """
+    sizes = (
+        left.selectExpr(*group, "true AS is_left")
+        .union(right.selectExpr(*group, "false"))
+        .groupBy(*group)
+        .agg(
+            F.expr(f"ceil(count_if(is_left) / {block_size}) AS _left_blocks"),
+            F.expr(f"ceil(count_if(NOT is_left) / {block_size}) AS _right_blocks"),
+        )
+        .where("_left_blocks > 0 AND _right_blocks > 0")
+    )
+    # The work in a tile dwarfs its bytes, so the number of tasks must not be fitted to those.
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, sizes, group, "inner")
+            .withColumn(f"_{own}_block", F.pmod(F.xxhash64(*identity), f"_{own}_blocks"))
+            .withColumn(f"_{other}_block", F.expr(f"explode(sequence(0, _{other}_blocks - 1))"))
+            .select(*rows.columns, *BLOCKS)
+            .repartition(n_tasks, *group, *BLOCKS)
+        )
+
+    return spread(left, "left", "right"), spread(right, "right", "left")
 
 
 def pairings(
@@ -16,28 +57,15 @@ def pairings(
 ) -> DataFrame:
     """Every two members of a group once, with their columns as ``*_a`` and ``*_b``.
 
-    Meant for the teams of a bracket or the systems that rank a team. Should a group be large
-    all the same, it is cut into blocks, and each pair of blocks meets under a join key of its
-    own. No task then holds the group or writes all of its pairings.
+    Only for results that are defined per pairing: the teams of a bracket, or the systems that
+    rank a team.
 
     Args:
         member: The column that is unique within a group; the lesser member is ``a``.
     """
     stored = materialize(members)
-    sizes = stored.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
-    copies = lookup(stored, sizes, group, "inner").selectExpr(
-        *stored.columns,
-        f"pmod(xxhash64({member}), _blocks) AS _own",
-        "explode(sequence(0, _blocks - 1)) AS _other",
+    a, b = (
+        side.withColumnsRenamed({c: f"{c}_{suffix}" for c in members.columns if c not in group})
+        for side, suffix in zip(in_tiles(stored, stored, group, [member], block_size), "ab")
     )
-    tile = [*group, "_block_a", "_block_b"]
-    # The output dwarfs the input, so the number of tasks must not be fitted to the input's size.
-    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def side(own: str, other: str) -> DataFrame:
-        renamed = {name: f"{name}_{own}" for name in stored.columns if name not in group}
-        renamed |= {"_own": f"_block_{own}", "_other": f"_block_{other}"}
-        return copies.withColumnsRenamed(renamed).repartition(n_tasks, *tile)
-
-    paired = side("a", "b").join(side("b", "a"), tile).where(f"{member}_a < {member}_b")
-    return paired.drop("_block_a", "_block_b")
+    return a.join(b, [*group, *BLOCKS]).where(f"{member}_a < {member}_b").drop(*BLOCKS)

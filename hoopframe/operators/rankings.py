@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopframe.columns import TEAM_SEASON
-from hoopframe.operators.joins import lookup
+from hoopframe.operators.joins import by_team, lookup
 from hoopframe.operators.ordering import first_rows
 
 SEASON_DAY = ("season", "ranking_day_num")
+OUTCOME = ("season", "day_num", "w_team_id", "l_team_id")
 
 
 def published_before(rankings: DataFrame, cutoff_day: int) -> DataFrame:
@@ -72,16 +73,15 @@ def with_ranks_at_game_time(games: DataFrame, periods: DataFrame) -> DataFrame:
         in_force = F.expr(
             f"{side}_rank_day <= day_num AND (day_num < next_rank_day OR next_rank_day IS NULL)"
         )
-        keys = {"season": "season", f"{side}_team_id": "team_id"}
+        keys = by_team(f"{side}_team_id")
         games = lookup(games, held, keys, condition=in_force).drop("next_rank_day")
     return games
 
 
 def upsets(games: DataFrame, periods: DataFrame) -> DataFrame:
     """One row per distinct game that the worse-ranked of two ranked teams won."""
-    outcomes = games.select("season", "day_num", "w_team_id", "l_team_id").distinct()
     return (
-        with_ranks_at_game_time(outcomes, periods)
+        with_ranks_at_game_time(games.select(*OUTCOME).distinct(), periods)
         .where("w_rank > l_rank")
-        .selectExpr(*outcomes.columns, "w_rank", "l_rank", "bigint(w_rank) - l_rank AS rank_gap")
+        .selectExpr(*OUTCOME, "w_rank", "l_rank", "bigint(w_rank) - l_rank AS rank_gap")
     )

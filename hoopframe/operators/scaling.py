@@ -95,6 +95,11 @@ class Scaler:
         """Fill the gaps of every feature and turn it into z-scores."""
         return rows.withColumns({s.feature: F.expr(s.z_score_sql()) for s in self.scales})
 
+    def with_point(self, rows: DataFrame) -> DataFrame:
+        """Add ``point``, the array of the row's z-scores, and leave the features as they are."""
+        z_scores = ", ".join(scale.z_score_sql() for scale in self.scales)
+        return rows.withColumn("point", F.expr(f"array({z_scores})"))
+
 
 def null_report(rows: DataFrame, mean_filled: Collection[str] = MEAN_FILLED) -> DataFrame:
     """Each column's nulls before and after the mean fill, and the mean that it takes, if any."""

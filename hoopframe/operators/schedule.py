@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.columns import TEAM_SEASON
 from hoopframe.functions.basketball import game_key, margin
-from hoopframe.operators.joins import BY_OPPONENT, lookup
+from hoopframe.operators.joins import BY_OPPONENT, by_team, lookup, with_both_teams
 from hoopframe.sources.scratch import materialize
 
 TEAM_OPPONENT = (*TEAM_SEASON, "opp_id")
@@ -89,11 +89,8 @@ def against_common_opponents(team_games: DataFrame, matchups: DataFrame) -> Data
     ).selectExpr(*TEAM_OPPONENT, "struct(n_games, wins, lead, n_scored) AS record")
     distinct = matchups.select(*MATCHUP).distinct()
 
-    sized = distinct
-    for side in ("w", "l"):
-        sizes = records.groupBy(*TEAM_SEASON).agg(F.count("*").alias(f"{side}_size"))
-        sized = lookup(sized, sizes, {"season": "season", f"{side}_team_id": "team_id"}, "inner")
-    walked = sized.selectExpr(
+    sizes = records.groupBy(*TEAM_SEASON).agg(F.count("*").alias("size"))
+    walked = with_both_teams(distinct, sizes).selectExpr(
         *MATCHUP,
         "IF(w_size <= l_size, w_team_id, l_team_id) AS team_id",
         "IF(w_size <= l_size, l_team_id, w_team_id) AS other_id",
@@ -101,7 +98,7 @@ def against_common_opponents(team_games: DataFrame, matchups: DataFrame) -> Data
     shared = lookup(
         lookup(walked, records, TEAM_SEASON, "inner"),
         records.withColumnRenamed("record", "other_record"),
-        {"season": "season", "other_id": "team_id", "opp_id": "opp_id"},
+        {**by_team("other_id"), "opp_id": "opp_id"},
         "inner",
     )
 

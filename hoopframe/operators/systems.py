@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.columns import TEAM_SEASON
 from hoopframe.functions.numeric import pearson
-from hoopframe.operators.joins import lookup
+from hoopframe.operators.joins import by_team, lookup
 from hoopframe.operators.ordering import with_positions
 from hoopframe.operators.pairing import pairings
 from hoopframe.operators.rankings import SEASON_DAY, published_before, snapshot_days
@@ -58,15 +58,12 @@ def accuracy(lists: DataFrame, tourney_results: DataFrame) -> DataFrame:
     stored = materialize(lists)
     outcomes = tourney_results.groupBy("season", "w_team_id", "l_team_id").count()
     with_winner = lookup(
-        outcomes,
-        stored.withColumnRenamed("rank", "w_rank"),
-        {"season": "season", "w_team_id": "team_id"},
-        "inner",
+        outcomes, stored.withColumnRenamed("rank", "w_rank"), by_team("w_team_id"), "inner"
     )
     with_both = lookup(
         with_winner,
         stored.withColumnRenamed("rank", "l_rank"),
-        {"season": "season", "system_name": "system_name", "l_team_id": "team_id"},
+        {**by_team("l_team_id"), "system_name": "system_name"},
         "inner",
     )
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.columns import LABEL, TEAM_SEASON
 from hoopframe.functions.basketball import margin, seed_number
-from hoopframe.operators.joins import lookup
+from hoopframe.operators.joins import lookup, with_both_teams
 
 
 def field(tourney_seeds: DataFrame) -> DataFrame:
@@ -44,10 +44,7 @@ def in_played_seasons(rows: DataFrame, tourney_results: DataFrame) -> DataFrame:
 
 def seed_matchups(seeds: DataFrame, tourney_results: DataFrame) -> DataFrame:
     """For each pairing of two different seeds, how often the worse one won and the mean margin."""
-    games = tourney_results
-    for side in ("w", "l"):
-        numbers = seeds.selectExpr(*TEAM_SEASON, f"seed_number AS {side}_seed")
-        games = lookup(games, numbers, {"season": "season", f"{side}_team_id": "team_id"}, "inner")
+    games = with_both_teams(tourney_results, seeds.selectExpr(*TEAM_SEASON, "seed_number AS seed"))
     upset = F.col("w_seed") > F.col("l_seed")
     return (
         games.where("w_seed <> l_seed")

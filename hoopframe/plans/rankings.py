@@ -20,10 +20,9 @@ def rank_at_game_time(
 ) -> DataFrame:
     """Give every game the latest ranks that its two teams held on that day."""
     league = League.read(spark, data_dir, settings.seasons)
-    games = league.games.select("season", "day_num", "w_team_id", "l_team_id")
     periods = rankings.rank_periods(league.rankings, settings.ranking_system)
-    ranked = rankings.with_ranks_at_game_time(games, periods)
-    return ranked.select(*games.columns, "w_rank", "w_rank_day", "l_rank", "l_rank_day")
+    ranked = rankings.with_ranks_at_game_time(league.games, periods)
+    return ranked.select(*rankings.OUTCOME, "w_rank", "w_rank_day", "l_rank", "l_rank_day")
 
 
 def rank_movement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

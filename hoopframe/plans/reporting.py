@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopframe.functions.numeric import rmse
 from hoopframe.operators.scaling import null_report
 
 log = logging.getLogger(__name__)
@@ -41,3 +42,10 @@ def report_sample(rows: DataFrame, what: str) -> None:
     """Log the rows of the first few teams."""
     for row in rows.orderBy("season", "team_id").head(EXAMPLES_SHOWN):
         log.info("Sample of %s: %s", what, row.asDict())
+
+
+def report_errors(rows: DataFrame, actual: str, predicted: str, baseline: str) -> None:
+    """Log each season's root mean squared error of a prediction and of its baseline."""
+    errors = rows.groupBy("season").agg(rmse(predicted, actual), rmse(baseline, actual))
+    for season, error, baseline_error in sorted(errors.collect()):
+        log.info("Error of %s in %d: %.4f (baseline %.4f)", predicted, season, error, baseline_error)

@@ -42,26 +42,33 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the shared folder, and read them from there."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "scratch"))
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute the rows once, into the shared folder, and read them from there.
+
+    Args:
+        partition_by: A column on which later steps filter, so that each reads only its share.
+    """
+    path = new_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class LoopState:
     """The state of an iteration. Storing the next state removes the one before it."""
 
-    def __init__(self) -> None:
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._path: str | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store rows that may derive from the previous state, and read them back."""
-        path = new_folder(rows.sparkSession, "state")
-        stored = _write_and_read(rows, path)
+        path = new_folder(self._spark, "state")
+        rows.write.parquet(path)
         if self._path:
-            file_system, superseded = files.resolve(rows.sparkSession, self._path)
+            file_system, superseded = files.resolve(self._spark, self._path)
             file_system.delete(superseded, True)
         self._path = path
-        return stored
+        return self._spark.read.schema(rows.schema).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -69,8 +76,3 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

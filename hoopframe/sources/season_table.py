@@ -57,6 +57,11 @@ class SeasonTable:
         self.declare(rows.schema)
         return self.read()
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to those that are stored."""
+        self._writer(rows, "static").mode("append").partitionBy("season").save(self.path)
+        self.declare(rows.schema)
+
     def write_seasons(self, rows: DataFrame, seasons: Collection[int] | None) -> DataFrame:
         """Replace the given seasons, also those that have no rows now, and read them back.
 

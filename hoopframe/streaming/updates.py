@@ -5,14 +5,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoopframe.operators.updates import current_games
 from hoopframe.plans.intake import GAME_LEDGER, merge_into_ledger, open_ledger
+from hoopframe.settings import DEFAULTS, Settings
+from hoopframe.sources.league import in_seasons
 from hoopframe.streaming.feeds import Sink
 
 
-def apply_game_updates(updates: DataFrame, games: DataFrame, sink: Sink) -> StreamingQuery:
+def apply_game_updates(
+    updates: DataFrame, games: DataFrame, sink: Sink, settings: Settings = DEFAULTS
+) -> StreamingQuery:
     """Merge each batch of updates into the sink's game ledger, which starts as ``games``."""
     ledger = open_ledger(games, sink.folder)
     return sink.for_each_batch(
-        updates, GAME_LEDGER, lambda batch, _batch_id: merge_into_ledger(ledger, batch)
+        in_seasons(updates, settings.seasons),
+        GAME_LEDGER,
+        lambda batch, _batch_id: merge_into_ledger(ledger, batch),
     )
 
 

@@ -48,6 +48,13 @@ def by_key(result: DataFrame, *key: str) -> dict:
     return keyed
 
 
+def data_files(folder: Path, season: int) -> dict[Path, int]:
+    """The stored files of a season below a folder, with the times at which they were written."""
+    found = {path: path.stat().st_mtime_ns for path in folder.glob(f"*/season={season}/part-*")}
+    assert found
+    return found
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (f.name, f"list of {f.type.value_type}" if pa.types.is_list(f.type) else str(f.type))

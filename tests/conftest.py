@@ -1,11 +1,12 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from hoopframe import build_session
+from tests.leagues import odd_tables, write_league
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,44 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds the sample leagues sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_league(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_league(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """A function that sets session options until the end of the test."""
+    earlier = {}
+
+    def set_options(options: dict[str, str]) -> None:
+        for name, value in options.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield set_options
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def uncoalesced(configure: Callable[[dict[str, str]], None]) -> None:
+    """Keep every shuffle's partitions apart, as they would be for large tables."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

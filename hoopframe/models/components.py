@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopframe.columns import TEAM_SEASON
 from hoopframe.functions.numeric import dot_product, double_array
-from hoopframe.operators.correlation import product_means, to_numpy
+from hoopframe.operators.correlation import CorrelationMatrix
 from hoopframe.operators.scaling import Scaler
 from hoopframe.sources.scratch import small_table
 
@@ -26,9 +26,9 @@ class PrincipalComponents:
 
     @classmethod
     def fit(cls, features: DataFrame, n_components: int) -> PrincipalComponents:
-        """Decompose the covariance matrix. Each vector's largest entry is made positive."""
+        """Decompose the z-scores' covariance matrix. Each vector's largest entry is made positive."""
         scaler = Scaler.fit(features)
-        covariances = to_numpy(product_means(scaler.standardize(features), scaler.features))
+        covariances = CorrelationMatrix.of(features, scaler).values
         variances, vectors = np.linalg.eigh(covariances)
         loadings = vectors.T[::-1][:n_components].copy()
         for vector in loadings:

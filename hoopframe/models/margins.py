@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
-import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.columns import TEAM_SEASON
 from hoopframe.functions.basketball import margin, venue_sign
 from hoopframe.functions.numeric import double_sql, means
-from hoopframe.operators.correlation import product_means, to_numpy
 from hoopframe.operators.form import TEAM_DAY, means_before_each_day
 from hoopframe.operators.games import between_two_teams, to_team_games
 from hoopframe.operators.joins import by_team, lookup
@@ -18,10 +18,10 @@ from hoopframe.operators.updates import GAME_KEY
 # After this many games, a team's present season counts as much as its last one.
 GAMES_TO_TRUST = 5
 
-# The predictors, with the weights that they keep where there is nothing to learn from.
+# The predictors, with the weights that they keep where there is too little to learn from.
 DEFAULT_WEIGHTS = {"venue": 3.0, "form": 1.0, "fading_history": 0.5, "history": 0.0}
 TEAM_PREDICTORS = ("form", "fading_history", "history")
-PULL_TO_DEFAULTS = 1e-3
+FEWEST_EXAMPLES = 100
 
 
 def game_examples(games: DataFrame) -> DataFrame:
@@ -63,10 +63,11 @@ def game_examples(games: DataFrame) -> DataFrame:
 
 def fit_weights(examples: DataFrame) -> dict[str, float]:
     """The least-squares weight of each predictor, from one pass over the examples."""
-    products = to_numpy(product_means(examples, [*DEFAULT_WEIGHTS, "margin"]))
-    pull = PULL_TO_DEFAULTS * np.eye(len(DEFAULT_WEIGHTS))
-    targets = products[:-1, -1] + pull @ list(DEFAULT_WEIGHTS.values())
-    weights = np.linalg.solve(products[:-1, :-1] + pull, targets)
+    if examples.count() < FEWEST_EXAMPLES:
+        return DEFAULT_WEIGHTS
+    vectors = VectorAssembler(inputCols=list(DEFAULT_WEIGHTS), outputCol="features")
+    learner = LinearRegression(labelCol="margin", fitIntercept=False, solver="normal")
+    weights = learner.fit(vectors.transform(examples)).coefficients.toArray()
     return dict(zip(DEFAULT_WEIGHTS, weights.tolist(), strict=True))
 
 

@@ -1,6 +1,6 @@
 """Ridge regression of tournament wins on the features.
 
-Spark reduces the training rows to the mean products of their columns. Every penalty and every
+Spark reduces the training rows to the correlations of their columns. Every penalty and every
 choice of features can be solved from that one small matrix, so a search over settings reads the
 rows no more often than a single fit does.
 """
@@ -16,9 +16,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopframe.columns import LABEL, TEAM_SEASON
+from hoopframe.columns import FEATURES, LABEL, TEAM_SEASON
 from hoopframe.functions.numeric import as_double_array, dot_product, double_array, rmse
-from hoopframe.operators.correlation import product_means, to_numpy
+from hoopframe.operators.correlation import CorrelationMatrix
 from hoopframe.operators.joins import lookup
 from hoopframe.operators.scaling import Scaler
 from hoopframe.session import run_concurrently
@@ -122,25 +122,31 @@ class TrainingSummary:
     scaler: Scaler
     n_rows: int
     baseline: float
-    correlations: np.ndarray
+    correlations: CorrelationMatrix
     label_covariances: np.ndarray
 
     @classmethod
     def of(cls, training: DataFrame) -> TrainingSummary:
         """Summarize labelled feature rows. Fills and scales come from these rows alone."""
-        scaler = Scaler.fit(training)
-        n_rows, baseline = training.agg(F.count("*"), F.avg(LABEL)).first()
-        products = to_numpy(product_means(scaler.standardize(training), [*scaler.features, LABEL]))
-        return cls(scaler, n_rows, baseline or 0.0, products[:-1, :-1], products[:-1, -1])
+        with_label = Scaler.fit(training, [*FEATURES, LABEL])
+        *scales, label = with_label.scales
+        matrix = CorrelationMatrix.of(training, with_label).values
+        return cls(
+            scaler=Scaler(tuple(scales)),
+            n_rows=training.count(),
+            baseline=label.mean,
+            correlations=CorrelationMatrix(FEATURES, matrix[:-1, :-1]),
+            label_covariances=matrix[:-1, -1] * label.deviation,
+        )
 
     def fit(self, candidate: Candidate = DEFAULT_CANDIDATE) -> WinsModel:
         """Solve for the weights. Features that are left out get weight 0."""
-        strong = np.minimum(np.abs(self.correlations), 1) > candidate.correlation_threshold
-        kept = np.flatnonzero(~np.triu(strong, k=1).any(axis=0))
+        redundant = self.correlations.redundant(candidate.correlation_threshold)
+        kept = [index for index, name in enumerate(FEATURES) if name not in redundant]
         ridge = candidate.penalty / max(self.n_rows, 1) * np.eye(len(kept))
-        weights = np.zeros(len(self.label_covariances))
+        weights = np.zeros(len(FEATURES))
         weights[kept] = np.linalg.solve(
-            self.correlations[np.ix_(kept, kept)] + ridge, self.label_covariances[kept]
+            self.correlations.values[np.ix_(kept, kept)] + ridge, self.label_covariances[kept]
         )
         return WinsModel(self.scaler, self.baseline, tuple(weights.tolist()))
 

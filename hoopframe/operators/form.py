@@ -158,18 +158,16 @@ def means_before_each_day(team_games: DataFrame, figures: dict[str, str]) -> Dat
 def recent_win_rate_before_each_day(team_games: DataFrame, n: int) -> DataFrame:
     """For every day on which a team played, its win rate in the ``n`` games before that day.
 
-    Those games are among the last ``n`` of each of the ``n`` days before, which bounds the work.
+    Only the last ``n`` games of any day can count later, so a team's window is bounded by days.
     """
     order = [F.desc("opp_id"), F.desc("win")]
-    days = (
-        first_rows(team_games.select(*TEAM_SEASON, *PLAYING_ORDER), TEAM_DAY, order, n, "recency")
-        .groupBy(*TEAM_DAY)
-        .agg(F.collect_list(F.struct(*PLAYING_ORDER)).alias("games"))
-    )
-    days_before = Window.partitionBy(*TEAM_SEASON).orderBy("day_num").rowsBetween(-n, -1)
-    candidates = F.flatten(F.collect_list("games").over(days_before))
-    return days.withColumn("recent", latest_of(candidates, n)).select(
-        *TEAM_DAY, share_won("recent").alias("last10_win_rate")
+    games = first_rows(team_games.select(*TEAM_SEASON, *PLAYING_ORDER), TEAM_DAY, order, n, "place")
+    in_order = Window.partitionBy(*TEAM_SEASON).orderBy("day_num", F.desc("place"))
+    return (
+        games.withColumn("last10_win_rate", F.avg("win").over(in_order.rowsBetween(-n, -1)))
+        .withColumn("previous_day", F.lag("day_num").over(in_order))
+        .where("previous_day IS DISTINCT FROM day_num")
+        .select(*TEAM_DAY, "last10_win_rate")
     )
 
 
@@ -180,13 +178,3 @@ def pregame_form(metrics: DataFrame, recent_games: int) -> DataFrame:
         .join(recent_win_rate_before_each_day(metrics, recent_games), list(TEAM_DAY))
         .select(*TEAM_DAY, "n_prior", *FORM_MEANS, "last10_win_rate", "rest_days")
     )
-
-
-def latest_of(games: Column, n: int) -> Column:
-    """The last ``n`` entries, latest first, of an array of ``PLAYING_ORDER`` structs."""
-    return F.slice(F.sort_array(games, asc=False), 1, n)
-
-
-def share_won(games: str) -> Column:
-    """The share of wins in an array of ``PLAYING_ORDER`` structs; null if it is empty."""
-    return F.expr(f"try_divide(size(array_remove({games}.win, 0)), size({games}))")

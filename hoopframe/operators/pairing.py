@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.operators.joins import lookup
+from hoopframe.session import shuffle_partitions
 from hoopframe.sources.scratch import materialize
 
 BLOCK_SIZE = 1024
@@ -38,7 +39,7 @@ def in_tiles(
         .where("_left_blocks > 0 AND _right_blocks > 0")
     )
     # The work in a tile dwarfs its bytes, so the number of tasks must not be fitted to those.
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(left.sparkSession)
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (

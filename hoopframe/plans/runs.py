@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.plans.reporting import report_sample
-from hoopframe.plans.workflow import STAGES, Workflow
+from hoopframe.plans.workflow import STAGES, TEAM_STEPS, Workflow
 from hoopframe.session import run_concurrently
 from hoopframe.settings import DEFAULTS, Settings
 from hoopframe.sources import files
@@ -51,12 +51,13 @@ class StagedRun:
         """Build and replace every stage of the chosen seasons, and return their feature table."""
         seasons = _chosen_seasons(league, settings)
         self._write_receipts(seasons, "")
-        flow = Workflow(league, settings, stored=["averages", "adjusted", "snapshot", "win_rates"])
-        planned = {stage: flow.named(rows_of(flow)) for stage, rows_of in STAGES.items()}
+        flow = Workflow(league, settings, stored=TEAM_STEPS)
+        # The last stage is planned first, since it computes the stored steps side by side.
+        planned = {stage: flow.named(STAGES[stage](flow)) for stage in reversed(STAGES)}
         run_concurrently(
             self.spark,
             lambda stage: self.table(stage).write_seasons(planned[stage], settings.seasons),
-            planned,
+            STAGES,
         )
         self._write_receipts(seasons, _receipt(settings))
         return self.table(FEATURE_STAGE).read(seasons)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from functools import cached_property
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,27 +14,38 @@ from hoopframe.columns import (
     FEATURE_TABLE,
     GAME_METRICS,
     TEAM_GAME,
+    TEAM_SEASON,
 )
 from hoopframe.operators import features, form, games, rankings, strength, tournament
-from hoopframe.operators.joins import with_team_names
+from hoopframe.operators.joins import lookup, with_team_names
+from hoopframe.session import run_concurrently
 from hoopframe.settings import DEFAULTS, Settings
 from hoopframe.sources.league import League
 from hoopframe.sources.scratch import materialize
 
+TEAM_STEPS = ("averages", "adjusted", "snapshot", "win_rates")
+
 
 class Workflow:
     """The steps of the feature build. Each is planned when first asked for, for all seasons.
 
     Args:
-        stored: The team-level steps to compute once and keep, because several others read them.
+        stored: Those of the ``TEAM_STEPS`` to compute once and keep for all that read them.
+        field_only: Set only the tournament teams' games against their opponents' averages.
     """
 
     def __init__(
-        self, league: League, settings: Settings = DEFAULTS, stored: Collection[str] = ()
+        self,
+        league: League,
+        settings: Settings = DEFAULTS,
+        stored: Collection[str] = (),
+        *,
+        field_only: bool = False,
     ) -> None:
         self.league = league.only(settings.seasons)
         self.settings = settings
         self._stored = stored
+        self._field_only = field_only
 
     @classmethod
     def read(
@@ -50,8 +62,8 @@ class Workflow:
     def for_features(
         cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     ) -> Workflow:
-        """The same, for jobs that need the features, which read the season averages twice."""
-        return cls.read(spark, data_dir, settings, stored=["averages"])
+        """The same, for jobs that need the features but none of the steps before them."""
+        return cls(League.read(spark, data_dir), settings, TEAM_STEPS, field_only=True)
 
     @cached_property
     def games(self) -> DataFrame:
@@ -81,7 +93,10 @@ class Workflow:
     @cached_property
     def matched_games(self) -> DataFrame:
         """The team-games with the opponent's season means."""
-        return strength.with_opponent_averages(self.metrics, self.averages)
+        own = self.metrics
+        if self._field_only:
+            own = lookup(own, self.field, TEAM_SEASON, "left_semi")
+        return strength.with_opponent_averages(own, self.averages)
 
     @cached_property
     def differentials(self) -> DataFrame:
@@ -124,9 +139,10 @@ class Workflow:
     @cached_property
     def unrounded_features(self) -> DataFrame:
         """The 59 features of every tournament team that has played."""
-        return features.join_features(
-            self.seeds, self.averages, self.adjusted, self.win_rates, self.snapshot
+        adjusted, win_rates = run_concurrently(
+            self.team_games.sparkSession, call, [lambda: self.adjusted, lambda: self.win_rates]
         )
+        return features.join_features(self.seeds, self.averages, adjusted, win_rates, self.snapshot)
 
     @cached_property
     def features(self) -> DataFrame:

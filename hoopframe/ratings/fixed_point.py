@@ -1,4 +1,7 @@
-"""Solving equations in which each team's value depends on the values of its opponents.
+"""Solving equations in which each team's values depend on the values of its opponents.
+
+The links between teams are partitioned by opponent once. A step then ships the teams' values to
+the links, and partly summed terms back.
 
 Plain substitution crawls where a few teams play mostly each other. Each step therefore starts
 from the blend of the last few results whose changes best cancel (Anderson acceleration; Walker
@@ -8,108 +11,142 @@ and Ni, 2011). The blend needs only a few sums, which are observed while the ste
 import logging
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from itertools import combinations_with_replacement
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from hoopframe.columns import TEAM_SEASON
 from hoopframe.functions.numeric import double_sql
 from hoopframe.operators.joins import BY_OPPONENT, lookup
-from hoopframe.sources.scratch import LoopState
+from hoopframe.session import shuffle_partitions
+from hoopframe.sources.scratch import LoopState, materialize
 
 log = logging.getLogger(__name__)
 
 BLENDED_STEPS = 8
 MAX_STEPS = 500
 
+# The links to a team that has met more opponents than this are salted over several join keys.
+LINKS_PER_KEY = 10_000
+SALTED_OPPONENT = ("season", "opp_id", "salt")
+
 
 @dataclass(frozen=True)
 class Equations:
     """A system of equations as SQL expressions.
 
     Attributes:
-        terms: What each link adds to the named sums of its node. A term sees the link's columns
-            and ``opp_value``, and with ``uses_own_value`` also ``own_value``.
-        update: A node's next value, from its columns, its ``value`` and those sums.
-        error: An aggregate that bounds how far ``value`` is from the solution. It also sees
-            ``change``, the next value minus the present one.
+        terms: What each link adds to the named sums of its team. A term sees the link's columns
+            and ``opp_<unknown>``, and with ``uses_own_values`` also ``own_<unknown>``.
+        updates: The next value of each unknown, from the team's columns and those sums.
+        error: An aggregate that bounds how far the present values are from the solution. It also
+            sees ``<unknown>_change``, the next value minus the present one.
         tolerance: The error at which to stop.
-        weight: How much a node's change counts when steps are blended.
-        opponent: The link columns that name the other node, mapped to the nodes' key.
+        weight: How much a team's changes count when steps are blended; the same at every step.
     """
 
     terms: Mapping[str, str]
-    update: str
+    updates: Mapping[str, str]
     error: str
     tolerance: float
     weight: str = "1"
-    uses_own_value: bool = False
-    opponent: Mapping[str, str] = field(default_factory=BY_OPPONENT.copy)
+    uses_own_values: bool = False
 
 
 def solve(
-    nodes: DataFrame, links: DataFrame, equations: Equations, max_steps: int = MAX_STEPS
+    teams: DataFrame, links: DataFrame, equations: Equations, max_steps: int = MAX_STEPS
 ) -> DataFrame:
-    """The nodes with their starting ``value`` replaced by one that meets the tolerance.
+    """The teams with the starting values of their unknowns replaced by ones within tolerance.
 
     Args:
-        nodes: One row per unknown.
-        links: A stored table with at least one row for every node, under the node's key.
+        teams: One row per team and season.
+        links: A stored table with one row per team, opponent and season, from both sides.
 
     Raises:
         ArithmeticError: The tolerance was not met. An unfinished result is never returned.
     """
-    state = LoopState(nodes.sparkSession)
-    current = state.advance(nodes)
+    salts = links.groupBy(*TEAM_SEASON).agg(F.ceil(F.count("*") / LINKS_PER_KEY).alias("n_salts"))
+    start = materialize(teams.join(salts, list(TEAM_SEASON)))
+    by_opponent = (
+        lookup(links, start.select(*TEAM_SEASON, "n_salts"), BY_OPPONENT)
+        .select(*links.columns, F.pmod(F.xxhash64("team_id"), "n_salts").alias("salt"))
+        .repartition(shuffle_partitions(links.sparkSession), *SALTED_OPPONENT)
+        .sortWithinPartitions(*SALTED_OPPONENT)
+        .persist()
+    )
+    try:
+        if not by_opponent.count():
+            return teams
+        return _iterate(start, by_opponent, equations, max_steps).select(teams.columns)
+    finally:
+        by_opponent.unpersist()
+
+
+def _iterate(teams: DataFrame, links: DataFrame, equations: Equations, max_steps: int) -> DataFrame:
+    """Run the steps. The results and changes of the last few are kept in rotating slots."""
+    state = LoopState(teams.sparkSession)
+    products = np.zeros((BLENDED_STEPS, BLENDED_STEPS))
     for step in range(max_steps):
-        slots = range(min(step + 1, BLENDED_STEPS))
-        pairs = list(combinations_with_replacement(slots, 2))
-        products = ", ".join(f"sum({equations.weight} * change_{i} * change_{j})" for i, j in pairs)
+        slot, n_slots = step % BLENDED_STEPS, min(step + 1, BLENDED_STEPS)
+        new_products = ", ".join(_product(equations, slot, other) for other in range(n_slots))
         observation = Observation()
-        stored = state.advance(
-            _substitute(current, links, equations, slot=step % BLENDED_STEPS)
-            .observe(
-                observation,
-                F.expr(f"coalesce({equations.error}, 0) AS error"),
-                F.expr(f"array({products}) AS products"),
-            )
-            .drop("change", *equations.terms)
+        stepped = _substitute(teams, links, equations, slot).observe(
+            observation, F.expr(f"array({equations.error}, {new_products}) AS sums")
         )
-        observed = observation.get
-        log.debug("Step %d leaves an error of %g", step + 1, observed["error"])
-        if observed["error"] <= equations.tolerance:
-            return stored.select(nodes.columns)
-        if not math.isfinite(observed["error"]):
+        changes = [f"{unknown}_change" for unknown in equations.updates]
+        stored = state.advance(stepped.drop(*changes, *equations.terms))
+
+        error, *observed = observation.get["sums"]
+        log.debug("Step %d leaves an error of %g", step + 1, error)
+        if error <= equations.tolerance:
+            return stored
+        if not math.isfinite(error):
             break
-        shares = _blend(dict(zip(pairs, observed["products"], strict=True)), len(slots))
-        blended = " + ".join(f"{double_sql(shares[slot])} * result_{slot}" for slot in slots)
-        current = stored.withColumn("value", F.expr(blended))
+        products[slot, :n_slots] = products[:n_slots, slot] = observed
+        shares = _shares(products[:n_slots, :n_slots])
+        teams = stored.withColumns({u: F.expr(_blend(u, shares)) for u in equations.updates})
     raise ArithmeticError(f"The ratings did not settle within {max_steps} steps")
 
 
-def _substitute(nodes: DataFrame, links: DataFrame, equations: Equations, slot: int) -> DataFrame:
-    """Apply the equations once, and keep the result and the change in the given slot."""
-    key = list(equations.opponent.values())
-    valued = lookup(links, nodes.selectExpr(*key, "value AS opp_value"), equations.opponent)
-    if equations.uses_own_value:
-        valued = lookup(valued, nodes.selectExpr(*key, "value AS own_value"), key)
-    sums = valued.groupBy(key).agg(
-        *[F.expr(f"sum({term}) AS {name}") for name, term in equations.terms.items()]
+def _substitute(teams: DataFrame, links: DataFrame, equations: Equations, slot: int) -> DataFrame:
+    """Apply the equations once, and keep the results and the changes in the given slot."""
+    unknowns = list(equations.updates)
+    opponents = teams.selectExpr(
+        "season",
+        "team_id AS opp_id",
+        "explode(sequence(0, n_salts - 1)) AS salt",
+        *[f"{unknown} AS opp_{unknown}" for unknown in unknowns],
     )
-    change = F.expr(f"({equations.update}) - value")
-    return sums.join(nodes, key).withColumns(
-        {f"result_{slot}": F.expr(equations.update), f"change_{slot}": change, "change": change}
+    valued = links.join(opponents, list(SALTED_OPPONENT), "left")
+    if equations.uses_own_values:
+        own = teams.selectExpr(*TEAM_SEASON, *[f"{name} AS own_{name}" for name in unknowns])
+        valued = lookup(valued, own, TEAM_SEASON)
+    sums = valued.groupBy(*TEAM_SEASON).agg(
+        *[F.expr(f"sum({term}) AS {name}") for name, term in equations.terms.items()]
     )
+    columns = {}
+    for unknown, update in equations.updates.items():
+        change = F.expr(f"({update}) - {unknown}")
+        columns[f"{unknown}_result_{slot}"] = F.expr(update)
+        columns[f"{unknown}_change_{slot}"] = columns[f"{unknown}_change"] = change
+    return sums.join(teams.hint("merge"), list(TEAM_SEASON)).withColumns(columns)
 
 
-def _blend(products: Mapping[tuple[int, int], float], size: int) -> np.ndarray:
-    """The shares, adding up to 1, that make the blended change as small as possible."""
-    gram = np.empty((size, size))
-    for (i, j), product in products.items():
-        gram[i, j] = gram[j, i] = product
-    lengths = np.sqrt(np.diag(gram))
-    angles = gram / np.outer(lengths, lengths) + 1e-12 * np.eye(size)
-    shares = np.linalg.solve(angles, 1 / lengths) / lengths
+def _product(equations: Equations, slot: int, other: int) -> str:
+    """Aggregate: the weighted inner product of the changes in two slots."""
+    terms = " + ".join(f"{u}_change_{slot} * {u}_change_{other}" for u in equations.updates)
+    return f"sum(({equations.weight}) * ({terms}))"
+
+
+def _shares(products: np.ndarray) -> np.ndarray:
+    """The slots' shares, adding up to 1, that make the blended change as small as possible."""
+    lengths = np.sqrt(np.diag(products))
+    cosines = products / np.outer(lengths, lengths) + 1e-12 * np.eye(len(lengths))
+    shares = np.linalg.solve(cosines, 1 / lengths) / lengths
     return shares / shares.sum()
+
+
+def _blend(unknown: str, shares: np.ndarray) -> str:
+    return " + ".join(f"{double_sql(s)} * {unknown}_result_{slot}" for slot, s in enumerate(shares))

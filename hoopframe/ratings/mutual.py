@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 from hoopframe.columns import TEAM_SEASON
 from hoopframe.functions.basketball import margin, venue_sign
 from hoopframe.functions.numeric import double_sql, sums
-from hoopframe.operators.joins import BY_OPPONENT, lookup
-from hoopframe.operators.schedule import opponent_records
+from hoopframe.operators.joins import lookup
+from hoopframe.operators.schedule import TEAM_OPPONENT, opponent_records
 from hoopframe.ratings.fixed_point import Equations, solve
 
 # Imagined games with an average result, which draw short histories towards the middle.
 PRIOR_GAMES = 4
-
-# Each equation's own coefficient exceeds all its others by PRIOR_GAMES, so no value is further
-# from the solution than the greatest residual divided by that number.
-PRIOR_ERROR_BOUND = f"max(abs(change) * (n_games + {PRIOR_GAMES})) / {PRIOR_GAMES}"
+ALL_GAMES = f"(n_games + {PRIOR_GAMES})"
 
 
 def margin_ratings(contests: DataFrame, tolerance: float = 0.04) -> DataFrame:
@@ -28,71 +25,61 @@ def margin_ratings(contests: DataFrame, tolerance: float = 0.04) -> DataFrame:
         tolerance: The greatest error of any rating, in points.
     """
     scored = contests.withColumns({"margin": margin(), "venue": venue_sign("team_loc")})
-    links = opponent_records(
+    records = opponent_records(
         scored.where("margin IS NOT NULL"),
         lead=F.sum("margin"),
         venues=F.sum("venue"),
         home_lead=F.expr("sum(margin) FILTER (WHERE venue = 1)"),
         n_home=F.expr("count_if(venue = 1)"),
     )
-    home_edges = links.groupBy("season").agg(
+    home_edges = records.groupBy("season").agg(
         F.expr("coalesce(try_divide(sum(home_lead), sum(n_home)), 0) AS home_edge")
     )
-    totals = links.groupBy(*TEAM_SEASON).agg(*sums(["n_games", "lead", "venues"]))
-    nodes = lookup(totals, home_edges, ["season"]).selectExpr(
+    totals = records.groupBy(*TEAM_SEASON).agg(*sums(["n_games", "lead", "venues"]))
+    teams = lookup(totals, home_edges, ["season"]).selectExpr(
         *TEAM_SEASON,
         "n_games",
         "lead - home_edge * venues AS neutral_lead",
-        f"neutral_lead / (n_games + {PRIOR_GAMES}) AS value",
+        f"neutral_lead / {ALL_GAMES} AS rating",
     )
     equations = Equations(
-        terms={"opposition": "n_games * opp_value"},
-        update=f"(neutral_lead + opposition) / (n_games + {PRIOR_GAMES})",
-        error=PRIOR_ERROR_BOUND,
+        terms={"opposition": "n_games * opp_rating"},
+        updates={"rating": f"(neutral_lead + opposition) / {ALL_GAMES}"},
+        error=_error_bound("abs(rating_change)"),
         tolerance=tolerance,
-        weight=f"(n_games + {PRIOR_GAMES})",
+        weight=ALL_GAMES,
     )
-    return solve(nodes, links, equations).selectExpr(*TEAM_SEASON, "n_games", "value AS rating")
+    return solve(teams, records.select(*TEAM_OPPONENT, "n_games"), equations).drop("neutral_lead")
 
 
 def adjusted_efficiency(metrics: DataFrame, tolerance: float = 9e-4) -> DataFrame:
     """Points scored and allowed per possession as they would be against average opponents.
 
-    Every team has two unknowns. Its offence is linked to its opponents' defences, and its
-    defence to their offences.
-
     Args:
         tolerance: The greatest relative error of any value.
     """
     complete = metrics.where("team_poss > 0 AND opp_poss > 0").dropna(subset=["team_oe", "team_de"])
     records = opponent_records(complete, offence=F.sum("team_oe"), defence=F.sum("team_de"))
-    links = records.selectExpr(
-        *TEAM_SEASON,
-        "opp_id",
-        "n_games",
-        "stack(2, true, false, offence, false, true, defence) AS (attacks, opp_attacks, total)",
-    )
     league_means = records.groupBy("season").agg(F.expr("sum(offence) / sum(n_games) AS par"))
-    totals = links.groupBy(*TEAM_SEASON, "attacks").agg(*sums(["n_games", "total"]))
-    nodes = lookup(totals, league_means, ["season"]).withColumn(
-        "value", F.expr(f"par + (total - n_games * par) / (n_games + {PRIOR_GAMES})")
+    totals = records.groupBy(*TEAM_SEASON).agg(*sums(["n_games", "offence", "defence"]))
+    teams = lookup(totals, league_means, ["season"]).selectExpr(
+        "*",
+        f"par + (offence - n_games * par) / {ALL_GAMES} AS adj_oe",
+        f"par + (defence - n_games * par) / {ALL_GAMES} AS adj_de",
     )
+    error = _error_bound("greatest(abs(adj_oe_change), abs(adj_de_change))")
     equations = Equations(
-        terms={"opposition": "n_games * opp_value"},
-        update=f"par + (total - opposition) / (n_games + {PRIOR_GAMES})",
-        error=f"{PRIOR_ERROR_BOUND} / greatest(min(abs(value)), 1e-4)",
+        terms={"defences_met": "n_games * opp_adj_de", "offences_met": "n_games * opp_adj_oe"},
+        updates={
+            "adj_oe": f"par + (offence - defences_met) / {ALL_GAMES}",
+            "adj_de": f"par + (defence - offences_met) / {ALL_GAMES}",
+        },
+        error=f"{error} / greatest(min(least(abs(adj_oe), abs(adj_de))), 1e-4)",
         tolerance=tolerance,
-        weight=f"(n_games + {PRIOR_GAMES})",
-        opponent={**BY_OPPONENT, "opp_attacks": "attacks"},
-    )
-    return (
-        solve(nodes, links, equations)
-        .groupBy(*TEAM_SEASON, "n_games")
-        .agg(
-            F.expr("max(value) FILTER (WHERE attacks) AS adj_oe"),
-            F.expr("max(value) FILTER (WHERE NOT attacks) AS adj_de"),
-        )
+        weight=ALL_GAMES,
     )
+    solved = solve(teams, records.select(*TEAM_OPPONENT, "n_games"), equations)
+    return solved.select(*TEAM_SEASON, "n_games", "adj_oe", "adj_de")
 
 
 def win_graph_ratings(
@@ -108,24 +95,24 @@ def win_graph_ratings(
         tolerance: The greatest relative error of any rating.
     """
     records = opponent_records(contests, n_wins=F.sum("win"))
-    # The unknown is what a team hands on per loss, so the links need not know its losses.
-    nodes = (
+    # The unknown is one such part, so the links need not know how many losses a team has.
+    teams = (
         records.groupBy(*TEAM_SEASON)
         .agg(*sums(["n_wins"]), F.expr("sum(n_games - n_wins) AS n_losses"))
-        .withColumn("parts", F.expr("greatest(n_losses, 1)"))
-        .withColumn("value", 1 / (1 - damping) / F.col("parts"))
+        .withColumn("n_parts", F.expr("greatest(n_losses, 1)"))
+        .withColumn("part", 1 / (1 - damping) / F.col("n_parts"))
     )
     equations = Equations(
-        terms={"credit": "n_wins * opp_value"},
-        update=f"(1 + {double_sql(damping)} * credit) / parts",
-        error="2 * max(abs(change) * parts)",
+        terms={"credit": "n_wins * opp_part"},
+        updates={"part": f"(1 + {double_sql(damping)} * credit) / n_parts"},
+        error="2 * max(abs(part_change) * n_parts)",
         tolerance=tolerance,
-        weight="parts / greatest(value + change, 1 / parts)",
+        weight="pow(n_parts, 2) / (n_wins + 1)",
     )
-    rated = solve(nodes, records, equations).withColumn("rating", F.expr("value * parts"))
-    totals = rated.groupBy("season").agg(F.sum("rating").alias("total"))
-    return lookup(rated, totals, ["season"]).selectExpr(
-        *TEAM_SEASON, "n_wins", "n_losses", "rating / total AS rating"
+    solved = solve(teams, records.drop("n_games"), equations)
+    totals = solved.groupBy("season").agg(F.expr("sum(part * n_parts) AS total"))
+    return lookup(solved, totals, ["season"]).selectExpr(
+        *TEAM_SEASON, "n_wins", "n_losses", "part * n_parts / total AS rating"
     )
 
 
@@ -139,23 +126,32 @@ def paired_comparison_strengths(contests: DataFrame, tolerance: float = 5e-3) ->
     Args:
         tolerance: The greatest relative gap between any team's expected and actual wins.
     """
-    links = opponent_records(contests, n_wins=F.sum("win"))
-    nodes = (
-        links.groupBy(*TEAM_SEASON)
+    records = opponent_records(contests, n_wins=F.sum("win"))
+    teams = (
+        records.groupBy(*TEAM_SEASON)
         .agg(*sums(["n_games", "n_wins"]))
-        .withColumn("value", F.expr("ln((n_wins + 1) / (n_games - n_wins + 1))"))
+        .withColumn("log_s", F.expr("ln((n_wins + 1) / (n_games - n_wins + 1))"))
     )
-    gains = "(surprising_wins + 1 / (1 + exp(value)))"
-    losses = "(surprising_losses + 1 / (1 + exp(-value)))"
+    gains = "(surprising_wins + 1 / (1 + exp(log_s)))"
+    losses = "(surprising_losses + 1 / (1 + exp(-log_s)))"
     equations = Equations(
         terms={
-            "surprising_wins": "n_wins / (1 + exp(own_value - opp_value))",
-            "surprising_losses": "(n_games - n_wins) / (1 + exp(opp_value - own_value))",
+            "surprising_wins": "n_wins / (1 + exp(own_log_s - opp_log_s))",
+            "surprising_losses": "(n_games - n_wins) / (1 + exp(opp_log_s - own_log_s))",
         },
-        update=f"value + 0.75D * ln({gains} / {losses})",
+        updates={"log_s": f"log_s + 0.75D * ln({gains} / {losses})"},
         error=f"max(abs({gains} - {losses}) / (n_wins + 1))",
         tolerance=tolerance,
-        uses_own_value=True,
+        uses_own_values=True,
     )
-    solved = solve(nodes, links, equations)
-    return solved.selectExpr(*TEAM_SEASON, "n_games", "n_wins", "exp(value) AS strength")
+    solved = solve(teams, records, equations)
+    return solved.selectExpr(*TEAM_SEASON, "n_games", "n_wins", "exp(log_s) AS strength")
+
+
+def _error_bound(change: str) -> str:
+    """Aggregate: how far any value can be from the solution, given the size of its change.
+
+    Each equation's own coefficient exceeds the sum of its others by ``PRIOR_GAMES``, so the error
+    is at most the greatest residual divided by that number.
+    """
+    return f"max({change} * {ALL_GAMES}) / {PRIOR_GAMES}"

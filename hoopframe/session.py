@@ -16,6 +16,10 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A feature build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a file open per season, a task need not sort its rows before writing them.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -29,6 +33,11 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of partitions for a shuffle that adaptive execution must leave alone."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -2,14 +2,15 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hoopframe.session import run_concurrently
 from hoopframe.sources import files
 from hoopframe.sources.league import League, in_seasons
-from hoopframe.sources.schemas import LEAGUE_TABLES
+from hoopframe.sources.schemas import LEAGUE_TABLES, TEXT, table_schema
 from hoopframe.sources.scratch import materialize
 
 # The names under which the tables are delivered, in the order in which they are checked.
@@ -43,6 +44,8 @@ WRITE_OPTIONS = {**DIALECT, "maxRecordsPerFile": "500000"}
 # Nulls are written as nothing and empty text as "". Naming a null marker keeps the two apart.
 READ_BACK_OPTIONS = {**DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\uffff"}
 
+BAD_LINE = "_bad_line"
+
 
 def header_key(name: str) -> str:
     """A column name without case or underscores, so that ``WTeamID`` matches ``w_team_id``."""
@@ -63,7 +66,7 @@ def load_league(
         optional: Columns that the files may lack. They then read as null.
 
     Raises:
-        ValueError: The folder is unset, or a file lacks a column.
+        ValueError: The folder is unset, or a file lacks a column or has an unreadable line.
         FileNotFoundError: A file is missing; the error names the first.
     """
     if not input_dir:
@@ -74,35 +77,53 @@ def load_league(
 
     def load(name: str) -> tuple[str, DataFrame]:
         path = files.join(input_dir, INPUT_FILES[name])
-        rows = read_csv(spark, path, LEAGUE_TABLES[name], optional)
-        return name, materialize(in_seasons(rows, seasons))
+        return name, load_csv(spark, path, LEAGUE_TABLES[name], seasons, optional)
 
     return League(dict(run_concurrently(spark, load, INPUT_FILES)).__getitem__)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
+def load_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    seasons: Collection[int] | None = None,
+    optional: Collection[str] = (),
 ) -> DataFrame:
-    """Read CSV by header name into the declared types, ignoring unknown columns.
+    """Parse CSV by header name into a stored table of the declared types.
+
+    Unknown columns are ignored, and an empty field is null.
 
-    An empty field is null. A missing column fails at once. A line of the wrong width or a value
-    that does not fit its type fails the job that reads it.
+    Raises:
+        ValueError: A column is missing, or a line has the wrong width or an unreadable value.
     """
-    text = spark.read.options(
+    options = {
         **DIALECT,
-        multiLine=_has_line_breaks_in_fields(spark, path),
-        mode="FAILFAST",
-        enforceSchema=False,
-        columnPruning=False,
-    ).csv(path)
+        "multiLine": _has_line_breaks_in_fields(spark, path),
+        "enforceSchema": False,
+        "columnPruning": False,
+        "columnNameOfCorruptRecord": BAD_LINE,
+    }
+    headers = spark.read.options(**options).csv(path).columns
+    types = dict.fromkeys(headers, TEXT)
     columns = []
     for field in schema:
-        header = _find_header(text.columns, field.name, path)
-        if header is None and field.name not in optional:
+        if header := _find_header(headers, field.name, path):
+            types[header] = field.dataType
+            columns.append(f"`{header}` AS {field.name}")
+        elif field.name in optional:
+            columns.append(f"NULL::{field.dataType.simpleString()} AS {field.name}")
+        else:
             raise ValueError(f"{path} lacks the column {field.name}")
-        value = F.lit(None).cast(field.dataType) if header is None else _typed(header, field, path)
-        columns.append(value.alias(field.name))
-    return text.select(columns)
+
+    rows = spark.read.options(**options).csv(path, table_schema(**types), mode="FAILFAST")
+    try:
+        return materialize(in_seasons(rows.selectExpr(columns), seasons))
+    except (Py4JJavaError, PySparkException) as error:
+        lenient = spark.read.options(**options).csv(path, table_schema(**types).add(BAD_LINE, TEXT))
+        if bad := lenient.where(f"{BAD_LINE} IS NOT NULL").first():
+            problem = f"{path} has a line that does not fit its columns: {bad[BAD_LINE]}"
+            raise ValueError(problem) from error
+        raise
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -126,12 +147,3 @@ def _find_header(headers: list[str], column: str, path: str) -> str | None:
         if matches:
             return matches[0]
     return None
-
-
-def _typed(header: str, field: StructField, path: str) -> Column:
-    text = F.col(f"`{header}`")
-    if isinstance(field.dataType, StringType):
-        return text
-    problem = f"{path}: column {field.name} must be {field.dataType.simpleString()} but holds "
-    unreadable = F.raise_error(F.concat(F.lit(problem), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), unreadable))

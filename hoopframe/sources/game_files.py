@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.sources.csv_files import header_key
-from hoopframe.sources.schemas import GAMES, TEXT
+from hoopframe.sources.schemas import GAMES, INT, LONG
 
-GAME_FIELDS = [field for field in GAMES if field.name != "num_ot"]
-GAME_COLUMNS = [field.name for field in GAME_FIELDS]
+GAME_COLUMNS = [name for name in GAMES.names if name != "num_ot"]
 KEY_COLUMNS = ("season", "day_num", "w_team_id", "l_team_id")
+VENUE = "w_loc"
+NUMBERS = [name for name in GAME_COLUMNS if name != VENUE]
+GREATEST_VALUE = {INT: 2**31 - 1, LONG: 2**63 - 1}
 
 LINE_END = r"\r?\n"
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
@@ -26,87 +28,80 @@ def parse_lines(game_files: DataFrame) -> DataFrame:
     The status is the first of ``bad_header``, ``bad_width``, ``bad_number`` and ``no_key`` that
     applies, else ``ok``. Only ``ok`` lines have values in the typed game columns.
     """
-    cells = _cells(_lines(game_files))
-    values = {f.name: f"try_cast({f.name} AS {f.dataType.simpleString()})" for f in GAME_FIELDS}
-    bad_number = " OR ".join(
-        f"({f.name} IS NOT NULL"
-        f" AND ({f.name} NOT RLIKE r'{WHOLE_NUMBER}' OR {values[f.name]} IS NULL))"
-        for f in GAME_FIELDS
-        if f.dataType != TEXT
+    limits = F.lit([GREATEST_VALUE[GAMES[name].dataType] for name in NUMBERS])
+    lines = (
+        _lines(game_files)
+        .withColumn("fields", _fields(F.col("raw_text")))
+        .withColumn("cells", F.transform("number_positions", _cell))
+        .withColumn("numbers", F.zip_with("cells", limits, _number))
+        .withColumn("venue", _cell(F.col("venue_position")))
     )
-    no_key = " OR ".join(f"{name} IS NULL" for name in KEY_COLUMNS)
+    values = {name: f"numbers[{index}]" for index, name in enumerate(NUMBERS)} | {VENUE: "venue"}
     status = (
-        F.when(~F.col("header_ok"), "bad_header")
-        .when(~F.col("width_ok"), "bad_width")
-        .when(F.expr(bad_number), "bad_number")
-        .when(F.expr(no_key), "no_key")
+        F.when(F.expr("header_ok IS NOT true"), "bad_header")
+        .when(F.expr("array_size(fields) IS DISTINCT FROM width"), "bad_width")
+        .when(F.expr("size(array_compact(numbers)) < size(array_compact(cells))"), "bad_number")
+        .when(F.expr(" OR ".join(f"{values[name]} IS NULL" for name in KEY_COLUMNS)), "no_key")
         .otherwise("ok")
     )
-    return cells.withColumn("status", status).selectExpr(
-        "file_id",
-        "line_no",
-        "status",
-        *[f"IF(status = 'ok', {value}, NULL) AS {name}" for name, value in values.items()],
-        "raw_text",
-    )
+    typed = [
+        f"IF(status = 'ok', {values[name]}, NULL)::{GAMES[name].dataType.simpleString()} AS {name}"
+        for name in GAME_COLUMNS
+    ]
+    judged = lines.withColumn("status", status)
+    return judged.selectExpr("file_id", "lines_above + 1 AS line_no", "status", *typed, "raw_text")
 
 
 def _lines(game_files: DataFrame) -> DataFrame:
     """The data lines with their header's layout, spread over tasks whatever the files' sizes."""
-    keys = F.lit([header_key(name) for name in GAME_COLUMNS])
+    number_keys, venue_key = F.lit([header_key(name) for name in NUMBERS]), header_key(VENUE)
 
-    def named_once(key: Column) -> Column:
-        return F.size(F.array_remove("names", key)) == F.size("names") - 1
+    def position(key: Column | str) -> Column:
+        return (F.array_position("names", key) - 1).cast("int")
 
-    def as_key(field: Column) -> Column:
-        return F.lower(F.replace(_unquote(field), F.lit("_")))
+    def named_once(key: Column) -> Column:
+        return F.array_size(F.array_remove("names", key)) == F.array_size("names") - 1
 
-    headers = (
+    names = F.transform(_fields(F.col("lines")[0]), lambda n: F.lower(F.replace(n, F.lit("_"))))
+    layouts = (
         game_files.select("file_id", F.split("csv_text", LINE_END).alias("lines"))
-        .withColumn("names", F.transform(_split_fields(F.col("lines")[0]), as_key))
-        .withColumns(
-            {
-                "header_ok": F.forall(keys, named_once),
-                "width": F.size("names"),
-                "positions": F.transform(keys, lambda key: F.array_position("names", key)),
-            }
+        .withColumn("names", names)
+        .select(
+            "file_id",
+            "lines",
+            F.forall(F.array_append(number_keys, venue_key), named_once).alias("header_ok"),
+            F.array_size("names").alias("width"),
+            F.transform(number_keys, position).alias("number_positions"),
+            position(venue_key).alias("venue_position"),
         )
     )
     return (
-        headers.selectExpr(
-            "file_id",
-            "header_ok",
-            "width",
-            "CAST(positions AS array<int>) AS positions",
-            "posexplode(lines) AS (lines_above, raw_text)",
-        )
+        layouts.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (lines_above, raw_text)")
         .where("lines_above > 0 AND raw_text <> ''")
         .repartition("file_id", "lines_above")
     )
 
 
-def _cells(lines: DataFrame) -> DataFrame:
-    """Each line's text under every game column, with empty as null."""
-    split = lines.withColumn("raw_fields", _split_fields(F.col("raw_text")))
-    return split.withColumn("fields", F.transform("raw_fields", _unquote)).selectExpr(
-        "file_id",
-        "lines_above + 1 AS line_no",
-        "raw_text",
-        "header_ok",
-        "size(fields) = width AND array_join(raw_fields, ',') = raw_text AS width_ok",
-        *[
-            f"nullif(get(fields, positions[{index}] - 1), '') AS {name}"
-            for index, name in enumerate(GAME_COLUMNS)
-        ],
-    )
-
-
-def _split_fields(line: Column) -> Column:
-    """A line's fields with their quotes, up to the first field whose quote stays open."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+def _fields(line: Column) -> Column:
+    """A line's fields, unquoted and trimmed; null if a quote stays open."""
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+    is_plain = ~line.contains('"') & ~line.contains(" ")
+    is_closed = F.array_join(raw, ",") == line
+    return F.when(is_plain, F.split(line, ",")).when(is_closed, F.transform(raw, _unquote))
 
 
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, QUOTED, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_replace(field, rf"\A{QUOTED}", "")
     return F.trim(F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field))
+
+
+def _cell(position: Column) -> Column:
+    field = F.get("fields", position)
+    return F.when(field != "", field)
+
+
+def _number(cell: Column, greatest: Column) -> Column:
+    """The cell as a number; null unless it is plain digits that fit the column's type."""
+    value = cell.try_cast("bigint")
+    return F.when(cell.rlike(WHOLE_NUMBER) & value.between(-greatest - 1, greatest), value)

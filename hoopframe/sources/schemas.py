@@ -16,11 +16,12 @@ from hoopframe.columns import BOX_STATS, both_sides
 INT, LONG, TEXT = IntegerType(), LongType(), StringType()
 
 
-def _table(**types: DataType) -> StructType:
+def table_schema(**types: DataType) -> StructType:
+    """A schema of nullable columns, in the given order."""
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-GAMES = _table(
+GAMES = table_schema(
     season=INT,
     day_num=INT,
     w_team_id=LONG,
@@ -31,16 +32,18 @@ GAMES = _table(
     num_ot=INT,
     **dict.fromkeys(both_sides(BOX_STATS, ("w", "l")), INT),
 )
-TEAMS = _table(team_id=LONG, team_name=TEXT, first_season=INT, last_season=INT)
-RANKINGS = _table(season=INT, ranking_day_num=INT, system_name=TEXT, team_id=LONG, ordinal_rank=INT)
-TOURNEY_SEEDS = _table(season=INT, seed_code=TEXT, team_id=LONG, bracket_id=LONG)
-GAME_UPDATES = _table(
+TEAMS = table_schema(team_id=LONG, team_name=TEXT, first_season=INT, last_season=INT)
+RANKINGS = table_schema(
+    season=INT, ranking_day_num=INT, system_name=TEXT, team_id=LONG, ordinal_rank=INT
+)
+TOURNEY_SEEDS = table_schema(season=INT, seed_code=TEXT, team_id=LONG, bracket_id=LONG)
+GAME_UPDATES = table_schema(
     update_id=LONG,
     issued_at=TimestampNTZType(),
     is_void=BooleanType(),
     **{field.name: field.dataType for field in GAMES},
 )
-GAME_FILES = _table(file_id=LONG, file_name=TEXT, csv_text=TEXT)
+GAME_FILES = table_schema(file_id=LONG, file_name=TEXT, csv_text=TEXT)
 
 LEAGUE_TABLES = {
     "games": GAMES,

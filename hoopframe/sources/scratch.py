@@ -63,7 +63,7 @@ class LoopState:
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store rows that may derive from the previous state, and read them back."""
         path = new_folder(self._spark, "state")
-        rows.write.parquet(path)
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
         if self._path:
             file_system, superseded = files.resolve(self._spark, self._path)
             file_system.delete(superseded, True)

@@ -94,7 +94,7 @@ def read_win_rates(sink: Sink) -> DataFrame:
             *TEAM_SEASON,
             F.col("win_rate_games").alias("n_games"),
             *rates,
-            form.share_won("latest").alias("last10_win_rate"),
+            F.expr("size(array_remove(latest.win, 0)) / size(latest) AS last10_win_rate"),
         )
     )
 
@@ -146,12 +146,13 @@ def _tally(team_games: DataFrame, batch_id: int, recent_games: int) -> DataFrame
 
 def _add_tallies(stored: DataFrame, arrived: DataFrame, recent_games: int) -> DataFrame:
     uncounted = arrived.join(stored, [*TEAM_SEASON, "batch_id"], "left_anti")
+    latest_first = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
     return (
         stored.unionByName(uncounted)
         .groupBy(*TEAM_SEASON)
         .agg(
             *sums(COUNTERS),
-            form.latest_of(F.flatten(F.collect_list("latest")), recent_games).alias("latest"),
+            F.slice(latest_first, 1, recent_games).alias("latest"),
             F.max("batch_id").alias("batch_id"),
         )
     )

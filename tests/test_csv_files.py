@@ -5,7 +5,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from hoopframe.plans.intake import league_totals
-from hoopframe.sources.csv_files import INPUT_FILES, load_league, read_csv, write_csv
+from hoopframe.sources.csv_files import INPUT_FILES, load_csv, load_league, write_csv
 from hoopframe.sources.league import League, read_table
 from hoopframe.sources.schemas import TEAMS, TOURNEY_SEEDS
 from hoopframe.sources.scratch import new_folder, small_table
@@ -15,10 +15,10 @@ from tests.leagues import ODD_NAMES, write_league
 AWKWARD_TEXT = st.text(st.sampled_from(list('ab ,"\\\n\r\t#\'é🏀\x00\ufeff\u2028')), max_size=6)
 
 
-def read_text(spark, tmp_path, text, schema=TOURNEY_SEEDS, optional=()):
+def load_text(spark, tmp_path, text, **options):
     path = tmp_path / "delivered.csv"
     path.write_bytes(text.encode())
-    return read_csv(spark, str(path), schema, optional)
+    return load_csv(spark, str(path), TOURNEY_SEEDS, **options)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -29,14 +29,14 @@ def test_any_text_survives_export_and_load(spark, names):
     folder = new_folder(spark, "test")
     exported = write_csv(small_table(spark, rows, "team_name string, team_id long"), folder, "t")
     assert exported.orderBy("team_id").collect() == rows
-    loaded = read_csv(spark, f"{folder}/t", TEAMS, optional=["first_season", "last_season"])
+    loaded = load_csv(spark, f"{folder}/t", TEAMS, optional=["first_season", "last_season"])
     found = [row.team_name for row in loaded.orderBy("team_id").collect()]
     assert found == [name or None for name in names]
 
 
 def test_columns_are_matched_by_header(spark, tmp_path):
     text = "\ufeffTeamID,Note,Seed,Season\r\n5000000000,x, W01 ,2015\r\n7,,,\r\n"
-    rows = read_text(spark, tmp_path, text, optional=["bracket_id"])
+    rows = load_text(spark, tmp_path, text, optional=["bracket_id"])
     assert rows.schema.simpleString() == TOURNEY_SEEDS.simpleString()
     assert rows.collect() == [(2015, " W01 ", 5_000_000_000, None), (None, None, 7, None)]
 
@@ -44,9 +44,9 @@ def test_columns_are_matched_by_header(spark, tmp_path):
 def test_a_file_without_line_breaks_in_fields_is_read_by_several_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
     text = "Season,Seed,TeamID,BracketID\n" + '2015,"W,01",1,1\n' * 1000
-    rows = read_text(spark, tmp_path, text).selectExpr("*", "spark_partition_id() AS task")
+    rows = load_text(spark, tmp_path, text)
     assert rows.where("seed_code = 'W,01'").count() == 1000
-    assert rows.select("task").distinct().count() > 10
+    assert len(rows.inputFiles()) > 10
 
 
 @pytest.mark.parametrize(
@@ -55,20 +55,14 @@ def test_a_file_without_line_breaks_in_fields_is_read_by_several_tasks(spark, tm
 )
 def test_a_missing_or_doubled_column_is_named(spark, tmp_path, header, problem):
     with pytest.raises(ValueError, match=f"delivered.csv {problem} the column team_id"):
-        read_text(spark, tmp_path, header + "\n")
+        load_text(spark, tmp_path, header + "\n")
 
 
-@pytest.mark.parametrize("value", ["soon", "20.5", "99999999999"])
-def test_an_unreadable_value_is_named(spark, tmp_path, value):
-    rows = read_text(spark, tmp_path, f"Season,Seed,TeamID,BracketID\n{value},W01,1,1\n")
-    with pytest.raises(Exception, match=f"column season must be int but holds {value}"):
-        rows.collect()
-
-
-def test_a_cut_line_fails_the_load(spark, tmp_path):
-    rows = read_text(spark, tmp_path, "Season,Seed,TeamID,BracketID\n2015,W01\n")
-    with pytest.raises(Exception, match="delivered.csv"):
-        rows.collect()
+@pytest.mark.parametrize("sound", ["2015,W01,1,1", '2015,"W\n01",1,1'])
+@pytest.mark.parametrize("bad", ["soon,W01,1,1", "2015,W01,1.5,1", "99999999999,W01,1,1", "2015,W01"])
+def test_an_unreadable_line_is_named(spark, tmp_path, sound, bad):
+    with pytest.raises(ValueError, match=f"delivered.csv has a line that does not fit .*: {bad}"):
+        load_text(spark, tmp_path, f"Season,Seed,TeamID,BracketID\n{sound}\n{bad}\n", seasons=[2015])
 
 
 def test_the_first_missing_file_is_named_before_anything_is_read(spark, tmp_path):

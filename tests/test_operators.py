@@ -10,7 +10,8 @@ from pytest import approx
 
 from hoopframe.functions.basketball import seed_number
 from hoopframe.functions.numeric import round_half_even
-from hoopframe.operators import correlation, distributions, quality, rankings, systems
+from hoopframe.operators import distributions, quality, rankings, systems
+from hoopframe.operators.correlation import CorrelationMatrix
 from hoopframe.operators.joins import lookup
 from hoopframe.operators.ordering import with_running_totals
 from hoopframe.operators.pairing import BLOCKS, in_tiles, pairings
@@ -100,23 +101,19 @@ def test_scaler_fills_by_column_and_keeps_constants_at_zero(spark, tmp_path):
     assert Scaler.load(spark, str(tmp_path)) == scaler
 
 
-def test_a_dropped_feature_still_makes_a_later_one_redundant(spark):
-    matrix = small_table(
-        spark,
-        [(1, "a", 1.0, 0.95, 0.85), (2, "b", 0.95, 1.0, 0.95), (3, "c", 0.85, 0.95, 1.0)],
-        "feature_no int, feature string, a double, b double, c double",
-    )
-    assert correlation.redundant_features(matrix, 0.9) == ["b", "c"]
-    assert correlation.redundant_features(matrix, 0.95) == []
-    decisions = by_key(correlation.pruning_decisions(matrix, 0.9), "feature")
-    assert [decisions[name].dropped_for for name in "abc"] == [None, "a", "b"]
+def test_a_dropped_feature_still_makes_a_later_one_redundant():
+    values = np.array([[1, 0.95, 0.85], [0.95, 1, 0.95], [0.85, 0.95, 1]])
+    matrix = CorrelationMatrix(["a", "b", "c"], values)
+    assert matrix.redundant(0.9) == {"b": "a", "c": "b"}
+    assert matrix.redundant(0.95) == {}
 
 
 def test_opposite_features_are_redundant_and_constant_ones_are_not(spark):
     rows = small_table(spark, [(x, -x, 7) for x in (1, 2, 5)], "a int, b int, c int")
-    matrix = correlation.correlation_matrix(rows, Scaler.fit(rows, rows.columns))
-    assert by_key(matrix, "feature")["a"][2:] == (1, approx(-1), None)
-    assert correlation.redundant_features(matrix, 0.9) == ["b"]
+    matrix = CorrelationMatrix.of(rows, Scaler.fit(rows, rows.columns))
+    table = by_key(matrix.to_table(spark), "feature")
+    assert (table["a"][1:], table["c"][1:]) == ((1, approx(-1), None), (None, None, None))
+    assert matrix.redundant(0.9) == {"b": "a"}
 
 
 def measured(spark, **groups):

@@ -23,6 +23,11 @@ def data_dir(tmp_path_factory):
     return write_league(tmp_path_factory.mktemp("ratings"), games=games)
 
 
+@pytest.fixture(autouse=True)
+def salt_busy_teams(monkeypatch):
+    monkeypatch.setattr("hoopframe.ratings.fixed_point.LINKS_PER_KEY", 6)
+
+
 def seasons(data_dir, result, kept="true"):
     """Each season's team-games, with teams numbered in ``own`` and ``opp``, and its result rows."""
     games = run_sql(f"{STEPS} SELECT * FROM contests WHERE {kept}", data_dir).to_pandas()
@@ -119,11 +124,11 @@ def test_a_long_chain_of_games_is_one_component(spark):
 
 
 def test_ratings_that_do_not_settle_are_an_error(spark):
-    nodes = small_table(spark, [(2015, 1, 0.0)], "season int, team_id long, value double")
+    teams = small_table(spark, [(2015, 1, 0.0)], "season int, team_id long, x double")
     links = small_table(spark, [(2015, 1, 1)], "season int, team_id long, opp_id long")
-    endless = Equations({"total": "opp_value"}, "total + 1", "max(abs(change))", tolerance=0.1)
+    endless = Equations({"total": "opp_x"}, {"x": "total + 1"}, "max(abs(x_change))", tolerance=0.1)
     with pytest.raises(ArithmeticError, match="did not settle"):
-        solve(nodes, links, endless, max_steps=2)
+        solve(teams, links, endless, max_steps=2)
 
 
 @pytest.mark.parametrize("job", [ratings.margin_ratings, ratings.elo_ratings])

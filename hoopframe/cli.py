@@ -26,6 +26,7 @@ from hoopframe.session import build_session
 from hoopframe.settings import Settings
 from hoopframe.sources import files
 from hoopframe.sources.league import League, read_table
+from hoopframe.sources.scratch import scratch_scope
 from hoopframe.streaming import games as game_streams
 from hoopframe.streaming.feeds import Sink, read_feed
 from hoopframe.streaming.rankings import keep_ranking_snapshot
@@ -81,7 +82,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("hoopframe").setLevel(logging.INFO)
     chosen = {field.name: getattr(args, field.name) for field in fields(Settings)}
     settings = Settings(**{**chosen, "seasons": args.seasons and tuple(args.seasons)})
-    args.action(build_session(), args, settings)
+    spark = build_session()
+    with scratch_scope(spark):
+        args.action(spark, args, settings)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -140,23 +143,24 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    def command(action: Callable, summary: str, *shared: argparse.ArgumentParser):
-        name = action.__name__.removeprefix("_")
+    def command(
+        name: str, action: Callable, summary: str, *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, parents=[*shared, settings])
         added.set_defaults(action=action)
         return added
 
-    build = command(_build, "go from the five CSV files to the final dataset", staged)
+    build = command("build", _build, "go from the five CSV files to the final dataset", staged)
     build.add_argument("--input", required=True, help="the folder of CSV files")
-    run = command(_run, "run one job", tables)
+    run = command("run", _run, "run one job", tables)
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from 'list'")
     run.add_argument("--output", help="where to write; without it, the first rows are printed")
-    command(_resume, "save the stages of all seasons that are not complete", tables, staged)
-    rerun = command(_rerun, "replace the saved stages of one season", tables, staged)
+    command("resume", _resume, "save the stages of all unfinished seasons", tables, staged)
+    rerun = command("rerun", _rerun, "replace the saved stages of one season", tables, staged)
     rerun.add_argument("season", type=int)
-    show = command(_show, "print the first rows of a saved stage", staged)
+    show = command("show", _show, "print the first rows of a saved stage", staged)
     show.add_argument("stage", choices=STAGES)
-    stream = command(_stream, "keep a table current as files arrive")
+    stream = command("stream", _stream, "keep a table current as files arrive")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
     stream.add_argument("--output", required=True, help="the folder for tables and checkpoints")

@@ -62,9 +62,17 @@ def bin_number(value: str, low: str, high: str, n_bins: str | int) -> Column:
     return F.expr(f"IF({high} > {low}, int(greatest(least({position}, {n_bins} - 1), 0)), 0)")
 
 
+def variance(column: str) -> Column:
+    """Aggregate: the population variance, exactly 0 for a constant.
+
+    Spark's own can leave a trace of rounding error there when it merges the tasks' results.
+    """
+    return F.expr(f"IF(min({column}) = max({column}), 0, var_pop({column}))")
+
+
 def pearson(x: str, y: str) -> Column:
-    """Aggregate: the correlation over rows with both values; null if either is constant."""
-    return F.expr(f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))")
+    """Aggregate: the correlation of two non-null columns; null if either is constant."""
+    return F.try_divide(F.covar_pop(x, y), F.sqrt(variance(x) * variance(y)))
 
 
 def rmse(predicted: str, actual: str) -> Column:

@@ -22,7 +22,7 @@ from hoopframe.operators.schedule import MATCHUP
 from hoopframe.sources.scratch import materialize
 
 # The ridge penalty on the summed log loss, so that it fades as games accumulate.
-PENALTY = 50.0
+PENALTY = 100.0
 
 # No pairing is given longer log odds than this, whatever odd features its teams have.
 MAX_LOG_ODDS = 5.0
@@ -41,6 +41,7 @@ class MatchupModel:
         scaler = Scaler.fit(training)
         points = scaler.with_point(training).select(*TEAM_SEASON, "point")
         games = with_both_teams(tourney_results.select(*MATCHUP).distinct(), points)
+        # Every game is learned from both sides: as a win, and with its gaps negated as a loss.
         sign = F.expr("2 * label - 1")
         examples = materialize(
             games.withColumn("label", F.expr("explode(array(1D, 0D))")).select(
@@ -50,7 +51,7 @@ class MatchupModel:
         n_examples = examples.count()
         if not n_examples:
             return cls(scaler, (0.0,) * len(scaler.features))
-        learner = LogisticRegression(fitIntercept=False, regParam=2 * PENALTY / n_examples, tol=1e-5)
+        learner = LogisticRegression(fitIntercept=False, regParam=PENALTY / n_examples, tol=1e-5)
         fitted = learner.fit(examples.withColumn("features", array_to_vector(F.col("gaps"))))
         return cls(scaler, tuple(fitted.coefficients.toArray().tolist()))
 

@@ -26,7 +26,7 @@ class PrincipalComponents:
 
     @classmethod
     def fit(cls, features: DataFrame, n_components: int) -> PrincipalComponents:
-        """Decompose the z-scores' covariance matrix. Each vector's largest entry is made positive."""
+        """Decompose the correlation matrix. Each vector's largest entry is made positive."""
         scaler = Scaler.fit(features)
         covariances = CorrelationMatrix.of(features, scaler).values
         variances, vectors = np.linalg.eigh(covariances)

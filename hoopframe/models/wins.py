@@ -13,7 +13,7 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoopframe.columns import FEATURES, LABEL, TEAM_SEASON
@@ -23,13 +23,17 @@ from hoopframe.operators.joins import lookup
 from hoopframe.operators.scaling import Scaler
 from hoopframe.session import run_concurrently
 from hoopframe.sources import files
-from hoopframe.sources.league import seasons_of
+from hoopframe.sources.league import in_seasons, seasons_of
 from hoopframe.sources.scratch import small_table
 
 WEIGHTS_TABLE = "wins_model"
 PREDICTIONS_SCHEMA = (
     "season int, team_id bigint, tourney_wins bigint, baseline_wins double, predicted_wins double"
 )
+MODELS_SCHEMA = (
+    "season int, penalty double, correlation_threshold double,"
+    " baseline_wins double, weights array<double>"
+)
 
 
 class Candidate(NamedTuple):
@@ -68,19 +72,10 @@ class WinsModel:
         table = small_table(spark, [row], "baseline double, weights array<double>")
         table.write.parquet(files.join(folder, WEIGHTS_TABLE), mode="overwrite")
 
-    def prediction(self) -> Column:
-        """The predicted wins of a row that the model's scaler has given its ``point``."""
-        wins = self.baseline + dot_product("point", double_array(self.weights))
-        return F.greatest(wins, F.lit(0.0))
-
     def predict(self, features: DataFrame) -> DataFrame:
         """Each row's label, the baseline and the prediction."""
-        return self.scaler.with_point(features).select(
-            *TEAM_SEASON,
-            LABEL,
-            F.lit(self.baseline).alias("baseline_wins"),
-            self.prediction().alias("predicted_wins"),
-        )
+        applied = self._applied(features)
+        return applied.select(*TEAM_SEASON, LABEL, "baseline_wins", "predicted_wins")
 
     def explain(self, features: DataFrame) -> DataFrame:
         """How many wins each feature adds to each team's baseline, and how much it matters overall.
@@ -89,30 +84,31 @@ class WinsModel:
         ``team_rank`` orders its features by the size of their contribution. ``importance`` is the
         mean size over all given rows, and ``overall_rank`` orders the features by that.
         """
-        parts = self.scaler.with_point(features).select(
-            *TEAM_SEASON,
-            self.prediction().alias("predicted_wins"),
-            F.lit(self.scaler.features).alias("feature"),
-            as_double_array(self.scaler.features).alias("feature_value"),
-            F.zip_with("point", double_array(self.weights), lambda z, w: z * w).alias("contribution"),
+        per_feature = {
+            "feature": F.lit(self.scaler.features),
+            "feature_value": as_double_array(self.scaler.features),
+            "contribution": F.zip_with("point", "weights", lambda z, weight: z * weight),
+        }
+        size = F.abs("contribution")
+        largest_first = Window.partitionBy(*TEAM_SEASON).orderBy(size.desc(), "feature")
+        contributions = (
+            self._applied(features)
+            .withColumns(per_feature)
+            .select(*TEAM_SEASON, "predicted_wins", F.inline(F.arrays_zip(*per_feature)))
         )
-        largest_first = F.sort_array(
-            F.transform(
-                F.arrays_zip("feature", "feature_value", "contribution"),
-                lambda part: F.struct(-F.abs(part["contribution"]), part.alias("part")),
-            )
-        )
-        by_team = parts.select(
-            *TEAM_SEASON, "predicted_wins", F.posexplode(largest_first["part"])
-        ).selectExpr(*TEAM_SEASON, "predicted_wins", "col.*", "pos + 1 AS team_rank")
-        sizes = by_team.groupBy("feature").agg(F.avg(F.abs("contribution"))).collect()
-        ranked = enumerate(sorted(sizes, key=lambda row: (-row[1], row.feature)), start=1)
+        sizes = contributions.groupBy("feature").agg(F.avg(size).alias("importance"))
+        in_order = sizes.orderBy(F.desc("importance"), "feature").head(len(self.weights))
         overall = small_table(
             features.sparkSession,
-            [(*row, rank) for rank, row in ranked],
+            [(*row, rank) for rank, row in enumerate(in_order, start=1)],
             "feature string, importance double, overall_rank int",
         )
-        return lookup(by_team, overall, ["feature"])
+        ranked = contributions.withColumn("team_rank", F.row_number().over(largest_first))
+        return lookup(ranked, overall, ["feature"])
+
+    def _applied(self, features: DataFrame) -> DataFrame:
+        model = {"baseline_wins": F.lit(self.baseline), "weights": double_array(self.weights)}
+        return _with_prediction(self.scaler.with_point(features).withColumns(model))
 
 
 @dataclass(frozen=True)
@@ -167,8 +163,7 @@ def season_folds(features: DataFrame) -> dict[int, TrainingSummary]:
 def held_out_predictions(features: DataFrame, folds: Mapping[int, TrainingSummary]) -> DataFrame:
     """Each season's predictions by the model that has not seen it."""
     predictions = [
-        summary.fit().predict(features.where(F.col("season") == season))
-        for season, summary in folds.items()
+        summary.fit().predict(in_seasons(features, [season])) for season, summary in folds.items()
     ]
     nothing = small_table(features.sparkSession, [], PREDICTIONS_SCHEMA)
     return reduce(DataFrame.unionByName, predictions, nothing)
@@ -179,31 +174,15 @@ def held_out_errors(
 ) -> DataFrame:
     """Each candidate's error over all held-out seasons, from one pass over each season."""
     spark = features.sparkSession
-    fitted = [
-        (season, *candidate, model.baseline, model.weights)
-        for season, summary in folds.items()
-        for candidate, model in zip(candidates, map(summary.fit, candidates), strict=True)
-    ]
-    models = small_table(
-        spark,
-        fitted,
-        "season int, penalty double, correlation_threshold double,"
-        " baseline_wins double, weights array<double>",
-    )
-    points = reduce(
-        DataFrame.unionByName,
-        [
-            summary.scaler.with_point(features.where(F.col("season") == season)).select(
-                "season", LABEL, "point"
-            )
-            for season, summary in folds.items()
-        ],
-        small_table(spark, [], f"season int, {LABEL} bigint, point array<double>"),
-    )
-    wins = F.col("baseline_wins") + dot_product("point", "weights")
+    points = small_table(spark, [], f"season int, {LABEL} bigint, point array<double>")
+    models = []
+    for season, summary in folds.items():
+        held_out = summary.scaler.with_point(in_seasons(features, [season]))
+        points = points.union(held_out.select(points.columns))
+        models += [(season, *c, summary.baseline, summary.fit(c).weights) for c in candidates]
+    scored = lookup(points, small_table(spark, models, MODELS_SCHEMA), ["season"], "inner")
     return (
-        lookup(points, models, ["season"], "inner")
-        .withColumn("predicted_wins", F.greatest(wins, F.lit(0.0)))
+        _with_prediction(scored)
         .groupBy(*Candidate._fields)
         .agg(
             F.expr("avg(size(array_remove(weights, 0D))) AS mean_features"),
@@ -212,3 +191,8 @@ def held_out_errors(
             rmse("baseline_wins", LABEL).alias("baseline_rmse"),
         )
     )
+
+
+def _with_prediction(rows: DataFrame) -> DataFrame:
+    wins = F.col("baseline_wins") + dot_product("point", "weights")
+    return rows.withColumn("predicted_wins", F.greatest(wins, F.lit(0.0)))

@@ -1,6 +1,6 @@
 """Knockout brackets: who can meet whom, at which stage, and how far each team is likely to get."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopframe.columns import FEATURES, TEAM_SEASON
@@ -58,44 +58,18 @@ def draw(tourney_seeds: DataFrame) -> DataFrame:
     region: first a play-in that lacks its second team, then the weakest empty line. Failing
     that, it plays in for the last line.
     """
-    per_region, lines = len(LINES), f"array{LINES}"
-    entrants = (
-        tourney_seeds.select(*BRACKET, "team_id", "seed_code")
-        .distinct()
-        .withColumn("line", seed_number("seed_code"))
-        .selectExpr(
-            *BRACKET,
-            "team_id",
-            "seed_code RLIKE '[0-9][abAB]' AS plays_in",
-            f"nullif(array_position(array{tuple(REGIONS)}, upper(left(trim(seed_code), 1))), 0) - 1"
-            " AS region",
-            f"region * {per_region} + nullif(array_position({lines}, line), 0) - 1 AS slot",
-        )
-    )
-    weakest_first = f"array{tuple(LINES.index(line) for line in sorted(LINES, reverse=True))}"
-    vacancies = (
-        entrants.groupBy(*BRACKET, "region", "slot")
-        .agg(F.expr("count(*) = 1 AND any(plays_in) AS half_empty"))
-        .groupBy(*BRACKET)
-        .agg(
-            F.expr("sort_array(collect_set(IF(half_empty, slot, NULL))) AS half_empty"),
-            F.expr("sort_array(collect_set(region)) AS regions"),
-            F.collect_set("slot").alias("taken"),
-        )
-        .selectExpr(
-            *BRACKET,
-            f"half_empty || array_except(flatten(transform({weakest_first},"
-            f" place -> transform(regions, r -> r * {per_region} + place))), taken) AS vacancies",
-        )
-    )
+    entrants = _read_seed_codes(tourney_seeds)
     turn = F.row_number().over(Window.partitionBy(*BRACKET, "region", "slot").orderBy("team_id"))
-    seat = F.row_number().over(Window.partitionBy(*BRACKET, "slot").orderBy("team_id"))
-    own_vacancies = f"filter(vacancies, v -> region IS NULL OR v DIV {per_region} = region)"
-    last_line = f"coalesce(region, 0) * {per_region} + {LINES.index(max(LINES))}"
+    open_to_team = F.filter(
+        "vacancies", lambda vacancy: F.isnull("region") | (vacancy["region"] == F.col("region"))
+    )
+    vacancy = F.try_element_at(open_to_team, "turn")["slot"]
+    last_line = _slot(F.coalesce("region", F.lit(0)), F.lit(max(LINES)))
+    seat = F.row_number().over(Window.partitionBy(*BRACKET, "slot").orderBy("team_id")) - 1
     return (
-        lookup(entrants.withColumn("turn", turn - 1), vacancies, BRACKET)
-        .withColumn("slot", F.expr(f"coalesce(slot, get({own_vacancies}, turn), {last_line})"))
-        .select(*BRACKET, "team_id", "slot", (seat - 1).alias("seat"))
+        lookup(entrants.withColumn("turn", turn), _vacancies(entrants), BRACKET)
+        .withColumn("slot", F.coalesce("slot", vacancy, last_line))
+        .select(*BRACKET, "team_id", "slot", seat.alias("seat"))
     )
 
 
@@ -140,6 +114,44 @@ def advancement_odds(entrants: DataFrame, probabilities: DataFrame) -> DataFrame
     )
 
 
+def _slot(region: Column, line: Column) -> Column:
+    """The slot of a seeding line in a region; null if either is unknown."""
+    place = F.nullifzero(F.array_position(F.lit(list(LINES)), line)) - 1
+    return region * len(LINES) + place
+
+
+def _read_seed_codes(tourney_seeds: DataFrame) -> DataFrame:
+    letter = F.expr("upper(left(trim(seed_code), 1))")
+    return (
+        tourney_seeds.select(*BRACKET, "team_id", "seed_code")
+        .distinct()
+        .withColumn("plays_in", F.col("seed_code").rlike("[0-9][abAB]"))
+        .withColumn("region", F.nullifzero(F.array_position(F.lit(list(REGIONS)), letter)) - 1)
+        .withColumn("slot", _slot(F.col("region"), seed_number("seed_code")))
+    )
+
+
+def _vacancies(entrants: DataFrame) -> DataFrame:
+    """Per bracket, the slots of its regions that lack a team, in the order to fill them."""
+    slots = (
+        entrants.select(*BRACKET, "region")
+        .dropna()
+        .distinct()
+        .withColumn("line", F.explode(F.lit(list(LINES))))
+        .withColumn("slot", _slot(F.col("region"), F.col("line")))
+    )
+    taken = entrants.groupBy(*BRACKET, "slot").agg(
+        F.expr("count(*) = 1 AND any(plays_in) AS half_empty")
+    )
+    in_filling_order = F.expr("struct(half_empty IS NULL, -line, region, slot)")
+    return (
+        slots.join(taken, [*BRACKET, "slot"], "left")
+        .where("half_empty IS NOT false")
+        .groupBy(*BRACKET)
+        .agg(F.sort_array(F.collect_list(in_filling_order)).alias("vacancies"))
+    )
+
+
 def _meetings(probabilities: DataFrame, leaves: DataFrame) -> DataFrame:
     """Each pairing from both sides. Two leaves meet at the highest bit in which they differ."""
     for side in ("a", "b"):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.columns import FEATURES, MEAN_FILLED
-from hoopframe.functions.numeric import as_double_array, double_sql
+from hoopframe.functions.numeric import as_double_array, double_sql, variance
 from hoopframe.sources import files
 from hoopframe.sources.scratch import small_table
 
@@ -30,9 +30,9 @@ class Scale(NamedTuple):
         """The feature with its gaps filled."""
         return f"coalesce(double({self.feature}), {double_sql(self.fill)})"
 
-    def z_score_sql(self) -> str:
-        """The filled feature as a z-score. A feature without spread is only centred."""
-        centred = f"({self.filled_sql()} - {double_sql(self.mean)})"
+    def z_score_sql(self, value: str | None = None) -> str:
+        """The filled feature, or another value, as a z-score. Without spread it is only centred."""
+        centred = f"({value or self.filled_sql()} - {double_sql(self.mean)})"
         return f"{centred} / {double_sql(self.deviation or 1.0)}"
 
 
@@ -57,15 +57,15 @@ class Scaler:
                 F.expr("count_if(value IS NULL) / count(*) AS gap_share"),
                 # The mean of equal doubles can miss their value by a bit, which would fake spread.
                 F.expr("IF(min(value) = max(value), min(value), avg(value)) AS mean"),
-                F.var_pop("value").alias("variance"),
+                variance("value").alias("variance"),
             )
             .where("gap_share < 1")
         )
         scales = [Scale(name) for name in features]
-        for position, gap_share, mean, variance in moments.collect():
+        for position, gap_share, mean, spread in moments.collect():
             name = features[position]
             fill = mean if name in mean_filled else 0.0
-            filled_variance = (1 - gap_share) * (variance + gap_share * (fill - mean) ** 2)
+            filled_variance = (1 - gap_share) * (spread + gap_share * (fill - mean) ** 2)
             filled_mean = mean + gap_share * (fill - mean)
             scales[position] = Scale(name, fill, filled_mean, filled_variance**0.5)
         return cls(tuple(scales))

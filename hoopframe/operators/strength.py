@@ -72,7 +72,7 @@ def change_from_last_season(team_seasons: DataFrame, figures: Sequence[str]) ->
     """Each figure minus its value a season earlier. A team that sat that season out has no row."""
     by_season = Window.partitionBy("team_id").orderBy("season")
     changes = [
-        (F.col(name) - F.lag(name).over(by_season)).alias(f"{name}_change")
+        F.try_subtract(name, F.lag(name).over(by_season)).alias(f"{name}_change")
         for name in ("season", *figures)
     ]
     changed = team_seasons.select(*TEAM_SEASON, *changes)

@@ -59,8 +59,9 @@ def standardized_diff_histogram(
     gaps = materialize(_field_scoring(Workflow.read(spark, data_dir, settings)))
     scaler = Scaler.fit(gaps, [SCORING_GAP])
     bins = distributions.histogram(to_measures(scaler.fill(gaps), (), [SCORING_GAP]), ["measure"])
-    edges = Scaler(tuple(scaler.scales[0]._replace(feature=e) for e in ("bin_low", "bin_high")))
-    return edges.standardize(bins).drop("measure")
+    (scale,) = scaler.scales
+    edges = {edge: F.expr(scale.z_score_sql(edge)) for edge in ("bin_low", "bin_high")}
+    return bins.withColumns(edges).drop("measure")
 
 
 def win_rate_box_stats(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.columns import LABEL, TEAM_SEASON
 from hoopframe.models import clusters, margins, matchups, neighbours, wins
-from hoopframe.models.components import PrincipalComponents
+from hoopframe.models.pca import PrincipalComponents
 from hoopframe.operators import brackets, strength, tournament
 from hoopframe.operators.features import split_newest_season
 from hoopframe.operators.joins import lookup
@@ -53,7 +53,7 @@ def predict_tourney_wins(
 def feature_importance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Break those predictions down by feature, for each team and overall."""
+    """Break the predicted tournament wins down by feature, for each team and overall."""
     training, upcoming = _split_at_test_season(Workflow.for_features(spark, data_dir, settings))
     explained = upcoming.limit(0) if training.isEmpty() else upcoming
     return wins.TrainingSummary.of(training).fit().explain(explained)
@@ -101,7 +101,7 @@ def predict_matchup_winner(
 def bracket_advancement_odds(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Turn those probabilities into each entrant's chance of reaching each stage of its bracket.
+    """Turn learned win probabilities into each entrant's chance of reaching each stage.
 
     An entrant that has played no games keeps its place, with the strength of an average entrant.
     """
@@ -163,7 +163,7 @@ def _split_at_test_season(flow: Workflow) -> tuple[DataFrame, DataFrame]:
     """The feature rows to learn from, and those of the test season and after."""
     features = materialize(flow.labelled_features)
     played = seasons_of(flow.league.tourney_results)
-    upcoming = features.where(F.col("season") >= played[-1]) if played else features
+    upcoming = features.where(F.col("season") >= played[-1]) if played else features.limit(0)
     return in_seasons(features, played[:-1]), upcoming
 
 

@@ -40,7 +40,9 @@ def merge_into_ledger(ledger: SeasonTable, feed: DataFrame) -> None:
     ledger.update_seasons(lambda stored: updates.apply_updates(stored, feed), seasons_of(feed))
 
 
-def parse_game_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def parse_game_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Parse delivered box-score files, save the sound lines as games and quarantine the rest."""
     lines = materialize(parse_lines(read_table(spark, data_dir, "game_files")))
     folder = output_folder(spark, output_dir)

@@ -25,8 +25,8 @@ def report_unreadable_seeds(seeds: DataFrame) -> int:
     unreadable = seeds.where("seed_number IS NULL").select("season", "team_id", "seed_code")
     count = unreadable.count()
     if count:
-        examples = [tuple(row) for row in unreadable.orderBy("season", "team_id").head(EXAMPLES_SHOWN)]
-        log.warning("%d seed codes have no usable digits, such as %s", count, examples)
+        examples = unreadable.orderBy("season", "team_id").head(EXAMPLES_SHOWN)
+        log.warning("Seed codes without usable digits: %d, such as %s", count, examples)
     return count
 
 
@@ -48,4 +48,4 @@ def report_errors(rows: DataFrame, actual: str, predicted: str, baseline: str) -
     """Log each season's root mean squared error of a prediction and of its baseline."""
     errors = rows.groupBy("season").agg(rmse(predicted, actual), rmse(baseline, actual))
     for season, error, baseline_error in sorted(errors.collect()):
-        log.info("Error of %s in %d: %.4f (baseline %.4f)", predicted, season, error, baseline_error)
+        log.info("RMSE of %s in %d: %.4f, baseline %.4f", predicted, season, error, baseline_error)

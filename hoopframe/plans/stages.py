@@ -32,7 +32,7 @@ def pre_tourney_games(
 def team_games(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn each of those games into two rows, the winner's view and the loser's."""
+    """Turn each pre-tournament game into two rows, the winner's view and the loser's."""
     saved = _save(Workflow.read(spark, data_dir, settings), "game_df_transformed", output_dir)
     leading = (*TEAM_GAME, "team_name", "opp_name")
     return saved.select(*leading, *saved.drop(*leading).columns)
@@ -72,7 +72,7 @@ def game_differentials(
 def adjusted_stats(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Average those gaps per team and season: its strength, allowing for whom it played."""
+    """Average each team's game differentials: its strength, allowing for whom it played."""
     return _save(Workflow.read(spark, data_dir, settings), "adjusted_stats", output_dir)
 
 

@@ -16,12 +16,13 @@ FROM placed a JOIN placed b USING (season, bracket_id) WHERE a.team_id < b.team_
 COMMON_OPPONENTS = f"""{STEPS},
 matchups AS (SELECT DISTINCT season, w_team_id, l_team_id FROM tourney_results),
 shared AS (
-    SELECT m.*, opp_id FROM matchups m JOIN contests g ON g.season = m.season AND team_id = w_team_id
+    SELECT m.*, opp_id FROM matchups m JOIN contests USING (season) WHERE team_id = w_team_id
     INTERSECT
-    SELECT m.*, opp_id FROM matchups m JOIN contests g ON g.season = m.season AND team_id = l_team_id
+    SELECT m.*, opp_id FROM matchups m JOIN contests USING (season) WHERE team_id = l_team_id
 ),
 played AS (
-    SELECT * FROM shared JOIN contests USING (season, opp_id) WHERE team_id IN (w_team_id, l_team_id)
+    SELECT * FROM shared JOIN contests USING (season, opp_id)
+    WHERE team_id IN (w_team_id, l_team_id)
 )
 SELECT season, w_team_id, l_team_id, count(DISTINCT opp_id) AS n_common,
        {each('''avg(win) FILTER (team_id = {c}_team_id) AS {c}_win_rate,

@@ -117,8 +117,8 @@ class Workflow:
 
     @cached_property
     def top_teams(self) -> DataFrame:
-        """The best-ranked teams of that snapshot."""
-        return rankings.top_ranked(self.snapshot, self.settings.top_teams)
+        """The best-ranked teams of that snapshot, stored so that Spark sees how few they are."""
+        return materialize(rankings.top_ranked(self.snapshot, self.settings.top_teams))
 
     @cached_property
     def win_rates(self) -> DataFrame:

@@ -54,25 +54,23 @@ def parse_lines(game_files: DataFrame) -> DataFrame:
 
 def _lines(game_files: DataFrame) -> DataFrame:
     """The data lines with their header's layout, spread over tasks whatever the files' sizes."""
-    number_keys, venue_key = F.lit([header_key(name) for name in NUMBERS]), header_key(VENUE)
+    keys = sorted(map(header_key, GAME_COLUMNS))
 
     def position(key: Column | str) -> Column:
         return (F.array_position("names", key) - 1).cast("int")
 
-    def named_once(key: Column) -> Column:
-        return F.array_size(F.array_remove("names", key)) == F.array_size("names") - 1
-
     names = F.transform(_fields(F.col("lines")[0]), lambda n: F.lower(F.replace(n, F.lit("_"))))
+    game_names = F.sort_array(F.filter("names", lambda name: name.isin(keys)))
     layouts = (
         game_files.select("file_id", F.split("csv_text", LINE_END).alias("lines"))
         .withColumn("names", names)
         .select(
             "file_id",
             "lines",
-            F.forall(F.array_append(number_keys, venue_key), named_once).alias("header_ok"),
+            (game_names == F.lit(keys)).alias("header_ok"),
             F.array_size("names").alias("width"),
-            F.transform(number_keys, position).alias("number_positions"),
-            position(venue_key).alias("venue_position"),
+            F.transform(F.lit(list(map(header_key, NUMBERS))), position).alias("number_positions"),
+            position(header_key(VENUE)).alias("venue_position"),
         )
     )
     return (

@@ -7,7 +7,8 @@ broadcasts it only while it is really small and shuffles it beyond that.
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from hoopframe.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
+# The intermediate tables that this process has written. Nothing else is ever removed from here.
+_written: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -48,7 +52,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     Args:
         partition_by: A column on which later steps filter, so that each reads only its share.
     """
-    path = new_folder(rows.sparkSession, "scratch")
+    path = _new_table(rows.sparkSession)
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -62,17 +66,42 @@ class LoopState:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store rows that may derive from the previous state, and read them back."""
-        path = new_folder(self._spark, "state")
+        path = _new_table(self._spark)
         rows.write.option("parquet.enable.dictionary", False).parquet(path)
         if self._path:
-            file_system, superseded = files.resolve(self._spark, self._path)
-            file_system.delete(superseded, True)
+            _remove_table(self._spark, self._path)
         self._path = path
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables written in the block when it ends. Outputs stay.
+
+    Results may read those tables, so write or show them inside the block.
+    """
+    earlier = set(_written)
+    try:
+        yield
+    finally:
+        for path in _written - earlier:
+            _remove_table(spark, path)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A table of a few rows held in Python, such as a model's weights, passed through Arrow."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _new_table(spark: SparkSession) -> str:
+    path = new_folder(spark, "scratch")
+    _written.add(path)
+    return path
+
+
+def _remove_table(spark: SparkSession, path: str) -> None:
+    _written.remove(path)
+    file_system, hadoop_path = files.resolve(spark, path)
+    file_system.delete(hadoop_path, True)

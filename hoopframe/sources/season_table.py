@@ -1,6 +1,7 @@
 """A stored table with one folder per season."""
 
 import json
+import uuid
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -9,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from hoopframe.sources import csv_files, files
 from hoopframe.sources.league import in_seasons
-from hoopframe.sources.scratch import new_folder
 
 WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS}
 READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_BACK_OPTIONS}
@@ -90,7 +90,7 @@ class SeasonTable:
         self._finish_pending_update()
         if not seasons:
             return
-        staged = new_folder(self.spark, "update")
+        staged = files.join(self.path, "_staged", uuid.uuid4().hex)
         change(self.read(seasons)).write.parquet(staged)
         pending = {"staged": staged, "seasons": sorted(seasons)}
         files.write_text(self.spark, self._pending_note, json.dumps(pending))

@@ -70,8 +70,11 @@ class Sink:
         several times, and its joins run with the adaptive execution that streams go without.
         """
         batches = LoopState(self.spark)
-        writer = self._writer(rows, name).outputMode("update")
-        return writer.foreachBatch(lambda batch, number: apply(batches.advance(batch), number)).start()
+
+        def store_and_apply(batch: DataFrame, batch_id: int) -> None:
+            apply(batches.advance(batch), batch_id)
+
+        return self._writer(rows, name).outputMode("update").foreachBatch(store_and_apply).start()
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         checkpoint = files.join(self.folder, "_checkpoints", name)

@@ -15,14 +15,14 @@ from hoopframe.sources.schemas import ALL_TABLES, GAMES
 USUAL_STATS = dict(zip(BOX_STATS, (25, 60, 7, 20, 13, 20, 10, 24, 13, 12, 6, 3, 18), strict=True))
 INT_MAX = 2**31 - 1
 HOT_TEAM = 7
-ODD_NAMES = [None, "", "  padded ", 'a, "b"', "back\\slash\\", "two\nlines", "cr\r\nlf", "École 学院 🏀"]
+ODD_NAMES = [None, "", "  padded ", 'a, "b"', "back\\slash\\", "two\nlines", "cr\r\nlf", "É 学院 🏀"]
 
 
 def game(day: int, winner: int, loser: int, season: int = 2015, **changes) -> dict:
     """A 70-60 home win with ordinary box stats, except for the given changes."""
     stats = {f"{side}_{stat}": value for side in "wl" for stat, value in USUAL_STATS.items()}
     teams = {"w_team_id": winner, "w_score": 70, "l_team_id": loser, "l_score": 60}
-    return {"season": season, "day_num": day, **teams, "w_loc": "H", "num_ot": 0, **stats, **changes}
+    return {"season": season, "day_num": day, "w_loc": "H", "num_ot": 0} | teams | stats | changes
 
 
 def update(update_id: int, minute: int, corrected: dict, void: bool = False) -> dict:

@@ -59,10 +59,11 @@ def test_a_missing_or_doubled_column_is_named(spark, tmp_path, header, problem):
 
 
 @pytest.mark.parametrize("sound", ["2015,W01,1,1", '2015,"W\n01",1,1'])
-@pytest.mark.parametrize("bad", ["soon,W01,1,1", "2015,W01,1.5,1", "99999999999,W01,1,1", "2015,W01"])
+@pytest.mark.parametrize("bad", ["soon,W01,1,1", "2015,W01,1.5,1", "9999999999,W,1,1", "2015,W01"])
 def test_an_unreadable_line_is_named(spark, tmp_path, sound, bad):
+    text = f"Season,Seed,TeamID,BracketID\n{sound}\n{bad}\n"
     with pytest.raises(ValueError, match=f"delivered.csv has a line that does not fit .*: {bad}"):
-        load_text(spark, tmp_path, f"Season,Seed,TeamID,BracketID\n{sound}\n{bad}\n", seasons=[2015])
+        load_text(spark, tmp_path, text, seasons=[2015])
 
 
 def test_the_first_missing_file_is_named_before_anything_is_read(spark, tmp_path):

@@ -59,7 +59,8 @@ def test_cross_validated_wins_beat_the_mean_of_the_other_seasons(spark, sample_d
     rows = pandas(forecasts.season_cross_validation(spark, sample_dir))
     assert set(rows.season) == set(range(2013, 2019))
     for season, held_out in rows.groupby("season"):
-        assert held_out.baseline_wins.values == approx(rows.tourney_wins[rows.season != season].mean())
+        others = rows[rows.season != season]
+        assert held_out.baseline_wins.values == approx(others.tourney_wins.mean())
     assert error_ratio(rows, "tourney_wins", "predicted_wins", rows.baseline_wins) < 0.9
 
 
@@ -99,7 +100,8 @@ def test_a_tournament_does_not_shape_its_own_forecast(spark, odd_dir, tmp_path,
 def test_a_days_results_do_not_shape_its_predicted_margins(spark, odd_dir, tmp_path):
     reversed_dir = with_results_reversed(tmp_path, "games", 2018, from_day=70)
     plain, changed = (
-        forecasts.predict_game_margin(spark, d).where("day_num <= 70") for d in (odd_dir, reversed_dir)
+        forecasts.predict_game_margin(spark, data_dir).where("day_num <= 70")
+        for data_dir in (odd_dir, reversed_dir)
     )
     assert plain.where("day_num = 70").count() > 0
     assert_same_rows(plain.drop("margin"), changed.drop("margin"))
@@ -144,7 +146,8 @@ def test_tuning_saves_the_candidate_with_the_least_held_out_error(spark, sample_
     assert len(rows) == 20 and best.rmse == rows.rmse.min() < 0.9 * best.baseline_rmse
     features = materialize(Workflow.read(spark, sample_dir).played_features)
     refitted = TrainingSummary.of(features).fit(Candidate(best.penalty, best.correlation_threshold))
-    assert_same_rows(WinsModel.load(spark, str(tmp_path)).predict(features), refitted.predict(features))
+    saved = WinsModel.load(spark, str(tmp_path))
+    assert_same_rows(saved.predict(features), refitted.predict(features))
 
 
 @pytest.mark.parametrize("league", ["odd_dir", "large_dir"])
@@ -172,7 +175,8 @@ def test_full_reach_is_exact_even_if_a_third_of_the_rows_are_copies(spark, n_pas
     rows = [(2015 + (team >= n_past), team, point.tolist()) for team, point in enumerate(points)]
     table = small_table(spark, rows, "season int, team_id long, point array<double>")
     past, new = table.where("season = 2015"), table.where("season = 2016")
-    found = by_key(neighbours.nearest(new, past, 5, reach=1, block_size=8), "team_id", "neighbor_no")
+    matches = neighbours.nearest(new, past, 5, reach=1, block_size=8)
+    found = by_key(matches, "team_id", "neighbor_no")
     expected = {
         (team, number): match
         for team in range(n_past, len(points))
@@ -204,14 +208,15 @@ def test_styles_are_six_tight_groups(spark, request, league):
         assert (rows.distance**2).sum() <= 1.15 * (to_means(labels).min(axis=1) ** 2).sum()
 
 
-@pytest.mark.parametrize("values", [[5.0] * 4, [1.0, 2.0, 2.0], [0.0] * 50 + [1, 2, 3, 1e3, 1e6, 1e9]])
+@pytest.mark.parametrize("values", [[5] * 4, [1, 2, 2], [0] * 50 + [1, 2, 3, 1e3, 1e6, 1e9]])
 def test_clusters_are_fewer_only_if_the_distinct_points_are(spark, values):
     rows = clusters.cluster(small_table(spark, [(x,) for x in values], "x double"), ["x"], 6)
     assert rows.agg(F.count_distinct("cluster_no")).first()[0] == min(6, len(set(values)))
 
 
 def test_components_are_the_leading_eigenvectors(spark, sample_dir, tmp_path):
-    rows = pandas(forecasts.feature_principal_components(spark, sample_dir, output_dir=str(tmp_path)))
+    folder = str(tmp_path)
+    rows = pandas(forecasts.feature_principal_components(spark, sample_dir, output_dir=folder))
     loadings = rows.pivot(index="component_no", columns="feature", values="loading")[list(FEATURES)]
     points = z_scores(sample_dir)
     _, sizes, vectors = np.linalg.svd(points.to_numpy(), full_matrices=False)
@@ -219,6 +224,6 @@ def test_components_are_the_leading_eigenvectors(spark, sample_dir, tmp_path):
     assert (loadings.max(axis=1) == loadings.abs().max(axis=1)).all()
     shares = rows.groupby("component_no").explained_share.first()
     assert shares.values == approx(sizes[:10] ** 2 / (sizes**2).sum())
-    scores = pandas(SeasonTable(spark, str(tmp_path), forecasts.COMPONENT_SCORES).read())
+    scores = pandas(SeasonTable(spark, folder, forecasts.COMPONENT_SCORES).read())
     expected = (points @ loadings.T).to_numpy()
     assert scores.set_index(["season", "team_id"]).sort_index().to_numpy() == approx(expected)

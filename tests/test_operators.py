@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from hoopframe.functions.basketball import seed_number
-from hoopframe.functions.numeric import round_half_even
+from hoopframe.functions.numeric import pearson, round_half_even
 from hoopframe.operators import distributions, quality, rankings, systems
 from hoopframe.operators.correlation import CorrelationMatrix
 from hoopframe.operators.joins import lookup
@@ -101,6 +101,12 @@ def test_scaler_fills_by_column_and_keeps_constants_at_zero(spark, tmp_path):
     assert Scaler.load(spark, str(tmp_path)) == scaler
 
 
+def test_a_constant_stays_constant_when_several_tasks_sum_it(spark):
+    rows = spark.range(0, 49 * 3, numPartitions=3).selectExpr("id", "1D AS constant")
+    assert Scaler.fit(rows, ["constant"]).scales[0].deviation == 0
+    assert rows.agg(pearson("id", "constant")).first()[0] is None
+
+
 def test_a_dropped_feature_still_makes_a_later_one_redundant():
     values = np.array([[1, 0.95, 0.85], [0.95, 1, 0.95], [0.85, 0.95, 1]])
     matrix = CorrelationMatrix(["a", "b", "c"], values)
@@ -128,7 +134,10 @@ def test_histogram_closes_the_last_bin_and_gives_a_constant_one_bin(spark):
 
 def test_box_stats_interpolate_and_count_outliers(spark, uncoalesced):
     boxes = distributions.box_stats(measured(spark, a=[1, 2, 3, 10], b=[6]), ["measure"])
-    assert sorted(boxes.collect()) == [("a", 4, 1.75, 2.5, 4.75, 1, 3, 1), ("b", 1, 6, 6, 6, 6, 6, 0)]
+    assert sorted(boxes.collect()) == [
+        ("a", 4, 1.75, 2.5, 4.75, 1, 3, 1),
+        ("b", 1, 6, 6, 6, 6, 6, 0),
+    ]
 
 
 def test_a_game_lists_every_rule_that_it_breaks(spark):

@@ -95,7 +95,7 @@ def test_delivered_files_give_the_dataset_of_the_chosen_seasons(spark, odd_dir,
     assert matrix[0] == [row[0] for row in matrix] == ["feature", *FEATURES]
     saved = {path.parts[-3] for path in data_files(output, 2016)}
     assert saved == {*STAGES, CONCATENATED, dataset.FILLED, dataset.STANDARDIZED}
-    for report in ("Tournament teams per season: {2015: 10, 2016: 12}", "seed codes", "redundant"):
+    for report in ("Tournament teams per season: {2015: 10, 2016: 12}", "Seed codes", "redundant"):
         assert report in caplog.text
 
 

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopframe.plans import intake, intake_sql
-from hoopframe.sources.scratch import LoopState, materialize, shared_folder, small_table
+from hoopframe.sources.scratch import (
+    LoopState,
+    materialize,
+    scratch_scope,
+    shared_folder,
+    small_table,
+)
 from hoopframe.sources.season_table import SeasonTable
 from tests.compare import assert_matches_sql, data_files
 
@@ -89,3 +95,12 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert sorted(second.collect()) == [(1,), (2,), (3,)]
     with pytest.raises(Exception, match="not exist"):
         first.collect()
+
+
+def test_a_scope_removes_only_the_tables_written_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(outside)
+    assert outside.count() == 3
+    with pytest.raises(Exception, match="not exist"):
+        inside.collect()

@@ -122,8 +122,10 @@ def test_stale_updates_neither_overwrite_nor_revive(spark, replay):
     stored = frame(spark, "games", [game(1, 1, 2), game(2, 1, 2), game(2, 1, 2)])
     newer = [update(1, 9, game(1, 2, 1), void=True), update(5, 9, game(2, 2, 1))]
     stale = [update(7, 8, game(1, 1, 2)), update(4, 9, game(2, 1, 2))]
-    sink = replay(
-        lambda feed, to: updates.apply_game_updates(feed, stored, to), "game_updates", [newer, stale]
-    )
+
+    def start(feed, sink):
+        return updates.apply_game_updates(feed, stored, sink)
+
+    sink = replay(start, "game_updates", [newer, stale])
     standing = updates.read_updated_games(sink).select("day_num", "w_team_id", "update_id")
     assert standing.collect() == [(2, 2, 5)]

@@ -26,6 +26,7 @@ from hoopframe.session import build_session
 from hoopframe.settings import Settings
 from hoopframe.sources import files
 from hoopframe.sources.league import League, read_table
+from hoopframe.sources.schemas import LEAGUE_TABLES
 from hoopframe.sources.scratch import scratch_scope
 from hoopframe.streaming import games as game_streams
 from hoopframe.streaming.feeds import Sink, read_feed
@@ -92,6 +93,11 @@ def _build(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     dataset.dataset_from_files(spark, args.input, args.output, seasons, settings, args.format)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    totals = intake.import_league(spark, args.input, args.data, settings.seasons)
+    totals.show(sum(map(len, LEAGUE_TABLES.values())), truncate=False)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     job = jobs()[args.job]
     offered = {"settings": settings, "output_dir": args.output}
@@ -133,6 +139,8 @@ def _parser() -> argparse.ArgumentParser:
             settings.add_argument(
                 option, type=type(field.default), default=field.default, help="default: %(default)s"
             )
+    delivered = argparse.ArgumentParser(add_help=False)
+    delivered.add_argument("--input", required=True, help="the folder of CSV files")
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--data", required=True, help="the folder of Parquet tables")
     staged = argparse.ArgumentParser(add_help=False)
@@ -150,8 +158,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    build = command("build", _build, "go from the five CSV files to the final dataset", staged)
-    build.add_argument("--input", required=True, help="the folder of CSV files")
+    command("build", _build, "go from the five CSV files to the final dataset", delivered, staged)
+    command("load", _load, "turn the five CSV files into Parquet tables", delivered, tables)
     run = command("run", _run, "run one job", tables)
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from 'list'")
     run.add_argument("--output", help="where to write; without it, the first rows are printed")

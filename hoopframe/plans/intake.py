@@ -1,13 +1,16 @@
 """Jobs that take in new data: parsing delivered files, checking it and applying corrections."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopframe.columns import TEAM_SEASON
 from hoopframe.operators import games, quality, strength, updates
 from hoopframe.settings import DEFAULTS, Settings
 from hoopframe.sources import files
+from hoopframe.sources.csv_files import OPTIONAL_COLUMNS, load_league
 from hoopframe.sources.game_files import parse_lines
-from hoopframe.sources.league import League, read_table, seasons_of
+from hoopframe.sources.league import League, in_seasons, read_table, seasons_of, table_path
 from hoopframe.sources.schemas import LEAGUE_TABLES
 from hoopframe.sources.scratch import materialize, output_folder
 from hoopframe.sources.season_table import SeasonTable
@@ -27,6 +30,16 @@ def league_totals(league: League) -> DataFrame:
     )
 
 
+def import_league(
+    spark: SparkSession, input_dir: str, output_dir: str, seasons: Collection[int] | None = None
+) -> DataFrame:
+    """Turn the five delivered CSV files into the Parquet tables that jobs read, and total them."""
+    league = load_league(spark, input_dir, seasons, OPTIONAL_COLUMNS)
+    for name in LEAGUE_TABLES:
+        league.open_table(name).write.parquet(table_path(output_dir, name), mode="overwrite")
+    return league_totals(League.read(spark, output_dir))
+
+
 def open_ledger(reported_games: DataFrame, folder: str) -> SeasonTable:
     """The stored game ledger in a folder. It is started from the games if there is none yet."""
     ledger = SeasonTable(reported_games.sparkSession, folder, GAME_LEDGER)
@@ -82,15 +95,16 @@ def input_key_audit(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def merge_game_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the correction feed into the stored games, and return the games that stand.
 
     Running it again on the same folder, also after a stop, loses and doubles nothing.
     """
     ledger = open_ledger(read_table(spark, data_dir, "games"), output_folder(spark, output_dir))
-    merge_into_ledger(ledger, read_table(spark, data_dir, "game_updates"))
-    return updates.current_games(ledger.read()).drop("update_id")
+    feed = in_seasons(read_table(spark, data_dir, "game_updates"), settings.seasons)
+    merge_into_ledger(ledger, feed)
+    return updates.current_games(ledger.read(settings.seasons)).drop("update_id")
 
 
 def refresh_adjusted_stats(
@@ -110,13 +124,13 @@ def refresh_adjusted_stats(
     corrected = updates.apply_updates(updates.new_ledger(league.only(touched).games), feed)
     table.write_seasons(_scoring(updates.current_games(corrected), settings), touched)
 
-    def prefixed(scoring: DataFrame, state: str) -> DataFrame:
+    def packed(scoring: DataFrame, state: str) -> DataFrame:
         return scoring.selectExpr(*TEAM_SEASON, f"struct(*) AS {state}")
 
     new = table.read(settings.seasons)
     return (
-        prefixed(old, "old")
-        .join(prefixed(new, "new"), list(TEAM_SEASON), "full")
+        packed(old, "old")
+        .join(packed(new, "new"), list(TEAM_SEASON), "full")
         .selectExpr(
             *TEAM_SEASON,
             "coalesce(old.n_games, 0) AS old_games",

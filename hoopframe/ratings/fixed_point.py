@@ -31,6 +31,7 @@ MAX_STEPS = 500
 # The links to a team that has met more opponents than this are salted over several join keys.
 LINKS_PER_KEY = 10_000
 SALTED_OPPONENT = ("season", "opp_id", "salt")
+MIN_LINKS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -67,18 +68,21 @@ def solve(
     Raises:
         ArithmeticError: The tolerance was not met. An unfinished result is never returned.
     """
+    n_links = links.count()
+    if not n_links:
+        return teams
+    n_tasks = min(shuffle_partitions(links.sparkSession), math.ceil(n_links / MIN_LINKS_PER_TASK))
     salts = links.groupBy(*TEAM_SEASON).agg(F.ceil(F.count("*") / LINKS_PER_KEY).alias("n_salts"))
     start = materialize(teams.join(salts, list(TEAM_SEASON)))
     by_opponent = (
         lookup(links, start.select(*TEAM_SEASON, "n_salts"), BY_OPPONENT)
         .select(*links.columns, F.pmod(F.xxhash64("team_id"), "n_salts").alias("salt"))
-        .repartition(shuffle_partitions(links.sparkSession), *SALTED_OPPONENT)
+        .repartition(n_tasks, *SALTED_OPPONENT)
         .sortWithinPartitions(*SALTED_OPPONENT)
         .persist()
     )
     try:
-        if not by_opponent.count():
-            return teams
+        by_opponent.count()  # Spark relies on a cache's partitioning only once it is filled.
         return _iterate(start, by_opponent, equations, max_steps).select(teams.columns)
     finally:
         by_opponent.unpersist()

@@ -1,10 +1,11 @@
 """Headered CSV: the five delivered input files, and exports."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopframe.session import run_concurrently
@@ -29,6 +30,9 @@ HEADER_ALIASES = {
     "last_season": "LastD1Season",
 }
 
+# Columns that no feature depends on, with the value to take where a file lacks them.
+OPTIONAL_COLUMNS = {"num_ot": None, "first_season": None, "last_season": None, "bracket_id": 1}
+
 # Standard CSV: a quote inside a field is doubled, and spaces belong to the field.
 DIALECT = {
     "header": "true",
@@ -56,14 +60,14 @@ def load_league(
     spark: SparkSession,
     input_dir: str | None,
     seasons: Collection[int] | None = None,
-    optional: Collection[str] = (),
+    defaults: Mapping[str, object] | None = None,
 ) -> League:
     """Check that all five files are there, then parse each once into a typed, columnar table.
 
     Args:
         input_dir: The folder with the ``INPUT_FILES``. Each may be a file or a folder of parts.
         seasons: The seasons to keep; ``None`` means all.
-        optional: Columns that the files may lack. They then read as null.
+        defaults: The columns that the files may lack, with the value that each then takes.
 
     Raises:
         ValueError: The folder is unset, or a file lacks a column or has an unreadable line.
@@ -77,7 +81,7 @@ def load_league(
 
     def load(name: str) -> tuple[str, DataFrame]:
         path = files.join(input_dir, INPUT_FILES[name])
-        return name, load_csv(spark, path, LEAGUE_TABLES[name], seasons, optional)
+        return name, load_csv(spark, path, LEAGUE_TABLES[name], seasons, defaults)
 
     return League(dict(run_concurrently(spark, load, INPUT_FILES)).__getitem__)
 
@@ -87,7 +91,7 @@ def load_csv(
     path: str,
     schema: StructType,
     seasons: Collection[int] | None = None,
-    optional: Collection[str] = (),
+    defaults: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Parse CSV by header name into a stored table of the declared types.
 
@@ -109,15 +113,15 @@ def load_csv(
     for field in schema:
         if header := _find_header(headers, field.name, path):
             types[header] = field.dataType
-            columns.append(f"`{header}` AS {field.name}")
-        elif field.name in optional:
-            columns.append(f"NULL::{field.dataType.simpleString()} AS {field.name}")
+            columns.append(F.expr(f"`{header}` AS {field.name}"))
+        elif defaults and field.name in defaults:
+            columns.append(F.lit(defaults[field.name]).cast(field.dataType).alias(field.name))
         else:
             raise ValueError(f"{path} lacks the column {field.name}")
 
     rows = spark.read.options(**options).csv(path, table_schema(**types), mode="FAILFAST")
     try:
-        return materialize(in_seasons(rows.selectExpr(columns), seasons))
+        return materialize(in_seasons(rows.select(columns), seasons))
     except (Py4JJavaError, PySparkException) as error:
         lenient = spark.read.options(**options).csv(path, table_schema(**types).add(BAD_LINE, TEXT))
         if bad := lenient.where(f"{BAD_LINE} IS NOT NULL").first():

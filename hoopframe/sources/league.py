@@ -12,9 +12,14 @@ from hoopframe.sources import files
 from hoopframe.sources.schemas import ALL_TABLES
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a folder of tables holds one of them, as a Parquet file or a folder of such files."""
+    return files.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared types."""
-    return spark.read.schema(ALL_TABLES[name]).parquet(files.join(data_dir, f"{name}.parquet"))
+    """Read an input table with its declared types."""
+    return spark.read.schema(ALL_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def in_seasons(rows: DataFrame, seasons: Collection[int] | None) -> DataFrame:

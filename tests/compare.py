@@ -1,13 +1,15 @@
 """Comparing results as unordered tables, with a tolerance for doubles."""
 
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from hoopframe.session import run_concurrently
 from hoopframe.sources.schemas import ALL_TABLES
 
 TOLERANCE = 1e-9
@@ -27,6 +29,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> Non
     assert_same_table(result.toArrow(), run_sql(sql, data_dir))
 
 
+def assert_job_matches_sql(spark: SparkSession, job: Callable, sql: str, folders: list) -> None:
+    """Compare a job with its SQL on several leagues at the same time."""
+    run_concurrently(spark, lambda data: assert_matches_sql(job(spark, data), sql, data), folders)
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.toArrow())
 

@@ -4,8 +4,14 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from hoopframe.plans.intake import league_totals
-from hoopframe.sources.csv_files import INPUT_FILES, load_csv, load_league, write_csv
+from hoopframe.plans.intake import import_league, league_totals
+from hoopframe.sources.csv_files import (
+    INPUT_FILES,
+    OPTIONAL_COLUMNS,
+    load_csv,
+    load_league,
+    write_csv,
+)
 from hoopframe.sources.league import League, read_table
 from hoopframe.sources.schemas import TEAMS, TOURNEY_SEEDS
 from hoopframe.sources.scratch import new_folder, small_table
@@ -29,16 +35,16 @@ def test_any_text_survives_export_and_load(spark, names):
     folder = new_folder(spark, "test")
     exported = write_csv(small_table(spark, rows, "team_name string, team_id long"), folder, "t")
     assert exported.orderBy("team_id").collect() == rows
-    loaded = load_csv(spark, f"{folder}/t", TEAMS, optional=["first_season", "last_season"])
+    loaded = load_csv(spark, f"{folder}/t", TEAMS, defaults=OPTIONAL_COLUMNS)
     found = [row.team_name for row in loaded.orderBy("team_id").collect()]
     assert found == [name or None for name in names]
 
 
 def test_columns_are_matched_by_header(spark, tmp_path):
     text = "\ufeffTeamID,Note,Seed,Season\r\n5000000000,x, W01 ,2015\r\n7,,,\r\n"
-    rows = load_text(spark, tmp_path, text, optional=["bracket_id"])
+    rows = load_text(spark, tmp_path, text, defaults=OPTIONAL_COLUMNS)
     assert rows.schema.simpleString() == TOURNEY_SEEDS.simpleString()
-    assert rows.collect() == [(2015, " W01 ", 5_000_000_000, None), (None, None, 7, None)]
+    assert rows.collect() == [(2015, " W01 ", 5_000_000_000, 1), (None, None, 7, 1)]
 
 
 def test_a_file_without_line_breaks_in_fields_is_read_by_several_tasks(spark, tmp_path, configure):
@@ -77,7 +83,8 @@ def test_the_first_missing_file_is_named_before_anything_is_read(spark, tmp_path
 def test_a_league_survives_delivery_as_csv(spark, odd_dir, tmp_path):
     for table, file_name in INPUT_FILES.items():
         write_csv(read_table(spark, odd_dir, table), str(tmp_path), file_name)
-    loaded = load_league(spark, str(tmp_path))
+    import_league(spark, str(tmp_path), str(tmp_path / "tables"))
+    loaded = League.read(spark, str(tmp_path / "tables"))
     for table in INPUT_FILES:
         original = read_table(spark, odd_dir, table).replace("", None)
         assert_same_rows(loaded.open_table(table), original)

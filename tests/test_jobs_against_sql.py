@@ -22,7 +22,7 @@ from hoopframe.plans import (
     tournaments,
     tournaments_sql,
 )
-from tests.compare import assert_matches_sql
+from tests.compare import assert_job_matches_sql
 
 SQL_OF_JOB = {
     stages.tourney_field: stages_sql.TOURNEY_FIELD,
@@ -89,10 +89,8 @@ SQL_OF_JOB = {
 
 
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("league", ["odd_dir", "sample_dir"])
-def test_job_matches_its_sql(spark, request, league, job):
-    data_dir = request.getfixturevalue(league)
-    assert_matches_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
+def test_job_matches_its_sql(spark, odd_dir, sample_dir, job):
+    assert_job_matches_sql(spark, job, SQL_OF_JOB[job], [odd_dir, sample_dir])
 
 
 @pytest.mark.parametrize(
@@ -109,4 +107,4 @@ def test_job_matches_its_sql(spark, request, league, job):
     ids=lambda job: job.__name__,
 )
 def test_job_copes_with_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), SQL_OF_JOB[job], empty_dir)
+    assert_job_matches_sql(spark, job, SQL_OF_JOB[job], [empty_dir])

@@ -1,6 +1,7 @@
 """Models, by held-out accuracy, by brute force and by what must not influence them."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -17,7 +18,7 @@ from tests.compare import assert_same_rows, by_key, run_sql
 from tests.leagues import odd_tables, write_league
 
 
-def pandas(result):
+def to_pandas(result):
     return result.toArrow().to_pandas()
 
 
@@ -49,14 +50,14 @@ def with_results_reversed(folder, table, season, from_day=0):
 
 
 def test_predicted_wins_beat_the_mean_in_the_test_season(spark, large_dir):
-    rows = pandas(forecasts.predict_tourney_wins(spark, large_dir))
+    rows = to_pandas(forecasts.predict_tourney_wins(spark, large_dir))
     assert set(rows.season) == {2018, 2019} and (rows.predicted_wins >= 0).all()
     tested = rows[rows.season == 2018]
     assert error_ratio(tested, "tourney_wins", "predicted_wins", tested.baseline_wins) < 0.9
 
 
 def test_cross_validated_wins_beat_the_mean_of_the_other_seasons(spark, sample_dir):
-    rows = pandas(forecasts.season_cross_validation(spark, sample_dir))
+    rows = to_pandas(forecasts.season_cross_validation(spark, sample_dir))
     assert set(rows.season) == set(range(2013, 2019))
     for season, held_out in rows.groupby("season"):
         others = rows[rows.season != season]
@@ -77,7 +78,7 @@ def test_matchup_probabilities_beat_a_coin_in_the_test_season(spark, large_dir):
 
 
 def test_predicted_margins_beat_predicting_a_draw(spark, sample_dir):
-    rows = pandas(forecasts.predict_game_margin(spark, sample_dir))
+    rows = to_pandas(forecasts.predict_game_margin(spark, sample_dir))
     assert set(rows.season) == {2019} and np.isfinite(rows.predicted_margin).all()
     assert error_ratio(rows, "margin", "predicted_margin", 0) < 0.85
 
@@ -112,12 +113,13 @@ def test_without_earlier_tournaments_nothing_is_learned(spark, tmp_path):
     tables["tourney_results"] = [row for row in tables["tourney_results"] if row["season"] == 2016]
     data_dir = write_league(tmp_path, **tables)
     assert forecasts.predict_tourney_wins(spark, data_dir).count() == 0
-    assert set(pandas(forecasts.predict_matchup_winner(spark, data_dir)).a_win_probability) == {0.5}
+    pairs = to_pandas(forecasts.predict_matchup_winner(spark, data_dir))
+    assert set(pairs.a_win_probability) == {0.5}
 
 
 def test_ridge_weights_are_those_of_a_direct_fit(spark, odd_dir):
     features = materialize(Workflow.read(spark, odd_dir).labelled_features)
-    labels = pandas(features).set_index(["season", "team_id"]).sort_index().tourney_wins
+    labels = to_pandas(features).set_index(["season", "team_id"]).sort_index().tourney_wins
     points = z_scores(odd_dir).to_numpy()
     exact = np.linalg.solve(points.T @ points + 20 * np.eye(59), points.T @ labels)
     summary = TrainingSummary.of(features)
@@ -129,7 +131,7 @@ def test_ridge_weights_are_those_of_a_direct_fit(spark, odd_dir):
 
 
 def test_contributions_add_up_to_each_prediction(spark, sample_dir):
-    rows = pandas(forecasts.feature_importance(spark, sample_dir))
+    rows = to_pandas(forecasts.feature_importance(spark, sample_dir))
     teams = rows[rows.predicted_wins > 0].groupby(["season", "team_id"])
     baselines = teams.predicted_wins.first() - teams.contribution.sum()
     assert baselines.values == approx(baselines.iloc[0]) and 0.9 < baselines.iloc[0] < 1.1
@@ -141,7 +143,7 @@ def test_contributions_add_up_to_each_prediction(spark, sample_dir):
 
 
 def test_tuning_saves_the_candidate_with_the_least_held_out_error(spark, sample_dir, tmp_path):
-    rows = pandas(forecasts.tune_tourney_model(spark, sample_dir, output_dir=str(tmp_path)))
+    rows = to_pandas(forecasts.tune_tourney_model(spark, sample_dir, output_dir=str(tmp_path)))
     (best,) = rows[rows.is_best].itertuples()
     assert len(rows) == 20 and best.rmse == rows.rmse.min() < 0.9 * best.baseline_rmse
     features = materialize(Workflow.read(spark, sample_dir).played_features)
@@ -156,11 +158,14 @@ def test_similar_teams_are_nearly_all_true_neighbours(spark, request, league):
     points = z_scores(data_dir)
     newest = points.index[-1][0]
     past = points.drop(index=newest)
-    rows = pandas(forecasts.similar_past_teams(spark, data_dir)).sort_values("neighbor_no")
+    rows = to_pandas(forecasts.similar_past_teams(spark, data_dir)).sort_values("neighbor_no")
     assert set(rows.team_id) == set(points.loc[newest].index)
-    hits = []
+    hits, past_points = [], past.to_numpy()
+    past_norms = (past_points**2).sum(axis=1)
     for team, matches in rows.groupby("team_id"):
-        distances = np.sqrt(((past - points.loc[newest, team]) ** 2).sum(axis=1))
+        point = points.loc[newest, team].to_numpy()
+        squares = past_norms - 2 * np.einsum("ij,j", past_points, point) + (point**2).sum()
+        distances = pd.Series(np.sqrt(squares), past.index)
         chosen = list(zip(matches.past_season, matches.past_team_id))
         assert len(set(chosen)) == 5 and matches.distance.is_monotonic_increasing
         assert matches.distance.values == approx(distances[chosen].values)
@@ -189,7 +194,7 @@ def test_full_reach_is_exact_even_if_a_third_of_the_rows_are_copies(spark, n_pas
 
 @pytest.mark.parametrize("league", ["odd_dir", "sample_dir"])
 def test_styles_are_six_tight_groups(spark, request, league):
-    rows = pandas(forecasts.team_style_clusters(spark, request.getfixturevalue(league)))
+    rows = to_pandas(forecasts.team_style_clusters(spark, request.getfixturevalue(league)))
     figures = rows[list(forecasts.STYLE_FIGURES)]
     points = ((figures - figures.mean()) / figures.std(ddof=0)).to_numpy()
 
@@ -216,7 +221,7 @@ def test_clusters_are_fewer_only_if_the_distinct_points_are(spark, values):
 
 def test_components_are_the_leading_eigenvectors(spark, sample_dir, tmp_path):
     folder = str(tmp_path)
-    rows = pandas(forecasts.feature_principal_components(spark, sample_dir, output_dir=folder))
+    rows = to_pandas(forecasts.feature_principal_components(spark, sample_dir, output_dir=folder))
     loadings = rows.pivot(index="component_no", columns="feature", values="loading")[list(FEATURES)]
     points = z_scores(sample_dir)
     _, sizes, vectors = np.linalg.svd(points.to_numpy(), full_matrices=False)
@@ -224,6 +229,6 @@ def test_components_are_the_leading_eigenvectors(spark, sample_dir, tmp_path):
     assert (loadings.max(axis=1) == loadings.abs().max(axis=1)).all()
     shares = rows.groupby("component_no").explained_share.first()
     assert shares.values == approx(sizes[:10] ** 2 / (sizes**2).sum())
-    scores = pandas(SeasonTable(spark, folder, forecasts.COMPONENT_SCORES).read())
+    scores = to_pandas(SeasonTable(spark, folder, forecasts.COMPONENT_SCORES).read())
     expected = (points @ loadings.T).to_numpy()
     assert scores.set_index(["season", "team_id"]).sort_index().to_numpy() == approx(expected)

@@ -1,6 +1,7 @@
 """Runs that save stages, from delivered files to the final dataset."""
 
 import csv
+import json
 import logging
 
 import pytest
@@ -12,7 +13,7 @@ from hoopframe.operators.features import to_long_form
 from hoopframe.plans import dataset, dataset_sql, stages, stages_sql
 from hoopframe.plans.runs import CONCATENATED, StagedRun
 from hoopframe.plans.workflow import STAGES
-from hoopframe.sources.csv_files import INPUT_FILES, write_csv
+from hoopframe.sources.csv_files import INPUT_FILES, OPTIONAL_COLUMNS, write_csv
 from hoopframe.sources.league import read_table
 from hoopframe.sources.season_table import SeasonTable
 from tests.compare import assert_matches_sql, data_files
@@ -76,7 +77,7 @@ def test_a_stopped_run_resumes_without_redoing_finished_seasons(
 def test_delivered_files_give_the_dataset_of_the_chosen_seasons(spark, odd_dir, tmp_path, caplog):
     delivered, output = tmp_path / "in", tmp_path / "out"
     for table, file_name in INPUT_FILES.items():
-        rows = read_table(spark, odd_dir, table).drop(*dataset.UNUSED_COLUMNS)
+        rows = read_table(spark, odd_dir, table).drop(*OPTIONAL_COLUMNS)
         write_csv(rows, str(delivered), file_name)
     with caplog.at_level(logging.INFO, "hoopframe"):
         built = dataset.dataset_from_files(spark, str(delivered), str(output))
@@ -89,14 +90,16 @@ def test_delivered_files_give_the_dataset_of_the_chosen_seasons(spark, odd_dir,
         write_league(tmp_path / "two_seasons", **tables),
     )
     assert built.dropped_features and built.nulls_before_zero_fill["seed_number"] == 6
+    report = json.loads((output / dataset.REPORT).read_text())
+    assert report["dropped_features"] == built.dropped_features
     header = [name for name in FEATURE_TABLE if name not in built.dropped_features]
     assert csv_lines(output / dataset.FINAL_DATASET)[0] == header
     matrix = csv_lines(output / dataset.CORRELATIONS)
     assert matrix[0] == [row[0] for row in matrix] == ["feature", *FEATURES]
     saved = {path.parts[-3] for path in data_files(output, 2016)}
     assert saved == {*STAGES, CONCATENATED, dataset.FILLED, dataset.STANDARDIZED}
-    for report in ("Tournament teams per season: {2015: 10, 2016: 12}", "Seed codes", "redundant"):
-        assert report in caplog.text
+    for line in ("Tournament teams per season: {2015: 10, 2016: 12}", "Seed codes", "redundant"):
+        assert line in caplog.text
 
 
 def test_a_stage_job_for_one_season_leaves_the_other_saved_seasons(spark, odd_dir, tmp_path):

@@ -70,9 +70,9 @@ def test_reading_a_table_that_was_never_saved_fails_clearly(spark, tmp_path):
 
 
 def test_merging_a_feed_twice_changes_nothing_and_spares_other_seasons(spark, odd_dir, tmp_path):
-    intake.merge_game_updates(spark, odd_dir, str(tmp_path))
+    intake.merge_game_updates(spark, odd_dir, output_dir=str(tmp_path))
     without_updates = data_files(tmp_path, 2014)
-    merged = intake.merge_game_updates(spark, odd_dir, str(tmp_path))
+    merged = intake.merge_game_updates(spark, odd_dir, output_dir=str(tmp_path))
     assert_matches_sql(merged, intake_sql.MERGED_GAMES, odd_dir)
     assert data_files(tmp_path, 2014) == without_updates
 

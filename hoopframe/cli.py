@@ -81,6 +81,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hoopframe").setLevel(logging.INFO)
+    try:
+        _execute(args)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"hoopframe: {error}") from error
+
+
+def _execute(args: argparse.Namespace) -> None:
     chosen = {field.name: getattr(args, field.name) for field in fields(Settings)}
     settings = Settings(**{**chosen, "seasons": args.seasons and tuple(args.seasons)})
     spark = build_session()
@@ -126,6 +133,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     start, arriving, fixed = STREAMS[args.stream]
     inputs = [read_feed(spark, args.inbox, arriving, args.files_per_batch)]
     if fixed:
+        if not args.data:
+            raise ValueError(f"{args.stream} needs --data, the folder with the table {fixed}")
         inputs.append(read_table(spark, args.data, fixed))
     start(*inputs, Sink(spark, args.output, args.every), settings).awaitTermination()
 

@@ -13,7 +13,7 @@ from hoopframe.session import run_concurrently
 from hoopframe.sources.scratch import materialize
 
 # K-means finds a local optimum, so it is started from several seeds and the best result is kept.
-SEEDS = (1, 2, 3)
+SEEDS = range(6)
 SAME_POINT = 1e-9
 
 

@@ -18,8 +18,6 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A feature build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # With a file open per season, a task need not sort its rows before writing them.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -18,7 +18,11 @@ READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_BACK_OPTIONS}
 class SeasonTable:
     """Parquet or headered CSV files in ``<folder>/<name>/season=<year>``, with one writer.
 
-    The column types are noted beside the data, so CSV and empty tables read back as written.
+    The format and the column types are noted beside the data, so that CSV and empty tables read
+    back as they were written.
+
+    Args:
+        file_format: The format to write in.
     """
 
     def __init__(
@@ -29,37 +33,38 @@ class SeasonTable:
         self.spark = spark
         self.file_format = file_format
         self.path = files.join(folder, name)
-        self._schema_note = files.join(self.path, "_schema.json")
+        self._layout_note = files.join(self.path, "_layout.json")
         self._pending_note = files.join(self.path, "_pending.json")
 
     def exists(self) -> bool:
         """Whether the table has been written or declared."""
-        return bool(files.read_text(self.spark, self._schema_note))
+        return self._read_note(self._layout_note) is not None
 
     def declare(self, schema: StructType) -> None:
-        """Note the columns. A table without data then reads as empty."""
-        if files.read_text(self.spark, self._schema_note) != schema.toNullable().json():
-            files.write_text(self.spark, self._schema_note, schema.toNullable().json())
+        """Note the format and the columns. A table without data then reads as empty."""
+        layout = {"format": self.file_format, "schema": schema.toNullable().jsonValue()}
+        if self._read_note(self._layout_note) != layout:
+            files.write_text(self.spark, self._layout_note, json.dumps(layout))
 
     def read(self, seasons: Collection[int] | None = None) -> DataFrame:
         """The stored rows of the given seasons, or of all."""
-        note = files.read_text(self.spark, self._schema_note)
-        if not note:
+        layout = self._read_note(self._layout_note)
+        if layout is None:
             raise FileNotFoundError(f"No table has been saved at {self.path}")
-        schema = StructType.fromJson(json.loads(note))
-        reader = self.spark.read.options(**READ_OPTIONS[self.file_format])
-        rows = reader.load(self.path, self.file_format, schema).select(schema.names)
-        return in_seasons(rows, seasons)
+        schema = StructType.fromJson(layout["schema"])
+        reader = self.spark.read.format(layout["format"]).options(**READ_OPTIONS[layout["format"]])
+        return in_seasons(reader.schema(schema).load(self.path).select(schema.names), seasons)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and read it back."""
-        self._writer(rows, "static").partitionBy("season").save(self.path)
+        self._replacing(rows, "static").partitionBy("season").save(self.path)
         self.declare(rows.schema)
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those that are stored."""
-        self._writer(rows, "static").mode("append").partitionBy("season").save(self.path)
+        self._check_format()
+        self._writer(rows).mode("append").partitionBy("season").save(self.path)
         self.declare(rows.schema)
 
     def write_seasons(self, rows: DataFrame, seasons: Collection[int] | None) -> DataFrame:
@@ -69,13 +74,14 @@ class SeasonTable:
         """
         if seasons is None:
             return self.write(rows)
+        self._check_format()
         written = Observation()
         counted = in_seasons(rows, seasons).observe(written, F.collect_set("season").alias("all"))
-        self._writer(counted, "dynamic").partitionBy("season").save(self.path)
+        self._replacing(counted, "dynamic").partitionBy("season").save(self.path)
         for season in set(seasons) - set(written.get["all"]):
             season_folder = files.join(self.path, f"season={season}")
             if files.exists(self.spark, season_folder):
-                self._writer(rows.drop("season").limit(0), "static").save(season_folder)
+                self._replacing(rows.drop("season").limit(0), "static").save(season_folder)
         self.declare(rows.schema)
         return self.read(seasons)
 
@@ -90,21 +96,31 @@ class SeasonTable:
         self._finish_pending_update()
         if not seasons:
             return
-        staged = files.join(self.path, "_staged", uuid.uuid4().hex)
-        change(self.read(seasons)).write.parquet(staged)
+        staged = f"_staged/{uuid.uuid4().hex}"
+        change(self.read(seasons)).write.parquet(files.join(self.path, staged))
         pending = {"staged": staged, "seasons": sorted(seasons)}
         files.write_text(self.spark, self._pending_note, json.dumps(pending))
         self._finish_pending_update()
-        file_system, staged_path = files.resolve(self.spark, staged)
+        file_system, staged_path = files.resolve(self.spark, files.join(self.path, staged))
         file_system.delete(staged_path, True)
 
     def _finish_pending_update(self) -> None:
-        note = files.read_text(self.spark, self._pending_note)
-        if note:
-            pending = json.loads(note)
-            self.write_seasons(self.spark.read.parquet(pending["staged"]), pending["seasons"])
+        if pending := self._read_note(self._pending_note):
+            staged_rows = self.spark.read.parquet(files.join(self.path, pending["staged"]))
+            self.write_seasons(staged_rows, pending["seasons"])
             files.write_text(self.spark, self._pending_note, "")
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        options = {**WRITE_OPTIONS[self.file_format], "partitionOverwriteMode": overwrite_mode}
-        return rows.write.format(self.file_format).options(**options).mode("overwrite")
+    def _check_format(self) -> None:
+        layout = self._read_note(self._layout_note)
+        if layout and layout["format"] != self.file_format:
+            raise ValueError(f"{self.path} is stored as {layout['format']}, not {self.file_format}")
+
+    def _read_note(self, path: str) -> dict | None:
+        text = files.read_text(self.spark, path)
+        return json.loads(text) if text else None
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**WRITE_OPTIONS[self.file_format])
+
+    def _replacing(self, rows: DataFrame, scope: str) -> DataFrameWriter:
+        return self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope)

@@ -1,7 +1,6 @@
 """Models, by held-out accuracy, by brute force and by what must not influence them."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -161,15 +160,13 @@ def test_similar_teams_are_nearly_all_true_neighbours(spark, request, league):
     rows = to_pandas(forecasts.similar_past_teams(spark, data_dir)).sort_values("neighbor_no")
     assert set(rows.team_id) == set(points.loc[newest].index)
     hits, past_points = [], past.to_numpy()
-    past_norms = (past_points**2).sum(axis=1)
+    row_of = {key: number for number, key in enumerate(past.index)}
     for team, matches in rows.groupby("team_id"):
-        point = points.loc[newest, team].to_numpy()
-        squares = past_norms - 2 * np.einsum("ij,j", past_points, point) + (point**2).sum()
-        distances = pd.Series(np.sqrt(squares), past.index)
-        chosen = list(zip(matches.past_season, matches.past_team_id))
+        distances = np.linalg.norm(past_points - points.loc[newest, team].to_numpy(), axis=1)
+        chosen = [row_of[key] for key in zip(matches.past_season, matches.past_team_id)]
         assert len(set(chosen)) == 5 and matches.distance.is_monotonic_increasing
         assert matches.distance.values == approx(distances[chosen].values)
-        hits += list(matches.distance <= distances.nsmallest(5).max() + 1e-9)
+        hits += list(matches.distance <= np.sort(distances)[4] + 1e-9)
     assert np.mean(hits) >= 0.97
 
 

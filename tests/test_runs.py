@@ -122,3 +122,8 @@ def test_the_command_line_runs_a_job_with_the_given_settings(spark, odd_dir, tmp
     main(["run", "top_ranked_teams", *folders, "--seasons", "2015", "--top-teams", "2"])
     result = spark.read.parquet(str(tmp_path / "results" / "top_ranked_teams"))
     assert sorted(result.select("season", "place").collect()) == [(2015, 1), (2015, 2)]
+
+
+def test_the_command_line_names_a_missing_file_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match=f"hoopframe: .* {INPUT_FILES['games']}$"):
+        main(["build", "--input", str(tmp_path), "--output", str(tmp_path)])

@@ -64,6 +64,14 @@ def test_an_update_that_stopped_while_replacing_files_is_finished(spark, table,
     assert stored(table, [2017]) == [(" x ", 2017, 30.0)]
 
 
+def test_formats_cannot_be_mixed_in_one_table(spark, table, tmp_path):
+    other_format = {"csv": "parquet", "parquet": "csv"}[table.file_format]
+    reopened = SeasonTable(spark, str(tmp_path), "table", other_format)
+    with pytest.raises(ValueError, match=f"is stored as {table.file_format}"):
+        reopened.write_seasons(small_table(spark, ROWS, SCHEMA), [2015])
+    assert stored(reopened) == sorted(ROWS, key=repr)
+
+
 def test_reading_a_table_that_was_never_saved_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing"):
         SeasonTable(spark, str(tmp_path), "nothing").read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.columns import LABEL, SCORES, TEAM_SEASON, VENUE_WIN_RATES
-from hoopframe.functions.numeric import round_half_even
+from hoopframe.functions.numeric import STABLE_DECIMALS, round_half_even
 from hoopframe.operators import distributions, form, strength, tournament
 from hoopframe.operators.distributions import DEFAULT_BINS, to_measures
 from hoopframe.operators.scaling import Scaler
@@ -39,6 +39,8 @@ def team_histograms(spark: SparkSession, data_dir: str, settings: Settings = DEF
     flow = Workflow.read(spark, data_dir, settings)
     scoring = ("team_score", SCORING_GAP)
     means = strength.season_means(strength.with_scoring_differentials(flow.team_games), scoring)
+    # Equal gaps must not differ by summation noise, which alone would be spread over all bins.
+    means = means.withColumn(SCORING_GAP, round_half_even(SCORING_GAP, STABLE_DECIMALS))
     values = (
         to_measures(means, SEASON, scoring)
         .unionByName(to_measures(flow.snapshot, SEASON, ["sel_rank"]))

@@ -53,7 +53,7 @@ GAME_HISTOGRAMS = f"{STEPS} SELECT * FROM ({_histogram(_GAME_MEASURES)})"
 
 _TEAM_MEASURES = """
 SELECT season, 'team_score', team_score FROM averages
-UNION ALL SELECT season, 'points_scored_diff', points_scored_diff FROM adjusted
+UNION ALL SELECT season, 'points_scored_diff', round(points_scored_diff, 10) FROM adjusted
 UNION ALL SELECT season, 'sel_rank', sel_rank FROM snapshot
 UNION ALL SELECT season, 'seed_number', seed_number FROM seeds
 """

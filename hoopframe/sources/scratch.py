@@ -4,7 +4,6 @@ A written table cuts the lineage and outlives any executor. It also has a true s
 broadcasts it only while it is really small and shuffles it beyond that.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -18,7 +17,6 @@ from pyspark.sql.types import StructType
 from hoopframe.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 # The intermediate tables that this process has written. Nothing else is ever removed from here.
 _written: set[str] = set()
@@ -30,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not LOCAL_MASTER.fullmatch(context.master):
+    if not context.master.startswith("local"):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hoopframe-"))
     return context.getCheckpointDir()

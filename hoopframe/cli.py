@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopframe.plans import (
@@ -83,7 +84,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("hoopframe").setLevel(logging.INFO)
     try:
         _execute(args)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"hoopframe: {error}") from error
 
 
@@ -111,7 +112,8 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
     accepted = {name: offered[name] for name in offered.keys() & inspect.signature(job).parameters}
     result = job(spark, args.data, **accepted)
     if args.output:
-        result.write.parquet(files.join(args.output, "results", args.job), mode="overwrite")
+        path = files.claim(spark, files.join(args.output, "results"), args.job)
+        result.write.parquet(path, mode="overwrite")
     else:
         result.show()
 

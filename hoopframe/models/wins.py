@@ -70,7 +70,7 @@ class WinsModel:
         self.scaler.save(spark, folder)
         row = (self.baseline, self.weights)
         table = small_table(spark, [row], "baseline double, weights array<double>")
-        table.write.parquet(files.join(folder, WEIGHTS_TABLE), mode="overwrite")
+        table.write.parquet(files.claim(spark, folder, WEIGHTS_TABLE), mode="overwrite")
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Each row's label, the baseline and the prediction."""

@@ -80,7 +80,7 @@ class Scaler:
         """Store the scales in a folder, one row per feature."""
         numbered = [(number, *scale) for number, scale in enumerate(self.scales, start=1)]
         table = small_table(spark, numbered, f"feature_no int, {SCALES_SCHEMA}")
-        table.coalesce(1).write.parquet(files.join(folder, SCALES_TABLE), mode="overwrite")
+        table.coalesce(1).write.parquet(files.claim(spark, folder, SCALES_TABLE), mode="overwrite")
 
     @property
     def features(self) -> list[str]:

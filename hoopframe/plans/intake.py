@@ -33,10 +33,13 @@ def league_totals(league: League) -> DataFrame:
 def import_league(
     spark: SparkSession, input_dir: str, output_dir: str, seasons: Collection[int] | None = None
 ) -> DataFrame:
-    """Turn the five delivered CSV files into the Parquet tables that jobs read, and total them."""
+    """Turn the five delivered CSV files into the Parquet tables that jobs read, and total them.
+
+    Tables that are already in the folder are an error; they are never replaced.
+    """
     league = load_league(spark, input_dir, seasons, OPTIONAL_COLUMNS)
     for name in LEAGUE_TABLES:
-        league.open_table(name).write.parquet(table_path(output_dir, name), mode="overwrite")
+        league.open_table(name).write.parquet(table_path(output_dir, name))
     return league_totals(League.read(spark, output_dir))
 
 
@@ -62,7 +65,7 @@ def parse_game_files(
     sound = lines.where("status = 'ok'").drop("status", "raw_text")
     SeasonTable(spark, folder, PARSED_GAMES).write(sound)
     rejected = lines.where("status <> 'ok'").select("file_id", "line_no", "status", "raw_text")
-    rejected.write.parquet(files.join(folder, QUARANTINED_LINES), mode="overwrite")
+    rejected.write.parquet(files.claim(spark, folder, QUARANTINED_LINES), mode="overwrite")
     return lines.drop("raw_text")
 
 

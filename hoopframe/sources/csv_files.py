@@ -132,7 +132,7 @@ def load_csv(
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Export rows as headered CSV parts in ``<folder>/<name>``, and read them back."""
-    path = files.join(folder, name)
+    path = files.claim(rows.sparkSession, folder, name)
     rows.write.options(**WRITE_OPTIONS).csv(path, mode="overwrite")
     return rows.sparkSession.read.options(**READ_BACK_OPTIONS).csv(path, schema=rows.schema)
 

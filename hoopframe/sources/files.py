@@ -1,4 +1,4 @@
-"""Small text files and existence checks, through the Hadoop file system of each path."""
+"""Small text files and output paths, through the Hadoop file system of each path."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -43,3 +43,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
+
+
+def claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a named output in a folder, noted there as this library's own.
+
+    Every write that replaces an output goes through here, so nothing else is ever replaced.
+
+    Raises:
+        FileExistsError: Something that this library did not write is in the way.
+    """
+    path, note = join(folder, name), join(folder, "_outputs", name)
+    if not exists(spark, note):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by hoopframe and is left as it is")
+        write_text(spark, note, "")
+    return path

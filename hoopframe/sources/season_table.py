@@ -32,6 +32,8 @@ class SeasonTable:
             raise ValueError(f"Unknown format {file_format!r}; use one of {list(WRITE_OPTIONS)}")
         self.spark = spark
         self.file_format = file_format
+        self.folder = folder
+        self.name = name
         self.path = files.join(folder, name)
         self._layout_note = files.join(self.path, "_layout.json")
         self._pending_note = files.join(self.path, "_pending.json")
@@ -42,6 +44,7 @@ class SeasonTable:
 
     def declare(self, schema: StructType) -> None:
         """Note the format and the columns. A table without data then reads as empty."""
+        files.claim(self.spark, self.folder, self.name)
         layout = {"format": self.file_format, "schema": schema.toNullable().jsonValue()}
         if self._read_note(self._layout_note) != layout:
             files.write_text(self.spark, self._layout_note, json.dumps(layout))
@@ -120,6 +123,7 @@ class SeasonTable:
         return json.loads(text) if text else None
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        files.claim(self.spark, self.folder, self.name)
         return rows.write.format(self.file_format).options(**WRITE_OPTIONS[self.file_format])
 
     def _replacing(self, rows: DataFrame, scope: str) -> DataFrameWriter:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopframe.plans import intake, intake_sql
+from hoopframe.sources.csv_files import write_csv
 from hoopframe.sources.scratch import (
     LoopState,
     materialize,
@@ -72,6 +73,17 @@ def test_formats_cannot_be_mixed_in_one_table(spark, table, tmp_path):
     assert stored(reopened) == sorted(ROWS, key=repr)
 
 
+def test_a_folder_that_the_library_did_not_write_is_never_replaced(spark, tmp_path):
+    (tmp_path / "seeds").mkdir()
+    (tmp_path / "seeds" / "notes.txt").write_text("keep")
+    rows = small_table(spark, ROWS, SCHEMA)
+    with pytest.raises(FileExistsError):
+        SeasonTable(spark, str(tmp_path), "seeds").write(rows)
+    with pytest.raises(FileExistsError):
+        write_csv(rows, str(tmp_path), "seeds")
+    assert (tmp_path / "seeds" / "notes.txt").read_text() == "keep"
+
+
 def test_reading_a_table_that_was_never_saved_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing"):
         SeasonTable(spark, str(tmp_path), "nothing").read()

@@ -14,8 +14,8 @@ def first_rows(
 ) -> DataFrame:
     """The first ``n`` rows of every group, numbered from 1 in the column ``position``.
 
-    Spark applies this limit within each task before the shuffle, so a hot group sends only
-    ``n`` rows per task.
+    For ``n`` up to 1000, Spark applies this limit within each task before the shuffle, so a hot
+    group sends only ``n`` rows per task.
     """
     number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(position, number).where(F.col(position) <= n)

@@ -58,8 +58,7 @@ def pairings(
 ) -> DataFrame:
     """Every two members of a group once, with their columns as ``*_a`` and ``*_b``.
 
-    Only for results that are defined per pairing: the teams of a bracket, or the systems that
-    rank a team.
+    Only for results that are defined per pairing, such as the possible games of a bracket.
 
     Args:
         member: The column that is unique within a group; the lesser member is ``a``.

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopframe.columns import TEAM_SEASON
-from hoopframe.functions.numeric import pearson
 from hoopframe.operators.joins import by_team, lookup
 from hoopframe.operators.ordering import with_positions
-from hoopframe.operators.pairing import pairings
 from hoopframe.operators.rankings import SEASON_DAY, published_before, snapshot_days
 from hoopframe.sources.scratch import materialize
 
@@ -90,20 +88,6 @@ def consensus(lists: DataFrame) -> DataFrame:
     return placed.selectExpr(*summaries.columns, "n_before + 1 AS consensus_rank")
 
 
-def agreement(lists: DataFrame) -> DataFrame:
-    """For every two systems, how close their final ranks are over the teams that both list."""
-    return (
-        pairings(lists, TEAM_SEASON, "system_name")
-        .withColumnsRenamed({"system_name_a": "system_a", "system_name_b": "system_b"})
-        .groupBy("season", "system_a", "system_b")
-        .agg(
-            F.count("*").alias("n_teams"),
-            F.expr("avg(abs(bigint(rank_a) - rank_b)) AS mean_abs_gap"),
-            pearson("rank_a", "rank_b").alias("correlation"),
-        )
-    )
-
-
 def movement(rankings: DataFrame, cutoff_day: int) -> DataFrame:
     """Each team's path through each system's lists. A positive move is a rise."""
     path = (*SEASON_SYSTEM, "team_id")

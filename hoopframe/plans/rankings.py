@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopframe.operators import rankings, systems
+from hoopframe.operators.agreement import agreement
 from hoopframe.settings import DEFAULTS, Settings
 from hoopframe.sources.league import League
 
@@ -53,7 +54,7 @@ def ranking_system_agreement(
 ) -> DataFrame:
     """Measure how alike the final lists of every two systems are."""
     league = League.read(spark, data_dir, settings.seasons)
-    return systems.agreement(systems.final_lists(league.rankings, settings.cutoff_day))
+    return agreement(systems.final_lists(league.rankings, settings.cutoff_day))
 
 
 def approx_ranked_team_counts(

@@ -11,16 +11,17 @@ from pytest import approx
 from hoopframe.functions.basketball import seed_number
 from hoopframe.functions.numeric import pearson, round_half_even
 from hoopframe.operators import distributions, quality, rankings, systems
+from hoopframe.operators.agreement import agreement
 from hoopframe.operators.correlation import CorrelationMatrix
 from hoopframe.operators.joins import lookup
 from hoopframe.operators.ordering import with_running_totals
 from hoopframe.operators.pairing import BLOCKS, in_tiles, pairings
 from hoopframe.operators.scaling import Scaler
-from hoopframe.plans import charts
+from hoopframe.plans import charts, rankings_sql
 from hoopframe.plans import rankings as ranking_jobs
 from hoopframe.plans.workflow import Workflow
 from hoopframe.sources.scratch import small_table
-from tests.compare import by_key, run_sql
+from tests.compare import assert_matches_sql, by_key, run_sql
 from tests.leagues import INT_MAX, frame, game
 
 
@@ -122,6 +123,12 @@ def test_opposite_features_are_redundant_and_constant_ones_are_not(spark):
     assert matrix.redundant(0.9) == {"b": "a"}
 
 
+def test_agreement_is_the_same_when_the_teams_span_many_blocks(spark, odd_dir):
+    lists = systems.final_lists(Workflow.read(spark, odd_dir).league.rankings, 134)
+    in_blocks = agreement(lists, rows_per_block=10)
+    assert_matches_sql(in_blocks, rankings_sql.RANKING_SYSTEM_AGREEMENT, odd_dir)
+
+
 def measured(spark, **groups):
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
     return small_table(spark, rows, "measure string, value double")

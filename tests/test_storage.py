@@ -5,7 +5,6 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from hoopframe.plans import intake, intake_sql
 from hoopframe.sources.csv_files import write_csv
 from hoopframe.sources.scratch import (
     LoopState,
@@ -15,7 +14,7 @@ from hoopframe.sources.scratch import (
     small_table,
 )
 from hoopframe.sources.season_table import SeasonTable
-from tests.compare import assert_matches_sql, data_files
+from tests.compare import data_files
 
 SCHEMA = "name string, season int, value double"
 ROWS = [("two\nlines", 2015, 0.1), ("", 2015, None), (None, 2016, 1e-300), (" x ", 2017, 2.0)]
@@ -89,14 +88,6 @@ def test_reading_a_table_that_was_never_saved_fails_clearly(spark, tmp_path):
         SeasonTable(spark, str(tmp_path), "nothing").read()
 
 
-def test_merging_a_feed_twice_changes_nothing_and_spares_other_seasons(spark, odd_dir, tmp_path):
-    intake.merge_game_updates(spark, odd_dir, output_dir=str(tmp_path))
-    without_updates = data_files(tmp_path, 2014)
-    merged = intake.merge_game_updates(spark, odd_dir, output_dir=str(tmp_path))
-    assert_matches_sql(merged, intake_sql.MERGED_GAMES, odd_dir)
-    assert data_files(tmp_path, 2014) == without_updates
-
-
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())

@@ -31,7 +31,9 @@ def inbox(tmp_path):
 
 
 def deliver(inbox, table, rows):
-    pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    """Put a file in the inbox in one move, so that a running stream never sees a part of it."""
+    pq.write_table(arrow_table(table, rows), inbox / "_arriving")
+    (inbox / "_arriving").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
 @pytest.fixture
@@ -65,6 +67,18 @@ def test_game_metrics_are_appended_once_across_restarts(spark, odd_dir, inbox, t
     assert_matches_sql(table.read(), stages_sql.GAME_METRICS, odd_dir)
 
 
+def test_a_stream_with_an_interval_keeps_taking_in_files(spark, inbox, tmp_path):
+    sink = Sink(spark, str(tmp_path), interval="100 milliseconds")
+    stream = games.append_game_metrics(read_feed(spark, str(inbox), "games"), sink)
+    try:
+        for day in (1, 2):
+            deliver(inbox, "games", [game(day, 1, 2)])
+            stream.processAllAvailable()
+            assert sink.table(games.METRICS_TABLE).read().count() == 2 * day
+    finally:
+        stream.stop()
+
+
 def test_season_averages(replay, odd_dir):
     averages = replay(games.keep_season_averages, "games").table(games.AVERAGES_TABLE).read()
     expected = f"SELECT * EXCLUDE (team_name) FROM ({stages_sql.SEASON_AVERAGES})"

@@ -26,6 +26,9 @@ from hoopframe.sources import files
 from hoopframe.sources.league import in_seasons, seasons_of
 from hoopframe.sources.scratch import small_table
 
+# A play-in game and six more. The limit keeps a team with odd features from a wild prediction.
+MOST_WINS = 7.0
+
 WEIGHTS_TABLE = "wins_model"
 PREDICTIONS_SCHEMA = (
     "season int, team_id bigint, tourney_wins bigint, baseline_wins double, predicted_wins double"
@@ -53,7 +56,7 @@ DEFAULT_CANDIDATE = Candidate()
 
 @dataclass(frozen=True)
 class WinsModel:
-    """Predicted wins: the training mean plus a weighted sum of z-scores, and never below 0."""
+    """Predicted wins: the training mean plus a weighted sum of z-scores, from 0 to MOST_WINS."""
 
     scaler: Scaler
     baseline: float
@@ -80,7 +83,7 @@ class WinsModel:
     def explain(self, features: DataFrame) -> DataFrame:
         """How many wins each feature adds to each team's baseline, and how much it matters overall.
 
-        A team's contributions add up to its prediction minus the baseline, before the floor at 0.
+        A team's contributions add up to its prediction minus the baseline, before its limits.
         ``team_rank`` orders its features by the size of their contribution. ``importance`` is the
         mean size over all given rows, and ``overall_rank`` orders the features by that.
         """
@@ -195,4 +198,4 @@ def held_out_errors(
 
 def _with_prediction(rows: DataFrame) -> DataFrame:
     wins = F.col("baseline_wins") + dot_product("point", "weights")
-    return rows.withColumn("predicted_wins", F.greatest(wins, F.lit(0.0)))
+    return rows.withColumn("predicted_wins", F.least(F.greatest(wins, F.lit(0)), F.lit(MOST_WINS)))

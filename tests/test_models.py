@@ -8,6 +8,7 @@ from pytest import approx
 from hoopframe.columns import FEATURES
 from hoopframe.models import clusters, neighbours
 from hoopframe.models.wins import Candidate, TrainingSummary, WinsModel
+from hoopframe.operators.scaling import Scale, Scaler
 from hoopframe.plans import forecasts
 from hoopframe.plans.workflow import Workflow
 from hoopframe.plans.workflow_sql import STEPS
@@ -129,6 +130,16 @@ def test_ridge_weights_are_those_of_a_direct_fit(spark, odd_dir):
     assert {name for name, weight in zip(FEATURES, pruned) if weight == 0} == dropped
 
 
+def test_absurd_features_give_possible_predictions(spark):
+    rows = small_table(
+        spark,
+        [(2015, 1, 0, 1e9), (2015, 2, 0, -1e9), (2015, 3, 0, None)],
+        "season int, team_id long, tourney_wins long, x double",
+    )
+    model = WinsModel(Scaler((Scale("x", deviation=1.0),)), baseline=1.0, weights=(0.5,))
+    assert [row.predicted_wins for row in model.predict(rows).collect()] == [7, 0, 1]
+
+
 def test_contributions_add_up_to_each_prediction(spark, sample_dir):
     rows = to_pandas(forecasts.feature_importance(spark, sample_dir))
     teams = rows[rows.predicted_wins > 0].groupby(["season", "team_id"])

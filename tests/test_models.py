@@ -176,7 +176,7 @@ def test_similar_teams_are_nearly_all_true_neighbours(spark, request, league):
         distances = np.linalg.norm(past_points - points.loc[newest, team].to_numpy(), axis=1)
         chosen = [row_of[key] for key in zip(matches.past_season, matches.past_team_id)]
         assert len(set(chosen)) == 5 and matches.distance.is_monotonic_increasing
-        assert matches.distance.values == approx(distances[chosen].values)
+        assert matches.distance.values == approx(distances[chosen])
         hits += list(matches.distance <= np.sort(distances)[4] + 1e-9)
     assert np.mean(hits) >= 0.97
 

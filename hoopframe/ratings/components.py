@@ -16,24 +16,25 @@ SEASON_GROUP = ("season", "group_id")
 def schedule_components(games: DataFrame) -> DataFrame:
     """Each team's connected group in its season, named by its least team id, and the group's size.
 
-    Groups start as single teams. In each step every group joins whichever of itself and its
-    neighbours has the least hash, and the links inside a group vanish. That shrinks the graph by
-    a constant factor on average, so even one long chain takes only logarithmically many steps
-    (randomised contraction; Boegeholz, Brand and Todor, 2020).
+    Groups start as single teams. In each step every group chooses whichever of itself and its
+    neighbours has the least hash, groups with the same target merge, and the links inside them
+    vanish. That shrinks the graph by a constant factor on average, so even one long chain takes
+    only logarithmically many steps (randomised contraction; Boegeholz, Brand and Todor, 2020).
     """
     pairs = games.withColumns(game_key()).select("season", "team_a", "team_b").distinct()
     links = materialize(pairs)
-    teams = _both_ways(links).selectExpr("season", "group_id AS team_id", "group_id").distinct()
+    moves = materialize(_moves(links, step=0))
+    teams = moves.selectExpr("season", "group_id AS team_id", "target AS group_id")
     team_state, link_state, move_state = (LoopState(games.sparkSession) for _ in range(3))
-    for step in count():
+    for step in count(1):
+        links = link_state.advance(_links_between_groups(links, moves))
+        if links.isEmpty():
+            break
         moves = move_state.advance(_moves(links, step))
         moved = lookup(teams, moves, SEASON_GROUP)
         teams = team_state.advance(
             moved.selectExpr(*TEAM_SEASON, "coalesce(target, group_id) AS group_id")
         )
-        links = link_state.advance(_links_between_groups(links, moves))
-        if links.isEmpty():
-            break
     groups = teams.groupBy(*SEASON_GROUP).agg(
         F.min("team_id").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -47,12 +48,15 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _moves(links: DataFrame, step: int) -> DataFrame:
+    """Each linked group's ``target``: the choice of the group that it chose itself."""
     own, other = (
         f"struct(xxhash64({step}, {name}) AS priority, {name} AS id)"
         for name in ("group_id", "neighbour")
     )
     target = F.expr(f"min(least({own}, {other})).id AS target")
-    return _both_ways(links).groupBy(*SEASON_GROUP).agg(target)
+    first = _both_ways(links).groupBy(*SEASON_GROUP).agg(target)
+    via = first.withColumnRenamed("target", "via")
+    return lookup(via, first, {"season": "season", "via": "group_id"}).drop("via")
 
 
 def _links_between_groups(links: DataFrame, moves: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def _execute(args: argparse.Namespace) -> None:
     chosen = {field.name: getattr(args, field.name) for field in fields(Settings)}
     settings = Settings(**{**chosen, "seasons": args.seasons and tuple(args.seasons)})
     spark = build_session()
-    with scratch_scope(spark):
+    with scratch_scope():
         args.action(spark, args, settings)
 
 

@@ -4,10 +4,13 @@ A written table cuts the lineage and outlives any executor. It also has a true s
 broadcasts it only while it is really small and shuffles it beyond that.
 """
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +21,10 @@ from hoopframe.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The intermediate tables that this process has written. Nothing else is ever removed from here.
-_written: set[str] = set()
+log = logging.getLogger(__name__)
+
+# The tables written in the innermost open scope. Nothing else is removed when that scope ends.
+_scope: ContextVar[dict[str, SparkSession] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,8 +45,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The caller's output folder, or else a new one in the shared folder."""
-    return output_dir or new_folder(spark, "output")
+    """The caller's output folder, or else a new one in the shared folder, which is logged."""
+    if output_dir:
+        return output_dir
+    folder = new_folder(spark, "output")
+    log.warning("No output folder was given; writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -50,7 +59,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     Args:
         partition_by: A column on which later steps filter, so that each reads only its share.
     """
-    path = _new_table(rows.sparkSession)
+    path = _new_table(rows.sparkSession, _scope.get())
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -64,7 +73,7 @@ class LoopState:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store rows that may derive from the previous state, and read them back."""
-        path = _new_table(self._spark)
+        path = _new_table(self._spark, _scope.get())
         rows.write.option("parquet.enable.dictionary", False).parquet(path)
         if self._path:
             _remove_table(self._spark, self._path)
@@ -73,19 +82,37 @@ class LoopState:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the intermediate tables written in the block when it ends. Outputs stay.
 
-    Results may read those tables, so write or show them inside the block.
+    Results may read those tables, so write or show them inside the block. As a decorator, it
+    suits a job whose result is a saved output. Other threads' scopes are not affected.
     """
-    earlier = set(_written)
+    written: dict[str, SparkSession] = {}
+    token = _scope.set(written)
     try:
         yield
     finally:
-        for path in _written - earlier:
+        _scope.reset(token)
+        for path, spark in written.items():
             _remove_table(spark, path)
 
 
+def stores_result[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a step store its result and then remove the intermediate tables behind it."""
+
+    @wraps(step)
+    def storing(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            rows = step(*args, **kwargs)
+            path = _new_table(rows.sparkSession, outer)
+            rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    return storing
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A table of a few rows held in Python, such as a model's weights, passed through Arrow."""
     struct = StructType.fromDDL(schema)
@@ -93,13 +120,13 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _new_table(spark: SparkSession) -> str:
+def _new_table(spark: SparkSession, scope: dict[str, SparkSession] | None) -> str:
     path = new_folder(spark, "scratch")
-    _written.add(path)
+    if scope is not None:
+        scope[path] = spark
     return path
 
 
 def _remove_table(spark: SparkSession, path: str) -> None:
-    _written.remove(path)
     file_system, hadoop_path = files.resolve(spark, path)
     file_system.delete(hadoop_path, True)

@@ -110,7 +110,7 @@ def test_a_loop_keeps_only_its_latest_state(spark):
 
 def test_a_scope_removes_only_the_tables_written_inside_it(spark):
     outside = materialize(spark.range(3))
-    with scratch_scope(spark):
+    with scratch_scope():
         inside = materialize(outside)
     assert outside.count() == 3
     with pytest.raises(Exception, match="not exist"):

@@ -40,6 +40,8 @@ SORTED_AT_ONCE = 1 << 17
 DOCUMENT = ("doc_id", "checksum")
 # A whole document, or the part of it that begins at ``base``.
 TEXT = (*DOCUMENT, "base")
+# Runs with the same bytes.
+VARIANT = ("bucket", "digest")
 
 DOCUMENT_FIELDS = [("doc_id", pa.int64()), ("checksum", pa.int64())]
 WINDOWS = pa.schema([*DOCUMENT_FIELDS, ("start", pa.int64()), ("n_windows", pa.int64())])
@@ -110,7 +112,13 @@ def _repeated_windows(
     texts: DataFrame, cutters: Sequence[Cutter], length: int, bucket_runs: int
 ) -> DataFrame:
     """All repeated windows of the texts, in runs, by their places in the documents."""
-    variants = _variants_in_shared_buckets(texts, cutters[0], length)
+    runs = _runs_in_shared_buckets(texts, cutters[0], length)
+    first = F.min(F.struct(*TEXT, "start", "n_windows", "anchor")).alias("first")
+    variants = materialize(
+        runs.groupBy(*VARIANT)
+        .agg(F.sum("copies").alias("copies"), first)
+        .select(*VARIANT, "copies", "first.*")
+    )
     contested = (
         variants.groupBy("bucket")
         .agg(F.count("*").alias("n_variants"), F.min("copies").alias("fewest"))
@@ -125,7 +133,7 @@ def _repeated_windows(
     sources = sparse_lookup(texts.select(*TEXT, "data"), wanted, TEXT, "inner")
     snippets = materialize(tasks.map_to_rows(sources, partial(_fetch, length), SNIPPETS))
     buckets = tasks.grouped(snippets.where("NOT is_crowded"), ["bucket"])
-    found = variants.where("copies > 1").select(WINDOWS.names)
+    found = lookup(runs, variants.where("copies > 1"), VARIANT, "left_semi").select(WINDOWS.names)
     found = found.union(tasks.map_to_columns(buckets, partial(_sort_buckets, length), WINDOWS))
     crowded = snippets.where("is_crowded").select(texts.columns)
     if crowded.isEmpty():
@@ -134,19 +142,10 @@ def _repeated_windows(
 
 
 @stores_result
-def _variants_in_shared_buckets(texts: DataFrame, cutter: Cutter, length: int) -> DataFrame:
-    """One of each distinct run, with its number of ``copies``, unless it is alone in its bucket."""
+def _runs_in_shared_buckets(texts: DataFrame, cutter: Cutter, length: int) -> DataFrame:
     runs = materialize(tasks.map_to_rows(texts, partial(_cut_runs, cutter, length), RUNS))
     shared = runs.groupBy("bucket").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
-    return (
-        sparse_lookup(runs, materialize(shared), ["bucket"], "left_semi")
-        .groupBy("bucket", "digest")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.min(F.struct(*TEXT, "start", "n_windows", "anchor")).alias("first"),
-        )
-        .select("bucket", "copies", "first.*")
-    )
+    return sparse_lookup(runs, materialize(shared), ["bucket"], "left_semi")
 
 
 def _cut_runs(cutter: Cutter, length: int, batches: tasks.Batches) -> Iterator[tuple]:

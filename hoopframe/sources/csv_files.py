@@ -1,19 +1,22 @@
 """Headered CSV: the five delivered input files, and exports."""
 
+import csv
+import logging
 from collections.abc import Collection, Mapping
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopframe.session import run_concurrently
 from hoopframe.sources import files
-from hoopframe.sources.league import League, in_seasons
+from hoopframe.sources.csv_records import has_odd_quotes, read_lines, read_records
+from hoopframe.sources.league import League
 from hoopframe.sources.schemas import LEAGUE_TABLES, TEXT, table_schema
 from hoopframe.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The names under which the tables are delivered, in the order in which they are checked.
 INPUT_FILES = {
     "games": "MRegularSeasonDetailedResults.csv",
@@ -33,6 +36,9 @@ HEADER_ALIASES = {
 # Columns that no feature depends on, with the value to take where a file lacks them.
 OPTIONAL_COLUMNS = {"num_ot": None, "first_season": None, "last_season": None, "bracket_id": 1}
 
+# The columns that tie rows together. A delivered row must have a value in each that its table has.
+KEY_COLUMNS = ("season", "day_num", "ranking_day_num", "team_id", "w_team_id", "l_team_id")
+
 # Standard CSV: a quote inside a field is doubled, and spaces belong to the field.
 DIALECT = {
     "header": "true",
@@ -70,7 +76,8 @@ def load_league(
         defaults: The columns that the files may lack, with the value that each then takes.
 
     Raises:
-        ValueError: The folder is unset, or a file lacks a column or has an unreadable line.
+        ValueError: The folder is unset; a file lacks a column or has an unreadable line, an empty
+            key or an open quote; or two teams have the same id.
         FileNotFoundError: A file is missing; the error names the first.
     """
     if not input_dir:
@@ -81,7 +88,11 @@ def load_league(
 
     def load(name: str) -> tuple[str, DataFrame]:
         path = files.join(input_dir, INPUT_FILES[name])
-        return name, load_csv(spark, path, LEAGUE_TABLES[name], seasons, defaults)
+        rows = load_csv(spark, path, LEAGUE_TABLES[name], seasons, defaults, KEY_COLUMNS)
+        if name == "teams":
+            if repeated := rows.groupBy("team_id").count().where("count > 1").first():
+                raise ValueError(f"{path} has the team {repeated.team_id} more than once")
+        return name, rows
 
     return League(dict(run_concurrently(spark, load, INPUT_FILES)).__getitem__)
 
@@ -92,42 +103,57 @@ def load_csv(
     schema: StructType,
     seasons: Collection[int] | None = None,
     defaults: Mapping[str, object] | None = None,
+    keys: Collection[str] = (),
 ) -> DataFrame:
     """Parse CSV by header name into a stored table of the declared types.
 
-    Unknown columns are ignored, and an empty field is null.
+    Unknown columns are ignored, and an empty field is null. Files are read in splits, and only
+    once unless some field turns out to hold a line break.
+
+    Args:
+        keys: Columns that may not be empty.
 
     Raises:
-        ValueError: A column is missing, or a line has the wrong width or an unreadable value.
+        ValueError: A column is missing, a quote does not close, or a line has the wrong width, an
+            unreadable value or an empty key.
     """
-    options = {
-        **DIALECT,
-        "multiLine": _has_line_breaks_in_fields(spark, path),
-        "enforceSchema": False,
-        "columnPruning": False,
-        "columnNameOfCorruptRecord": BAD_LINE,
-    }
-    headers = spark.read.options(**options).csv(path).columns
-    types = dict.fromkeys(headers, TEXT)
-    columns = []
+    headers = _headers(spark, path)
+    types = {f"field_{place}": TEXT for place in range(len(headers))}
+    columns = {}
     for field in schema:
         if header := _find_header(headers, field.name, path):
-            types[header] = field.dataType
-            columns.append(F.expr(f"`{header}` AS {field.name}"))
+            types[cell := f"field_{headers.index(header)}"] = field.dataType
+            columns[field.name] = F.col(cell)
         elif defaults and field.name in defaults:
-            columns.append(F.lit(defaults[field.name]).cast(field.dataType).alias(field.name))
+            if (value := defaults[field.name]) is not None:
+                log.warning("%s lacks the column %s; all rows get %s", path, field.name, value)
+            columns[field.name] = F.lit(value).cast(field.dataType)
         else:
             raise ValueError(f"{path} lacks the column {field.name}")
 
-    rows = spark.read.options(**options).csv(path, table_schema(**types), mode="FAILFAST")
-    try:
-        return materialize(in_seasons(rows.select(columns), seasons))
-    except (Py4JJavaError, PySparkException) as error:
-        lenient = spark.read.options(**options).csv(path, table_schema(**types).add(BAD_LINE, TEXT))
-        if bad := lenient.where(f"{BAD_LINE} IS NOT NULL").first():
-            problem = f"{path} has a line that does not fit its columns: {bad[BAD_LINE]}"
-            raise ValueError(problem) from error
-        raise
+    is_sound = F.isnull(BAD_LINE) & ~has_odd_quotes("value")
+    for name in columns.keys() & set(keys):
+        is_sound &= columns[name].isNotNull()
+    is_wanted = F.lit(True)
+    if seasons is not None and "season" in columns:
+        is_wanted = columns["season"].isin(list(seasons))
+
+    def parse(records: DataFrame) -> DataFrame:
+        return materialize(
+            _with_fields(records, table_schema(**types))
+            .withColumn(BAD_LINE, F.when(~is_sound, F.col("value")))
+            .where(F.when(F.isnull(BAD_LINE), is_wanted).otherwise(~_is_header(headers)))
+            .select(*[column.alias(name) for name, column in columns.items()], BAD_LINE)
+        )
+
+    rows = parse(read_lines(spark, path))
+    if not rows.where(F.isnotnull(BAD_LINE)).isEmpty():
+        if not rows.where(has_odd_quotes(BAD_LINE)).isEmpty():
+            rows = parse(read_records(spark, path))
+        if bad := rows.where(F.isnotnull(BAD_LINE)).first():
+            problem = "does not fit its columns or has an empty key"
+            raise ValueError(f"{path} has a line that {problem}: {bad[BAD_LINE]}")
+    return rows.drop(BAD_LINE)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -137,10 +163,25 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.options(**READ_BACK_OPTIONS).csv(path, schema=rows.schema)
 
 
-def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
-    """Whether some line leaves a quote open. If none does, many tasks can share one file."""
-    unbalanced = "(length(value) - length(replace(value, '\"'))) & 1 = 1"
-    return spark.read.text(path).where(unbalanced).count() > 0
+def _headers(spark: SparkSession, path: str) -> list[str]:
+    """The names in the first line of the first file, as they are spelled there."""
+    first = read_lines(spark, path).where("value RLIKE '[^\\r]'").first()
+    return next(csv.reader([first.value.removeprefix("\ufeff")])) if first else []
+
+
+def _is_header(headers: list[str]) -> Column:
+    """Whether a record is the header, with which every file of a folder begins."""
+    names = F.translate("value", '"\ufeff', "")
+    return names == ",".join(headers).replace('"', "")
+
+
+def _with_fields(records: DataFrame, types: StructType) -> DataFrame:
+    """The records that are not empty, with their typed fields and, if those fail, ``BAD_LINE``."""
+    options = {**DIALECT, "columnNameOfCorruptRecord": BAD_LINE}
+    fields = F.from_csv("value", f"{types.toDDL()}, {BAD_LINE} string", options)
+    trimmed = records.select(F.rtrim("value", F.lit("\r")).alias("value")).where("value <> ''")
+    # Filters cannot pass a generator, so each record is parsed only once.
+    return trimmed.select("value", F.inline(F.array(fields)))
 
 
 def _find_header(headers: list[str], column: str, path: str) -> str | None:

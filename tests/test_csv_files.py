@@ -12,8 +12,9 @@ from hoopframe.sources.csv_files import (
     load_league,
     write_csv,
 )
+from hoopframe.sources.csv_records import read_lines
 from hoopframe.sources.league import League, read_table
-from hoopframe.sources.schemas import TEAMS, TOURNEY_SEEDS
+from hoopframe.sources.schemas import LEAGUE_TABLES, TEAMS, TOURNEY_SEEDS
 from hoopframe.sources.scratch import new_folder, small_table
 from tests.compare import assert_same_rows, by_key
 from tests.leagues import ODD_NAMES, write_league
@@ -55,6 +56,37 @@ def test_a_file_without_line_breaks_in_fields_is_read_by_several_tasks(spark, tm
     assert len(rows.inputFiles()) > 10
 
 
+def test_a_file_with_line_breaks_in_fields_is_split_too(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    codes = ["a\r\nb", 'x\n\n2015,looks whole,1,1\n"y"', "plain", "long\n" * 2000, "\n"] * 3
+    quoted = [code.replace('"', '""') for code in codes]
+    lines = [f'2015,"{code}",{team},1,"two\nlines"\r\n' for team, code in enumerate(quoted)]
+    rows = load_text(spark, tmp_path, "Season,Seed,TeamID,BracketID,Note\r\n" + "".join(lines))
+    assert [row.seed_code for row in rows.orderBy("team_id").collect()] == codes
+    tasks = read_lines(spark, str(tmp_path)).selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() > 5
+
+
+@pytest.mark.parametrize(("strays", "line"), [({3}, 4), ({3, 900}, 901)])
+def test_a_quote_that_does_not_close_is_named(spark, tmp_path, strays, line):
+    notes = ['"oops' if team in strays else "fine" for team in range(1, 1001)]
+    lines = [f"2015,W01,{team},1,{note}\n" for team, note in enumerate(notes)]
+    with pytest.raises(ValueError, match=f"delivered.csv has a quote .* in line {line}$"):
+        load_text(spark, tmp_path, "Season,Seed,TeamID,BracketID,Note\n" + "".join(lines))
+
+
+@pytest.mark.parametrize(
+    ("teams", "problem"),
+    [("1,One\n,None", "has an empty key: ,None"), ("1,One\n1,Uno", "team 1 more than once")],
+)
+def test_empty_keys_and_repeated_teams_are_refused(spark, tmp_path, teams, problem):
+    for table, file_name in INPUT_FILES.items():
+        (tmp_path / file_name).write_text(",".join(LEAGUE_TABLES[table].names))
+    (tmp_path / INPUT_FILES["teams"]).write_text(f"TeamID,TeamName\n{teams}")
+    with pytest.raises(ValueError, match=f"{INPUT_FILES['teams']} .*{problem}"):
+        load_league(spark, str(tmp_path), defaults=OPTIONAL_COLUMNS)
+
+
 @pytest.mark.parametrize(
     ("header", "problem"),
     [("Season,Seed,BracketID", "lacks"), ("Season,Seed,TeamID,team_id,BracketID", "has")],

@@ -23,6 +23,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder of a few files; a missing folder has none."""
+    file_system, hadoop_path = resolve(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     write_bytes(spark, path, text.encode("utf-8"))

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from hoopframe.operators.ordering import first_rows
 from hoopframe.sources import files
-from hoopframe.sources.league import seasons_of
+from hoopframe.sources.change_log import MERGE_EVERY, ChangeLog
 from hoopframe.sources.schemas import ALL_TABLES
 from hoopframe.sources.scratch import LoopState
 from hoopframe.sources.season_table import SeasonTable
@@ -31,11 +34,13 @@ class Sink:
     Attributes:
         interval: How often to look for input, such as ``"1 minute"``. With ``None``, a stream
             takes in what has arrived and then ends.
+        merge_every: After how many batches the changes of a table are merged into one part.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    merge_every: int = MERGE_EVERY
 
     def table(self, name: str, schema: StructType | None = None) -> SeasonTable:
         """One of the sink's tables. Given a schema, it can be read before it has any rows."""
@@ -44,22 +49,33 @@ class Sink:
             table.declare(schema)
         return table
 
+    def log(
+        self, name: str, resolve: Callable[[DataFrame], DataFrame], schema: StructType | None = None
+    ) -> ChangeLog:
+        """One of the sink's tables that are kept as changes, and resolved when they are read."""
+        log = ChangeLog(self.spark, self.folder, name, resolve, self.merge_every)
+        if schema is not None:
+            log.declare(schema)
+        return log
+
     def append(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Append a stream's rows to a table, each exactly once."""
         path = self.table(name, rows.schema).path
         return self._writer(rows, name).format("parquet").partitionBy("season").start(path)
 
     def upsert(self, aggregates: DataFrame, name: str, key: Sequence[str]) -> StreamingQuery:
-        """After each batch, replace the table's rows of the keys whose aggregates changed."""
-        table = self.table(name, aggregates.schema)
+        """After each batch, store the aggregates that changed, for ``read_upserted``."""
+        schema = aggregates.withColumn("batch_id", F.lit(0).cast("long")).schema
+        log = self.log(name, partial(_latest_rows, key), schema)
+
+        def store_changed(changed: DataFrame, batch_id: int) -> None:
+            log.append(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
-        def replace_changed(changed: DataFrame, _batch_id: int) -> None:
-            table.update_seasons(
-                lambda stored: stored.join(changed, list(key), "left_anti").unionByName(changed),
-                seasons_of(changed),
-            )
+        return self.for_each_batch(aggregates, name, store_changed)
 
-        return self.for_each_batch(aggregates, name, replace_changed)
+    def read_upserted(self, name: str, key: Sequence[str]) -> DataFrame:
+        """The latest aggregates of every key."""
+        return self.log(name, partial(_latest_rows, key)).read().drop("batch_id")
 
     def for_each_batch(
         self, rows: DataFrame, name: str, apply: Callable[[DataFrame, int], None]
@@ -82,3 +98,7 @@ class Sink:
         if self.interval is None:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=self.interval)
+
+
+def _latest_rows(key: Sequence[str], changes: DataFrame) -> DataFrame:
+    return first_rows(changes, key, [F.desc("batch_id")], 1, "version").drop("version")

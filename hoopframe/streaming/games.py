@@ -1,5 +1,7 @@
 """Streams over arriving games."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from hoopframe.functions.numeric import means, sums
 from hoopframe.operators import form, rankings
 from hoopframe.operators.games import before_day, to_team_games, with_metrics
 from hoopframe.settings import DEFAULTS, Settings
-from hoopframe.sources.league import in_seasons, seasons_of
+from hoopframe.sources.league import in_seasons
 from hoopframe.sources.scratch import materialize
 from hoopframe.streaming.feeds import Sink
 
@@ -20,6 +22,7 @@ WIN_RATES_TABLE = "win_rates"
 WEEKLY_TABLE = "weekly_scoring"
 ALERTS_TABLE = "upset_alerts"
 
+SEASON_WEEK = ("season", "week_no")
 COUNTERS = [f"{rate}_{count}" for rate in form.VENUE_SPLITS for count in ("games", "wins")]
 
 
@@ -42,6 +45,11 @@ def keep_season_averages(
     return sink.upsert(averages, AVERAGES_TABLE, TEAM_SEASON)
 
 
+def read_season_averages(sink: Sink) -> DataFrame:
+    """Each team's games so far and its season averages."""
+    return sink.read_upserted(AVERAGES_TABLE, TEAM_SEASON)
+
+
 def keep_weekly_scoring(
     games: DataFrame, sink: Sink, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
@@ -57,38 +65,40 @@ def keep_weekly_scoring(
             F.expr("avg(CASE w_loc WHEN 'H' THEN 1 WHEN 'A' THEN 0 END) AS home_win_rate"),
         )
     )
-    return sink.upsert(weeks, WEEKLY_TABLE, ("season", "week_no"))
+    return sink.upsert(weeks, WEEKLY_TABLE, SEASON_WEEK)
+
+
+def read_weekly_scoring(sink: Sink) -> DataFrame:
+    """The league's figures of every week so far."""
+    return sink.read_upserted(WEEKLY_TABLE, SEASON_WEEK)
 
 
 def keep_win_rates(games: DataFrame, sink: Sink, settings: Settings = DEFAULTS) -> StreamingQuery:
     """Keep each team's win counts and its latest games, for ``read_win_rates``.
 
-    The table itself is the state. A batch is reduced to one tally per team before it meets the
-    stored one, so even a team in every game sends little through the shuffle. Each tally notes
-    the last batch in it, and a batch that comes again is not counted twice.
+    The table itself is the state. A batch is reduced to one tally per team, so even a team in every
+    game sends little through the shuffle, and the tallies are added up when they are read.
     """
     kept = before_day(in_seasons(games, settings.seasons), settings.cutoff_day)
     results = to_team_games(kept).select(*TEAM_GAME, "team_loc")
     no_results = sink.spark.createDataFrame([], results.schema)
-    table = sink.table(WIN_RATES_TABLE, _tally(no_results, 0, settings.recent_games).schema)
+    schema = _tally(no_results, settings.recent_games).schema
+    log = sink.log(WIN_RATES_TABLE, partial(_add_tallies, settings.recent_games), schema)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = _tally(batch, batch_id, settings.recent_games)
-        table.update_seasons(
-            lambda stored: _add_tallies(stored, arrived, settings.recent_games), seasons_of(batch)
-        )
+        log.append(_tally(batch, settings.recent_games), batch_id)
 
     return sink.for_each_batch(results, WIN_RATES_TABLE, count_batch)
 
 
-def read_win_rates(sink: Sink) -> DataFrame:
+def read_win_rates(sink: Sink, settings: Settings = DEFAULTS) -> DataFrame:
     """Each team's games so far and its overall, venue and recent win rates."""
     rates = [
         F.expr(f"coalesce(try_divide({rate}_wins, {rate}_games), 0) AS {rate}")
         for rate in form.VENUE_SPLITS
     ]
     return (
-        sink.table(WIN_RATES_TABLE)
+        sink.log(WIN_RATES_TABLE, partial(_add_tallies, settings.recent_games))
         .read()
         .select(
             *TEAM_SEASON,
@@ -105,26 +115,38 @@ def append_upset_alerts(
     """Append one alert for each game that the worse-ranked team won.
 
     The alerts already in the table are the only state. They keep a game that is reported again,
-    however much later, and a batch that comes again from alerting twice.
+    however much later, and a batch that comes again from alerting twice. A batch reads only the
+    ranks and alerts of its own seasons and days.
     """
-    periods = materialize(rankings.rank_periods(ranking_lists, settings.ranking_system))
+    lists = in_seasons(ranking_lists, settings.seasons)
+    periods = materialize(rankings.rank_periods(lists, settings.ranking_system), "season")
     outcomes = in_seasons(games, settings.seasons).select(*rankings.OUTCOME)
     no_games = sink.spark.createDataFrame([], outcomes.schema)
     table = sink.table(ALERTS_TABLE, rankings.upsets(no_games, periods).schema)
 
     def raise_alerts(batch: DataFrame, _batch_id: int) -> None:
-        raised = table.read(seasons_of(batch))
-        table.append(rankings.upsets(batch, periods).join(raised, outcomes.columns, "left_anti"))
+        table.append(new_alerts(batch, periods, table.read()))
 
     return sink.for_each_batch(outcomes, ALERTS_TABLE, raise_alerts)
 
 
+def new_alerts(batch: DataFrame, periods: DataFrame, raised: DataFrame) -> DataFrame:
+    """The upsets of a batch that have not been raised yet."""
+    seasons, days = batch.agg(F.collect_set("season"), F.collect_set("day_num")).first()
+    in_force = in_seasons(periods, seasons).where(
+        f"rank_day <= {max(days, default=0)}"
+        f" AND (next_rank_day > {min(days, default=0)} OR next_rank_day IS NULL)"
+    )
+    known = in_seasons(raised, seasons).where(F.col("day_num").isin(days))
+    return rankings.upsets(batch, in_force).join(known, list(rankings.OUTCOME), "left_anti")
+
+
 def _metrics(games: DataFrame, settings: Settings) -> DataFrame:
     kept = before_day(in_seasons(games, settings.seasons), settings.cutoff_day)
     return with_metrics(to_team_games(kept), settings.free_throw_weight)
 
 
-def _tally(team_games: DataFrame, batch_id: int, recent_games: int) -> DataFrame:
+def _tally(team_games: DataFrame, recent_games: int) -> DataFrame:
     counters = []
     for rate, covered in form.VENUE_SPLITS.items():
         counters += [
@@ -140,19 +162,11 @@ def _tally(team_games: DataFrame, batch_id: int, recent_games: int) -> DataFrame
         team_games.groupBy(*TEAM_SEASON)
         .agg(*counters)
         .join(latest, list(TEAM_SEASON))
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     )
 
 
-def _add_tallies(stored: DataFrame, arrived: DataFrame, recent_games: int) -> DataFrame:
-    uncounted = arrived.join(stored, [*TEAM_SEASON, "batch_id"], "left_anti")
+def _add_tallies(recent_games: int, tallies: DataFrame) -> DataFrame:
     latest_first = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
-    return (
-        stored.unionByName(uncounted)
-        .groupBy(*TEAM_SEASON)
-        .agg(
-            *sums(COUNTERS),
-            F.slice(latest_first, 1, recent_games).alias("latest"),
-            F.max("batch_id").alias("batch_id"),
-        )
+    return tallies.groupBy(*TEAM_SEASON).agg(
+        *sums(COUNTERS), F.slice(latest_first, 1, recent_games).alias("latest")
     )

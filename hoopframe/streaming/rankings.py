@@ -1,12 +1,13 @@
 """A stream over arriving ranking lists."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopframe.operators import rankings
 from hoopframe.operators.joins import lookup
 from hoopframe.settings import DEFAULTS, Settings
-from hoopframe.sources.league import in_seasons, seasons_of
+from hoopframe.sources.league import in_seasons
 from hoopframe.streaming.feeds import Sink
 
 SNAPSHOT_TABLE = "ranking_snapshot"
@@ -27,20 +28,21 @@ def keep_ranking_snapshot(
             "season", "team_id", "ranking_day_num", "bigint(ordinal_rank) AS sel_rank"
         )
 
-    table = sink.table(SNAPSHOT_TABLE, ranks_in(early).schema)
+    log = sink.log(SNAPSHOT_TABLE, _of_newest_day, ranks_in(early).schema)
 
-    def refresh(batch: DataFrame, _batch_id: int) -> None:
-        def newest(stored: DataFrame) -> DataFrame:
-            seen = stored.select(*rankings.SEASON_DAY).union(batch.select(*rankings.SEASON_DAY))
-            days = rankings.snapshot_days(seen, settings.cutoff_day)
-            current = lookup(stored.union(ranks_in(batch)), days, rankings.SEASON_DAY, "left_semi")
-            return current.unionByName(days, allowMissingColumns=True).distinct()
-
-        table.update_seasons(newest, seasons_of(batch))
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        days = rankings.snapshot_days(batch, settings.cutoff_day)
+        current = lookup(ranks_in(batch), days, rankings.SEASON_DAY, "left_semi")
+        log.append(current.unionByName(days, allowMissingColumns=True), batch_id)
 
     return sink.for_each_batch(early, SNAPSHOT_TABLE, refresh)
 
 
 def read_ranking_snapshot(sink: Sink) -> DataFrame:
     """The snapshot as it stands: one row per season and ranked team."""
-    return sink.table(SNAPSHOT_TABLE).read().where("team_id IS NOT NULL")
+    return sink.log(SNAPSHOT_TABLE, _of_newest_day).read().where("team_id IS NOT NULL")
+
+
+def _of_newest_day(ranks: DataFrame) -> DataFrame:
+    days = ranks.groupBy("season").agg(F.max("ranking_day_num").alias("ranking_day_num"))
+    return lookup(ranks, days, rankings.SEASON_DAY, "left_semi").distinct()

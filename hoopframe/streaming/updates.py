@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hoopframe.operators.updates import current_games
-from hoopframe.plans.intake import GAME_LEDGER, merge_into_ledger, open_ledger
+from hoopframe.operators.updates import apply_updates, current_games, latest_updates
+from hoopframe.plans.intake import GAME_LEDGER, open_ledger
 from hoopframe.settings import DEFAULTS, Settings
 from hoopframe.sources.league import in_seasons
 from hoopframe.streaming.feeds import Sink
 
+UPDATES_TABLE = "applied_updates"
+
 
 def apply_game_updates(
     updates: DataFrame, games: DataFrame, sink: Sink, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
-    """Merge each batch of updates into the sink's game ledger, which starts as ``games``."""
-    ledger = open_ledger(games, sink.folder)
-    return sink.for_each_batch(
-        in_seasons(updates, settings.seasons),
-        GAME_LEDGER,
-        lambda batch, _batch_id: merge_into_ledger(ledger, batch),
-    )
+    """Keep the sink's games current. They are stored once, and each batch only adds its updates."""
+    open_ledger(games, sink.folder)
+    log = sink.log(UPDATES_TABLE, latest_updates, updates.schema)
+    return sink.for_each_batch(in_seasons(updates, settings.seasons), UPDATES_TABLE, log.append)
 
 
 def read_updated_games(sink: Sink) -> DataFrame:
     """The games that stand, each with the id of the update that last changed it, if any."""
-    return current_games(sink.table(GAME_LEDGER).read())
+    updates = sink.log(UPDATES_TABLE, latest_updates).read()
+    return current_games(apply_updates(sink.table(GAME_LEDGER).read(), updates))

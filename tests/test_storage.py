@@ -1,10 +1,13 @@
 """Tables stored by season, and the shared folder for intermediate results."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from hoopframe.session import run_concurrently
+from hoopframe.sources.change_log import ChangeLog
 from hoopframe.sources.csv_files import write_csv
 from hoopframe.sources.scratch import (
     LoopState,
@@ -12,6 +15,7 @@ from hoopframe.sources.scratch import (
     scratch_scope,
     shared_folder,
     small_table,
+    stores_result,
 )
 from hoopframe.sources.season_table import SeasonTable
 from tests.compare import data_files
@@ -115,3 +119,28 @@ def test_a_scope_removes_only_the_tables_written_inside_it(spark):
     assert outside.count() == 3
     with pytest.raises(Exception, match="not exist"):
         inside.collect()
+
+
+def test_a_step_that_stores_its_result_leaves_nothing_else(spark):
+    @stores_result
+    def doubled():
+        first, second = run_concurrently(spark, materialize, [spark.range(2), spark.range(2)])
+        return first.union(second)
+
+    before = set(Path(shared_folder(spark)).glob("hoopframe-scratch-*"))
+    assert doubled().count() == 4
+    assert len(set(Path(shared_folder(spark)).glob("hoopframe-scratch-*")) - before) == 1
+
+
+def test_a_change_log_merges_its_parts_and_counts_each_batch_once(spark, tmp_path):
+    def open_log():
+        return ChangeLog(spark, str(tmp_path), "log", lambda n: n.agg(F.sum("id").alias("id")), 2)
+
+    earlier_run, log = open_log(), open_log()
+    earlier_run.declare(spark.range(0).schema)
+    assert log.read().collect() == [(None,)]
+    earlier_run.append(spark.range(100, 101), 0)
+    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5):
+        log.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert open_log().read().collect() == [(115,)]
+    assert sorted(int(part.name[:12]) for part in tmp_path.glob("log/0*")) == [0, 2, 3, 4, 5]

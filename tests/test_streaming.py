@@ -5,8 +5,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hoopframe.cli import main
+from hoopframe.operators.rankings import OUTCOME, rank_periods
 from hoopframe.plans import intake_sql, rankings_sql, stages_sql
 from hoopframe.sources.league import read_table
+from hoopframe.sources.scratch import materialize
 from hoopframe.streaming import games, rankings, updates
 from hoopframe.streaming.feeds import Sink, read_feed
 from tests.compare import assert_matches_sql
@@ -80,7 +82,7 @@ def test_a_stream_with_an_interval_keeps_taking_in_files(spark, inbox, tmp_path)
 
 
 def test_season_averages(replay, odd_dir):
-    averages = replay(games.keep_season_averages, "games").table(games.AVERAGES_TABLE).read()
+    averages = games.read_season_averages(replay(games.keep_season_averages, "games"))
     expected = f"SELECT * EXCLUDE (team_name) FROM ({stages_sql.SEASON_AVERAGES})"
     assert_matches_sql(averages.drop("n_games"), expected, odd_dir)
 
@@ -97,7 +99,7 @@ def test_weekly_scoring_takes_in_late_games(replay):
     on_time = [game(140, 1, 2, w_loc="N", w_fga=None), game(6, 1, 2)]
     late = [game(0, 1, 2, w_loc="A", w_score=90, l_to=22), game(-1, 1, 2, w_score=None)]
     sink = replay(games.keep_weekly_scoring, "games", [on_time, late])
-    assert sorted(sink.table(games.WEEKLY_TABLE).read().collect()) == [
+    assert sorted(games.read_weekly_scoring(sink).collect()) == [
         (2015, -1, 1, None, 70, 1),
         (2015, 0, 2, 140, 72.5, 0.5),
         (2015, 20, 1, 130, None, None),
@@ -143,3 +145,29 @@ def test_stale_updates_neither_overwrite_nor_revive(spark, replay):
     sink = replay(start, "game_updates", [newer, stale])
     standing = updates.read_updated_games(sink).select("day_num", "w_team_id", "update_id")
     assert standing.collect() == [(2, 2, 5)]
+
+
+def test_a_batch_of_one_row_stores_one_row_and_leaves_all_files(spark, inbox, tmp_path):
+    def stored_files():
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "out").glob("*/*/part-*")}
+
+    stored = frame(spark, "games", [game(day, 1, 2) for day in range(50)])
+    feed, sink = read_feed(spark, str(inbox), "game_updates"), Sink(spark, str(tmp_path / "out"))
+    for number in (1, 2):
+        before = stored_files()
+        deliver(inbox, "game_updates", [update(number, 0, game(number, 2, 1))])
+        updates.apply_game_updates(feed, stored, sink).awaitTermination()
+    assert before and before.items() < stored_files().items()
+    assert sum(pq.read_metadata(path).num_rows for path in stored_files().keys() - before) == 1
+
+
+def test_alerts_read_only_the_seasons_and_days_of_their_batch(spark, odd_dir, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    periods = materialize(rank_periods(read_table(spark, odd_dir, "rankings"), "SEL"), "season")
+    raised = materialize(read_table(spark, odd_dir, "games").select(*OUTCOME), "season")
+    games.new_alerts(frame(spark, "games", [game(77, 20, 21)]), periods, raised).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert len(scans) == 3
+    for scan in scans:
+        assert " = 2015)" in scan.partition("PartitionFilters")[2]
+        assert "EqualTo(day_num,77)" in scan or "LessThanOrEqual(rank_day,77)" in scan

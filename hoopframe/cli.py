@@ -119,12 +119,19 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    runs.StagedRun(spark, args.output, args.format).resume(League.read(spark, args.data), settings)
+    if args.input:
+        runs.resume_from_files(spark, args.input, args.output, settings, args.format)
+    else:
+        run = runs.StagedRun(spark, args.output, args.format)
+        run.resume(League.read(spark, args.data), settings)
 
 
 def _rerun(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    run = runs.StagedRun(spark, args.output, args.format)
-    run.rerun_season(League.read(spark, args.data), args.season, settings.cutoff_day, settings)
+    if args.input:
+        runs.rerun_from_files(spark, args.input, args.output, args.season, settings, args.format)
+    else:
+        run = runs.StagedRun(spark, args.output, args.format)
+        run.rerun_season(League.read(spark, args.data), args.season, settings.cutoff_day, settings)
 
 
 def _show(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -154,6 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     delivered.add_argument("--input", required=True, help="the folder of CSV files")
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--data", required=True, help="the folder of Parquet tables")
+    either = argparse.ArgumentParser(add_help=False)
+    source = either.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="the folder of CSV files")
+    source.add_argument("--data", help="the folder of Parquet tables")
     staged = argparse.ArgumentParser(add_help=False)
     staged.add_argument("--output", required=True, help="the folder of saved stages")
     staged.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the stages")
@@ -174,8 +185,8 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run one job", tables)
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from 'list'")
     run.add_argument("--output", help="where to write; without it, the first rows are printed")
-    command("resume", _resume, "save the stages of all unfinished seasons", tables, staged)
-    rerun = command("rerun", _rerun, "replace the saved stages of one season", tables, staged)
+    command("resume", _resume, "save the stages of all unfinished seasons", either, staged)
+    rerun = command("rerun", _rerun, "replace the saved stages of one season", either, staged)
     rerun.add_argument("season", type=int)
     show = command("show", _show, "print the first rows of a saved stage", staged)
     show.add_argument("stage", choices=STAGES)

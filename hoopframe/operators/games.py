@@ -24,7 +24,8 @@ def to_team_games(games: DataFrame) -> DataFrame:
     """Two rows per game, with the side's own figures as ``team_*`` and the other's as ``opp_*``.
 
     Only the ``win`` flag is exploded, and every column picks its side by it. The games are thus
-    scanned once, and columns that nothing uses later are pruned at the scan.
+    scanned once, and columns that nothing uses later are pruned at the scan. Team names are carried
+    along if the games have them.
     """
 
     def own(stat: str, name: str) -> str:
@@ -33,6 +34,7 @@ def to_team_games(games: DataFrame) -> DataFrame:
     def opposing(stat: str, name: str) -> str:
         return f"IF(win = 1, l_{stat}, w_{stat}) AS {name}"
 
+    names = [own("team_name", "team_name"), opposing("team_name", "opp_name")]
     return (
         games.withColumn("l_loc", opposite_venue("w_loc"))
         .selectExpr("*", "explode(array(1, 0)) AS win")
@@ -41,6 +43,7 @@ def to_team_games(games: DataFrame) -> DataFrame:
             "day_num",
             own("team_id", "team_id"),
             opposing("team_id", "opp_id"),
+            *(names if "w_team_name" in games.columns else []),
             "win",
             own("loc", "team_loc"),
             "num_ot",

@@ -51,15 +51,19 @@ def lookup(
 
 
 def with_team_names(rows: DataFrame, teams: DataFrame) -> DataFrame:
-    """Put the team's name after every team id column. An unknown team gets a null name."""
+    """Put the team's name after every team id column. An unknown team gets a null name.
+
+    Names that the rows have already are not joined again.
+    """
     ordered = []
     named = rows
-    for column in rows.columns:
+    for column in rows.drop(*NAME_COLUMNS.values()).columns:
         ordered.append(column)
-        if column in NAME_COLUMNS:
-            names = teams.selectExpr("team_id", f"team_name AS {NAME_COLUMNS[column]}")
-            named = lookup(named, names, {column: "team_id"})
-            ordered.append(NAME_COLUMNS[column])
+        if name := NAME_COLUMNS.get(column):
+            ordered.append(name)
+            if name not in rows.columns:
+                names = teams.selectExpr("team_id", f"team_name AS {name}")
+                named = lookup(named, names, {column: "team_id"})
     return named.select(ordered)
 
 

@@ -1,5 +1,7 @@
 """Ranking lists: the pre-tournament snapshot, the top teams and ranks as of any day."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,13 +32,18 @@ def snapshot_days(rankings: DataFrame, cutoff_day: int) -> DataFrame:
     )
 
 
-def ranks_on(rankings: DataFrame, days: DataFrame, system: str) -> DataFrame:
+def ranks_on(rankings: DataFrame, days: Mapping[int, int], system: str) -> DataFrame:
     """One system's rank of each team on its season's given day, as ``sel_rank``.
 
     Nothing falls back to an earlier list: if the system skipped the day, the season has no rows.
+    The days are plain values, so the scan itself skips all other lists.
     """
+    is_chosen = F.lit(False)
+    for season, day in days.items():
+        is_chosen |= F.expr(f"season = {season} AND ranking_day_num = {day}")
     return (
-        lookup(of_system(rankings, system), days, SEASON_DAY, "left_semi")
+        of_system(rankings, system)
+        .where(is_chosen)
         .groupBy(*TEAM_SEASON)
         .agg(
             F.max("ranking_day_num").alias("ranking_day_num"),

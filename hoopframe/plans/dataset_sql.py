@@ -73,3 +73,29 @@ SELECT feature, count(x) AS n,
        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x_rank, y_rank) END AS spearman
 FROM feature_names LEFT JOIN ranked USING (feature) GROUP BY feature
 """
+
+FEATURE_DRIFT = f"""{STEPS},
+sets AS (
+    SELECT later.season, feature, feature_value AS x, cells.season < later.season AS is_past
+    FROM (SELECT DISTINCT season FROM wide WHERE season > (SELECT min(season) FROM wide)) later
+    JOIN cells ON cells.season <= later.season
+),
+shares AS (
+    SELECT *, count(x) FILTER (is_past) OVER so_far
+                  / nullif(count(x) FILTER (is_past) OVER whole, 0)
+              - count(x) FILTER (NOT is_past) OVER so_far
+                  / nullif(count(x) FILTER (NOT is_past) OVER whole, 0) AS gap
+    FROM sets
+    WINDOW whole AS (PARTITION BY season, feature),
+           so_far AS (PARTITION BY season, feature ORDER BY x)
+)
+SELECT season, feature, count(*) FILTER (NOT is_past) AS n_rows,
+       count(*) FILTER (is_past) AS past_rows,
+       avg((x IS NULL)::INT) FILTER (NOT is_past) AS null_share,
+       avg((x IS NULL)::INT) FILTER (is_past) AS past_null_share,
+       CASE WHEN count(DISTINCT x) FILTER (is_past) > 1
+            THEN (avg(x) FILTER (NOT is_past) - avg(x) FILTER (is_past))
+                 / stddev_pop(x) FILTER (is_past) END AS mean_shift,
+       max(abs(gap)) AS distribution_gap
+FROM shares GROUP BY season, feature
+"""

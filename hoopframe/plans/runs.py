@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.plans.reporting import report_sample
-from hoopframe.plans.workflow import STAGES, TEAM_STEPS, Workflow
+from hoopframe.plans.workflow import GAME_STEPS, STAGES, TEAM_STEPS, Workflow
 from hoopframe.session import run_concurrently
 from hoopframe.settings import DEFAULTS, Settings
 from hoopframe.sources import files
+from hoopframe.sources.csv_files import OPTIONAL_COLUMNS, load_league
 from hoopframe.sources.league import League
-from hoopframe.sources.scratch import output_folder
+from hoopframe.sources.scratch import output_folder, scratch_scope
 from hoopframe.sources.season_table import SeasonTable
 
 log = logging.getLogger(__name__)
 
 FEATURE_STAGE = "features_season"
 CONCATENATED = "features_concatenated"
+RECEIPTS = "_complete"
 
 
 class StagedRun:
@@ -47,13 +49,21 @@ class StagedRun:
         """One saved stage with its types, of one season or of all."""
         return self.table(stage).read(None if season is None else [season])
 
+    def replace_stage(
+        self, stage: str, rows: DataFrame, seasons: Collection[int] | None
+    ) -> DataFrame:
+        """Replace one stage of some seasons, or of all. They no longer count as complete."""
+        self._clear_receipts(seasons)
+        return self.table(stage).write_seasons(rows, seasons)
+
+    @scratch_scope()
     def save(self, league: League, settings: Settings = DEFAULTS) -> DataFrame:
         """Build and replace every stage of the chosen seasons, and return their feature table."""
         seasons = _chosen_seasons(league, settings)
-        self._write_receipts(seasons, "")
-        flow = Workflow(league, settings, stored=TEAM_STEPS)
+        flow = Workflow(league, settings, (*TEAM_STEPS, *GAME_STEPS), named_games=True)
         # The last stage is planned first, since it computes the stored steps side by side.
         planned = {stage: flow.named(STAGES[stage](flow)) for stage in reversed(STAGES)}
+        self._clear_receipts(settings.seasons)
         run_concurrently(
             self.spark,
             lambda stage: self.table(stage).write_seasons(planned[stage], settings.seasons),
@@ -99,12 +109,18 @@ class StagedRun:
         rows = reduce(DataFrame.unionByName, tagged)
         return rows.groupBy("season", "stage").agg(F.count("*").alias("n_rows"))
 
+    def _clear_receipts(self, seasons: Collection[int] | None) -> None:
+        """Empty the receipts of some seasons, or of all that any earlier run has left."""
+        names = files.names_in(self.spark, files.join(self.folder, RECEIPTS))
+        held = {int(name.removesuffix(".json")) for name in names if name.endswith(".json")}
+        self._write_receipts(held if seasons is None else held.intersection(seasons), "")
+
     def _write_receipts(self, seasons: Collection[int], text: str) -> None:
         for season in seasons:
             files.write_text(self.spark, self._receipt_path(season), text)
 
     def _receipt_path(self, season: int) -> str:
-        return files.join(self.folder, "_complete", f"{season}.json")
+        return files.join(self.folder, RECEIPTS, f"{season}.json")
 
 
 def save_season_stages(
@@ -116,6 +132,38 @@ def save_season_stages(
     return run.row_counts()
 
 
+@scratch_scope()
+def rerun_from_files(
+    spark: SparkSession,
+    input_dir: str | None,
+    output_dir: str,
+    season: int,
+    settings: Settings = DEFAULTS,
+    stage_format: str = "csv",
+) -> DataFrame:
+    """Replace one season's stages from the five delivered CSV files, and return its features.
+
+    The files are checked and loaded before anything is replaced. Other seasons and the final
+    dataset stay as they are.
+    """
+    league = load_league(spark, input_dir, [season], OPTIONAL_COLUMNS)
+    run = StagedRun(spark, output_dir, stage_format)
+    return run.rerun_season(league, season, settings.cutoff_day, settings)
+
+
+@scratch_scope()
+def resume_from_files(
+    spark: SparkSession,
+    input_dir: str | None,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    stage_format: str = "csv",
+) -> DataFrame:
+    """Finish a stopped run from the five delivered CSV files, and return all seasons' features."""
+    league = load_league(spark, input_dir, settings.seasons, OPTIONAL_COLUMNS)
+    return StagedRun(spark, output_dir, stage_format).resume(league, settings)
+
+
 def _chosen_seasons(league: League, settings: Settings) -> list[int]:
     return league.seasons() if settings.seasons is None else sorted(settings.seasons)
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopframe.columns import TEAM_GAME
 from hoopframe.plans.reporting import report_rows_per_season, report_unreadable_seeds
+from hoopframe.plans.runs import StagedRun
 from hoopframe.plans.workflow import STAGES, Workflow
 from hoopframe.settings import DEFAULTS, Settings
+from hoopframe.sources.league import League
 from hoopframe.sources.schemas import GAMES
-from hoopframe.sources.scratch import output_folder
-from hoopframe.sources.season_table import SeasonTable
+from hoopframe.sources.scratch import output_folder, scratch_scope
 
 
 def tourney_field(
@@ -33,7 +34,8 @@ def team_games(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Turn each pre-tournament game into two rows, the winner's view and the loser's."""
-    saved = _save(Workflow.read(spark, data_dir, settings), "game_df_transformed", output_dir)
+    flow = Workflow(League.read(spark, data_dir), settings, named_games=True)
+    saved = _save(flow, "game_df_transformed", output_dir)
     leading = (*TEAM_GAME, "team_name", "opp_name")
     return saved.select(*leading, *saved.drop(*leading).columns)
 
@@ -99,8 +101,9 @@ def seed_numbers(
     return saved
 
 
+@scratch_scope()
 def _save(flow: Workflow, stage: str, output_dir: str | None, *, named: bool = True) -> DataFrame:
     rows = STAGES[stage](flow)
     spark = rows.sparkSession
-    table = SeasonTable(spark, output_folder(spark, output_dir), stage)
-    return table.write_seasons(flow.named(rows) if named else rows, flow.settings.seasons)
+    run = StagedRun(spark, output_folder(spark, output_dir))
+    return run.replace_stage(stage, flow.named(rows) if named else rows, flow.settings.seasons)

@@ -13,6 +13,7 @@ from hoopframe.columns import (
     DIFFERENTIALS,
     FEATURE_TABLE,
     GAME_METRICS,
+    SCORES,
     TEAM_GAME,
     TEAM_SEASON,
 )
@@ -24,14 +25,19 @@ from hoopframe.sources.league import League
 from hoopframe.sources.scratch import materialize
 
 TEAM_STEPS = ("averages", "adjusted", "snapshot", "win_rates")
+GAME_STEPS = ("games", "comparisons")
+
+OPPONENT_AVERAGES = tuple(f"{figure}_oppavg" for figure in AVERAGED_FIGURES)
 
 
 class Workflow:
     """The steps of the feature build. Each is planned when first asked for, for all seasons.
 
     Args:
-        stored: Those of the ``TEAM_STEPS`` to compute once and keep for all that read them.
-        field_only: Set only the tournament teams' games against their opponents' averages.
+        stored: Those of the ``TEAM_STEPS`` and ``GAME_STEPS`` to compute once and keep for all
+            that read them.
+        field_only: Work out differentials and win rates only for the tournament teams.
+        named_games: Name both teams of each game, once, for all steps that have a row per game.
     """
 
     def __init__(
@@ -41,11 +47,13 @@ class Workflow:
         stored: Collection[str] = (),
         *,
         field_only: bool = False,
+        named_games: bool = False,
     ) -> None:
         self.league = league.only(settings.seasons)
         self.settings = settings
         self._stored = stored
         self._field_only = field_only
+        self._named_games = named_games
 
     @classmethod
     def read(
@@ -68,7 +76,8 @@ class Workflow:
     @cached_property
     def games(self) -> DataFrame:
         """The games before the tournament."""
-        return games.before_day(self.league.games, self.settings.cutoff_day)
+        kept = games.before_day(self.league.games, self.settings.cutoff_day)
+        return self._keep("games", self.named(kept) if self._named_games else kept)
 
     @cached_property
     def team_games(self) -> DataFrame:
@@ -93,27 +102,30 @@ class Workflow:
     @cached_property
     def matched_games(self) -> DataFrame:
         """The team-games with the opponent's season means."""
-        own = self.metrics
-        if self._field_only:
-            own = lookup(own, self.field, TEAM_SEASON, "left_semi")
-        return strength.with_opponent_averages(own, self.averages)
+        return strength.with_opponent_averages(self._of_wanted_teams(self.metrics), self.averages)
 
     @cached_property
     def differentials(self) -> DataFrame:
         """The team-games with their 17 gaps to the opponent's season means."""
         return strength.with_differentials(self.matched_games)
 
+    @cached_property
+    def comparisons(self) -> DataFrame:
+        """Of those, only the scores, the opponent's means and the gaps."""
+        figures = (*SCORES, *OPPONENT_AVERAGES, *DIFFERENTIALS)
+        return self._keep("comparisons", self.per_game(self.differentials, *figures))
+
     @cached_property
     def adjusted(self) -> DataFrame:
         """Each team's season means of those gaps."""
-        return self._keep("adjusted", strength.season_means(self.differentials, DIFFERENTIALS))
+        return self._keep("adjusted", strength.season_means(self.comparisons, DIFFERENTIALS))
 
     @cached_property
     def snapshot(self) -> DataFrame:
         """Each team's rank in the chosen system on the last ranking day before the tournament."""
-        days = materialize(rankings.snapshot_days(self.league.rankings, self.settings.cutoff_day))
-        ranks = rankings.ranks_on(self.league.rankings, days, self.settings.ranking_system)
-        return self._keep("snapshot", ranks)
+        lists = self.league.rankings
+        days = dict(rankings.snapshot_days(lists, self.settings.cutoff_day).collect())
+        return self._keep("snapshot", rankings.ranks_on(lists, days, self.settings.ranking_system))
 
     @cached_property
     def top_teams(self) -> DataFrame:
@@ -123,7 +135,8 @@ class Workflow:
     @cached_property
     def win_rates(self) -> DataFrame:
         """Each team's six win rates."""
-        rates = form.win_percentages(self.team_games, self.top_teams, self.settings.recent_games)
+        own = self._of_wanted_teams(self.team_games)
+        rates = form.win_percentages(own, self.top_teams, self.settings.recent_games)
         return self._keep("win_rates", rates)
 
     @cached_property
@@ -168,23 +181,29 @@ class Workflow:
         """The rows with the team's name after every team id."""
         return with_team_names(rows, self.league.teams)
 
+    def per_game(self, team_games: DataFrame, *figures: str) -> DataFrame:
+        """What identifies each team-game, names included if it has them, and some figures."""
+        names = ("team_name", "opp_name") if self._named_games else ()
+        return team_games.select(*TEAM_GAME, *names, *figures)
+
+    def _of_wanted_teams(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.field, TEAM_SEASON, "left_semi") if self._field_only else rows
+
     def _keep(self, step: str, rows: DataFrame) -> DataFrame:
         return materialize(rows) if step in self._stored else rows
 
 
-OPPONENT_AVERAGES = tuple(f"{figure}_oppavg" for figure in AVERAGED_FIGURES)
-
 # The twelve stages that a run saves, in order, with the rows of each before names are added.
 STAGES: dict[str, Callable[[Workflow], DataFrame]] = {
     "tourney_teams": lambda flow: flow.field,
     "reg_season_filtered": lambda flow: flow.games,
     "game_df_transformed": lambda flow: flow.team_games,
-    "game_df_metrics": lambda flow: flow.metrics.select(*TEAM_GAME, *GAME_METRICS),
+    "game_df_metrics": lambda flow: flow.per_game(flow.metrics, *GAME_METRICS),
     "team_averages": lambda flow: flow.averages,
-    "game_df_opp_averages": lambda flow: flow.matched_games.select(
-        *TEAM_GAME, "team_score", "opp_score", *OPPONENT_AVERAGES
+    "game_df_opp_averages": lambda flow: flow.per_game(
+        flow.comparisons, *SCORES, *OPPONENT_AVERAGES
     ),
-    "game_df_differentials": lambda flow: flow.differentials.select(*TEAM_GAME, *DIFFERENTIALS),
+    "game_df_differentials": lambda flow: flow.per_game(flow.comparisons, *DIFFERENTIALS),
     "adjusted_stats": lambda flow: flow.adjusted,
     "win_percentages": lambda flow: flow.win_rates,
     "elo_rank": lambda flow: flow.snapshot,

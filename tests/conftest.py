@@ -1,3 +1,4 @@
+import logging
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -31,7 +32,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample leagues sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +76,10 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 def uncoalesced(configure: Callable[[dict[str, str]], None]) -> None:
     """Keep every shuffle's partitions apart, as they would be for large tables."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def reports(caplog: pytest.LogCaptureFixture) -> pytest.LogCaptureFixture:
+    """What the library reports during the test."""
+    caplog.set_level(logging.INFO, "hoopframe")
+    return caplog

@@ -46,6 +46,7 @@ SQL_OF_JOB = {
     dataset.high_correlation_pairs: dataset_sql.HIGH_CORRELATION_PAIRS,
     dataset.prune_correlated_features: dataset_sql.PRUNING_DECISIONS,
     dataset.feature_label_correlation: dataset_sql.FEATURE_LABEL_CORRELATION,
+    dataset.feature_drift_report: dataset_sql.FEATURE_DRIFT,
     runs.save_season_stages: runs_sql.STAGE_ROW_COUNTS,
     inspection.latest_ranking_day: inspection_sql.LATEST_RANKING_DAY,
     inspection.top_ranked_teams: inspection_sql.TOP_RANKED_TEAMS,
@@ -100,6 +101,7 @@ def test_job_matches_its_sql(spark, odd_dir, sample_dir, job):
         dataset.model_matrix,
         dataset.feature_correlations,
         dataset.feature_null_report,
+        dataset.feature_drift_report,
         charts.win_rate_box_stats,
         intake.input_key_audit,
         intake.merge_game_updates,

@@ -3,6 +3,7 @@
 import csv
 import json
 import logging
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,7 @@ from hoopframe.plans.runs import CONCATENATED, StagedRun
 from hoopframe.plans.workflow import STAGES
 from hoopframe.sources.csv_files import INPUT_FILES, OPTIONAL_COLUMNS, write_csv
 from hoopframe.sources.league import read_table
+from hoopframe.sources.scratch import shared_folder
 from hoopframe.sources.season_table import SeasonTable
 from tests.compare import assert_matches_sql, data_files
 from tests.leagues import odd_tables, write_league
@@ -30,7 +32,9 @@ def csv_lines(folder):
         return list(csv.reader(text))
 
 
-def test_rerunning_a_season_replaces_its_twelve_stages_and_no_others(spark, odd_dir, tmp_path):
+def test_rerunning_a_season_replaces_its_twelve_stages_and_no_others(
+    spark, odd_dir, tmp_path, reports
+):
     league, run = League.read(spark, odd_dir), StagedRun(spark, str(tmp_path), "csv")
     run.save(league, Settings(cutoff_day=100))
     assert run.read("elo_rank", 2018).count() > 0
@@ -45,6 +49,18 @@ def test_rerunning_a_season_replaces_its_twelve_stages_and_no_others(spark, odd_
     assert_matches_sql(run.read("team_averages", 2018), expected, odd_dir)
     assert all(any("name" in column for column in run.read(stage).columns) for stage in STAGES)
     assert run.is_complete(2018) and not run.is_complete(2015)
+    assert reports.text.count("Sample of the features of 2018") == 5
+
+
+def test_receipts_do_not_outlive_the_stages_that_they_vouch_for(spark, odd_dir, tmp_path):
+    league, run = League.read(spark, odd_dir), StagedRun(spark, str(tmp_path))
+    run.save(league)
+    run.save(league.only([2015, 2016]))
+    assert run.is_complete(2015) and run.is_complete(2016) and not run.is_complete(2014)
+    stages.pre_tourney_games(spark, odd_dir, Settings((2015,), cutoff_day=9), str(tmp_path))
+    assert run.is_complete(2016) and not run.is_complete(2015)
+    features = to_long_form(run.resume(league, seasons_per_step=9), "feature_value")
+    assert_matches_sql(features, dataset_sql.SEASON_FEATURES, odd_dir)
 
 
 def test_a_stopped_run_resumes_without_redoing_finished_seasons(
@@ -101,6 +117,37 @@ def test_delivered_files_give_the_dataset_of_the_chosen_seasons(spark, odd_dir,
     for line in ("Tournament teams per season: {2015: 10, 2016: 12}", "Seed codes", "redundant"):
         assert line in caplog.text
 
+    def all_files():
+        return {path: path.stat().st_mtime_ns for path in output.rglob("part-*")}
+
+    before, folders = all_files(), ["--input", str(delivered), "--output", str(output)]
+    with pytest.raises(SystemExit, match=INPUT_FILES["games"]):
+        main(["rerun", "2016", "--input", str(tmp_path), "--output", str(output)])
+    assert all_files() == before
+    main(["rerun", "2016", *folders, "--cutoff-day", "50"])
+    replaced = {path.parts[-3:-1] for path, _ in before.items() - all_files().items()}
+    assert replaced == {(stage, "season=2016") for stage in STAGES}
+    main(["resume", *folders, "--seasons", "2015", "2016"])
+    assert StagedRun(spark, str(output)).is_complete(2016)
+    assert stage_files(output, 2015).items() <= before.items()
+
+
+@pytest.mark.parametrize(
+    ("job", "line"),
+    [
+        (stages.tourney_field, "Tournament teams per season: {2014: 10, 2015: 10, 2016: 12,"),
+        (stages.pre_tourney_games, "Games kept per season: {2014: "),
+        (stages.seed_numbers, "Seed codes without usable digits: 12"),
+        (dataset.season_features, "Seed codes without usable digits: 12"),
+        (dataset.features_filled, "'seed_number': 12"),
+    ],
+)
+def test_a_saving_job_reports_and_frees_its_intermediate_tables(spark, odd_dir, reports, job, line):
+    before = set(Path(shared_folder(spark)).glob("hoopframe-*"))
+    assert job(spark, odd_dir).count() > 0
+    (output,) = set(Path(shared_folder(spark)).glob("hoopframe-*")) - before
+    assert line in reports.text and f"writing to {output}" in reports.text
+
 
 def test_a_stage_job_for_one_season_leaves_the_other_saved_seasons(spark, odd_dir, tmp_path):
     stages.tourney_field(spark, odd_dir, output_dir=str(tmp_path))

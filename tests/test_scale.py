@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hoopframe import Settings
 from hoopframe.operators import form, rankings, schedule, strength
-from hoopframe.plans import inspection, teams
-from hoopframe.plans.workflow import Workflow
+from hoopframe.plans import inspection, teams, workflow
+from hoopframe.plans.workflow import GAME_STEPS, STAGES, Workflow
 from hoopframe.sources.league import League
 from hoopframe.sources.scratch import materialize
 from tests.compare import assert_same_rows
@@ -90,3 +90,24 @@ def test_team_games_scan_only_the_rows_and_columns_in_use(spark, sample_dir, con
     read = re.findall(r"(\w+):", columns)
     assert read == "season day_num w_team_id l_team_id w_blk l_blk".split()
     assert "EqualTo(season,2015)" in plan and "LessThan(day_num,134)" in plan
+
+
+def test_the_game_stages_of_a_run_share_three_joins(hot_league, as_if_large, monkeypatch, capsys):
+    def explain_and_store(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(workflow, "materialize", explain_and_store)
+    shared, plain = Workflow(hot_league, stored=GAME_STEPS, named_games=True), Workflow(hot_league)
+    game_stages = [STAGES[name] for name in STAGES if name.startswith(("reg_season", "game_df"))]
+    assert len(game_stages) == 5
+    for stage in game_stages:
+        shared.named(stage(shared)).explain()
+        assert_same_rows(shared.named(stage(shared)), plain.named(stage(plain)))
+    assert len(re.findall(r"\w+Join ", capsys.readouterr().out)) == 3
+
+
+def test_the_snapshot_scan_skips_all_other_days(spark, sample_dir, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = executed_plan(Workflow.read(spark, sample_dir).snapshot, capsys)
+    assert "And(EqualTo(season,2014),EqualTo(ranking_day_num,128))" in plan

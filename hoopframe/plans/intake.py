@@ -5,14 +5,14 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopframe.columns import TEAM_SEASON
-from hoopframe.operators import games, quality, strength, updates
+from hoopframe.operators import consolidation, games, quality, strength, updates
 from hoopframe.settings import DEFAULTS, Settings
 from hoopframe.sources import files
 from hoopframe.sources.csv_files import OPTIONAL_COLUMNS, load_league
-from hoopframe.sources.game_files import parse_lines
+from hoopframe.sources.game_files import GAME_COLUMNS, parse_lines
 from hoopframe.sources.league import League, in_seasons, read_table, seasons_of, table_path
 from hoopframe.sources.schemas import LEAGUE_TABLES
-from hoopframe.sources.scratch import materialize, output_folder
+from hoopframe.sources.scratch import materialize, output_folder, scratch_scope
 from hoopframe.sources.season_table import SeasonTable
 
 PARSED_GAMES = "parsed_games"
@@ -21,6 +21,9 @@ CLEAN_GAMES = "clean_games"
 QUARANTINED_GAMES = "quarantined_games"
 GAME_LEDGER = "game_ledger"
 ADJUSTED_SCORING = "adjusted_scoring"
+SET_ASIDE_GAMES = "set_aside_games"
+# Named as an input table, so that the folder can be given to the other jobs.
+CONSOLIDATED_GAMES = "games.parquet"
 
 
 def league_totals(league: League) -> DataFrame:
@@ -30,6 +33,7 @@ def league_totals(league: League) -> DataFrame:
     )
 
 
+@scratch_scope()
 def import_league(
     spark: SparkSession, input_dir: str, output_dir: str, seasons: Collection[int] | None = None
 ) -> DataFrame:
@@ -62,13 +66,35 @@ def parse_game_files(
     """Parse delivered box-score files, save the sound lines as games and quarantine the rest."""
     lines = materialize(parse_lines(read_table(spark, data_dir, "game_files")))
     folder = output_folder(spark, output_dir)
-    sound = lines.where("status = 'ok'").drop("status", "raw_text")
-    SeasonTable(spark, folder, PARSED_GAMES).write(sound)
-    rejected = lines.where("status <> 'ok'").select("file_id", "line_no", "status", "raw_text")
-    rejected.write.parquet(files.claim(spark, folder, QUARANTINED_LINES), mode="overwrite")
+    SeasonTable(spark, folder, PARSED_GAMES).write(_quarantine_unreadable(lines, folder))
     return lines.drop("raw_text")
 
 
+@scratch_scope()
+def consolidate_game_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save one checked row per game from stored games, delivered files and corrections.
+
+    Unreadable lines are quarantined, and overruled versions and withdrawn games are set aside.
+    Each row says where it came from, whether it is clean, and how often and in how many versions
+    its game was reported.
+    """
+    folder = output_folder(spark, output_dir)
+    if files.resolve(spark, folder)[1] == files.resolve(spark, data_dir)[1]:
+        raise ValueError("The output folder must differ from the one whose games are read")
+    lines = materialize(parse_lines(read_table(spark, data_dir, "game_files")))
+    stored, feed = (read_table(spark, data_dir, name) for name in ("games", "game_updates"))
+    delivered = _quarantine_unreadable(lines, folder)
+    versions = materialize(consolidation.game_versions(stored, delivered, feed))
+    deciding = materialize(consolidation.deciding_versions(versions))
+    set_aside = consolidation.set_aside_versions(versions, deciding)
+    SeasonTable(spark, folder, SET_ASIDE_GAMES).write(set_aside)
+    standing = deciding.where("NOT is_void").drop("is_void")
+    saved = SeasonTable(spark, folder, CONSOLIDATED_GAMES).write(standing)
+    return saved.select(*GAME_COLUMNS, "source_table", "is_clean", "n_reports", "n_versions")
+
+
 def validate_box_scores(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -117,11 +143,15 @@ def refresh_adjusted_stats(
 
     A corrected game moves the baseline of every opponent of its two teams, so each season with
     an update is recomputed whole. The other seasons are neither recomputed nor rewritten.
+    The old figures are those saved in the folder. If there are none yet, they are first worked out
+    from the games as reported.
     """
     league = League.read(spark, data_dir, settings.seasons)
     feed = league.open_table("game_updates")
     table = SeasonTable(spark, output_folder(spark, output_dir), ADJUSTED_SCORING)
-    old = materialize(table.write_seasons(_scoring(league.games, settings), settings.seasons))
+    if not table.exists():
+        table.write(_scoring(read_table(spark, data_dir, "games"), settings))
+    old = materialize(table.read(settings.seasons))
 
     touched = seasons_of(feed)
     corrected = updates.apply_updates(updates.new_ledger(league.only(touched).games), feed)
@@ -146,6 +176,14 @@ def refresh_adjusted_stats(
     )
 
 
+def _quarantine_unreadable(lines: DataFrame, folder: str) -> DataFrame:
+    """Save the lines that cannot be loaded, and return the others as games."""
+    rejected = lines.where("status <> 'ok'").select("file_id", "line_no", "status", "raw_text")
+    path = files.claim(lines.sparkSession, folder, QUARANTINED_LINES)
+    rejected.write.parquet(path, mode="overwrite")
+    return lines.where("status = 'ok'").drop("status", "raw_text")
+
+
 def _scoring(reported: DataFrame, settings: Settings) -> DataFrame:
     kept = games.before_day(reported, settings.cutoff_day)
     return strength.adjusted_scoring(games.to_team_games(kept))

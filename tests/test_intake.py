@@ -1,7 +1,11 @@
 """What the jobs that check and correct games leave in storage."""
 
+import random
+from collections import defaultdict
+
 from hoopframe.operators.quality import stack_tables
 from hoopframe.plans import intake, intake_sql
+from hoopframe.sources.game_files import GAME_COLUMNS
 from hoopframe.sources.league import read_table
 from hoopframe.sources.season_table import SeasonTable
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, data_files
@@ -41,3 +45,58 @@ def test_a_refresh_reaches_opponents_and_removes_teams_without_games(spark, tmp_
     saved = SeasonTable(spark, str(tmp_path), intake.ADJUSTED_SCORING).read()
     assert {row.season for row in saved.collect()} == {2015, 2017}
     assert max(data_files(tmp_path, 2017).values()) < min(data_files(tmp_path, 2015).values())
+
+    without_updates = data_files(tmp_path, 2017)
+    again = intake.refresh_adjusted_stats(spark, data_dir, output_dir=str(tmp_path))
+    assert by_key(again, "season", "team_id")[2015, 3].new_scored_diff == -10
+    assert data_files(tmp_path, 2017) == without_updates
+
+
+def test_consolidation_picks_each_games_report_and_sets_the_others_aside(spark, tmp_path):
+    rng = random.Random(4)
+
+    def report():
+        """A game that is clean exactly if its venue is H or A."""
+        teams = rng.sample([1, 2, 3], 2)
+        return game(rng.randrange(15), *teams, w_loc=rng.choice(["H", "A", "X", None]), l_ftm=3)
+
+    def values(row):
+        return tuple(row[name] for name in GAME_COLUMNS)
+
+    stored, delivered = ([report() for _ in range(60)] for _ in range(2))
+    feed = [update(n, rng.randrange(2), report(), void=rng.random() < 0.3) for n in range(25)]
+    lines = [",".join("" if v is None else str(v) for v in values(row)) for row in delivered]
+    csv_text = "\n".join([",".join(GAME_COLUMNS), *lines, "made-up,broken line"])
+    tables = {"games": stored, "game_updates": feed + feed[:5], "game_files": [(1, "a", csv_text)]}
+    data_dir, folder = write_league(tmp_path / "league", **tables), str(tmp_path / "out")
+
+    reports = defaultdict(list)
+    for source, rows in {**tables, "game_files": delivered}.items():
+        for row in rows:
+            reports[row["day_num"], row["w_team_id"] + row["l_team_id"]].append((source, row))
+
+    def precedence(source, row):
+        if source == "game_updates":
+            return 0, -row["issued_at"].minute, -row["update_id"]
+        is_clean = row["w_loc"] in ("H", "A")
+        return 1, not is_clean, source != "games", [(v is None, v) for v in values(row)]
+
+    expected, n_set_aside = [], {"overruled": 0, "withdrawn": 0}
+    for own in reports.values():
+        source, row = min(own, key=lambda entry: precedence(*entry))
+        versions = {(values(other), other.get("is_void", False)) for _, other in own}
+        if row.get("is_void"):
+            n_set_aside["withdrawn"] += len(versions)
+        else:
+            n_set_aside["overruled"] += len(versions) - 1
+            counts = (len(own), sum(not is_void for _, is_void in versions))
+            expected.append((*values(row), source, row["w_loc"] in ("H", "A"), *counts))
+
+    for _ in range(2):
+        found = intake.consolidate_game_sources(spark, data_dir, folder).collect()
+        assert sorted(found) == sorted(expected)
+    set_aside = SeasonTable(spark, folder, intake.SET_ASIDE_GAMES).read()
+    assert dict(set_aside.groupBy("reason").count().collect()) == n_set_aside
+    quarantined = spark.read.parquet(f"{folder}/{intake.QUARANTINED_LINES}")
+    assert quarantined.collect() == [(1, 62, "bad_width", "made-up,broken line")]
+    assert read_table(spark, folder, "games").where("season = 2015").count() == len(expected)

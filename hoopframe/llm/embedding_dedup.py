@@ -91,7 +91,8 @@ class Projections:
         for centres, places in zip(lines @ queries.T, lines @ targets.T, strict=True):
             order = np.argsort(places)
             low, high = np.searchsorted(places[order], [centres - reach, centres + reach])
-            windows.append([part.astype(rank_type) for part in (np.argsort(order), low, high - low)])
+            ranks = np.argsort(order)
+            windows.append([part.astype(rank_type) for part in (ranks, low, high - low)])
         for first in range(0, len(queries), QUERIES_AT_ONCE):
             strip = slice(first, first + QUERIES_AT_ONCE)
             counts = np.zeros((len(queries[strip]), len(targets)), np.min_scalar_type(self.n_lines))
@@ -186,7 +187,7 @@ def _search_tiles(search: Projections, batches: tasks.Batches) -> Iterator[list]
 
 def _links(search: Projections, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The verified pairs of rows for which this is the first cut that puts them in one cell."""
-    low, high, n_planes, cut = (tile[name][0].as_py() for name in ("low", "high", "n_planes", "cut"))
+    _, n_planes, cut, _, low, high = (tile[name][0].as_py() for name in TILE)
     vectors, blocks = _matrix(tile), tile["block"].to_numpy()
     units, norms = _units(vectors), np.linalg.norm(vectors, axis=1)
     earlier_cells = search.cells(units, n_planes, cut)

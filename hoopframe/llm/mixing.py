@@ -99,7 +99,7 @@ def _document_key() -> list[Column]:
 
 
 def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
-    """Raise the words per unit of weight until the sources that are not at their limit fill the mix.
+    """Raise the words per unit of weight until the sources below their limit fill the mix.
 
     Each step reads three totals and puts at least one more source at its limit.
     """
@@ -110,7 +110,8 @@ def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFra
         is_limited = weight * level > limit
         unfilled = share * F.sum("source_size") - F.sum(F.when(is_limited, limit).otherwise(0))
         free_weight = F.sum(F.when(~is_limited, weight))
-        count, words, total_weight = sources.agg(F.count_if(is_limited), unfilled, free_weight).first()
+        totals = sources.agg(F.count_if(is_limited), unfilled, free_weight)
+        count, words, total_weight = totals.first()
         if count <= n_limited or not total_weight:
             target = F.least(weight * level, limit.cast("double"))
             return sources.select("source", "source_size", target.alias("target"))

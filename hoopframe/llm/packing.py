@@ -111,7 +111,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _merge_upwards(placed: DataFrame, packing: Packing, node_width: int) -> DataFrame:
-    """Give stored rows their final bins, merging the open bins of every ``node_width`` partitions."""
+    """Give stored rows their final bins, merging open ones over ``node_width`` partitions each."""
     residual = placed.where("is_open")
     bins = (
         residual.groupBy("bin")

@@ -158,7 +158,7 @@ def _cut_runs(cutter: Cutter, length: int, batches: tasks.Batches) -> Iterator[t
 
 
 def _runs_by_least_gram(length: int, data: bytes, _anchor: int) -> Iterator[tuple]:
-    """Runs of windows with the same least q-gram; q is a power of two, about a third of a window."""
+    """Runs of windows with the same least q-gram; q is a power of two near a third of a window."""
     gram = 1 << (max(1, length // 3).bit_length() - 1)
     for page in range(0, len(data) - length + 1, WINDOWS_AT_ONCE):
         part = np.frombuffer(data, np.uint8)[page : page + WINDOWS_AT_ONCE + length - 1]

@@ -113,7 +113,7 @@ def write_token_files(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``file``: ``n_sequences``, ``n_tokens``, and in ``start`` the tokens before it."""
+    """One row per ``file``: ``n_sequences``, ``n_tokens`` and ``start``, the tokens before it."""
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     manifest = spark.read.parquet(files.join(folder, MANIFEST_NAME))
     return manifest.withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from statistics import mean
 
 from hoopframe.llm import queries
 from hoopframe.llm.chat import ESCAPES, format_reply_trees, parse_conversations
@@ -39,7 +40,7 @@ def test_the_best_branches_of_random_trees_survive_a_round_trip(spark):
             rows.append((conv_id, message_id, parent, role, awkward(), float(rng.randrange(3))))
             paths[message_id] = [*paths[parent], rows[-1]]
         leaves = paths.keys() - {row[2] for row in rows if row[0] == conv_id}
-        ranked = sorted((-sum(r[5] for r in paths[leaf]) / len(paths[leaf]), leaf) for leaf in leaves)
+        ranked = sorted((-mean(row[5] for row in paths[leaf]), leaf) for leaf in leaves)
         for rank, (_, leaf) in enumerate(ranked[:3], start=1):
             expected[conv_id, rank] = (leaf, [row[3:5] for row in paths[leaf]])
 

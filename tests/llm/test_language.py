@@ -50,10 +50,10 @@ def test_viterbi_finds_the_best_of_all_paths():
 
 
 def test_words_end_where_the_script_changes_and_keep_their_marks():
-    texts = ["1 abcжз, é!", "", "́", "हिन्दी 学院"]
+    texts = ["1 abcжз, e\u0301!", "", "\u0301", "हिन्दी 学院"]
     words = Words(texts)
     found = [texts[t][s : s + n] for t, s, n in zip(words.text, words.start, words.length)]
-    assert found == ["abc", "жз", "é", "हिन्दी", "学院"]
+    assert found == ["abc", "жз", "e\u0301", "हिन्दी", "学院"]
 
 
 def test_mixed_text_is_cut_into_spans_but_a_stray_word_is_not(spark, model):

@@ -39,9 +39,11 @@ def test_groups_of_many_blocks_lose_no_link(spark):
     rng = random.Random(2)
     spans = {0: 300, 1: 3, 2: 40}
     rows = [(n % 3, n, rng.randint(1, 3), rng.uniform(0, spans[n % 3])) for n in range(450)]
-    rows += [(1, 450, 1, 50.0), (1, 451, 99, 50.5), (3, 0, 1, 0.0), (3, 451, 1, 0.5), (4, 9, 1, 0.0)]
+    rows += [(1, 450, 1, 50.0), (1, 451, 99, 50.5)]
+    rows += [(3, 0, 1, 0.0), (3, 451, 1, 0.5), (4, 9, 1, 0.0)]
     found = link_groups(materialize(small_table(spark, rows, MEMBERS)), within_one, 40).collect()
-    pairs = [(a[1], b[1]) for a, b in combinations(rows, 2) if a[0] == b[0] and abs(a[3] - b[3]) <= 1]
+    grouped = [(a, b) for a, b in combinations(rows, 2) if a[0] == b[0]]
+    pairs = [(a[1], b[1]) for a, b in grouped if abs(a[3] - b[3]) <= 1]
     assert least_reachable(range(452), found) == least_reachable(range(452), pairs)
 
 

@@ -61,7 +61,8 @@ def test_odd_texts_and_a_hot_group_at_the_threshold_match_the_sql(spark, tmp_pat
     texts += [long, edited(long, 20, 1), long[:20_000] + prose(17_000, 3)]
     texts += [edited(prose(150, 4), 1 + seed % 3, seed) for seed in range(60)]
     docs = documents(spark, enumerate(texts, start=-5))
-    expected = run_sql(queries_sql.NEAR_COPIES, save_table(docs, tmp_path, "documents"), "documents")
+    data_dir = save_table(docs, tmp_path, "documents")
+    expected = run_sql(queries_sql.NEAR_COPIES, data_dir, "documents")
     assert 20 < expected["kept"].to_pylist().count(False) < 60
     assert_same_table(near_duplicates(docs, MinHash(85, block_size=16)).toArrow(), expected)
 

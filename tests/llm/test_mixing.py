@@ -48,7 +48,7 @@ def test_the_sample_corpus_meets_its_targets(spark, sample_dir):
 def test_odd_sources_meet_their_targets_however_rows_are_partitioned(spark, uncoalesced):
     rows = [(number, "word " * (number % 9), "hot") for number in range(400)]
     rows += [(400 + number, "a\xa0b c\td", None) for number in range(40)]
-    rows += [(500, None, "Empty"), (501, "few words", "￿"), (None, "x " * 90, "🏀")]
+    rows += [(500, None, "Empty"), (501, "few words", "\uffff"), (None, "x " * 90, "🏀")]
     rows += [(502, "y " * 300, "")] * 2
     plans = [
         plan_mix(

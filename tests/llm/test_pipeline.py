@@ -9,7 +9,8 @@ from tests.llm.corpora import documents, prose, save_table
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, encode):
     texts = {number: prose(200, number) for number in range(30)}
-    texts |= {40: None, 41: "", 42: "1234 !!!", 50: texts[1], 51: texts[2] + " ka", None: "ka ro mi"}
+    texts |= {40: None, 41: "", 42: "1234 !!!", None: "ka ro mi"}
+    texts |= {50: texts[1], 51: texts[2] + " ka"}
     rows = [(n, text, "xx" if n else None, "ab"[(n or 0) % 2]) for n, text in texts.items()]
     docs = source = documents(spark, rows + rows[:3])
     kept = {}

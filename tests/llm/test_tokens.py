@@ -22,7 +22,7 @@ from hoopframe.llm.token_files import (
 )
 from tests.llm.corpora import documents, prose, read_rows
 
-AWKWARD_PARTS = [*"aB's 7.\t\n\r\x0b\x0c\x00\x1c\x85\xa0́ Σİ学🏀", "<|endoftext|>", "'ll"]
+AWKWARD_PARTS = [*"aB's 7.\t\n\r\x0b\x0c\x00\x1c\x85\xa0\u0301 Σİßé!ж学🏀", "<|endoftext|>", "'ll"]
 ODD_ROWS = [
     (5, prose(3000, 1)),
     (-1, None),

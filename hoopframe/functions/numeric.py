@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # A mean of doubles carries noise from the order of summation, far below this many decimals.
 STABLE_DECIMALS = 10
 
+# The gap between 1 and the greatest double below it.
+LEAST_CHANCE = 2.0**-53
+
 
 def double_sql(value: float) -> str:
     """A number as an exact SQL double; a plain ``0.4`` would be read as a decimal."""
@@ -56,6 +59,12 @@ def round_half_even(column: str, decimals: int = 0, *, denoise: bool = False) ->
     return F.expr(f"rint({value} * 1e{decimals}D) / 1e{decimals}D + 0D")
 
 
+def logistic(log_odds: str) -> Column:
+    """The chance that goes with some log odds. It is never rounded to exactly 0 or 1."""
+    chance = F.expr(f"1 / (1 + exp(-({log_odds})))")
+    return F.least(F.greatest(chance, F.lit(LEAST_CHANCE)), F.lit(1 - LEAST_CHANCE))
+
+
 def bin_number(value: str, low: str, high: str, n_bins: str | int) -> Column:
     """The equal-width bin of a value, from 0. The last bin is closed; no spread means bin 0."""
     position = f"floor((double({value}) - {low}) * {n_bins} / (double({high}) - {low}))"

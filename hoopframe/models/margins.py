@@ -1,9 +1,8 @@
-"""Linear regression of a game's margin on the venue and on how both teams had done before it."""
+"""Ridge regression of a game's margin on the venue and on how both teams had done before it."""
 
 from collections.abc import Mapping
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +17,12 @@ from hoopframe.operators.updates import GAME_KEY
 # After this many games, a team's present season counts as much as its last one.
 GAMES_TO_TRUST = 5
 
-# The predictors, with the weights that they keep where there is too little to learn from.
-DEFAULT_WEIGHTS = {"venue": 3.0, "form": 1.0, "fading_history": 0.5, "history": 0.0}
+# The predictors, with the weights towards which the fit is drawn.
+PRIOR_WEIGHTS = {"venue": 3.0, "form": 1.0, "fading_history": 0.5, "history": 0.0}
 TEAM_PREDICTORS = ("form", "fading_history", "history")
-FEWEST_EXAMPLES = 100
+
+# The ridge penalty on the summed squared error, so that it fades as games accumulate.
+PENALTY = 100.0
 
 
 def game_examples(games: DataFrame) -> DataFrame:
@@ -62,13 +63,15 @@ def game_examples(games: DataFrame) -> DataFrame:
 
 
 def fit_weights(examples: DataFrame) -> dict[str, float]:
-    """The least-squares weight of each predictor, from one pass over the examples."""
-    if examples.count() < FEWEST_EXAMPLES:
-        return DEFAULT_WEIGHTS
-    vectors = VectorAssembler(inputCols=list(DEFAULT_WEIGHTS), outputCol="features")
-    learner = LinearRegression(labelCol="margin", fitIntercept=False, solver="normal")
-    weights = learner.fit(vectors.transform(examples)).coefficients.toArray()
-    return dict(zip(DEFAULT_WEIGHTS, weights.tolist(), strict=True))
+    """The weight of each predictor, from one pass over the examples, however few they are."""
+    columns = [*PRIOR_WEIGHTS, "margin"]
+    products = [f"coalesce(sum({a} * {b}), 0D)" for a in PRIOR_WEIGHTS for b in columns]
+    moments = np.reshape(list(examples.selectExpr(*products).first()), (-1, len(columns)))
+    weights = np.linalg.solve(
+        moments[:, :-1] + PENALTY * np.eye(len(PRIOR_WEIGHTS)),
+        moments[:, -1] + PENALTY * np.array(list(PRIOR_WEIGHTS.values())),
+    )
+    return dict(zip(PRIOR_WEIGHTS, weights.tolist(), strict=True))
 
 
 def predict_margins(examples: DataFrame, weights: Mapping[str, float]) -> DataFrame:

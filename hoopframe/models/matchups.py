@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.columns import TEAM_SEASON
-from hoopframe.functions.numeric import dot_product, double_array
+from hoopframe.functions.numeric import dot_product, double_array, logistic
 from hoopframe.operators.brackets import BRACKET, bracket_pairings
 from hoopframe.operators.joins import with_both_teams
 from hoopframe.operators.scaling import Scaler
@@ -24,9 +24,6 @@ from hoopframe.sources.scratch import materialize
 # The ridge penalty on the summed log loss, so that it fades as games accumulate.
 PENALTY = 100.0
 
-# No pairing is given longer log odds than this, whatever odd features its teams have.
-MAX_LOG_ODDS = 5.0
-
 
 @dataclass(frozen=True)
 class MatchupModel:
@@ -63,17 +60,12 @@ class MatchupModel:
 
 def win_probabilities(strengths: DataFrame, tourney_seeds: DataFrame) -> DataFrame:
     """The chance that ``team_a`` beats ``team_b``, for every two teams of a bracket."""
-    return bracket_pairings(strengths, tourney_seeds).selectExpr(
-        *BRACKET, "team_a", "team_b", f"{_chance('strength_a', 'strength_b')} AS a_win_probability"
-    )
+    chance = logistic("strength_a - strength_b").alias("a_win_probability")
+    return bracket_pairings(strengths, tourney_seeds).select(*BRACKET, "team_a", "team_b", chance)
 
 
 def log_loss(strengths: DataFrame, tourney_results: DataFrame) -> float | None:
     """The mean negative log of the chance given to each distinct game's winner, if there is any."""
     games = with_both_teams(tourney_results.select(*MATCHUP).distinct(), strengths)
     scored = games.where("w_team_id <> l_team_id")
-    return scored.selectExpr(f"avg(-ln({_chance('w_strength', 'l_strength')}))").first()[0]
-
-
-def _chance(own: str, other: str) -> str:
-    return f"1 / (1 + exp(greatest(least({other} - {own}, {MAX_LOG_ODDS}), -{MAX_LOG_ODDS})))"
+    return scored.agg(F.avg(-F.ln(logistic("w_strength - l_strength")))).first()[0]

@@ -26,16 +26,13 @@ from hoopframe.sources import files
 from hoopframe.sources.league import in_seasons, seasons_of
 from hoopframe.sources.scratch import small_table
 
-# A play-in game and six more. The limit keeps a team with odd features from a wild prediction.
-MOST_WINS = 7.0
-
 WEIGHTS_TABLE = "wins_model"
 PREDICTIONS_SCHEMA = (
     "season int, team_id bigint, tourney_wins bigint, baseline_wins double, predicted_wins double"
 )
 MODELS_SCHEMA = (
     "season int, penalty double, correlation_threshold double,"
-    " baseline_wins double, weights array<double>"
+    " baseline_wins double, most_wins double, weights array<double>"
 )
 
 
@@ -56,23 +53,28 @@ DEFAULT_CANDIDATE = Candidate()
 
 @dataclass(frozen=True)
 class WinsModel:
-    """Predicted wins: the training mean plus a weighted sum of z-scores, from 0 to MOST_WINS."""
+    """Predicted wins: the training mean plus a weighted sum of z-scores.
+
+    Predictions stay between 0 and ``most_wins``, the greatest label of the training rows, so that
+    a team with odd features gets no wild one.
+    """
 
     scaler: Scaler
     baseline: float
+    most_wins: float
     weights: tuple[float, ...]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> WinsModel:
         """Read the model that ``save`` stored in a folder."""
-        baseline, weights = spark.read.parquet(files.join(folder, WEIGHTS_TABLE)).first()
-        return cls(Scaler.load(spark, folder), baseline, tuple(weights))
+        baseline, most_wins, weights = spark.read.parquet(files.join(folder, WEIGHTS_TABLE)).first()
+        return cls(Scaler.load(spark, folder), baseline, most_wins, tuple(weights))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the scales and the weights in a folder."""
         self.scaler.save(spark, folder)
-        row = (self.baseline, self.weights)
-        table = small_table(spark, [row], "baseline double, weights array<double>")
+        schema = "baseline double, most_wins double, weights array<double>"
+        table = small_table(spark, [(self.baseline, self.most_wins, self.weights)], schema)
         table.write.parquet(files.claim(spark, folder, WEIGHTS_TABLE), mode="overwrite")
 
     def predict(self, features: DataFrame) -> DataFrame:
@@ -110,7 +112,11 @@ class WinsModel:
         return lookup(ranked, overall, ["feature"])
 
     def _applied(self, features: DataFrame) -> DataFrame:
-        model = {"baseline_wins": F.lit(self.baseline), "weights": double_array(self.weights)}
+        model = {
+            "baseline_wins": F.lit(self.baseline),
+            "most_wins": F.lit(self.most_wins),
+            "weights": double_array(self.weights),
+        }
         return _with_prediction(self.scaler.with_point(features).withColumns(model))
 
 
@@ -121,6 +127,7 @@ class TrainingSummary:
     scaler: Scaler
     n_rows: int
     baseline: float
+    most_wins: float
     correlations: CorrelationMatrix
     label_covariances: np.ndarray
 
@@ -130,10 +137,12 @@ class TrainingSummary:
         with_label = Scaler.fit(training, [*FEATURES, LABEL])
         *scales, label = with_label.scales
         matrix = CorrelationMatrix.of(training, with_label).values
+        n_rows, most_wins = training.agg(F.count("*"), F.max(LABEL)).first()
         return cls(
             scaler=Scaler(tuple(scales)),
-            n_rows=training.count(),
+            n_rows=n_rows,
             baseline=label.mean,
+            most_wins=float(most_wins or 0),
             correlations=CorrelationMatrix(FEATURES, matrix[:-1, :-1]),
             label_covariances=matrix[:-1, -1] * label.deviation,
         )
@@ -147,7 +156,7 @@ class TrainingSummary:
         weights[kept] = np.linalg.solve(
             self.correlations.values[np.ix_(kept, kept)] + ridge, self.label_covariances[kept]
         )
-        return WinsModel(self.scaler, self.baseline, tuple(weights.tolist()))
+        return WinsModel(self.scaler, self.baseline, self.most_wins, tuple(weights.tolist()))
 
 
 def season_folds(features: DataFrame) -> dict[int, TrainingSummary]:
@@ -182,7 +191,8 @@ def held_out_errors(
     for season, summary in folds.items():
         held_out = summary.scaler.with_point(in_seasons(features, [season]))
         points = points.union(held_out.select(points.columns))
-        models += [(season, *c, summary.baseline, summary.fit(c).weights) for c in candidates]
+        bounds = (summary.baseline, summary.most_wins)
+        models += [(season, *c, *bounds, summary.fit(c).weights) for c in candidates]
     scored = lookup(points, small_table(spark, models, MODELS_SCHEMA), ["season"], "inner")
     return (
         _with_prediction(scored)
@@ -198,4 +208,4 @@ def held_out_errors(
 
 def _with_prediction(rows: DataFrame) -> DataFrame:
     wins = F.col("baseline_wins") + dot_product("point", "weights")
-    return rows.withColumn("predicted_wins", F.least(F.greatest(wins, F.lit(0)), F.lit(MOST_WINS)))
+    return rows.withColumn("predicted_wins", F.least(F.greatest(wins, F.lit(0)), "most_wins"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from hoopframe.columns import FEATURES
-from hoopframe.models import clusters, neighbours
+from hoopframe.models import clusters, margins, matchups, neighbours
 from hoopframe.models.wins import Candidate, TrainingSummary, WinsModel
 from hoopframe.operators.scaling import Scale, Scaler
 from hoopframe.plans import forecasts
@@ -15,7 +15,7 @@ from hoopframe.plans.workflow_sql import STEPS
 from hoopframe.sources.scratch import materialize, small_table
 from hoopframe.sources.season_table import SeasonTable
 from tests.compare import assert_same_rows, by_key, run_sql
-from tests.leagues import odd_tables, write_league
+from tests.leagues import frame, game, odd_tables, write_league
 
 
 def to_pandas(result):
@@ -49,23 +49,26 @@ def with_results_reversed(folder, table, season, from_day=0):
     return write_league(folder, **tables)
 
 
-def test_predicted_wins_beat_the_mean_in_the_test_season(spark, large_dir):
+def test_predicted_wins_beat_the_mean_in_the_test_season(spark, large_dir, reports):
     rows = to_pandas(forecasts.predict_tourney_wins(spark, large_dir))
     assert set(rows.season) == {2018, 2019} and (rows.predicted_wins >= 0).all()
     tested = rows[rows.season == 2018]
     assert error_ratio(tested, "tourney_wins", "predicted_wins", tested.baseline_wins) < 0.9
+    error = np.sqrt(((tested.predicted_wins - tested.tourney_wins) ** 2).mean())
+    assert f"RMSE of predicted_wins in 2018: {error:.4f}, baseline" in reports.text
 
 
-def test_cross_validated_wins_beat_the_mean_of_the_other_seasons(spark, sample_dir):
+def test_cross_validated_wins_beat_the_mean_of_the_other_seasons(spark, sample_dir, reports):
     rows = to_pandas(forecasts.season_cross_validation(spark, sample_dir))
     assert set(rows.season) == set(range(2013, 2019))
     for season, held_out in rows.groupby("season"):
         others = rows[rows.season != season]
         assert held_out.baseline_wins.values == approx(others.tourney_wins.mean())
     assert error_ratio(rows, "tourney_wins", "predicted_wins", rows.baseline_wins) < 0.9
+    assert reports.text.count("RMSE of predicted_wins") == 6
 
 
-def test_matchup_probabilities_beat_a_coin_in_the_test_season(spark, large_dir):
+def test_matchup_probabilities_beat_a_coin_in_the_test_season(spark, large_dir, reports):
     pairs = by_key(forecasts.predict_matchup_winner(spark, large_dir), "season", "team_a", "team_b")
     assert all(0 < row.a_win_probability < 1 for row in pairs.values())
     games = "SELECT DISTINCT w_team_id, l_team_id FROM tourney_results WHERE season = 2018"
@@ -75,12 +78,15 @@ def test_matchup_probabilities_beat_a_coin_in_the_test_season(spark, large_dir):
         if (pair := pairs.get((2018, min(winner, loser), max(winner, loser))))
     ]
     assert len(chances) > 500 and -np.log(chances).mean() < 0.62
+    (reported,) = [record.args[0] for record in reports.records if "Log loss" in record.msg]
+    assert reported == approx(-np.log(chances).mean(), abs=1e-3)
 
 
-def test_predicted_margins_beat_predicting_a_draw(spark, sample_dir):
+def test_predicted_margins_beat_predicting_a_draw(spark, sample_dir, reports):
     rows = to_pandas(forecasts.predict_game_margin(spark, sample_dir))
     assert set(rows.season) == {2019} and np.isfinite(rows.predicted_margin).all()
     assert error_ratio(rows, "margin", "predicted_margin", 0) < 0.85
+    assert "RMSE of predicted_margin in 2019" in reports.text
 
 
 @pytest.mark.parametrize(
@@ -123,6 +129,7 @@ def test_ridge_weights_are_those_of_a_direct_fit(spark, odd_dir):
     points = z_scores(odd_dir).to_numpy()
     exact = np.linalg.solve(points.T @ points + 20 * np.eye(59), points.T @ labels)
     summary = TrainingSummary.of(features)
+    assert summary.fit().most_wins == labels.max()
     assert summary.fit(Candidate(penalty=20)).weights == approx(exact, abs=1e-9)
 
     dropped = set(run_sql(f"{STEPS} SELECT feature_b FROM strong_pairs", odd_dir)[0].to_pylist())
@@ -136,8 +143,25 @@ def test_absurd_features_give_possible_predictions(spark):
         [(2015, 1, 0, 1e9), (2015, 2, 0, -1e9), (2015, 3, 0, None)],
         "season int, team_id long, tourney_wins long, x double",
     )
-    model = WinsModel(Scaler((Scale("x", deviation=1.0),)), baseline=1.0, weights=(0.5,))
-    assert [row.predicted_wins for row in model.predict(rows).collect()] == [7, 0, 1]
+    scaler = Scaler((Scale("x", deviation=1.0),))
+    model = WinsModel(scaler, baseline=1.0, most_wins=9.0, weights=(0.5,))
+    assert [row.predicted_wins for row in model.predict(rows).collect()] == [9, 0, 1]
+
+
+def test_long_odds_are_kept_but_never_become_certain(spark):
+    strengths = [(2015, 1, 0.0), (2015, 2, -10.0), (2015, 3, 1e4), (2015, 4, -1e4)]
+    table = small_table(spark, strengths, "season int, team_id long, strength double")
+    seeds = frame(spark, "tourney_seeds", [(2015, "W01", team, 1) for _, team, _ in strengths])
+    pairs = by_key(matchups.win_probabilities(table, seeds), "team_a", "team_b")
+    assert pairs[1, 2].a_win_probability == approx(1 / (1 + np.exp(-10)), abs=1e-12)
+    assert all(0 < row.a_win_probability < 1 for row in pairs.values())
+
+
+def test_twenty_games_move_the_margin_weights(spark):
+    home_wins_by_21 = [game(1, team, team + 100, w_score=81) for team in range(20)]
+    examples = materialize(margins.game_examples(frame(spark, "games", home_wins_by_21)))
+    assert margins.fit_weights(examples) == approx({**margins.PRIOR_WEIGHTS, "venue": 6})
+    assert margins.fit_weights(examples.limit(0)) == approx(margins.PRIOR_WEIGHTS)
 
 
 def test_contributions_add_up_to_each_prediction(spark, sample_dir):
@@ -188,7 +212,7 @@ def test_full_reach_is_exact_even_if_a_third_of_the_rows_are_copies(spark, n_pas
     rows = [(2015 + (team >= n_past), team, point.tolist()) for team, point in enumerate(points)]
     table = small_table(spark, rows, "season int, team_id long, point array<double>")
     past, new = table.where("season = 2015"), table.where("season = 2016")
-    matches = neighbours.nearest(new, past, 5, reach=1, block_size=8)
+    matches = neighbours.nearest(new, past, 5, reach=1, block_size=8, leaf_size=8)
     found = by_key(matches, "team_id", "neighbor_no")
     expected = {
         (team, number): match

@@ -1,16 +1,17 @@
 """Knockout brackets: who can meet whom, at which stage, and how far each team is likely to get."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoopframe.columns import FEATURES, TEAM_SEASON
 from hoopframe.functions.basketball import game_key, seed_number
-from hoopframe.functions.numeric import as_double_array
-from hoopframe.operators.joins import BY_OPPONENT, by_team, lookup
+from hoopframe.functions.numeric import as_double_array, logistic
+from hoopframe.operators.joins import by_team, lookup
 from hoopframe.operators.pairing import pairings
 from hoopframe.sources.scratch import LoopState, materialize
 
 BRACKET = ("season", "bracket_id")
+ENTRANT = (*BRACKET, "leaf")
 PAIRING = ("season", "team_a", "team_b")
 
 # Regions, and the seeding lines of a region, from the top of the draw. Neighbours meet first.
@@ -73,47 +74,123 @@ def draw(tourney_seeds: DataFrame) -> DataFrame:
     )
 
 
-def advancement_odds(entrants: DataFrame, probabilities: DataFrame) -> DataFrame:
-    """Each entrant's exact chance of reaching every one of the ``BRACKET_STAGES``.
+def published_draw(tourney_draw: DataFrame) -> DataFrame:
+    """A published draw of 128 places, whose neighbours play in, with the columns of ``draw``."""
+    seated = tourney_draw.selectExpr(
+        *BRACKET, "team_id", "shiftright(slot, 1) AS slot", "slot & 1 AS seat"
+    )
+    return seated.distinct()
+
+
+def survival_chances(entrants: DataFrame) -> DataFrame:
+    """Add ``chances``: each entrant's exact chance of reaching every one of the ``BRACKET_STAGES``.
 
     A team survives a step with the sum, over the teams that it could meet there, of the chance
     that this team has got so far times the chance of beating it. With nobody to meet, it has a bye.
 
     Args:
-        entrants: The result of ``draw``.
-        probabilities: ``a_win_probability`` for every pairing of those entrants.
+        entrants: A draw, with each team's ``strength`` in log odds.
     """
     seated = materialize(entrants)
     play_in_steps = (seated.agg(F.max("seat")).first()[0] or 0).bit_length()
-    leaves = seated.selectExpr(*TEAM_SEASON, f"shiftleft(slot, {play_in_steps}) + seat AS leaf")
-    meetings = materialize(_meetings(probabilities, leaves), partition_by="step")
+    teams = seated.withColumns(
+        {"leaf": F.expr(f"shiftleft(slot, {play_in_steps}) + seat"), "chances": F.lit([1.0])}
+    )
+    meetings = materialize(_meetings(teams.select(*ENTRANT, "strength")), partition_by="step")
 
     state = LoopState(entrants.sparkSession)
-    teams = seated.selectExpr(*BRACKET, "team_id", "array(1D) AS chances")
     for step in range(1, play_in_steps + len(BRACKET_STAGES)):
-        alive = teams.selectExpr(*TEAM_SEASON, "element_at(chances, -1) AS opp_alive")
+        alive = teams.selectExpr(*BRACKET, "leaf AS rival", "element_at(chances, -1) AS alive")
         survival = (
-            lookup(meetings.where(F.col("step") == step), alive, BY_OPPONENT)
-            .groupBy(*TEAM_SEASON)
-            .agg(F.expr("sum(opp_alive * beats) AS survives"))
+            lookup(meetings.where(F.col("step") == step), alive, [*BRACKET, "rival"])
+            .groupBy(*ENTRANT)
+            .agg(F.expr("sum(alive * beats) AS survives"))
         )
         next_chance = F.expr("element_at(chances, -1) * coalesce(survives, 1)")
         teams = state.advance(
-            teams.join(survival, list(TEAM_SEASON), "left").select(
-                *BRACKET, "team_id", F.array_append("chances", next_chance).alias("chances")
-            )
+            teams.join(survival, list(ENTRANT), "left")
+            .withColumn("chances", F.array_append("chances", next_chance))
+            .drop("survives")
         )
+    after_play_in = F.slice("chances", play_in_steps + 1, len(BRACKET_STAGES))
+    return teams.select(*seated.columns, after_play_in.alias("chances"))
+
+
+def advancement_odds(survivors: DataFrame) -> DataFrame:
+    """The result of ``survival_chances`` as one row per entrant and stage."""
     stages = ", ".join(
-        f"{number + 1}, '{name}', chances[{play_in_steps + number}]"
-        for number, name in enumerate(BRACKET_STAGES)
+        f"{number + 1}, '{name}', chances[{number}]" for number, name in enumerate(BRACKET_STAGES)
     )
-    return teams.selectExpr(
+    return survivors.selectExpr(
         *BRACKET,
         "team_id",
         f"stack({len(BRACKET_STAGES)}, {stages}) AS (stage_no, stage, probability)",
     )
 
 
+def best_picks(survivors: DataFrame) -> DataFrame:
+    """For every game, the winner to pick so that the bracket's expected points are greatest.
+
+    Points double in each round, and a picked team is picked in all its earlier games. On the way
+    up, each entrant is worth the most that its block can yield if the entrant is picked to win it.
+    On the way down, a block keeps the pick from the round above, or else takes its best entrant.
+    A bracket has at most 128 entrants, and all windows share one shuffle by bracket.
+
+    Args:
+        survivors: The ``survival_chances`` of a ``published_draw``.
+    """
+    rounds = range(1, len(BRACKET_STAGES) + 1)
+    teams = survivors.repartition(*BRACKET).selectExpr(
+        *BRACKET, "team_id", "2 * slot + seat AS slot", "chances", "0D AS worth_0"
+    )
+    for number in rounds:
+        half, worth = F.expr(f"shiftright(slot, {number - 1}) & 1"), F.col(f"worth_{number - 1}")
+        upper, lower = (F.max(F.when(half == side, worth)).over(_block(number)) for side in (0, 1))
+        gain = f"rival_{number} + {2 ** (number - 1)} * chances[{number - 1}]"
+        teams = teams.withColumn(f"rival_{number}", F.when(half == 0, lower).otherwise(upper))
+        teams = teams.withColumn(f"worth_{number}", worth + F.expr(f"coalesce({gain}, 0)"))
+
+    teams = teams.withColumn("last_round", F.lit(0))
+    for number in reversed(rounds):
+        order = [F.desc("last_round"), F.desc(f"worth_{number}"), "slot"]
+        is_picked = F.row_number().over(_block(number).orderBy(*order)) == 1
+        teams = teams.withColumn("last_round", F.greatest("last_round", F.when(is_picked, number)))
+
+    cells = ", ".join(f"{number}, rival_{number}" for number in rounds)
+    return (
+        teams.selectExpr("*", f"stack({len(rounds)}, {cells}) AS (round_no, rival)")
+        .where("round_no <= last_round AND rival IS NOT NULL")
+        .selectExpr(
+            *BRACKET,
+            "round_no",
+            "shiftright(slot, round_no) AS game_no",
+            "slot",
+            "team_id",
+            "chances[round_no - 1] AS advance_probability",
+            "shiftleft(1, round_no - 1) AS points",
+        )
+    )
+
+
+def with_outcomes(picks: DataFrame, tourney_draw: DataFrame, results: DataFrame) -> DataFrame:
+    """Add ``is_right``: whether the pick beat a team of the other half; null before any result."""
+    losers = tourney_draw.selectExpr(*BRACKET, "team_id", "slot AS l_slot").distinct()
+    beaten = (
+        lookup(results, losers, by_team("l_team_id"), "inner")
+        .groupBy(*BRACKET, F.col("w_team_id").alias("team_id"))
+        .agg(F.collect_set("l_slot").alias("beaten"))
+    )
+    played = results.selectExpr("season", "true AS is_played").distinct()
+    won = "exists(beaten, other -> shiftright(other ^ slot, round_no - 1) = 1) IS true"
+    judged = lookup(lookup(picks, beaten, [*BRACKET, "team_id"]), played, ["season"])
+    return judged.selectExpr(*picks.columns, f"IF(is_played, {won}, NULL) AS is_right")
+
+
+def _block(round_no: int) -> WindowSpec:
+    """The entrants of whom one survives a round."""
+    return Window.partitionBy(*BRACKET, F.shiftright("slot", round_no))
+
+
 def _slot(region: Column, line: Column) -> Column:
     """The slot of a seeding line in a region; null if either is unknown."""
     place = F.nullifzero(F.array_position(F.lit(list(LINES)), line)) - 1
@@ -152,14 +229,14 @@ def _vacancies(entrants: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(probabilities: DataFrame, leaves: DataFrame) -> DataFrame:
+def _meetings(entrants: DataFrame) -> DataFrame:
     """Each pairing from both sides. Two leaves meet at the highest bit in which they differ."""
-    for side in ("a", "b"):
-        own = leaves.withColumnRenamed("leaf", f"leaf_{side}")
-        probabilities = lookup(probabilities, own, by_team(f"team_{side}"))
-    return probabilities.selectExpr(
-        "season",
-        "length(bin(leaf_a ^ leaf_b)) AS step",
-        "stack(2, team_a, team_b, a_win_probability, team_b, team_a, 1 - a_win_probability)"
-        " AS (team_id, opp_id, beats)",
+    return (
+        pairings(entrants, BRACKET, "leaf")
+        .withColumn("a_wins", logistic("strength_a - strength_b"))
+        .selectExpr(
+            *BRACKET,
+            "length(bin(leaf_a ^ leaf_b)) AS step",
+            "stack(2, leaf_a, leaf_b, a_wins, leaf_b, leaf_a, 1 - a_wins) AS (leaf, rival, beats)",
+        )
     )

@@ -20,7 +20,8 @@ from hoopframe.operators.scaling import Scaler
 from hoopframe.plans.reporting import report_errors
 from hoopframe.plans.workflow import Workflow
 from hoopframe.settings import DEFAULTS, Settings
-from hoopframe.sources.league import League, in_seasons, seasons_of
+from hoopframe.sources import files
+from hoopframe.sources.league import League, in_seasons, seasons_of, table_path
 from hoopframe.sources.scratch import materialize, output_folder
 from hoopframe.sources.season_table import SeasonTable
 
@@ -103,14 +104,26 @@ def bracket_advancement_odds(
 ) -> DataFrame:
     """Turn learned win probabilities into each entrant's chance of reaching each stage.
 
-    An entrant that has played no games keeps its place, with the strength of an average entrant.
+    The draw is the table ``tourney_draw`` or, in a folder without it, what the seed codes imply.
     """
     flow = Workflow.for_features(spark, data_dir, settings)
-    learned = _learn_strengths(flow)
-    seeds = in_seasons(flow.league.tourney_seeds, seasons_of(learned))
-    strengths = tournament.field(seeds).join(learned, list(TEAM_SEASON), "left").fillna(0.0)
-    probabilities = matchups.win_probabilities(strengths, seeds)
-    return brackets.advancement_odds(brackets.draw(seeds), probabilities)
+    if files.exists(spark, table_path(data_dir, "tourney_draw")):
+        draw = brackets.published_draw(flow.league.open_table("tourney_draw"))
+    else:
+        draw = brackets.draw(flow.league.tourney_seeds)
+    return brackets.advancement_odds(_survival_chances(flow, draw))
+
+
+def pick_brackets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fill in each bracket of the test season and after with the picks that promise most points.
+
+    A right pick earns 1 point in the play-in and twice as many in each later round. Where the
+    tournament has been played, every pick is marked right or wrong.
+    """
+    flow = Workflow.for_features(spark, data_dir, settings)
+    draw = flow.league.open_table("tourney_draw")
+    picks = brackets.best_picks(_survival_chances(flow, brackets.published_draw(draw)))
+    return brackets.with_outcomes(picks, draw, flow.league.tourney_results)
 
 
 def predict_game_margin(
@@ -163,8 +176,11 @@ def _split_at_test_season(flow: Workflow) -> tuple[DataFrame, DataFrame]:
     """The feature rows to learn from, and those of the test season and after."""
     features = materialize(flow.labelled_features)
     played = seasons_of(flow.league.tourney_results)
-    upcoming = features.where(F.col("season") >= played[-1]) if played else features.limit(0)
-    return in_seasons(features, played[:-1]), upcoming
+    return in_seasons(features, played[:-1]), _from_test_season(features, played)
+
+
+def _from_test_season(rows: DataFrame, played: list[int]) -> DataFrame:
+    return rows.where(F.col("season") >= played[-1]) if played else rows.limit(0)
 
 
 def _learn_strengths(flow: Workflow) -> DataFrame:
@@ -173,3 +189,10 @@ def _learn_strengths(flow: Workflow) -> DataFrame:
     strengths = materialize(matchups.MatchupModel.fit(training, results).strengths(upcoming))
     log.info("Log loss in the test season: %s", matchups.log_loss(strengths, results))
     return strengths
+
+
+def _survival_chances(flow: Workflow, draw: DataFrame) -> DataFrame:
+    """An entrant that has played no games keeps its place, with an average entrant's strength."""
+    upcoming = _from_test_season(draw, seasons_of(flow.league.tourney_results))
+    entrants = lookup(upcoming, _learn_strengths(flow), TEAM_SEASON).fillna({"strength": 0.0})
+    return brackets.survival_chances(entrants)

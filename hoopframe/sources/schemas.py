@@ -37,6 +37,7 @@ RANKINGS = table_schema(
     season=INT, ranking_day_num=INT, system_name=TEXT, team_id=LONG, ordinal_rank=INT
 )
 TOURNEY_SEEDS = table_schema(season=INT, seed_code=TEXT, team_id=LONG, bracket_id=LONG)
+TOURNEY_DRAW = table_schema(season=INT, bracket_id=LONG, slot=INT, team_id=LONG)
 GAME_UPDATES = table_schema(
     update_id=LONG,
     issued_at=TimestampNTZType(),
@@ -52,4 +53,9 @@ LEAGUE_TABLES = {
     "tourney_results": GAMES,
     "tourney_seeds": TOURNEY_SEEDS,
 }
-ALL_TABLES = {**LEAGUE_TABLES, "game_updates": GAME_UPDATES, "game_files": GAME_FILES}
+ALL_TABLES = {
+    **LEAGUE_TABLES,
+    "tourney_draw": TOURNEY_DRAW,
+    "game_updates": GAME_UPDATES,
+    "game_files": GAME_FILES,
+}

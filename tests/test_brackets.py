@@ -1,15 +1,25 @@
 """The draw, and the odds of advancing through it."""
 
+import random
 from collections import defaultdict
-from itertools import combinations
+from pathlib import Path
 
 from pytest import approx
 
-from hoopframe.operators.brackets import BRACKET_STAGES, advancement_odds, draw
+from hoopframe.operators.brackets import (
+    BRACKET_STAGES,
+    advancement_odds,
+    best_picks,
+    draw,
+    published_draw,
+    survival_chances,
+    with_outcomes,
+)
 from hoopframe.plans import forecasts
+from hoopframe.sources.schemas import LEAGUE_TABLES
 from hoopframe.sources.scratch import small_table
 from tests.compare import by_key
-from tests.leagues import frame
+from tests.leagues import frame, game
 
 
 def seeded(spark, codes):
@@ -49,12 +59,8 @@ def test_odds_are_those_of_playing_out_every_tournament(spark):
             for winner, loser in ((a, b), (b, a))
         ]
 
-    probabilities = small_table(
-        spark,
-        [(2015, a, b, beats(a, b)) for a, b in combinations(range(len(codes)), 2)],
-        "season int, team_a long, team_b long, a_win_probability double",
-    )
-    odds = by_key(advancement_odds(draw(seeded(spark, codes)), probabilities), "team_id", "stage")
+    entrants = draw(seeded(spark, codes)).selectExpr("*", "ln(team_id % 3 + 1) AS strength")
+    odds = by_key(advancement_odds(survival_chances(entrants)), "team_id", "stage")
     for stage, part in (("champion", tree), ("last_4", tree[0][0]), ("last_64", ((1, 2), 3))):
         expected = defaultdict(float)
         for winner, chance in outcomes(part):
@@ -63,11 +69,70 @@ def test_odds_are_those_of_playing_out_every_tournament(spark):
     assert odds[7, "final"].probability == 1
 
 
-def test_learned_odds_fill_every_stage_of_a_full_bracket(spark, sample_dir):
-    odds = forecasts.bracket_advancement_odds(spark, sample_dir).toArrow().to_pandas()
+def test_learned_odds_fill_every_stage_even_without_a_published_draw(spark, sample_dir, tmp_path):
+    for name in LEAGUE_TABLES:
+        (tmp_path / f"{name}.parquet").symlink_to(Path(sample_dir, f"{name}.parquet"))
+    odds = forecasts.bracket_advancement_odds(spark, str(tmp_path)).toArrow().to_pandas()
     assert set(odds.season) == {2018, 2019}
     for _, bracket in odds.groupby(["season", "bracket_id"]):
         by_stage = bracket.pivot(index="team_id", columns="stage_no", values="probability")
         assert by_stage.shape == (68, len(BRACKET_STAGES))
         assert list(by_stage.sum()) == approx([64, 32, 16, 8, 4, 2, 1])
         assert (by_stage.diff(axis=1).iloc[:, 1:] < 0).all(axis=None)
+
+
+def test_picks_are_the_best_of_all_consistent_ones(spark):
+    rng = random.Random(1)
+    places = [0, 1, 2, 5, 6, 7, 8, 40, 64, 126, 127]
+    chances = {
+        (bracket, slot): [rng.random() / 2**number for number in range(7)]
+        for bracket in range(20)
+        for slot in rng.sample(places, 1 + bracket % 9)
+    }
+
+    def ways(bracket, round_no, block):
+        """Every way of filling in a block, as its winner, its expected points and its picks."""
+        if round_no == 0:
+            return [(block, 0, [])] if (bracket, block) in chances else []
+        upper, lower = (ways(bracket, round_no - 1, 2 * block + half) for half in (0, 1))
+        played = [
+            (
+                winner,
+                a[1] + b[1] + 2 ** (round_no - 1) * chances[bracket, winner][round_no - 1],
+                [*a[2], *b[2], (bracket, round_no, block, winner)],
+            )
+            for a in upper
+            for b in lower
+            for winner in (a[0], b[0])
+        ]
+        return played or upper or lower
+
+    rows = [(2015, *entrant, *divmod(entrant[1], 2), own) for entrant, own in chances.items()]
+    schema = "season int, bracket_id long, team_id long, slot int, seat int, chances array<double>"
+    picks = best_picks(small_table(spark, rows, schema))
+    best = [max(ways(bracket, 7, 0), key=lambda way: way[1]) for bracket in range(20)]
+    found = picks.select("bracket_id", "round_no", "game_no", "slot").collect()
+    assert sorted(found) == sorted(pick for way in best for pick in way[2])
+
+
+def test_a_pick_is_right_only_by_a_win_over_the_other_half(spark):
+    entrants = [(season, 1, slot, 10 + slot) for season in (2015, 2016) for slot in (0, 1, 2, 64)]
+    table = frame(spark, "tourney_draw", entrants + entrants)
+    survivors = published_draw(table).selectExpr("*", "array_repeat(1 / team_id, 7) AS chances")
+    results = frame(spark, "tourney_results", [game(134, 10, 11), game(136, 12, 10)] * 2)
+    picks = by_key(with_outcomes(best_picks(survivors), table, results), "season", "round_no")
+    assert {key: (row.team_id, row.points, row.is_right) for key, row in picks.items()} == {
+        (2015, 1): (10, 1, True),
+        (2015, 2): (10, 2, False),
+        (2015, 7): (10, 64, False),
+        (2016, 1): (10, 1, None),
+        (2016, 2): (10, 2, None),
+        (2016, 7): (10, 64, None),
+    }
+
+
+def test_most_learned_picks_are_right(spark, large_dir):
+    picks = forecasts.pick_brackets(spark, large_dir).toArrow().to_pandas()
+    assert set(picks.groupby(["season", "bracket_id"]).size()) == {67}
+    assert picks[picks.season == 2018].is_right.mean() >= 0.5
+    assert picks[picks.season == 2019].is_right.isna().all()

@@ -53,10 +53,11 @@ def deciding_versions(versions: DataFrame) -> DataFrame:
 
 def set_aside_versions(versions: DataFrame, deciding: DataFrame) -> DataFrame:
     """The versions that do not stand, each with the ``reason``: overruled or withdrawn."""
-    decisions = deciding.withColumns(game_key()).select(*GAME_KEY, F.struct(*VERSION).alias("final"))
+    version = F.struct(*VERSION)
+    decisions = deciding.withColumns(game_key()).select(*GAME_KEY, version.alias("final"))
     reason = F.expr("IF(final.is_void, 'withdrawn', 'overruled') AS reason")
     return (
         lookup(versions.withColumns(game_key()), decisions, GAME_KEY)
-        .where(F.col("is_void") | (F.struct(*VERSION) != F.col("final")))
+        .where(F.col("is_void") | (version != F.col("final")))
         .select(*VERSION, "source_table", "update_id", "n_reports", reason)
     )

@@ -1,7 +1,8 @@
 """Solving equations in which each team's values depend on the values of its opponents.
 
 The links between teams are partitioned by opponent once. A step then ships the teams' values to
-the links, and partly summed terms back.
+the links, and partly summed terms back. Terms that also need the team's own values cannot be
+summed there, so for such equations every step shuffles one narrow row per link.
 
 Plain substitution crawls where a few teams play mostly each other. Each step therefore starts
 from the blend of the last few results whose changes best cancel (Anderson acceleration; Walker

@@ -110,19 +110,24 @@ def identify_languages(
     Args:
         switch_penalty: The log-likelihood that a change of language has to gain.
     """
-    rows = docs.drop(*VERDICT.names)
-    schema = pa.schema([*tasks.arrow_schema(rows), *VERDICT])
-    return tasks.map_to_columns(rows, partial(_identify, model, switch_penalty), schema)
+    judged = _judged(docs.drop(*VERDICT.names), model, switch_penalty)
+    return judged.select("doc.*", *VERDICT.names)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, with all their columns, whose text has a language with at least ``min_score``.
+    """The rows, with all columns unchanged, whose text has a language with at least ``min_score``.
 
     By default, texts in two known languages stay. Those without letters, in unknown scripts or in
     a jumble of languages go.
     """
-    judged = identify_languages(docs.select("text", F.struct("*").alias("doc")), model)
-    return judged.where(F.col("score") >= min_score).select("doc.*")
+    return _judged(docs, model, SWITCH_PENALTY).where(F.col("score") >= min_score).select("doc.*")
+
+
+def _judged(docs: DataFrame, model: LanguageModel, penalty: float) -> DataFrame:
+    """Each row as one struct ``doc``, beside its verdict."""
+    rows = docs.select(F.struct("*").alias("doc"))
+    schema = pa.schema([*tasks.arrow_schema(rows), *VERDICT])
+    return tasks.map_to_columns(rows, partial(_identify, model, penalty), schema)
 
 
 def _words_in_slices(batch: pa.RecordBatch) -> Iterator[tuple[int, Words]]:
@@ -150,7 +155,8 @@ def _count_grams(batches: tasks.Batches) -> Iterator[list]:
 
 def _identify(model: LanguageModel, penalty: float, batches: tasks.Batches) -> Iterator[list]:
     names = pa.array([*model.languages, UNDETERMINED])
-    for batch in tasks.slices(batches, "text", DECODED_AT_ONCE // max(4, len(model.languages))):
+    texts = (batch.append_column("text", batch["doc"].field("text")) for batch in batches)
+    for batch in tasks.slices(texts, "text", DECODED_AT_ONCE // max(4, len(model.languages))):
         parts = (
             (first + words.text, words.start, words.length, words.script, model.score_words(words))
             for first, words in _words_in_slices(batch)
@@ -169,7 +175,7 @@ def _identify(model: LanguageModel, penalty: float, batches: tasks.Batches) -> I
         )
         letters, evidence = np.add.reduceat(length, firsts), np.add.reduceat(scores, firsts, axis=1)
         winner, score = _verdicts(len(batch), span_text, span_label, letters, evidence.T)
-        yield [*batch.columns, names.take(winner), score, spans]
+        yield [batch["doc"], names.take(winner), score, spans]
 
 
 def _verdicts(

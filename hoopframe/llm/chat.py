@@ -47,8 +47,8 @@ def format_reply_trees(
     A null role or text is empty, and long ones stay whole. Null scores are skipped, a branch
     without any ranks last, and ties go to the lesser leaf id. A message whose parent is null or
     absent is a root. Of rows that share an id, the least in column order counts. Messages without
-    an id, or in or below a cycle, lie on no path. A null ``conv_id`` names one conversation. An
-    empty table gives an empty result.
+    an id, or in or below a cycle, lie on no path. A null ``conv_id`` names one conversation. Other
+    columns are ignored, and an empty table gives an empty result.
 
     Args:
         messages: ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.

@@ -113,7 +113,8 @@ def embedding_duplicates(vectors: DataFrame, search: Projections = Projections()
     repeated rows.
 
     A row links with nothing, and is kept, if its id or label is null, or if its vector is null,
-    empty or zero or has a null or non-finite component. An empty table gives an empty result.
+    empty or zero or has a null or non-finite component. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding")
     comparable = rows.where(IS_COMPARABLE)

@@ -22,7 +22,8 @@ def mark_exact_duplicates(docs: DataFrame, prefix_bytes: int = PREFIX_BYTES) ->
 
     Of identical texts, the one with the largest ``doc_id`` is kept. A null ``text`` equals the
     empty one, and long texts are compared whole. Repeated rows all count, and are marked alike.
-    A null id is less than any other. An empty table gives an empty result.
+    A null id is less than any other. Other columns pass unchanged, whatever their names, and an
+    empty table gives an empty result.
     """
     compared, unique = _refine(docs.drop("keep_id", "group_size", "kept"), prefix_bytes)
     return compared.unionByName(unique, allowMissingColumns=True).selectExpr(

@@ -134,7 +134,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
     A null or wordless ``text`` links with nothing, and long texts are used whole. Rows that share
     a ``doc_id`` share a component. A row with a null id links with nothing and is kept, with a
-    null component. An empty table gives an empty result.
+    null component. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.selectExpr("bigint(doc_id) AS id", "binary(text) AS text")
     signed = materialize(tasks.map_to_rows(texts, partial(_sign, minhash), SIGNED))
@@ -156,7 +156,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns.
 
-    It decides by id, so the repeats of a kept row all stay.
+    It decides by id, so the repeats of a kept row all stay. Extra columns may have any name.
     """
     dropped = near_duplicates(docs, minhash).where("NOT kept").select("doc_id")
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS doc")

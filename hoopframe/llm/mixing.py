@@ -55,7 +55,7 @@ def plan_mix(
     A null ``source`` is a source of its own, and a null ``doc_id`` an id like any other. A null or
     wordless ``text`` has size 0 and is never taken; long texts count whole. Rows with the same id,
     source and text are one document. Equal sizes are ordered by a seeded hash, so reruns agree
-    however the rows are partitioned. An empty table gives an empty result.
+    however the rows are partitioned. Other columns are ignored, and an empty table gives no rows.
 
     Args:
         share: The size of the mix, as a multiple of the size of all documents.

@@ -87,7 +87,7 @@ def pack_documents(
 
     A null or empty text is the end id alone. Ids are only carried along, so a repeated row is
     packed again and a null id stays null. Pieces of equal length are placed in the order in which
-    they are read. An empty table gives an empty result.
+    they are read. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     work = partial(_pack_partition, vocabulary, end_id, packing)

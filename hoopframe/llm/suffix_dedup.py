@@ -76,7 +76,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_runs: int = 1024)
     bytes, which may be cut inside a character.
 
     A null text is empty, and a text shorter than ``length`` stays whole. A repeated row is a
-    repeat of its text. Ids may be null or shared. An empty table gives an empty result.
+    repeat of its text. Ids may be null or shared. Other columns are ignored, and an empty table
+    gives an empty result.
 
     Args:
         bucket_runs: The most different runs of one bucket that are sorted together. This divides

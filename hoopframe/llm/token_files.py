@@ -94,8 +94,8 @@ def write_token_files(
     """Write the ids of every ``text``, each followed by ``end_id``, in the order of ``doc_id``.
 
     A null or empty text is the end id alone, and a long one runs over several sequences. Rows that
-    share an id are all written, in the order of their texts, and null ids come first. An empty
-    table gives an empty manifest and no files.
+    share an id are all written, in the order of their texts, and null ids come first. Other
+    columns are ignored, and an empty table gives an empty manifest and no files.
 
     Args:
         folder: A path or URI that all executors can reach, through Spark and through PyArrow.

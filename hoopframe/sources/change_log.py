@@ -52,14 +52,21 @@ class ChangeLog:
         return self._resolve(self._rows(self._current_parts()))
 
     def append(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch's changes, unless that batch is stored already."""
-        parts, prefix = self._current_parts(), f"{batch_id:012d}"
-        if parts and parts[-1] > prefix:
+        """Store a batch's changes, unless that batch is stored already.
+
+        Raises:
+            ValueError: Later batches are stored, so the stream has lost its checkpoint.
+        """
+        parts = self._current_parts()
+        last_id = int(parts[-1].partition("-")[0]) if parts else -1
+        if batch_id < last_id:
+            raise ValueError(f"{self.path} holds batch {last_id} already, but {batch_id} arrived")
+        if batch_id == last_id:
             return
         kind = CHANGES
         if len(parts) >= self._merge_every:
             kind, changes = MERGED, self._resolve(self._rows(parts).unionByName(changes))
-        part = f"{prefix}-{kind}-{uuid.uuid4().hex}"
+        part = f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}"
         changes.write.parquet(files.join(self.path, part))
         files.write_text(self.spark, files.join(self.path, "_parts", part), "")
         if kind == MERGED:

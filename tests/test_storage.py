@@ -144,3 +144,5 @@ def test_a_change_log_merges_its_parts_and_counts_each_batch_once(spark, tmp_pat
         log.append(spark.range(batch_id, batch_id + 1), batch_id)
     assert open_log().read().collect() == [(115,)]
     assert sorted(int(part.name[:12]) for part in tmp_path.glob("log/0*")) == [0, 2, 3, 4, 5]
+    with pytest.raises(ValueError, match="holds batch 5"):
+        log.append(spark.range(1), 0)

@@ -22,13 +22,18 @@ def first_rows(
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], counts: Sequence[str]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    counts: Sequence[str],
+    tie_breaks: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Add ``<count>_before``, the sum over the group's earlier rows, and ``<count>_total``.
 
     A window over the whole group would put it in one task. Here the ordered rows are cut into
     ranges of similar size; each range is summed alone and shifted by the ranges before it.
-    ``order`` must tell the rows of a group apart.
+    ``order`` must tell the rows of a group apart, or nearly so. ``tie_breaks`` order the rest and
+    play no part in the ranges' bounds, so they may be wide.
     """
     ranged = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
@@ -42,7 +47,7 @@ def with_running_totals(
         .drop(*counts)
     )
     return (
-        ranged.withColumns(_sums_before(counts, "_before", [*group, "_range"], order))
+        ranged.withColumns(_sums_before(counts, "_before", [*group, "_range"], [*order, *tie_breaks]))
         .join(offsets, [*group, "_range"])
         .withColumns({f"{c}_before": F.col(f"{c}_before") + F.col(f"{c}_offset") for c in counts})
         .drop("_range", *[f"{name}_offset" for name in counts])
@@ -70,7 +75,7 @@ def with_positions(rows: DataFrame, group: Sequence[str], value: str) -> DataFra
 
 
 def _sums_before(
-    counts: Sequence[str], suffix: str, group: Sequence[str], order: Sequence[str]
+    counts: Sequence[str], suffix: str, group: Sequence[str], order: Sequence[Column | str]
 ) -> Mapping[str, Column]:
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return {name + suffix: F.sum(name).over(so_far) - F.col(name) for name in counts}

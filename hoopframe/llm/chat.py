@@ -7,14 +7,16 @@ wrote can open or close a turn, and the original can always be restored.
 
 import re
 from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.llm import tasks
 from hoopframe.operators.joins import lookup
-from hoopframe.operators.ordering import first_rows
+from hoopframe.operators.ordering import first_rows, with_running_totals
 from hoopframe.sources.scratch import LoopState, materialize
 
 BEFORE_ROLE, AFTER_ROLE, AFTER_TEXT = "<s>[INST]", "[/INST]", "</s>"
@@ -29,20 +31,31 @@ ESCAPES = {
 TURN = re.compile("(.*?)".join(map(re.escape, [BEFORE_ROLE, AFTER_ROLE, AFTER_TEXT])), re.DOTALL)
 
 MESSAGE, BRANCH = ("conv_id", "message_id"), ("conv_id", "leaf_id")
+PARSED_AT_ONCE = 4 << 20
 PARSED = [
     ("turns", pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))),
     ("loss_text", pa.string()),
 ]
+DIGESTS = [
+    ("n_turns", pa.int64()),
+    ("turns_sha256", pa.string()),
+    ("loss_chars", pa.int64()),
+    ("loss_sha256", pa.string()),
+    ("formatted_chars", pa.int64()),
+]
 
 
 def format_reply_trees(
-    messages: DataFrame, n_branches: int = 1, loss_role: str = "assistant"
+    messages: DataFrame,
+    n_branches: int = 1,
+    loss_role: str = "assistant",
+    part_chars: int = 1 << 22,
 ) -> DataFrame:
     """The best root-to-leaf paths of every conversation, each as one formatted text.
 
     The columns are ``conv_id``, ``leaf_id``, ``branch_rank`` (from 1), ``branch_score`` (the mean
-    score on the path), ``formatted``, and ``loss_spans``: the ``start`` and ``end`` (exclusive, in
-    code points) of every text of ``loss_role``.
+    score on the path), ``part``, ``formatted``, and ``loss_spans``: the ``start`` and ``end``
+    (exclusive, in code points) of every text of ``loss_role`` in ``formatted``.
 
     A null role or text is empty, and long ones stay whole. Null scores are skipped, a branch
     without any ranks last, and ties go to the lesser leaf id. A message whose parent is null or
@@ -52,6 +65,8 @@ def format_reply_trees(
 
     Args:
         messages: ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
+        part_chars: A longer conversation goes on, between two turns, in rows with a greater
+            ``part`` than 0. No task then has to hold all of it.
     """
     content = ["parent_id", "role", "text", "score"]
     named = messages.select(*MESSAGE, *content).where("message_id IS NOT NULL")
@@ -65,7 +80,7 @@ def format_reply_trees(
         *BRANCH, "branch_rank", "double(mean) AS branch_score"
     )
     turns = lookup(lookup(paths, chosen, BRANCH, "inner"), nodes, MESSAGE, "inner")
-    return _format(turns, loss_role)
+    return _format(turns, loss_role, part_chars)
 
 
 def root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
@@ -104,10 +119,17 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
 
     Every row counts, also a repeated one. Null turns come last, and ties go by role and text.
     """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.select("conv_id", number.alias("message_id"), "role", "text").withColumns(
-        {"parent_id": F.expr("nullif(message_id - 1, 0)"), "score": F.lit(None).cast("double")}
+    rows = turns.selectExpr(
+        "struct(conv_id) AS conv", "turn IS NULL AS is_last", "turn", "role", "text", "1 AS n"
+    )
+    tie_breaks = [F.asc_nulls_last("role"), F.asc_nulls_last("text")]
+    return with_running_totals(rows, ["conv"], ["is_last", "turn"], ["n"], tie_breaks).selectExpr(
+        "conv.conv_id",
+        "n_before AS message_id",
+        "nullif(n_before - 1, -1) AS parent_id",
+        "role",
+        "text",
+        "double(NULL) AS score",
     )
 
 
@@ -117,19 +139,40 @@ def parse_conversations(formatted: DataFrame) -> DataFrame:
     return tasks.map_to_columns(rows, _parse, pa.schema([*tasks.arrow_schema(rows), *PARSED]))
 
 
-def _format(turns: DataFrame, loss_role: str) -> DataFrame:
-    from_root = Window.partitionBy(*BRANCH).orderBy(F.desc("height"))
-    parts = [F.lit(BEFORE_ROLE), _escaped("role"), F.lit(AFTER_ROLE), "text", F.lit(AFTER_TEXT)]
-    span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
+def digest_conversations(formatted: DataFrame) -> DataFrame:
+    """Read every formatted branch back, and sum it up so that it can be checked against its source.
+
+    ``turns_sha256`` covers role and text of each turn, each followed by a line break, and
+    ``loss_sha256`` all text under the mask. The parts of a long branch are read one by one.
+    """
+    parts = formatted.select(*BRANCH, "formatted", "loss_spans", "part")
+    ordered = parts.repartition(*BRANCH).sortWithinPartitions(*BRANCH, "part")
+    schema = pa.schema([*tasks.arrow_schema(parts.select(*BRANCH)), *DIGESTS])
+    return tasks.map_to_rows(ordered, _digest, schema)
+
+
+def _format(turns: DataFrame, loss_role: str, part_chars: int) -> DataFrame:
+    pieces = [F.lit(BEFORE_ROLE), _escaped("role"), F.lit(AFTER_ROLE), "text", F.lit(AFTER_TEXT)]
+    written = turns.withColumn("text", _escaped("text")).select(
+        F.struct(*BRANCH, "branch_rank", "branch_score").alias("branch"),
+        (-F.col("height")).alias("depth"),
+        F.concat(*pieces).alias("turn"),
+        F.when(F.col("role") == loss_role, F.length("text")).alias("loss_chars"),
+    )
+    sized = written.withColumn("chars", F.length("turn"))
+    text_end = f"t.chars_before - turns[0].chars_before + t.chars - {len(AFTER_TEXT)}"
+    span = f"struct({text_end} - t.loss_chars AS start, {text_end} AS end)"
+    in_order = F.sort_array(F.collect_list(F.struct("chars_before", "chars", "loss_chars", "turn")))
     return (
-        turns.withColumn("text", _escaped("text"))
-        .withColumn("end", F.sum(F.length(F.concat(*parts))).over(from_root) - len(AFTER_TEXT))
-        .withColumns({"turn": F.concat(*parts), "span": F.when(F.col("role") == loss_role, span)})
-        .groupBy(*BRANCH, "branch_rank", "branch_score")
-        .agg(F.expr("sort_array(collect_list(struct(height, turn, span)), false) AS turns"))
-        .withColumn("formatted", F.array_join("turns.turn", ""))
-        .withColumn("loss_spans", F.filter("turns.span", lambda found: found.isNotNull()))
-        .drop("turns")
+        with_running_totals(sized, ["branch"], ["depth"], ["chars"])
+        .groupBy("branch", F.expr(f"chars_before div {part_chars} AS part"))
+        .agg(in_order.alias("turns"))
+        .selectExpr(
+            "branch.*",
+            "part",
+            "array_join(turns.turn, '') AS formatted",
+            f"transform(filter(turns, t -> t.loss_chars IS NOT NULL), t -> {span}) AS loss_spans",
+        )
     )
 
 
@@ -146,10 +189,27 @@ def _unescaped(text: str) -> str:
     return text
 
 
+def _read_back(formatted: str, loss_spans: list[dict]) -> tuple[list[tuple[str, str]], str]:
+    turns = [(_unescaped(role), _unescaped(text)) for role, text in TURN.findall(formatted)]
+    return turns, "".join(_unescaped(formatted[span["start"] : span["end"]]) for span in loss_spans)
+
+
 def _parse(batches: tasks.Batches) -> Iterator[list]:
-    for batch in batches:
-        turns, loss_texts = [], []
-        for text, spans in tasks.records(iter([batch.select(["formatted", "loss_spans"])])):
-            turns.append([tuple(map(_unescaped, turn)) for turn in TURN.findall(text)])
-            loss_texts.append("".join(_unescaped(text[s["start"] : s["end"]]) for s in spans))
-        yield [*batch.columns, turns, loss_texts]
+    for batch in tasks.slices(batches, "formatted", PARSED_AT_ONCE):
+        parsed = map(_read_back, batch["formatted"].to_pylist(), batch["loss_spans"].to_pylist())
+        yield [*batch.columns, *zip(*parsed, strict=True)]
+
+
+def _digest(batches: tasks.Batches) -> Iterator[tuple]:
+    rows = tasks.records(tasks.slices(batches, "formatted", PARSED_AT_ONCE))
+    for branch, parts in groupby(rows, lambda row: row[: len(BRANCH)]):
+        turns_hash, loss_hash = sha256(), sha256()
+        n_turns = loss_chars = n_chars = 0
+        for *_, formatted, loss_spans, _part in parts:
+            turns, loss_text = _read_back(formatted, loss_spans)
+            turns_hash.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+            loss_hash.update(loss_text.encode())
+            n_turns += len(turns)
+            loss_chars += len(loss_text)
+            n_chars += len(formatted)
+        yield *branch, n_turns, turns_hash.hexdigest(), loss_chars, loss_hash.hexdigest(), n_chars

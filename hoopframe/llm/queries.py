@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopframe.llm.chat import as_reply_chains, format_reply_trees, parse_conversations
+from hoopframe.llm.chat import as_reply_chains, digest_conversations, format_reply_trees
 from hoopframe.llm.embedding_dedup import Projections, embedding_duplicates
 from hoopframe.llm.exact_dedup import mark_exact_duplicates
 from hoopframe.llm.language import LanguageModel, identify_languages
@@ -37,16 +37,7 @@ def packed_pieces(
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format every conversation, read it back, and digest its turns and its text under the mask."""
-    parsed = parse_conversations(format_reply_trees(as_reply_chains(turns)))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return parsed.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    return digest_conversations(format_reply_trees(as_reply_chains(turns))).drop("leaf_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,13 @@ from collections import defaultdict
 from statistics import mean
 
 from hoopframe.llm import queries
-from hoopframe.llm.chat import ESCAPES, format_reply_trees, parse_conversations
+from hoopframe.llm.chat import (
+    ESCAPES,
+    as_reply_chains,
+    digest_conversations,
+    format_reply_trees,
+    parse_conversations,
+)
 from hoopframe.sources.scratch import small_table
 from tests.compare import by_key
 from tests.llm.corpora import read_rows, with_clashing_columns
@@ -88,5 +94,15 @@ def test_digests_of_the_sample_and_of_odd_turns(spark, sample_dir):
         assert found[conv_id][1:5] == (len(own), sha256(lines), len(loss), sha256(loss))
 
 
+def test_a_huge_conversation_is_formatted_in_parts_and_read_back_whole(spark, uncoalesced):
+    rows = [(None, turn, ["user", "assistant"][turn % 2], f"<s>{turn}") for turn in range(60)]
+    parts = format_reply_trees(as_reply_chains(small_table(spark, rows, TURNS)), part_chars=200)
+    assert max(len(row.formatted) for row in parts.collect()) < 240
+    lines = "".join(f"{role}\n{text}\n" for *_, role, text in rows)
+    loss = "".join(text for *_, text in rows[1::2])
+    (digest,) = digest_conversations(parts).collect()
+    assert digest[:6] == (None, 59, 60, sha256(lines), len(loss), sha256(loss))
+
+
 def test_no_messages(spark):
     assert formatted(spark, []).count() == 0

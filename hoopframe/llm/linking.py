@@ -28,47 +28,58 @@ N_ANCHORS = "least(16, n_members / n_blocks)"
 
 BLOCK, TILE = ("group", "block"), ("group", "open_block", "block")
 LINKS = pa.schema({"id": pa.int64(), "root": pa.int64()})
-FOREST = pa.schema([*LINKS, ("group", pa.int64()), ("settled", pa.bool_())])
+# A link, or else an unsettled member with its group's ``main`` cluster and its share of a block.
+FOREST = pa.schema(
+    [
+        *LINKS,
+        *[(name, pa.int64()) for name in ("group", "n_blocks", "main")],
+        ("share", pa.float64()),
+    ]
+)
 
 
 def link_groups(members: DataFrame, linker: Linker, block_weight: int) -> DataFrame:
     """``(id, root)`` links that connect exactly what the linked pairs within groups connect.
 
     Args:
-        members: A stored table of ``group``, ``id``, ``weight`` and what ``linker`` reads.
+        members: A stored table of ``group``, ``id``, ``weight``, what ``linker`` reads, and
+            ``cluster``: an id that the member is known to be connected with, or its own. Members
+            of one cluster are not compared, and the links that are returned join clusters.
         linker: Prepares the test for links among the rows of a batch.
         block_weight: The total weight of members that one task holds at a time, roughly.
     """
     sizes = members.groupBy("group").agg(
         F.count("*").alias("n_members"), F.ceil(F.sum("weight") / block_weight).alias("n_blocks")
     )
-    sized = lookup(members, sizes, ["group"], "inner").withColumn(
-        "n_blocks", F.least("n_blocks", F.ceil(F.col("n_members") / 2))
-    )
+    own_blocks = F.expr("if(is_plain, array(home), sequence(0, n_blocks - 1))")
     blocks = (
-        sized.withColumn("home", F.expr("pmod(xxhash64(id), n_blocks)"))
+        lookup(members, sizes, ["group"], "inner")
+        .withColumn("n_blocks", F.expr("least(n_blocks, ceil(n_members / 2))"))
+        .withColumn("home", F.expr("pmod(xxhash64(id), n_blocks)"))
         .withColumn("is_plain", F.expr(f"pmod(xxhash64(1, id), n_members) >= {N_ANCHORS}"))
-        .withColumn("block", F.expr("explode(if(is_plain, array(home), sequence(0, n_blocks - 1)))"))
+        .withColumn("block", F.explode(own_blocks))
     )
     ordered = tasks.grouped(blocks, BLOCK, ["is_plain", "id"])
     forest = materialize(tasks.map_to_rows(ordered, partial(_span_blocks, linker), FOREST))
-    links = forest.select("id", "root")
-    if forest.where("NOT settled").isEmpty():
+    links = forest.where("group IS NULL").select("id", "root")
+    unsettled = forest.where("group IS NOT NULL")
+    if unsettled.isEmpty():
         return links
-    verdicts = forest.where("settled IS NOT NULL")
-    tiles = _tiles(materialize(lookup(sized, verdicts, ["group", "id"], "inner")))
-    ordered = tasks.grouped(tiles, TILE, ["is_target"])
+    ordered = tasks.grouped(_tiles(members, unsettled), TILE, ["is_target"])
     return links.union(tasks.map_to_rows(ordered, partial(_span_tiles, linker), LINKS))
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Copy members so that each unsettled one meets each member of its group in one tile."""
-    open_blocks = (
-        members.where("NOT settled")
-        .groupBy("group")
-        .agg(F.ceil(F.count("*") * F.expr("max(n_blocks / n_members)")).alias("n_open_blocks"))
+    open_groups = unsettled.groupBy("group", "n_blocks", "main").agg(
+        F.ceil(F.sum("share")).alias("n_open_blocks")
+    )
+    concerned = lookup(members, open_groups, ["group"], "inner")
+    members = materialize(
+        lookup(concerned, unsettled.select("group", "id", "root"), ["group", "id"]).withColumns(
+            {"settled": F.isnull("root"), "cluster": F.coalesce("root", "main")}
+        )
     )
-    members = lookup(members, open_blocks, ["group"], "inner")
     seekers = members.where("NOT settled").selectExpr(
         "*",
         "false AS is_target",
@@ -85,49 +96,61 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 
 def _span_blocks(linker: Linker, batches: tasks.Batches) -> Iterator[tuple]:
-    """Each member's root in its block. In a group of several blocks, also whether it is settled."""
+    """The links of each block's forest, and in a group of several blocks its unsettled members."""
     for block in tasks.groups(batches, BLOCK):
-        is_linked, ids = linker(block), block["id"].to_numpy()
-        group, roots = block["group"][0].as_py(), _forest(is_linked, len(block))
-        settled = [None] * len(block)
-        if block["n_blocks"][0].as_py() > 1:
-            # Every block has the same anchors in the same order, and so picks the same one.
-            anchors = _forest(is_linked, block["is_plain"].false_count)
-            main = roots[np.bincount(anchors).argmax()] if len(anchors) else -1
-            at_home = block["home"].to_numpy() == block["block"].to_numpy()
-            settled = np.where(at_home, roots == main, None).tolist()
-        for member, root, verdict in zip(ids.tolist(), ids[roots].tolist(), settled, strict=True):
-            if member != root or verdict is not None:
-                yield member, root, group, verdict
+        is_linked, clusters = linker(block), block["cluster"].to_numpy()
+        roots = _forest(is_linked, clusters)
+        yield from ((*link, None, None, None, None) for link in _links(clusters, roots))
+        if (n_blocks := block["n_blocks"][0].as_py()) == 1:
+            continue
+        # Every block has the same anchors in the same order, and so picks the same one.
+        anchors = _forest(is_linked, clusters[: block["is_plain"].false_count])
+        is_unsettled, main = block["home"].to_numpy() == block["block"].to_numpy(), None
+        if len(anchors):
+            anchor = np.bincount(anchors).argmax()
+            is_unsettled, main = is_unsettled & (roots != roots[anchor]), clusters.item(anchor)
+        group, share = block["group"][0].as_py(), n_blocks / block["n_members"][0].as_py()
+        for row in np.flatnonzero(is_unsettled):
+            yield block["id"][row].as_py(), clusters.item(roots[row]), group, n_blocks, main, share
 
 
 def _span_tiles(linker: Linker, batches: tasks.Batches) -> Iterator[tuple]:
     """The links that join the trees of the blocks, as found by each tile's seekers."""
     for tile in tasks.groups(batches, TILE):
-        is_linked, ids = linker(tile), tile["id"].to_numpy()
+        is_linked, ids, clusters = linker(tile), tile["id"].to_numpy(), tile["cluster"].to_numpy()
         is_target, settled = tile["is_target"].to_numpy(False), tile["settled"].to_numpy(False)
-        names = tile["root"].to_numpy().copy()
-        names[settled] = names[settled.argmax()]
-        _, firsts, tree = np.unique(names, return_index=True, return_inverse=True)
-        roots = firsts[tree]
+        roots = _first_rows(clusters)
         for row in np.flatnonzero(~is_target):
             untried = is_target & (settled | (ids > ids[row])) & (roots != roots[row])
             _absorb(roots, row, np.flatnonzero(untried), is_linked)
-        moved = firsts[roots[firsts] != firsts]
-        yield from zip(names[moved].tolist(), names[roots[moved]].tolist(), strict=True)
+        yield from _links(clusters, roots)
 
 
-def _forest(is_linked: LinkTest, n_rows: int) -> np.ndarray:
-    """A root for each of the first rows. Rows that are connected already are not compared."""
-    roots = np.arange(n_rows)
-    for row in range(n_rows - 1):
-        others = np.flatnonzero(roots[row:] != roots[row]) + row
+def _forest(is_linked: LinkTest, clusters: np.ndarray) -> np.ndarray:
+    """A root row for each row. Rows that are connected already are not compared."""
+    roots = _first_rows(clusters)
+    # Small clusters go first, so that a bucket of one large cluster and a few strays ends early.
+    order = np.argsort(np.bincount(roots)[roots], kind="stable")
+    for place, row in enumerate(order[:-1]):
+        others = order[place:][roots[order[place:]] != roots[row]]
         if not len(others):
             break
         _absorb(roots, row, others, is_linked)
     return roots
 
 
+def _first_rows(clusters: np.ndarray) -> np.ndarray:
+    """For each row, the first row of its cluster."""
+    firsts: dict[int, int] = {}
+    return np.array([firsts.setdefault(c, row) for row, c in enumerate(clusters.tolist())], int)
+
+
+def _links(clusters: np.ndarray, roots: np.ndarray) -> set[tuple[int, int]]:
+    """One link for each cluster that has joined the tree of another."""
+    pairs = zip(clusters.tolist(), clusters[roots].tolist(), strict=True)
+    return {(cluster, root) for cluster, root in pairs if cluster != root}
+
+
 def _absorb(roots: np.ndarray, row: int, others: np.ndarray, is_linked: LinkTest) -> None:
     """Move the trees of those others that are linked with a row into the row's own tree."""
     joins = np.zeros(len(roots), bool)

@@ -178,7 +178,7 @@ def hamming_clusters(signatures: DataFrame, minhash: MinHash) -> DataFrame:
             .where("is_mixed")
             .select("group")
         )
-        in_mixed = sparse_lookup(probes.drop("cluster"), mixed, ["group"], "left_semi")
+        in_mixed = sparse_lookup(probes, mixed, ["group"], "left_semi")
         members = materialize(in_mixed.join(signatures, "id").withColumn("weight", F.lit(1)))
         links = link_groups(members, partial(_signature_test, minhash), minhash.block_size)
         clusters = connected_components(links.union(clusters))
@@ -190,7 +190,8 @@ def _confirm(texts: DataFrame, clusters: DataFrame, minhash: MinHash) -> DataFra
     roots = clusters.selectExpr("root AS id", "root").distinct()
     clustered = clusters.union(roots).toDF("id", "group")
     members = sparse_lookup(texts.where("text IS NOT NULL"), clustered, ["id"], "inner")
-    weighed = members.withColumn("weight", F.expr(f"length(text) div {BYTES_PER_MEMBER} + 1"))
+    weight = f"length(text) div {BYTES_PER_MEMBER} + 1 AS weight"
+    weighed = members.selectExpr("*", weight, "id AS cluster")
     links = link_groups(materialize(weighed), partial(_set_test, minhash), minhash.block_size)
     return connected_components(links)
 

@@ -41,10 +41,12 @@ def test_groups_of_many_blocks_lose_no_link(spark):
     rows = [(n % 3, n, rng.randint(1, 3), rng.uniform(0, spans[n % 3])) for n in range(450)]
     rows += [(1, 450, 1, 50.0), (1, 451, 99, 50.5)]
     rows += [(3, 0, 1, 0.0), (3, 451, 1, 0.5), (4, 9, 1, 0.0)]
-    found = link_groups(materialize(small_table(spark, rows, MEMBERS)), within_one, 40).collect()
+    known = [(member, member + 30) for member in range(30)]
+    members = small_table(spark, rows, MEMBERS).selectExpr("*", "if(id < 30, id + 30, id) cluster")
+    found = link_groups(materialize(members), within_one, 40).collect()
     grouped = [(a, b) for a, b in combinations(rows, 2) if a[0] == b[0]]
     pairs = [(a[1], b[1]) for a, b in grouped if abs(a[3] - b[3]) <= 1]
-    assert least_reachable(range(452), found) == least_reachable(range(452), pairs)
+    assert least_reachable(range(452), found + known) == least_reachable(range(452), pairs + known)
 
 
 def test_a_huge_group_of_near_copies_costs_linear_work(spark):
@@ -59,7 +61,7 @@ def test_a_huge_group_of_near_copies_costs_linear_work(spark):
 
         return is_linked
 
-    members = spark.range(5000).selectExpr("0L AS group", "id", "1 AS weight")
+    members = spark.range(5000).selectExpr("0L AS group", "id", "id AS cluster", "1 AS weight")
     found = link_groups(members, all_linked, 100).collect()
     assert len({member for link in found for member in link}) == 5000
     assert comparisons.value < 2 * 5000

@@ -1,16 +1,17 @@
 """Turning texts into token ids inside tasks."""
 
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from hoopframe.llm import tasks
 
@@ -20,9 +21,12 @@ Encoded = tuple[np.ndarray, np.ndarray]
 ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 8 << 20
 REMEMBERED_WORDS = 1 << 20
-WORDS_PER_CALL = 256
 SPACING_PROBE = " It's  one\tword,\r\nor 22 words? "
 
+# A plain word is Latin, Greek or Cyrillic letters, and then perhaps some punctuation.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+PUNCTUATION = '!"#$%&)*,.:;?'
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -52,21 +56,10 @@ class Vocabulary:
 
         No special tokens are added but ``end_id``, after each text. A null text is empty.
         """
-        encode = None
         for batch in tasks.slices(batches, "text", SLICE_BYTES):
-            encode = encode or self._encoder()
-            ids, lengths = encode(batch["text"].fill_null(""))
+            ids, lengths = _encoder(self)(batch["text"].fill_null(""))
             yield batch, np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
-    def _encoder(self) -> Callable[[pa.Array], Encoded]:
-        # Spark gives every core a task of its own already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = self.tokenizer()
-        by_word = np.concatenate([_ids(tokenizer, word) for word in SPACING_PROBE.split()])
-        if np.array_equal(by_word, _ids(tokenizer, SPACING_PROBE)):
-            return _WordEncoder(tokenizer).encode
-        return partial(_encode_whole, tokenizer)
-
 
 def as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Consecutive runs of ids, each as the bytes of little-endian unsigned 32-bit integers."""
@@ -75,16 +68,52 @@ def as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], Encoded]:
+    """The fastest way of encoding that suits the tokenizer. A worker keeps it for its next task."""
+    # Spark gives every core a task of its own already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = vocabulary.tokenizer()
+    by_word = [token for word in SPACING_PROBE.split() for token in _ids(tokenizer, word)]
+    if by_word == _ids(tokenizer, SPACING_PROBE):
+        return _WordEncoder(_word_function(tokenizer)).encode
+    return partial(_encode_each, partial(_ids, tokenizer))
+
+
+def _word_function(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """A function for the ids of one word, which hands plain words straight to the model.
+
+    Normalizing and splitting take most of a tokenizer's time. For plain words, a table of what
+    they make of each character does the same, provided that a probe of all characters agrees.
+    """
+    in_full = partial(_ids, tokenizer)
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return in_full
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    pieces = {character: split(normalize(character)) for character in LETTERS + PUNCTUATION}
+    spelling = {ord(character): own[0][0] for character, own in pieces.items() if len(own) == 1}
+    letters = "".join(letter for letter in LETTERS if ord(letter) in spelling)
+    parts_of = re.compile(f"([{letters}]+)([{re.escape(PUNCTUATION)}]*)").fullmatch
+    tokenize = tokenizer.model.tokenize
+
+    def quickly(word: str) -> list[int]:
+        if not (plain := parts_of(word)):
+            return in_full(word)
+        parts = filter(None, plain.groups())
+        return [token.id for part in parts for token in tokenize(part.translate(spelling))]
+
+    probes = [f"Ab{letter}{ending}" for letter in letters for ending in ("", "c", PUNCTUATION)]
+    return quickly if all(quickly(word) == in_full(word) for word in probes) else in_full
+
+
 class _WordEncoder:
     """Encodes each distinct word once, for tokenizers that part words at white space and drop it.
 
     Most words of a text have occurred before, so this is several times faster.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        # No word holds a line break, so one can part the words of a call.
-        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._tokenizer = tokenizer
+    def __init__(self, encode_word: Callable[[str], list[int]]) -> None:
+        self._encode_word = encode_word
         self._forget()
 
     def encode(self, texts: pa.Array) -> Encoded:
@@ -100,16 +129,14 @@ class _WordEncoder:
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where each of these distinct words is remembered, after encoding the new ones."""
-        entries = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = words.filter(entries < 0).cast(pa.string())
         entries[entries < 0] = np.arange(len(new)) + len(self._words)
-        if len(new):
-            calls = batched(new.to_pylist(), WORDS_PER_CALL)
-            ids = np.concatenate([_ids(self._tokenizer, "\n".join(some) + "\n") for some in calls])
-            is_break = ids == self._tokenizer.token_to_id("\n")
-            self._words = pa.concat_arrays([self._words, new])
-            self._sizes = np.append(self._sizes, np.diff(np.flatnonzero(is_break), prepend=-1) - 1)
-            self._ids = np.append(self._ids, ids[~is_break])
+        ids, sizes = _encode_each(self._encode_word, new)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids, self._sizes = np.append(self._ids, ids), np.append(self._sizes, sizes)
         return entries
 
     def _forget(self) -> None:
@@ -118,10 +145,13 @@ class _WordEncoder:
         self._ids = np.empty(0, ID_TYPE)
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
-    encoded = [_ids(tokenizer, text) for text in texts.to_pylist()]
-    return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
+def _encode_each(encode: Callable[[str], list[int]], texts: pa.Array) -> Encoded:
+    ids, sizes = array("I"), array("q")
+    for own in map(encode, texts.to_numpy(zero_copy_only=False)):
+        ids.fromlist(own)
+        sizes.append(len(own))
+    return np.array(ids, ID_TYPE), np.array(sizes, np.int64)
 
 
-def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -31,7 +31,7 @@ SWITCH_PENALTY = 20.0
 
 HASHED_AT_ONCE = 1 << 16
 # Bytes of text times languages in one Viterbi pass.
-DECODED_AT_ONCE = 1 << 24
+DECODED_AT_ONCE = 1 << 23
 
 COUNTS = pa.schema({"lang": pa.string(), "slot": pa.int64(), "n": pa.int64()})
 SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()})

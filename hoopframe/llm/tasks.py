@@ -34,6 +34,8 @@ def map_to_columns(
     def run(batches: Batches) -> Batches:
         for columns in work(batch for batch in batches if len(batch)):
             yield pa.record_batch(list(columns), schema=schema)
+            # Otherwise Arrow's pool and NumPy's heap would each stay at their own peak.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, from_arrow_schema(schema))
 

@@ -19,8 +19,8 @@ from hoopframe.llm import tasks
 Encoded = tuple[np.ndarray, np.ndarray]
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 8 << 20
-REMEMBERED_WORDS = 1 << 20
+SLICE_BYTES = 4 << 20
+REMEMBERED_WORDS = 750_000
 SPACING_PROBE = " It's  one\tword,\r\nor 22 words? "
 
 # A plain word is Latin, Greek or Cyrillic letters, and then perhaps some punctuation.

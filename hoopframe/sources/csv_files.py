@@ -138,22 +138,24 @@ def load_csv(
     if seasons is not None and "season" in columns:
         is_wanted = columns["season"].isin(list(seasons))
 
-    def parse(records: DataFrame) -> DataFrame:
-        return materialize(
+    def parse(records: DataFrame) -> tuple[DataFrame, str | None, bool | None]:
+        """The stored rows, a bad record if there is any, and whether one has an open quote."""
+        stored = materialize(
             _with_fields(records, table_schema(**types))
             .withColumn(BAD_LINE, F.when(~is_sound, F.col("value")))
             .where(F.when(F.isnull(BAD_LINE), is_wanted).otherwise(~_is_header(headers)))
             .select(*[column.alias(name) for name, column in columns.items()], BAD_LINE)
         )
-
-    rows = parse(read_lines(spark, path))
-    if not rows.where(F.isnotnull(BAD_LINE)).isEmpty():
-        if not rows.where(has_odd_quotes(BAD_LINE)).isEmpty():
-            rows = parse(read_records(spark, path))
-        if bad := rows.where(F.isnotnull(BAD_LINE)).first():
-            problem = "does not fit its columns or has an empty key"
-            raise ValueError(f"{path} has a line that {problem}: {bad[BAD_LINE]}")
-    return rows.drop(BAD_LINE)
+        problems = stored.agg(F.min(BAD_LINE), F.bool_or(has_odd_quotes(BAD_LINE)))
+        return stored.drop(BAD_LINE), *problems.first()
+
+    rows, bad, has_open_quote = parse(read_lines(spark, path))
+    if has_open_quote:
+        rows, bad, _ = parse(read_records(spark, path))
+    if bad is not None:
+        problem = "does not fit its columns or has an empty key"
+        raise ValueError(f"{path} has a line that {problem}: {bad}")
+    return rows
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -69,13 +69,15 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     )
 
 
+@scratch_scope()
 def common_words(docs: DataFrame, n_words: int = 20_000) -> list[str]:
     """A dictionary: the words of the letters a to z that occur in the most texts, at least two."""
     pattern = f"(?<![a-z0-9])[a-z]{{{SHORTEST_WORD},{LONGEST_WORD}}}+(?![a-z0-9])"
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(pattern), 0))
     counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
     best = counts.where("count > 1").orderBy(F.desc("count"), "word").limit(n_words)
-    return [row.word for row in best.collect()]
+    # Collected directly, every task's own best words would be fetched too.
+    return sorted(row.word for row in materialize(best).collect())
 
 
 @dataclass(frozen=True)

@@ -70,17 +70,14 @@ def format_reply_trees(
     """
     content = ["parent_id", "role", "text", "score"]
     named = messages.select(*MESSAGE, *content).where("message_id IS NOT NULL")
-    nodes = materialize(first_rows(named, MESSAGE, content, 1, "copy").drop("copy"))
-    paths = root_to_leaf_paths(nodes)
-    # Decimals add up exactly, so equal branches tie in whatever order they are summed.
-    scores = nodes.selectExpr(*MESSAGE, "try_cast(score AS decimal(24, 9)) AS score")
-    branches = lookup(paths, scores, MESSAGE).groupBy(*BRANCH).agg(F.avg("score").alias("mean"))
+    nodes = materialize(_as_turns(first_rows(named, MESSAGE, content, 1, "copy"), loss_role))
+    steps = materialize(lookup(root_to_leaf_paths(nodes), nodes.drop("turn"), MESSAGE))
+    branches = steps.groupBy(*BRANCH).agg(F.avg("score").alias("mean"))
     order = [F.desc_nulls_last("mean"), "leaf_id"]
     chosen = first_rows(branches, ["conv_id"], order, n_branches, "branch_rank").selectExpr(
         *BRANCH, "branch_rank", "double(mean) AS branch_score"
     )
-    turns = lookup(lookup(paths, chosen, BRANCH, "inner"), nodes, MESSAGE, "inner")
-    return _format(turns, loss_role, part_chars)
+    return _format(lookup(steps, chosen, BRANCH, "inner"), nodes, part_chars)
 
 
 def root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
@@ -151,20 +148,31 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     return tasks.map_to_rows(ordered, _digest, schema)
 
 
-def _format(turns: DataFrame, loss_role: str, part_chars: int) -> DataFrame:
+def _as_turns(messages: DataFrame, loss_role: str) -> DataFrame:
+    """Each message as a formatted ``turn``, with its length and that of its text under the mask."""
     pieces = [F.lit(BEFORE_ROLE), _escaped("role"), F.lit(AFTER_ROLE), "text", F.lit(AFTER_TEXT)]
-    written = turns.withColumn("text", _escaped("text")).select(
-        F.struct(*BRANCH, "branch_rank", "branch_score").alias("branch"),
-        (-F.col("height")).alias("depth"),
-        F.concat(*pieces).alias("turn"),
+    written = messages.withColumn("text", _escaped("text")).withColumn("turn", F.concat(*pieces))
+    return written.select(
+        *MESSAGE,
+        "parent_id",
+        # Decimals add up exactly, so equal branches tie in whatever order they are summed.
+        F.col("score").try_cast("decimal(24, 9)").alias("score"),
+        "turn",
+        F.length("turn").alias("chars"),
         F.when(F.col("role") == loss_role, F.length("text")).alias("loss_chars"),
     )
-    sized = written.withColumn("chars", F.length("turn"))
+
+
+def _format(steps: DataFrame, nodes: DataFrame, part_chars: int) -> DataFrame:
+    """Place the turns of the chosen paths by their lengths alone, and only then fetch the texts."""
+    branch = F.struct(*BRANCH, "branch_rank", "branch_score").alias("branch")
+    sized = steps.select(branch, *MESSAGE, (-F.col("height")).alias("depth"), "chars", "loss_chars")
+    placed = with_running_totals(sized, ["branch"], ["depth"], ["chars"])
     text_end = f"t.chars_before - turns[0].chars_before + t.chars - {len(AFTER_TEXT)}"
     span = f"struct({text_end} - t.loss_chars AS start, {text_end} AS end)"
     in_order = F.sort_array(F.collect_list(F.struct("chars_before", "chars", "loss_chars", "turn")))
     return (
-        with_running_totals(sized, ["branch"], ["depth"], ["chars"])
+        lookup(placed, nodes.select(*MESSAGE, "turn"), MESSAGE)
         .groupBy("branch", F.expr(f"chars_before div {part_chars} AS part"))
         .agg(in_order.alias("turns"))
         .selectExpr(

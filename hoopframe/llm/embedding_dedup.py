@@ -7,7 +7,11 @@ threshold falls short only with a stated chance (query-aware hashing; Huang and
 
 Counting runs in tiles of bounded size. A label is first cut into cells by random hyperplanes, in
 so many independent ways that the stated chance holds; the larger the label, the more hyperplanes
-pay off. Cells that are still large, such as those of many near copies, are cut into blocks.
+pay off. Cells that are still large are cut into blocks.
+
+No hyperplane parts a crowd of near copies. But vectors within half the threshold's angle of one
+centre form a clique, by the triangle inequality. Their links with each other are summed instead of
+searched, and they meet only the vectors outside it, so a crowd's cost grows like its size.
 """
 
 import math
@@ -29,10 +33,16 @@ from hoopframe.sources.scratch import materialize, stores_result
 # A window reaches this many times the distance of two vectors at the threshold to either side.
 WINDOW_REACH = 1.5
 QUERIES_AT_ONCE = 128
+# About so many vectors of a large family propose centres. That affects the cost, and loses no link.
+N_PIVOTS = 64
+NO_CLIQUE = -1
+ROUNDING_MARGIN = 1e-9
 
 IS_COMPARABLE = """coalesce(vec_id IS NOT NULL AND label IS NOT NULL
     AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0), false)"""
 
+PART, CLIQUE = ("family", "part"), ("family", "clique")
+MEMBER = ("family", "id", "copies", "embedding")
 CELL = ("family", "n_planes", "cut", "cell")
 TILE = (*CELL, "low", "high")
 FINDINGS = pa.schema({"id": pa.int64(), "root": pa.int64(), "n_links": pa.int64()})
@@ -80,6 +90,18 @@ class Projections:
         sides = units @ random.standard_normal((n_cuts * n_planes, units.shape[1])).T > 0
         return sides.reshape(len(units), n_cuts, n_planes) @ (1 << np.arange(n_planes))
 
+    def cliques(self, units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+        """For each vector, the first centre within half the threshold's angle, or ``NO_CLIQUE``.
+
+        A centre is the mean direction of a pivot and the pivots that are linked with it.
+        """
+        if not len(pivots):
+            return np.full(len(units), NO_CLIQUE)
+        are_linked = (pivots @ pivots.T >= self.threshold) | np.eye(len(pivots), dtype=bool)
+        least_cosine = math.cos(math.acos(self.threshold) / 2) + ROUNDING_MARGIN
+        is_near = units @ _units(are_linked @ pivots).T >= least_cosine
+        return np.where(is_near.any(axis=1), is_near.argmax(axis=1), NO_CLIQUE)
+
     def candidates(
         self, queries: np.ndarray, targets: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -123,8 +145,10 @@ def embedding_duplicates(vectors: DataFrame, search: Projections = Projections()
             F.min("vec_id").alias("id"), F.count("*").alias("copies")
         )
     )
-    tiles = tasks.grouped(_in_tiles(_in_cells(distinct, search), search.block_size), TILE)
-    findings = materialize(tasks.map_to_columns(tiles, partial(_search_tiles, search), FINDINGS))
+    members = place_vectors(distinct, search)
+    tiles = tasks.grouped(in_tiles(members, search.block_size), TILE)
+    searched = tasks.map_to_columns(tiles, partial(_search_tiles, search), FINDINGS)
+    findings = materialize(searched.unionByName(_clique_links(members)))
     totals = findings.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     represented = lookup(comparable, distinct, ["label", "embedding"]).drop("label", "embedding")
     return (
@@ -139,30 +163,88 @@ def embedding_duplicates(vectors: DataFrame, search: Projections = Projections()
     )
 
 
-def _in_cells(distinct: DataFrame, search: Projections) -> DataFrame:
-    """Each vector once per cut of its ``family``: the vectors with its label and length."""
+@stores_result
+def place_vectors(distinct: DataFrame, search: Projections) -> DataFrame:
+    """Each vector's ``clique`` and ``cells`` in its ``family``: those with its label and length.
+
+    Hyperplanes cannot thin out a family's largest clique, so it counts as one vector when their
+    number is chosen.
+
+    Args:
+        distinct: One row per comparable ``label`` and ``embedding``, with ``id`` and ``copies``.
+    """
+    family = F.expr("concat(size(embedding), ' ', string(label))")
+    members = _with_cliques(distinct.withColumn("family", family).select(*MEMBER), search)
     by_power = F.lit([search.n_planes(2**power) for power in range(48)])
-    members = distinct.selectExpr(
-        "concat(size(embedding), ' ', string(label)) AS family", "id", "copies", "embedding"
-    )
-    families = members.groupBy("family").agg(
-        F.get(by_power, F.ceil(F.log2(F.count("*"))).cast("int")).alias("n_planes")
-    )
+    n_apart = F.expr(f"sum(count) - max(if(clique = {NO_CLIQUE}, 0, count - 1))")
+    n_planes = F.get(by_power, F.ceil(F.log2(n_apart)).cast("int"))
+    families = members.groupBy(*CLIQUE).count().groupBy("family").agg(n_planes.alias("n_planes"))
     planned = lookup(members, families, ["family"]).sortWithinPartitions("family")
     schema = pa.schema([*tasks.arrow_schema(planned), ("cells", pa.list_(pa.int64()))])
-    placed = materialize(tasks.map_to_columns(planned, partial(_place, search), schema))
-    return placed.selectExpr(*planned.columns, "posexplode(cells) AS (cut, cell)")
+    return tasks.map_to_columns(planned, partial(_place, search), schema)
+
 
+def in_tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """Copy placed vectors so that two of a cell share exactly one tile, or none if in its crowd.
 
-def _in_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Copy vectors so that any two of a cell share exactly one tile as query and target."""
-    sizes = members.groupBy(*CELL).agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    A cell's crowd is its largest clique, if that exceeds a block. It gets blocks of its own, which
+    meet only the open blocks of the other vectors.
+    """
+    in_cells = members.selectExpr("*", "posexplode(cells) AS (cut, cell)").drop("cells")
+    is_crowd = f"clique <> {NO_CLIQUE} AND count > {block_size}"
+    cliques = in_cells.groupBy(*CELL, "clique").count()
+    cells = cliques.groupBy(*CELL).agg(
+        F.sum("count").alias("n_members"),
+        F.expr(f"max(if({is_crowd}, struct(count, clique), NULL)) AS largest"),
+    )
+    sizes = cells.selectExpr(
+        *CELL,
+        "largest.clique AS crowd",
+        f"ceil(coalesce(largest.count, 0) / {block_size}) AS n_crowded",
+        f"ceil((n_members - coalesce(largest.count, 0)) / {block_size}) AS n_open",
+    )
+    block = "if(in_crowd, n_open + pmod(xxhash64(id), n_crowded), pmod(xxhash64(id), n_open))"
+    n_met = "n_open + if(in_crowd, 0, n_crowded)"
     return (
-        lookup(members, sizes, CELL)
-        .withColumn("block", F.expr("pmod(xxhash64(id), n_blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))"))
+        lookup(in_cells, sizes, CELL)
+        .where("n_open > 0")
+        .withColumn("in_crowd", F.expr("clique <=> crowd"))
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.expr(f"explode(sequence(0, {n_met} - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select(*TILE, "block", "clique", "id", "copies", "embedding")
+    )
+
+
+def _with_cliques(members: DataFrame, search: Projections) -> DataFrame:
+    """Add ``clique``. A family beyond one block is taken in parts that all see the same pivots."""
+    large = materialize(members.groupBy("family").count().where(f"count > {search.block_size}"))
+    parts = (
+        lookup(members, large, ["family"], "inner")
+        .withColumn("n_parts", F.expr(f"ceil(count / {search.block_size})"))
+        .withColumn("home", F.expr("pmod(xxhash64(id), n_parts)"))
+        .withColumn("is_pivot", F.expr(f"pmod(xxhash64(1, id), count) < {N_PIVOTS}"))
+        .withColumn("part", F.expr("explode(if(is_pivot, sequence(0, n_parts - 1), array(home)))"))
     )
+    schema = pa.schema([*tasks.arrow_schema(members), ("clique", pa.int64())])
+    found = tasks.map_to_columns(tasks.grouped(parts, PART), partial(_find_cliques, search), schema)
+    small = lookup(members, large, ["family"], "left_anti").withColumn("clique", F.lit(NO_CLIQUE))
+    return materialize(found).unionByName(small)
+
+
+def _clique_links(members: DataFrame) -> DataFrame:
+    """For each vector of a clique: the clique's least id, and its links within the clique."""
+    within = members.where(F.col("clique") != NO_CLIQUE).select(*CLIQUE, "id", "copies")
+    totals = within.groupBy(*CLIQUE).agg(F.min("id").alias("root"), F.sum("copies").alias("n_rows"))
+    return lookup(within, totals, CLIQUE).selectExpr("id", "root", "n_rows - copies AS n_links")
+
+
+def _find_cliques(search: Projections, batches: tasks.Batches) -> Iterator[list]:
+    for part in tasks.groups(batches, PART):
+        units, is_home = _units(_matrix(part)), part["home"].to_numpy() == part["part"].to_numpy()
+        # Sorted by value, so that all parts number the centres alike.
+        pivots = np.unique(units[part["is_pivot"].to_numpy(False)], axis=0)
+        yield [*part.select(MEMBER).filter(is_home).columns, search.cliques(units[is_home], pivots)]
 
 
 def _place(search: Projections, batches: tasks.Batches) -> Iterator[list]:
@@ -187,15 +269,16 @@ def _search_tiles(search: Projections, batches: tasks.Batches) -> Iterator[list]
 
 
 def _links(search: Projections, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The verified pairs of rows for which this is the first cut that puts them in one cell."""
+    """The verified pairs of rows that share no clique, and no cell of an earlier cut."""
     _, n_planes, cut, _, low, high = (tile[name][0].as_py() for name in TILE)
-    vectors, blocks = _matrix(tile), tile["block"].to_numpy()
+    vectors, blocks, cliques = _matrix(tile), tile["block"].to_numpy(), tile["clique"].to_numpy()
     units, norms = _units(vectors), np.linalg.norm(vectors, axis=1)
     earlier_cells = search.cells(units, n_planes, cut)
     queries, targets = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     for query_rows, target_rows in search.candidates(units[queries], units[targets]):
         a, b = queries[query_rows], targets[target_rows]
         is_new = (a < b) | (low != high)
+        is_new &= (cliques[a] != cliques[b]) | (cliques[a] == NO_CLIQUE)
         for cells in earlier_cells.T:
             is_new &= cells[a] != cells[b]
         a, b = a[is_new], b[is_new]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from hoopframe.llm import queries, queries_sql
-from hoopframe.llm.embedding_dedup import Projections, embedding_duplicates
+from hoopframe.llm.embedding_dedup import Projections, embedding_duplicates, in_tiles, place_vectors
 from hoopframe.sources.scratch import small_table
 from tests.compare import assert_same_table
 from tests.llm.corpora import least_reachable, run_sql, save_table, with_clashing_columns
@@ -24,6 +24,14 @@ def clustered(n_vectors, n_centres):
     return ((centres[chosen] + noise) * rng.uniform(0.1, 9, (n_vectors, 1))).astype(np.float32)
 
 
+def crowded(n_copies, n_others):
+    """Near copies of one vector, and others that stray ever farther from it."""
+    rng = np.random.default_rng(2)
+    centre = rng.standard_normal(32)
+    spread = np.append(np.geomspace(0.15, 3, n_others), np.full(n_copies, 0.05))
+    return (centre + rng.standard_normal((len(spread), 32)) * spread[:, None]).astype(np.float32)
+
+
 def test_collisions_pass_pairs_at_the_threshold_and_hardly_any_strangers():
     rng = np.random.default_rng(1)
     bases = np.linalg.qr(rng.standard_normal((2000, 64, 2))).Q
@@ -46,6 +54,36 @@ def test_every_link_is_found_once_however_the_work_is_divided(spark, block_size,
     assert sorted(found) == [(n, is_linked[n].sum() - 1, roots[n], n == roots[n]) for n in roots]
 
 
+@pytest.mark.parametrize(("block_size", "n_others"), [(12, 100), (100, 0)])
+def test_a_crowd_and_its_fringe_keep_all_their_links(spark, block_size, n_others):
+    vectors = crowded(400, n_others)
+    vectors = np.vstack([vectors, vectors[::7]])
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    is_linked = units @ units.T >= 0.93
+    roots = least_reachable(range(len(units)), np.argwhere(is_linked).tolist())
+    rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
+    search = Projections(block_size=block_size)
+    found = embedding_duplicates(small_table(spark, rows, VECTORS), search).collect()
+    assert sorted(found) == [(n, is_linked[n].sum() - 1, roots[n], n == roots[n]) for n in roots]
+
+
+def test_the_tiles_of_a_crowd_grow_like_its_size(spark):
+    def n_tile_rows(n_copies):
+        rows = [(number, vector.tolist(), 0) for number, vector in enumerate(crowded(n_copies, 50))]
+        distinct = small_table(spark, rows, VECTORS).selectExpr("*", "vec_id AS id", "1L AS copies")
+        return in_tiles(place_vectors(distinct, Projections(block_size=100)), 100).count()
+
+    assert n_tile_rows(1600) <= 4 * n_tile_rows(400)
+
+
+def test_all_pairs_of_a_clique_reach_the_threshold():
+    angles = np.linspace(0, 2 * np.pi, 2000)
+    units = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    cliques = Projections().cliques(units, units[::37])
+    assert cliques.min() == 0
+    assert 0.93 <= (units @ units.T)[cliques[:, None] == cliques].min() < 0.935
+
+
 def test_odd_vectors_and_the_sample_match_the_sql(spark, sample_dir, tmp_path):
     odd = [None, [], [0, 0], [1, None], [1, nan], [inf, 1], [1, 2], [3e38, 3e38], [1e-40, 1e-40]]
     pairs = [(vector, label) for vector in odd for label in (1, 1, 2, None, None)]

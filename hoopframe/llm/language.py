@@ -5,6 +5,7 @@ scores the word by its character n-grams, and a Viterbi pass with a penalty for
 the scores into spans. The text's language is the one whose spans hold the most letters.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,6 +38,8 @@ COUNTS = pa.schema({"lang": pa.string(), "slot": pa.int64(), "n": pa.int64()})
 SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()})
 VERDICT = pa.schema({"lang_pred": pa.string(), "score": pa.float64(), "spans": pa.list_(SPAN)})
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -118,9 +121,14 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """The rows, with all columns unchanged, whose text has a language with at least ``min_score``.
 
     By default, texts in two known languages stay. Those without letters, in unknown scripts or in
-    a jumble of languages go.
+    a jumble of languages go. A model that has learned no language has no ground to reject a text
+    with letters, so those all stay, and a warning is logged.
     """
-    return _judged(docs, model, SWITCH_PENALTY).where(F.col("score") >= min_score).select("doc.*")
+    judged = _judged(docs, model, SWITCH_PENALTY)
+    if not model.writes.any():
+        log.warning("No language was learned; only texts without letters are dropped")
+        return judged.where(F.size("spans") > 0).select("doc.*")
+    return judged.where(F.col("score") >= min_score).select("doc.*")
 
 
 def _judged(docs: DataFrame, model: LanguageModel, penalty: float) -> DataFrame:

@@ -142,7 +142,7 @@ class SecretScanner:
 
         Every ``text`` is searched whole; a null or empty one has no secrets. A null path has no
         words, and a null id stays null. Repeated rows are reported once. A candidate at exactly
-        ``min_probability`` counts. Other columns are ignored, and an empty table gives an empty result.
+        ``min_probability`` counts. Other columns are ignored, and an empty table gives no rows.
         """
         # Stored, so that the filter below does not make Spark compute the features twice.
         judged = self.judge(find_candidates(docs, path_column)).selectExpr(

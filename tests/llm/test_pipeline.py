@@ -31,6 +31,17 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, encode):
     assert tokens == {i: n * (len(encode(texts[i])) + 1) for i, n in kept["source_mix"].items()}
 
 
+def test_a_corpus_without_languages_or_sources_is_packed_whole(spark, encode, tmp_path, reports):
+    texts = {1: prose(40_000, 1), 2: prose(3, 2), 3: prose(300, 3)}
+    rows = [*texts.items(), (0, texts[1]), (4, texts[1] + " ka"), (5, "1234"), (6, None)]
+    data_dir = save_table(documents(spark, rows), tmp_path, "documents")
+    tokens = Counter()
+    for piece in corpus_pipeline.run(spark, data_dir).collect():
+        tokens[piece.doc_id] += piece.length
+    assert tokens == {doc_id: len(encode(text)) + 1 for doc_id, text in texts.items()}
+    assert "No language was learned" in reports.text
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     data_dir = save_table(documents(spark, []), tmp_path, "documents")
     assert corpus_pipeline.run(spark, data_dir).count() == 0

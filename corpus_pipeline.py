@@ -20,7 +20,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that are in none of them.
 
     Null texts and texts without letters go. A null ``lang`` does not count against a document,
-    but if no document has one, no language is known and none stays.
+    and if no document has one, all texts with letters stay.
     """
     return keep_identified(docs, LanguageModel.fit(docs))
 

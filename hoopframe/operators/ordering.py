@@ -46,8 +46,9 @@ def with_running_totals(
         .withColumns({f"{name}_total": F.sum(name).over(whole_group) for name in counts})
         .drop(*counts)
     )
+    within_range = _sums_before(counts, "_before", [*group, "_range"], [*order, *tie_breaks])
     return (
-        ranged.withColumns(_sums_before(counts, "_before", [*group, "_range"], [*order, *tie_breaks]))
+        ranged.withColumns(within_range)
         .join(offsets, [*group, "_range"])
         .withColumns({f"{c}_before": F.col(f"{c}_before") + F.col(f"{c}_offset") for c in counts})
         .drop("_range", *[f"{name}_offset" for name in counts])

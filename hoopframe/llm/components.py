@@ -31,6 +31,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
+def with_roots(components: DataFrame) -> DataFrame:
+    """The rows of ``connected_components``, and one in which each root is its own."""
+    return components.union(components.selectExpr("root AS id", "root").distinct())
+
+
 def _least_parents_outside_stars(links: DataFrame) -> DataFrame:
     """The least parent of each id that has a parent and any further link."""
     return (

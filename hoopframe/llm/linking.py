@@ -5,6 +5,9 @@ For a group of one block, that is all. The blocks of a larger group share a few
 through which their forests meet. Members that reach the anchors' main cluster are settled: they
 need not be compared with each other. Only the rest are compared with the whole group, in tiles.
 So the result is exact, and a huge group of near copies costs work in proportion to its size.
+
+A group is loose if its unsettled members exceed a block, so that its tiles would grow with the
+square of its size. Such a group is first parted into families, between which there is no link.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,11 +20,13 @@ from pyspark.sql import functions as F
 
 from hoopframe.llm import tasks
 from hoopframe.operators.joins import lookup
-from hoopframe.sources.scratch import materialize
+from hoopframe.sources.scratch import materialize, stores_result
 
 # For one row of a batch and an array of other rows: which of the others it is linked with.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
 Linker = Callable[[pa.RecordBatch], LinkTest]
+# For a stored table of ids: a ``family`` for each ``id`` that may be linked with another of them.
+Families = Callable[[DataFrame], DataFrame]
 
 # A group has about 16 anchors, and fewer where a block holds fewer members than that.
 N_ANCHORS = "least(16, n_members / n_blocks)"
@@ -38,7 +43,9 @@ FOREST = pa.schema(
 )
 
 
-def link_groups(members: DataFrame, linker: Linker, block_weight: int) -> DataFrame:
+def link_groups(
+    members: DataFrame, linker: Linker, block_weight: int, families: Families | None = None
+) -> DataFrame:
     """``(id, root)`` links that connect exactly what the linked pairs within groups connect.
 
     Args:
@@ -47,6 +54,7 @@ def link_groups(members: DataFrame, linker: Linker, block_weight: int) -> DataFr
             of one cluster are not compared, and the links that are returned join clusters.
         linker: Prepares the test for links among the rows of a batch.
         block_weight: The total weight of members that one task holds at a time, roughly.
+        families: Parts the members of loose groups. Links between families are not looked for.
     """
     sizes = members.groupBy("group").agg(
         F.count("*").alias("n_members"), F.ceil(F.sum("weight") / block_weight).alias("n_blocks")
@@ -65,15 +73,30 @@ def link_groups(members: DataFrame, linker: Linker, block_weight: int) -> DataFr
     unsettled = forest.where("group IS NOT NULL")
     if unsettled.isEmpty():
         return links
-    ordered = tasks.grouped(_tiles(members, unsettled), TILE, ["is_target"])
+    open_groups = materialize(
+        unsettled.groupBy("group", "n_blocks", "main").agg(
+            F.ceil(F.sum("share")).alias("n_open_blocks")
+        )
+    )
+    loose = open_groups.where("n_open_blocks > 1").select("group")
+    if families and not loose.isEmpty():
+        links = links.union(link_groups(_parted(members, loose, families), linker, block_weight))
+        open_groups = open_groups.where("n_open_blocks = 1")
+    ordered = tasks.grouped(_tiles(members, unsettled, open_groups), TILE, ["is_target"])
     return links.union(tasks.map_to_rows(ordered, partial(_span_tiles, linker), LINKS))
 
 
-def _tiles(members: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """Copy members so that each unsettled one meets each member of its group in one tile."""
-    open_groups = unsettled.groupBy("group", "n_blocks", "main").agg(
-        F.ceil(F.sum("share")).alias("n_open_blocks")
-    )
+@stores_result
+def _parted(members: DataFrame, groups: DataFrame, families: Families) -> DataFrame:
+    """The members of some groups, with each family of each of these as a group of its own."""
+    concerned = lookup(members, groups, ["group"], "left_semi")
+    related = lookup(concerned, families(materialize(concerned.select("id").distinct())), ["id"])
+    regrouped = related.withColumn("group", F.xxhash64("group", "family"))
+    return regrouped.where("family IS NOT NULL").drop("family")
+
+
+def _tiles(members: DataFrame, unsettled: DataFrame, open_groups: DataFrame) -> DataFrame:
+    """Copy members so that each unsettled one meets each member of its open group in one tile."""
     concerned = lookup(members, open_groups, ["group"], "inner")
     members = materialize(
         lookup(concerned, unsettled.select("group", "id", "root"), ["group", "id"]).withColumns(

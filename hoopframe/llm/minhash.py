@@ -8,6 +8,9 @@
 3. Close signatures within buckets give clusters. The number of errors is raised step by step, and
    a bucket that lies within one known cluster is skipped.
 4. The texts of each cluster are fetched once, and close pairs are confirmed on their full sets.
+
+A hot bucket or cluster whose texts merely share a template is split by their rare shingles. That
+never parts two similar texts, and spares comparing all the others.
 """
 
 from collections.abc import Iterator
@@ -23,8 +26,9 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from hoopframe.llm import tasks
 from hoopframe.llm.chances import assured_successes
-from hoopframe.llm.components import connected_components
-from hoopframe.llm.linking import LinkTest, link_groups
+from hoopframe.llm.components import connected_components, with_roots
+from hoopframe.llm.linking import Families, LinkTest, link_groups
+from hoopframe.llm.prefix_filter import set_families
 from hoopframe.llm.sieve import sparse_lookup
 from hoopframe.operators.joins import lookup
 from hoopframe.session import shuffle_partitions
@@ -44,6 +48,7 @@ SIGNED = pa.schema(
     }
 )
 PROBES = pa.schema({"id": pa.int64(), "cluster": pa.int64(), "groups": pa.list_(pa.int64())})
+SETS = pa.schema({"id": pa.int64(), "shingles": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -142,8 +147,9 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     distinct_sets = materialize(
         signed.where(linkable).groupBy("fingerprint", "signature").agg(F.min("doc_id").alias("id"))
     )
-    clusters = hamming_clusters(distinct_sets.select("id", "signature"), minhash)
-    components = _confirm(texts, clusters, minhash)
+    families = partial(_families, texts, minhash)
+    clusters = hamming_clusters(distinct_sets.select("id", "signature"), minhash, families)
+    components = _confirm(texts, clusters, minhash, families)
     represented = lookup(signed.where(linkable), distinct_sets.drop("signature"), ["fingerprint"])
     return (
         lookup(represented, components, ["id"])
@@ -163,10 +169,17 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return sparse_lookup(rows, dropped, ["doc_id"], "left_anti").select("doc.*")
 
 
-def hamming_clusters(signatures: DataFrame, minhash: MinHash) -> DataFrame:
-    """The components, as ``(id, root)``, that all pairs of close signatures form."""
+def hamming_clusters(
+    signatures: DataFrame, minhash: MinHash, families: Families | None = None
+) -> DataFrame:
+    """The components, as ``(id, root)``, that all pairs of close signatures form.
+
+    Args:
+        families: Splits hot buckets. Only close pairs within a family are then certain to count.
+    """
     # A signature unfolds into many keys, so tasks are not sized by the signatures' few bytes.
     n_tasks = shuffle_partitions(signatures.sparkSession)
+    are_close = partial(_signature_test, minhash)
     clusters = signatures.selectExpr("id", "id AS root").limit(0)
     for errors in range(minhash.chunk_errors + 1):
         placed = lookup(signatures, clusters, ["id"]).repartition(n_tasks, "id")
@@ -180,22 +193,35 @@ def hamming_clusters(signatures: DataFrame, minhash: MinHash) -> DataFrame:
         )
         in_mixed = sparse_lookup(probes, mixed, ["group"], "left_semi")
         members = materialize(in_mixed.join(signatures, "id").withColumn("weight", F.lit(1)))
-        links = link_groups(members, partial(_signature_test, minhash), minhash.block_size)
+        links = link_groups(members, are_close, minhash.block_size, families)
         clusters = connected_components(links.union(clusters))
     return clusters
 
 
-def _confirm(texts: DataFrame, clusters: DataFrame, minhash: MinHash) -> DataFrame:
+def _confirm(
+    texts: DataFrame, clusters: DataFrame, minhash: MinHash, families: Families
+) -> DataFrame:
     """The components that remain of the clusters when only truly similar pairs count."""
-    roots = clusters.selectExpr("root AS id", "root").distinct()
-    clustered = clusters.union(roots).toDF("id", "group")
+    clustered = with_roots(clusters).toDF("id", "group")
     members = sparse_lookup(texts.where("text IS NOT NULL"), clustered, ["id"], "inner")
     weight = f"length(text) div {BYTES_PER_MEMBER} + 1 AS weight"
-    weighed = members.selectExpr("*", weight, "id AS cluster")
-    links = link_groups(materialize(weighed), partial(_set_test, minhash), minhash.block_size)
+    weighed = materialize(members.selectExpr("*", weight, "id AS cluster"))
+    links = link_groups(weighed, partial(_set_test, minhash), minhash.block_size, families)
     return connected_components(links)
 
 
+def _families(texts: DataFrame, minhash: MinHash, ids: DataFrame) -> DataFrame:
+    wanted = sparse_lookup(texts, ids, ["id"], "left_semi").distinct()
+    sets = tasks.map_to_columns(wanted, partial(_shingle, minhash), SETS)
+    return set_families(sets, minhash.percent)
+
+
+def _shingle(minhash: MinHash, batches: tasks.Batches) -> Iterator[list]:
+    for batch in batches:
+        sets = [minhash.shingles(text.as_py()).view(np.int64) for text in batch["text"]]
+        yield [batch["id"], sets]
+
+
 def _sign(minhash: MinHash, batches: tasks.Batches) -> Iterator[tuple]:
     for doc_id, text in tasks.records(batches):
         found = minhash.shingles(text)

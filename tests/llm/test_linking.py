@@ -65,3 +65,24 @@ def test_a_huge_group_of_near_copies_costs_linear_work(spark):
     found = link_groups(members, all_linked, 100).collect()
     assert len({member for link in found for member in link}) == 5000
     assert comparisons.value < 2 * 5000
+
+
+def test_a_huge_group_of_strangers_costs_linear_work_when_parted(spark):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    def in_couples(batch):
+        couples = batch["id"].to_numpy() // 2
+
+        def is_linked(row, others):
+            comparisons.add(len(others))
+            return (couples[others] == couples[row]) & (couples[row] < 1000)
+
+        return is_linked
+
+    def in_tens(ids):
+        return ids.where("id < 3000").selectExpr("id", "id div 10 AS family")
+
+    members = spark.range(5000).selectExpr("0L AS group", "id", "id AS cluster", "1 AS weight")
+    found = link_groups(members, in_couples, 100, in_tens).collect()
+    assert {tuple(sorted(link)) for link in found} == {(n, n + 1) for n in range(0, 2000, 2)}
+    assert comparisons.value < 100 * 5000

@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from hoopframe.llm import queries, queries_sql
 from hoopframe.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
+from hoopframe.llm.prefix_filter import set_families
 from tests.compare import assert_same_table
 from tests.llm.corpora import documents, prose, run_sql, save_table
 
@@ -67,6 +69,20 @@ def test_odd_texts_and_a_hot_group_at_the_threshold_match_the_sql(spark, tmp_pat
     assert_same_table(near_duplicates(docs, MinHash(85, block_size=16)).toArrow(), expected)
 
 
+def test_texts_that_share_a_template_match_the_sql(spark, tmp_path, monkeypatch):
+    parting = Mock(wraps=set_families)
+    monkeypatch.setattr("hoopframe.llm.minhash.set_families", parting)
+    template = prose(200, 1)
+    texts = [f"{template} {prose(15 + seed % 40, seed)}" for seed in range(2, 122)]
+    texts += [edited(text, 1, seed) for seed, text in enumerate(texts[::4])]
+    docs = documents(spark, enumerate(texts))
+    data_dir = save_table(docs, tmp_path, "documents")
+    expected = run_sql(queries_sql.NEAR_COPIES, data_dir, "documents")
+    assert 30 < expected["kept"].to_pylist().count(False) < 75
+    assert_same_table(near_duplicates(docs, MinHash(85, block_size=16)).toArrow(), expected)
+    assert parting.called
+
+
 def test_one_id_of_each_group_stays_with_all_its_columns(spark):
     text = prose(300, 1)
     rows = [(4, text), (2, edited(text, 2, 1)), (2, edited(text, 2, 1)), (None, text), (9, None)]

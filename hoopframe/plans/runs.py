@@ -2,10 +2,9 @@
 
 import json
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import asdict, replace
 from functools import reduce
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +25,6 @@ FEATURE_STAGE = "features_season"
 CONCATENATED = "features_concatenated"
 RECEIPTS = "_complete"
 
-# The stages that need no team's figures, and are written while those are worked out.
-EARLY_STAGES = (
-    "game_df_metrics",
-    "game_df_transformed",
-    "reg_season_filtered",
-    "tourney_teams",
-    "seeds",
-)
-
 
 class StagedRun:
     """A folder of saved stages, laid out as ``<stage>/season=<year>``.
@@ -72,21 +62,12 @@ class StagedRun:
         seasons = _chosen_seasons(league, settings)
         flow = Workflow(league, settings, (*TEAM_STEPS, *GAME_STEPS), named_games=True)
 
-        def plan(stages: Iterable[str]) -> dict[str, DataFrame]:
-            return {stage: flow.named(STAGES[stage](flow)) for stage in stages}
-
-        def write(planned: dict[str, DataFrame]) -> None:
-            run_concurrently(
-                self.spark,
-                lambda stage: self.table(stage).write_seasons(planned[stage], settings.seasons),
-                planned,
-            )
+        def write(stage: str) -> None:
+            self.table(stage).write_seasons(flow.named(STAGES[stage](flow)), settings.seasons)
 
-        early = plan(EARLY_STAGES)
-        # The last stage is planned first, since it computes the stored steps side by side.
-        later = [FEATURE_STAGE, *(name for name in STAGES if name not in {*early, FEATURE_STAGE})]
         self._clear_receipts(settings.seasons)
-        run_concurrently(self.spark, call, [lambda: write(plan(later)), lambda: write(early)])
+        # Every stage is written as soon as the stored steps behind it are there.
+        run_concurrently(self.spark, write, STAGES, at_once=len(STAGES))
         self._write_receipts(seasons, _receipt(settings))
         return self.table(FEATURE_STAGE).read(seasons)
 

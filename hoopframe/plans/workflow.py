@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from functools import cached_property
 from operator import call
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from hoopframe.columns import (
 )
 from hoopframe.operators import features, form, games, rankings, strength, tournament
 from hoopframe.operators.joins import lookup, with_team_names
-from hoopframe.session import run_concurrently
+from hoopframe.session import run_concurrently, shuffle_partitions
 from hoopframe.settings import DEFAULTS, Settings
 from hoopframe.sources.league import League
 from hoopframe.sources.scratch import materialize
@@ -30,9 +31,21 @@ GAME_STEPS = ("games", "comparisons")
 OPPONENT_AVERAGES = tuple(f"{figure}_oppavg" for figure in AVERAGED_FIGURES)
 
 
+class _Step(cached_property):
+    """A cached property that is worked out once, while other threads that ask for it wait."""
+
+    def __get__(self, flow: Workflow | None, owner: type | None = None) -> DataFrame | _Step:
+        if flow is None:
+            return self
+        with flow._locks.setdefault(self.attrname, Lock()):
+            return super().__get__(flow, owner)
+
+
 class Workflow:
     """The steps of the feature build. Each is planned when first asked for, for all seasons.
 
+    Several threads may ask for steps at once; each waits only for those that it needs.
+
     Args:
         stored: Those of the ``TEAM_STEPS`` and ``GAME_STEPS`` to compute once and keep for all
             that read them.
@@ -54,6 +67,7 @@ class Workflow:
         self._stored = stored
         self._field_only = field_only
         self._named_games = named_games
+        self._locks: dict[str, Lock] = {}
 
     @classmethod
     def read(
@@ -73,83 +87,88 @@ class Workflow:
         """The same, for jobs that need the features but none of the steps before them."""
         return cls(League.read(spark, data_dir), settings, TEAM_STEPS, field_only=True)
 
-    @cached_property
+    @_Step
     def games(self) -> DataFrame:
         """The games before the tournament."""
         kept = games.before_day(self.league.games, self.settings.cutoff_day)
-        return self._keep("games", self.named(kept) if self._named_games else kept)
-
-    @cached_property
+        if self._named_games:
+            kept = self.named(kept)
+        if "games" not in self._stored:
+            return kept
+        # The chosen seasons may lie in a few splits, and each game unfolds into many wide rows.
+        return materialize(kept.repartition(shuffle_partitions(kept.sparkSession)))
+
+    @_Step
     def team_games(self) -> DataFrame:
         """Those games, once from each side."""
         return games.to_team_games(self.games)
 
-    @cached_property
+    @_Step
     def contests(self) -> DataFrame:
         """The team-games whose opponent is another team."""
         return games.to_team_games(games.between_two_teams(self.games))
 
-    @cached_property
+    @_Step
     def metrics(self) -> DataFrame:
         """The team-games with their shooting and efficiency metrics."""
         return games.with_metrics(self.team_games, self.settings.free_throw_weight)
 
-    @cached_property
+    @_Step
     def averages(self) -> DataFrame:
         """Each team's 41 season means."""
         return self._keep("averages", strength.season_means(self.metrics))
 
-    @cached_property
+    @_Step
     def matched_games(self) -> DataFrame:
         """The team-games with the opponent's season means."""
         return strength.with_opponent_averages(self._of_wanted_teams(self.metrics), self.averages)
 
-    @cached_property
+    @_Step
     def differentials(self) -> DataFrame:
         """The team-games with their 17 gaps to the opponent's season means."""
         return strength.with_differentials(self.matched_games)
 
-    @cached_property
+    @_Step
     def comparisons(self) -> DataFrame:
         """Of those, only the scores, the opponent's means and the gaps."""
         figures = (*SCORES, *OPPONENT_AVERAGES, *DIFFERENTIALS)
         return self._keep("comparisons", self.per_game(self.differentials, *figures))
 
-    @cached_property
+    @_Step
     def adjusted(self) -> DataFrame:
         """Each team's season means of those gaps."""
         return self._keep("adjusted", strength.season_means(self.comparisons, DIFFERENTIALS))
 
-    @cached_property
+    @_Step
     def snapshot(self) -> DataFrame:
         """Each team's rank in the chosen system on the last ranking day before the tournament."""
         lists = self.league.rankings
         days = dict(rankings.snapshot_days(lists, self.settings.cutoff_day).collect())
         return self._keep("snapshot", rankings.ranks_on(lists, days, self.settings.ranking_system))
 
-    @cached_property
+    @_Step
     def top_teams(self) -> DataFrame:
         """The best-ranked teams of that snapshot, stored so that Spark sees how few they are."""
         return materialize(rankings.top_ranked(self.snapshot, self.settings.top_teams))
 
-    @cached_property
+    @_Step
     def win_rates(self) -> DataFrame:
         """Each team's six win rates."""
         own = self._of_wanted_teams(self.team_games)
         rates = form.win_percentages(own, self.top_teams, self.settings.recent_games)
         return self._keep("win_rates", rates)
 
-    @cached_property
+    @_Step
     def field(self) -> DataFrame:
         """The tournament teams."""
         return tournament.field(self.league.tourney_seeds)
 
-    @cached_property
+    @_Step
     def seeds(self) -> DataFrame:
         """The tournament teams with their seeds."""
         return tournament.seed_numbers(self.league.tourney_seeds)
 
-    @cached_property
+    @_Step
     def unrounded_features(self) -> DataFrame:
         """The 59 features of every tournament team that has played."""
         adjusted, win_rates = run_concurrently(
@@ -157,22 +176,22 @@ class Workflow:
         )
         return features.join_features(self.seeds, self.averages, adjusted, win_rates, self.snapshot)
 
-    @cached_property
+    @_Step
     def features(self) -> DataFrame:
         """Those features, rounded."""
         return features.round_features(self.unrounded_features)
 
-    @cached_property
+    @_Step
     def labelled_features(self) -> DataFrame:
         """The rounded features with each team's tournament wins."""
         return tournament.with_tourney_wins(self.features, self.league.tourney_results)
 
-    @cached_property
+    @_Step
     def played_features(self) -> DataFrame:
         """The labelled features of the seasons whose tournament has results."""
         return tournament.in_played_seasons(self.labelled_features, self.league.tourney_results)
 
-    @cached_property
+    @_Step
     def feature_table(self) -> DataFrame:
         """All 63 columns: season, team, name, features and label."""
         return self.named(self.labelled_features).select(*FEATURE_TABLE)

@@ -40,10 +40,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = CONCURRENT_JOBS,
 ) -> list[Result]:
     """Submit one Spark job per item, several at a time, and return the results in order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
             for item in items

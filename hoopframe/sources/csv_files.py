@@ -4,7 +4,7 @@ import csv
 import logging
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -140,14 +140,16 @@ def load_csv(
 
     def parse(records: DataFrame) -> tuple[DataFrame, str | None, bool | None]:
         """The stored rows, a bad record if there is any, and whether one has an open quote."""
+        problems = Observation()
+        open_quote = F.bool_or(has_odd_quotes(BAD_LINE)).alias("open_quote")
         stored = materialize(
             _with_fields(records, table_schema(**types))
             .withColumn(BAD_LINE, F.when(~is_sound, F.col("value")))
             .where(F.when(F.isnull(BAD_LINE), is_wanted).otherwise(~_is_header(headers)))
             .select(*[column.alias(name) for name, column in columns.items()], BAD_LINE)
+            .observe(problems, F.min(BAD_LINE).alias("bad"), open_quote)
         )
-        problems = stored.agg(F.min(BAD_LINE), F.bool_or(has_odd_quotes(BAD_LINE)))
-        return stored.drop(BAD_LINE), *problems.first()
+        return stored.drop(BAD_LINE), problems.get["bad"], problems.get["open_quote"]
 
     rows, bad, has_open_quote = parse(read_lines(spark, path))
     if has_open_quote:

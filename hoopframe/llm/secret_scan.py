@@ -10,9 +10,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,7 +114,10 @@ class SecretScanner:
         stages = [
             CountVectorizer(inputCol="context", outputCol="words", vocabSize=CONTEXT_WORDS),
             VectorAssembler(inputCols=[*measures, "words"], outputCol="features"),
-            RandomForestClassifier(
+            # On labels of 0 and 1, variance splits as Gini impurity does, and the prediction is the
+            # probability. MLlib's classifier would carry the session into tasks, in its summary,
+            # which fails once that session has used an Observation.
+            RandomForestRegressor(
                 numTrees=n_trees, maxDepth=10, featureSubsetStrategy="onethird", seed=seed
             ),
         ]
@@ -129,8 +131,7 @@ class SecretScanner:
         """Add to rows of ``find_candidates`` the forest's ``probability`` that each is a secret."""
         rows = candidates.drop("probability").select(*FINDING, F.struct("*").alias("row"))
         described = rows.withColumns({**_measures(self.dictionary), "context": _context()})
-        chance = vector_to_array(F.col("probability"))[1]
-        return self.forest.transform(described).select("row.*", chance.alias("probability"))
+        return self.forest.transform(described).selectExpr("row.*", "prediction AS probability")
 
     def scan(
         self, docs: DataFrame, path_column: str = "source", min_probability: float = 0.5

@@ -4,6 +4,7 @@ import random
 import string
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -74,6 +75,11 @@ def test_secrets_are_located_in_odd_rows(spark, scanner):
     assert scanner.scan(documents(spark, [])).count() == 0
 
 
+def test_scanning_works_after_the_session_has_observed_metrics(spark, scanner):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert scanner.scan(corpus(spark, range(9))[0], min_probability=0).count() == 9
+
+
 def test_coverage_counts_each_character_in_a_word_once(spark):
     values = ["YourValue", "x_value_9", "valuexample", "zzzz", "", None]
     rows = small_table(spark, [(value,) for value in values], "value string")

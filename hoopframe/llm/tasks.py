@@ -21,6 +21,8 @@ from hoopframe.sources.scratch import new_folder
 Batches = Iterator[pa.RecordBatch]
 
 ROWS_PER_BATCH = 2048
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BYTES_PER_BATCH = 8_000_000
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -30,6 +32,7 @@ def map_to_columns(
 ) -> DataFrame:
     """Apply ``work`` to each partition. It yields its output as lists of whole columns."""
     _supply_library(rows.sparkSession)
+    _bound_batches(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
         for columns in work(batch for batch in batches if len(batch)):
@@ -122,6 +125,15 @@ def _cut(batch: pa.RecordBatch, cuts: Iterable[int]) -> Batches:
     return (batch.slice(start, end - start) for start, end in pairwise([0, *cuts, len(batch)]))
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Ask for small batches, unless the session has a size of its own.
+
+    Outside the heap, the JVM and the worker each hold a batch several times over.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BYTES_PER_BATCH)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it need not be installed there."""
     if spark.sparkContext in _supplied:

@@ -111,3 +111,10 @@ def test_the_snapshot_scan_skips_all_other_days(spark, sample_dir, configure, ca
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     plan = executed_plan(Workflow.read(spark, sample_dir).snapshot, capsys)
     assert "And(EqualTo(season,2014),EqualTo(ranking_day_num,128))" in plan
+
+
+def test_stored_comparisons_keep_each_opponents_rows_together(spark, sample_dir):
+    flow = Workflow.read(spark, sample_dir, stored=["averages", "comparisons"])
+    opponents = flow.comparisons.select("season", "opp_id").collect()
+    n_runs = 1 + sum(a != b for a, b in zip(opponents, opponents[1:]))
+    assert n_runs == len(set(opponents))

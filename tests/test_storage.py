@@ -1,5 +1,6 @@
 """Tables stored by season, and the shared folder for intermediate results."""
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -146,3 +147,12 @@ def test_a_change_log_merges_its_parts_and_counts_each_batch_once(spark, tmp_pat
     assert sorted(int(part.name[:12]) for part in tmp_path.glob("log/0*")) == [0, 2, 3, 4, 5]
     with pytest.raises(ValueError, match="holds batch 5"):
         log.append(spark.range(1), 0)
+
+
+def test_csv_tables_are_gzipped_and_keep_their_header(spark, tmp_path):
+    rows = spark.range(0, 5000, 1, 1).selectExpr("2015 AS season", "id", "(id div 30) / 7D AS mean")
+    SeasonTable(spark, str(tmp_path), "table", "csv").write(rows)
+    (part,) = data_files(tmp_path, 2015)
+    text = gzip.decompress(part.read_bytes())
+    assert text.startswith(b"id,mean\n0,0.0\n") and text.count(b"\n") == 5001
+    assert part.stat().st_size < len(text) / 4

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.session import run_concurrently
 from hoopframe.sources.change_log import ChangeLog
-from hoopframe.sources.csv_files import write_csv
+from hoopframe.sources.csv_files import load_csv, write_csv
 from hoopframe.sources.scratch import (
     LoopState,
     materialize,
@@ -156,3 +156,12 @@ def test_csv_tables_are_gzipped_and_keep_their_header(spark, tmp_path):
     text = gzip.decompress(part.read_bytes())
     assert text.startswith(b"id,mean\n0,0.0\n") and text.count(b"\n") == 5001
     assert part.stat().st_size < len(text) / 4
+
+
+def test_a_gzipped_export_loads_like_a_plain_one(spark, tmp_path):
+    rows = small_table(spark, ROWS, SCHEMA)
+    write_csv(rows, str(tmp_path), "plain")
+    write_csv(rows, str(tmp_path), "packed", gzip=True)
+    assert {part.suffix for part in tmp_path.glob("packed/part-*")} == {".gz"}
+    plain, packed = (load_csv(spark, str(tmp_path / n), rows.schema) for n in ("plain", "packed"))
+    assert packed.count() == len(ROWS) and set(packed.collect()) == set(plain.collect())

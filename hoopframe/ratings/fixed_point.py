@@ -1,8 +1,9 @@
 """Solving equations in which each team's values depend on the values of its opponents.
 
-The links between teams are partitioned by opponent once. A step then ships the teams' values to
-the links, and partly summed terms back. Terms that also need the team's own values cannot be
-summed there, so for such equations every step shuffles one narrow row per link.
+The teams of a season are hashed into blocks, and a block's values travel as arrays. The links are
+partitioned once, by the block of their team. In a step, every block sends each other block the
+values of just the teams that have played there. That is the step's only shuffle: it never holds
+more than one number per link and unknown, and all terms are summed where their team is.
 
 Plain substitution crawls where a few teams play mostly each other. Each step therefore starts
 from the blend of the last few results whose changes best cancel (Anderson acceleration; Walker
@@ -11,36 +12,40 @@ and Ni, 2011). The blend needs only a few sums, which are observed while the ste
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from hoopframe.columns import TEAM_SEASON
 from hoopframe.functions.numeric import double_sql
-from hoopframe.operators.joins import BY_OPPONENT, lookup
-from hoopframe.session import shuffle_partitions
-from hoopframe.sources.scratch import LoopState, materialize
+from hoopframe.sources.scratch import LoopHistory, materialize
 
 log = logging.getLogger(__name__)
 
 BLENDED_STEPS = 8
 MAX_STEPS = 500
 
-# The links to a team that has met more opponents than this are salted over several join keys.
+LINKS_PER_BLOCK = 2_500_000
+# The links between two blocks are packed into rows of at most this many, also a busy team's.
 LINKS_PER_KEY = 10_000
-SALTED_OPPONENT = ("season", "opp_id", "salt")
 MIN_LINKS_PER_TASK = 100_000
 
+BLOCK_PAIR = ("block", "opp_block")
+# What a step stores of each unknown.
+KINDS = ("result", "change")
+
 
 @dataclass(frozen=True)
 class Equations:
     """A system of equations as SQL expressions.
 
     Attributes:
-        terms: What each link adds to the named sums of its team. A term sees the link's columns
+        terms: What each link adds to the named sums of its team. A term sees the link's figures
             and ``opp_<unknown>``, and with ``uses_own_values`` also ``own_<unknown>``.
         updates: The next value of each unknown, from the team's columns and those sums.
         error: An aggregate that bounds how far the present values are from the solution. It also
@@ -57,91 +62,189 @@ class Equations:
     uses_own_values: bool = False
 
 
+@dataclass(frozen=True)
+class _Blocks:
+    """Cached tables of arrays, all partitioned by ``block`` into ``n_tasks``.
+
+    Attributes:
+        teams: The block's teams in the order of their ids, which gives each its ``place``.
+        routes: The ``places`` of the block's teams that have links to an ``opp_block``.
+        links: The links to an ``opp_block``: their figures, the team's ``place``, and
+            ``opp_place``, the opponent's position on the route that comes from there.
+    """
+
+    teams: DataFrame
+    routes: DataFrame
+    links: DataFrame
+    n_tasks: int
+
+
 def solve(
     teams: DataFrame, links: DataFrame, equations: Equations, max_steps: int = MAX_STEPS
 ) -> DataFrame:
     """The teams with the starting values of their unknowns replaced by ones within tolerance.
 
     Args:
-        teams: One row per team and season.
+        teams: One row for each team and season of the links, and no others.
         links: A stored table with one row per team, opponent and season, from both sides.
 
     Raises:
         ArithmeticError: The tolerance was not met. An unfinished result is never returned.
     """
-    n_links = links.count()
+    n_links = dict(links.dropna(subset="season").groupBy("season").count().collect())
     if not n_links:
         return teams
-    n_tasks = min(shuffle_partitions(links.sparkSession), math.ceil(n_links / MIN_LINKS_PER_TASK))
-    salts = links.groupBy(*TEAM_SEASON).agg(F.ceil(F.count("*") / LINKS_PER_KEY).alias("n_salts"))
-    start = materialize(teams.join(salts, list(TEAM_SEASON)))
-    by_opponent = (
-        lookup(links, start.select(*TEAM_SEASON, "n_salts"), BY_OPPONENT)
-        .select(*links.columns, F.pmod(F.xxhash64("team_id"), "n_salts").alias("salt"))
-        .repartition(n_tasks, *SALTED_OPPONENT)
-        .sortWithinPartitions(*SALTED_OPPONENT)
-        .persist()
+    unknowns = list(equations.updates)
+    with ExitStack() as cleanup:
+        blocks = _into_blocks(teams, links, n_links, cleanup)
+        start = blocks.teams.selectExpr(
+            "block", *[f"{u} AS {u}_{kind}" for u in unknowns for kind in KINDS]
+        )
+        history = cleanup.enter_context(LoopHistory(start, "block", blocks.n_tasks))
+        solved = _iterate(blocks, history, equations, max_steps).select("block", *unknowns)
+        rated = _unpacked(_beside(blocks.teams.drop(*unknowns), solved))
+        return materialize(rated.select(teams.columns))
+
+
+def _into_blocks(
+    teams: DataFrame, links: DataFrame, n_links: Mapping[int, int], cleanup: ExitStack
+) -> _Blocks:
+    """Pack and cache teams and links, given how many links each season has."""
+    n_blocks = [math.ceil(n / LINKS_PER_BLOCK) for n in n_links.values()]
+    # With spare partitions, few blocks hash to the same one.
+    n_tasks = min(3 * sum(n_blocks), math.ceil(sum(n_links.values()) / MIN_LINKS_PER_TASK))
+
+    def by_season(numbers: Iterable[int]) -> str:
+        return f"map({', '.join(f'{season}, {n}' for season, n in zip(n_links, numbers))})[season]"
+
+    def block(team: str) -> Column:
+        first = by_season(accumulate(n_blocks, initial=0))
+        return F.expr(f"{first} + pmod(xxhash64({team}), {by_season(n_blocks)})")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        place = F.dense_rank().over(Window.partitionBy("block").orderBy("team_id")) - 1
+        dealt = rows.withColumn("block", block("team_id")).repartition(n_tasks, "block")
+        return dealt.withColumn("place", place)
+
+    def cached(rows: DataFrame) -> DataFrame:
+        kept = rows.sortWithinPartitions("block").persist()
+        cleanup.callback(kept.unpersist)
+        kept.count()  # Spark relies on a cache's partitioning only once it is filled.
+        return kept
+
+    # Links are given from both sides, so the opponents in a block are the teams on its route here.
+    by_opponent = Window.partitionBy(*BLOCK_PAIR).orderBy("opp_id")
+    fields = ["place", "opp_place", *links.drop(*TEAM_SEASON, "opp_id").columns]
+    packed_links = cached(
+        placed(links)
+        .withColumn("opp_block", block("opp_id"))
+        .select(
+            "*",
+            (F.dense_rank().over(by_opponent) - 1).alias("opp_place"),
+            F.ceil(F.row_number().over(by_opponent) / LINKS_PER_KEY).alias("piece"),
+        )
+        .groupBy(*BLOCK_PAIR, "piece")
+        .agg(F.collect_list(F.struct(*fields)).alias("links"))
+        .select(*BLOCK_PAIR, *[f"links.{name}" for name in fields])
     )
-    try:
-        by_opponent.count()  # Spark relies on a cache's partitioning only once it is filled.
-        return _iterate(start, by_opponent, equations, max_steps).select(teams.columns)
-    finally:
-        by_opponent.unpersist()
+    routes = packed_links.groupBy(*BLOCK_PAIR).agg(
+        F.expr("sort_array(array_distinct(flatten(collect_list(place)))) AS places")
+    )
+    packed_teams = _packed(placed(teams), ["place", *teams.columns])
+    return _Blocks(cached(packed_teams), cached(routes), packed_links, n_tasks)
 
 
-def _iterate(teams: DataFrame, links: DataFrame, equations: Equations, max_steps: int) -> DataFrame:
-    """Run the steps. The results and changes of the last few are kept in rotating slots."""
-    state = LoopState(teams.sparkSession)
+def _iterate(
+    blocks: _Blocks, history: LoopHistory, equations: Equations, max_steps: int
+) -> DataFrame:
+    """Run the steps. The results and changes of the last few are read into rotating slots."""
+    unknowns = list(equations.updates)
+    state = blocks.teams.select("block", *unknowns)
     products = np.zeros((BLENDED_STEPS, BLENDED_STEPS))
     for step in range(max_steps):
         slot, n_slots = step % BLENDED_STEPS, min(step + 1, BLENDED_STEPS)
-        new_products = ", ".join(_product(equations, slot, other) for other in range(n_slots))
+        new_products = ", ".join(
+            _product(equations, "change" if other == slot else f"change_{other}")
+            for other in range(n_slots)
+        )
         observation = Observation()
-        stepped = _substitute(teams, links, equations, slot).observe(
+        stepped = _substitute(blocks, state, equations).observe(
             observation, F.expr(f"array({equations.error}, {new_products}) AS sums")
         )
-        changes = [f"{unknown}_change" for unknown in equations.updates]
-        stored = state.advance(stepped.drop(*changes, *equations.terms))
+        history.append(step, _packed(stepped, [f"{u}_{kind}" for u in unknowns for kind in KINDS]))
 
         error, *observed = observation.get["sums"]
         log.debug("Step %d leaves an error of %g", step + 1, error)
         if error <= equations.tolerance:
-            return stored
+            return state
         if not math.isfinite(error):
             break
         products[slot, :n_slots] = products[:n_slots, slot] = observed
-        shares = _shares(products[:n_slots, :n_slots])
-        teams = stored.withColumns({u: F.expr(_blend(u, shares)) for u in equations.updates})
+        recent = history.read(range(step + 1 - n_slots, step + 1))
+        state = _blended(recent, unknowns, _shares(products[:n_slots, :n_slots]))
     raise ArithmeticError(f"The ratings did not settle within {max_steps} steps")
 
 
-def _substitute(teams: DataFrame, links: DataFrame, equations: Equations, slot: int) -> DataFrame:
-    """Apply the equations once, and keep the results and the changes in the given slot."""
+def _substitute(blocks: _Blocks, state: DataFrame, equations: Equations) -> DataFrame:
+    """Apply the equations once: a row per team, with each unknown's result and change."""
     unknowns = list(equations.updates)
-    opponents = teams.selectExpr(
-        "season",
-        "team_id AS opp_id",
-        "explode(sequence(0, n_salts - 1)) AS salt",
-        *[f"{unknown} AS opp_{unknown}" for unknown in unknowns],
+    sums = _link_sums(blocks, state.select("block", *unknowns), equations)
+    teams = _unpacked(_beside(_beside(blocks.teams.drop(*unknowns), state), sums))
+    return teams.selectExpr(
+        "*",
+        *[f"{update} AS {u}_result" for u, update in equations.updates.items()],
+        *[f"({update}) - {u} AS {u}_change" for u, update in equations.updates.items()],
+    )
+
+
+def _link_sums(blocks: _Blocks, values: DataFrame, equations: Equations) -> DataFrame:
+    """Per block, the sums of the terms over each team's links."""
+
+    def picked(places: str, source: str, target: str) -> list[str]:
+        return [
+            f"transform({places}, i -> {source}{u}[i]) AS {target}{u}" for u in equations.updates
+        ]
+
+    sent = _beside(blocks.routes, values).selectExpr(
+        "block AS sender", "opp_block AS block", *picked("places", "", "sent_")
+    )
+    # An equality would become a second join key, and the links would be shuffled again.
+    linked = _beside(blocks.links, sent.repartition(blocks.n_tasks, "block")).where(
+        "opp_block - sender = 0"
     )
-    valued = links.join(opponents, list(SALTED_OPPONENT), "left")
+    columns = [*blocks.links.drop("opp_block").columns, *picked("opp_place", "sent_", "opp_")]
     if equations.uses_own_values:
-        own = teams.selectExpr(*TEAM_SEASON, *[f"{name} AS own_{name}" for name in unknowns])
-        valued = lookup(valued, own, TEAM_SEASON)
-    sums = valued.groupBy(*TEAM_SEASON).agg(
-        *[F.expr(f"sum({term}) AS {name}") for name, term in equations.terms.items()]
+        linked = _beside(linked, values)
+        columns += picked("place", "", "own_")
+    sums = (
+        _unpacked(linked.selectExpr(*columns))
+        .groupBy("block", "place")
+        .agg(*[F.expr(f"sum({term}) AS {name}") for name, term in equations.terms.items()])
     )
-    columns = {}
-    for unknown, update in equations.updates.items():
-        change = F.expr(f"({update}) - {unknown}")
-        columns[f"{unknown}_result_{slot}"] = F.expr(update)
-        columns[f"{unknown}_change_{slot}"] = columns[f"{unknown}_change"] = change
-    return sums.join(teams.hint("merge"), list(TEAM_SEASON)).withColumns(columns)
+    return _packed(sums, list(equations.terms))
+
+
+def _beside(arrays: DataFrame, others: DataFrame) -> DataFrame:
+    """Join by block where the blocks are, without a broadcast."""
+    return arrays.join(others.hint("merge"), "block")
 
 
-def _product(equations: Equations, slot: int, other: int) -> str:
-    """Aggregate: the weighted inner product of the changes in two slots."""
-    terms = " + ".join(f"{u}_change_{slot} * {u}_change_{other}" for u in equations.updates)
+def _packed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per block, with the columns as arrays in the order of ``place``."""
+    fields = ", ".join(dict.fromkeys(["place", *columns]))
+    teams = F.expr(f"sort_array(collect_list(struct({fields}))) AS teams")
+    return rows.groupBy("block").agg(teams).select("block", *[f"teams.{c}" for c in columns])
+
+
+def _unpacked(arrays: DataFrame) -> DataFrame:
+    """One row per position in the arrays, with its block."""
+    columns = ", ".join(name for name in arrays.columns if name != "block")
+    return arrays.selectExpr("block", f"inline(arrays_zip({columns}))")
+
+
+def _product(equations: Equations, other: str) -> str:
+    """Aggregate: the weighted inner product of this step's changes and ``<unknown>_<other>``."""
+    terms = " + ".join(f"{u}_change * {u}_{other}" for u in equations.updates)
     return f"sum(({equations.weight}) * ({terms}))"
 
 
@@ -153,5 +256,22 @@ def _shares(products: np.ndarray) -> np.ndarray:
     return shares / shares.sum()
 
 
+def _blended(recent: DataFrame, unknowns: Sequence[str], shares: np.ndarray) -> DataFrame:
+    """Per block, the blend of the recent steps' results, and the changes in every slot."""
+    slots = range(len(shares))
+    names = [f"{u}_{kind}" for u in unknowns for kind in KINDS]
+    in_slots = recent.groupBy("block").agg(
+        F.expr(
+            f"sort_array(collect_list(struct(step % {BLENDED_STEPS}, {', '.join(names)}))) AS slots"
+        )
+    )
+    columns = [f"slots[{slot}].{name} AS {name}_{slot}" for name in names for slot in slots]
+    return in_slots.selectExpr("block", *columns).selectExpr(
+        "block",
+        *[f"transform({u}_result_0, (x, i) -> {_blend(u, shares)}) AS {u}" for u in unknowns],
+        *[f"{u}_change_{slot}" for u in unknowns for slot in slots],
+    )
+
+
 def _blend(unknown: str, shares: np.ndarray) -> str:
-    return " + ".join(f"{double_sql(s)} * {unknown}_result_{slot}" for slot, s in enumerate(shares))
+    return " + ".join(f"{double_sql(s)} * {unknown}_result_{k}[i]" for k, s in enumerate(shares))

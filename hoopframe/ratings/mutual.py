@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from hoopframe.columns import TEAM_SEASON
 from hoopframe.functions.basketball import margin, venue_sign
 from hoopframe.functions.numeric import double_sql, sums
-from hoopframe.operators.joins import lookup
+from hoopframe.operators.joins import BY_OPPONENT, lookup
 from hoopframe.operators.schedule import TEAM_OPPONENT, opponent_records
 from hoopframe.ratings.fixed_point import Equations, solve
+from hoopframe.sources.scratch import materialize
 
 # Imagined games with an average result, which draw short histories towards the middle.
 PRIOR_GAMES = 4
 ALL_GAMES = f"(n_games + {PRIOR_GAMES})"
 
+# A team with more games in a season is busy, as is an id that stands for all outsiders.
+BUSY_GAMES = 10_000
+
 
 def margin_ratings(contests: DataFrame, tolerance: float = 0.04) -> DataFrame:
     """Ratings in points whose differences best explain the margins, net of home court.
@@ -35,10 +39,11 @@ def margin_ratings(contests: DataFrame, tolerance: float = 0.04) -> DataFrame:
     home_edges = records.groupBy("season").agg(
         F.expr("coalesce(try_divide(sum(home_lead), sum(n_home)), 0) AS home_edge")
     )
-    totals = records.groupBy(*TEAM_SEASON).agg(*sums(["n_games", "lead", "venues"]))
+    totals = _team_totals(records, "lead", "venues")
     teams = lookup(totals, home_edges, ["season"]).selectExpr(
         *TEAM_SEASON,
         "n_games",
+        "n_busy",
         "lead - home_edge * venues AS neutral_lead",
         f"neutral_lead / {ALL_GAMES} AS rating",
     )
@@ -49,7 +54,8 @@ def margin_ratings(contests: DataFrame, tolerance: float = 0.04) -> DataFrame:
         tolerance=tolerance,
         weight=ALL_GAMES,
     )
-    return solve(teams, records.select(*TEAM_OPPONENT, "n_games"), equations).drop("neutral_lead")
+    solved = solve(teams, records.select(*TEAM_OPPONENT, "n_games"), equations)
+    return solved.select(*TEAM_SEASON, "n_games", "rating")
 
 
 def adjusted_efficiency(metrics: DataFrame, tolerance: float = 9e-4) -> DataFrame:
@@ -61,7 +67,7 @@ def adjusted_efficiency(metrics: DataFrame, tolerance: float = 9e-4) -> DataFram
     complete = metrics.where("team_poss > 0 AND opp_poss > 0").dropna(subset=["team_oe", "team_de"])
     records = opponent_records(complete, offence=F.sum("team_oe"), defence=F.sum("team_de"))
     league_means = records.groupBy("season").agg(F.expr("sum(offence) / sum(n_games) AS par"))
-    totals = records.groupBy(*TEAM_SEASON).agg(*sums(["n_games", "offence", "defence"]))
+    totals = _team_totals(records, "offence", "defence")
     teams = lookup(totals, league_means, ["season"]).selectExpr(
         "*",
         f"par + (offence - n_games * par) / {ALL_GAMES} AS adj_oe",
@@ -148,10 +154,31 @@ def paired_comparison_strengths(contests: DataFrame, tolerance: float = 5e-3) ->
     return solved.selectExpr(*TEAM_SEASON, "n_games", "n_wins", "exp(log_s) AS strength")
 
 
+def _team_totals(records: DataFrame, *figures: str) -> DataFrame:
+    """Each team's ``n_games``, its sums of the figures, and ``n_busy`` games against busy teams."""
+    totals = materialize(records.groupBy(*TEAM_SEASON).agg(*sums(["n_games", *figures])))
+    busy = materialize(totals.where(F.col("n_games") > BUSY_GAMES).select(*TEAM_SEASON))
+    against_busy = (
+        lookup(records, busy, BY_OPPONENT, "left_semi")
+        .groupBy(*TEAM_SEASON)
+        .agg(F.sum("n_games").alias("n_busy"))
+    )
+    return totals.join(against_busy, list(TEAM_SEASON), "left").fillna({"n_busy": 0})
+
+
 def _error_bound(change: str) -> str:
     """Aggregate: how far any value can be from the solution, given the size of its change.
 
     Each equation's own coefficient exceeds the sum of its others by ``PRIOR_GAMES``, so the error
     is at most the greatest residual divided by that number.
+
+    A busy team's residual grows with its games, so that bound alone needs ever more steps in a
+    larger league. But its games against ordinary teams hold it too: its error exceeds their
+    greatest by at most its residual per such game. An ordinary team takes on that excess once for
+    each game against a busy one.
     """
-    return f"max({change} * {ALL_GAMES}) / {PRIOR_GAMES}"
+    residual, is_busy = f"{change} * {ALL_GAMES}", f"n_games > {BUSY_GAMES}"
+    excess = f"max(IF({is_busy}, {residual} / ({ALL_GAMES} - n_busy), 0))"
+    passed_on = f"{excess} * (max(IF({is_busy}, 0, n_busy)) + {PRIOR_GAMES})"
+    ordinary = f"max(IF({is_busy}, 0, {residual}))"
+    return f"least(max({residual}), {ordinary} + {passed_on}) / {PRIOR_GAMES}"

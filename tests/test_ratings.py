@@ -10,7 +10,7 @@ from hoopframe.plans import ratings
 from hoopframe.plans.workflow_sql import STEPS
 from hoopframe.ratings.components import schedule_components
 from hoopframe.ratings.fixed_point import Equations, solve
-from hoopframe.sources.scratch import small_table
+from hoopframe.sources.scratch import LoopHistory, small_table
 from tests.compare import by_key, run_sql
 from tests.leagues import frame, game, odd_tables, write_league
 
@@ -134,3 +134,33 @@ def test_ratings_that_do_not_settle_are_an_error(spark):
 @pytest.mark.parametrize("job", [ratings.margin_ratings, ratings.elo_ratings])
 def test_no_games_give_no_ratings(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0
+
+
+@pytest.fixture
+def steps(monkeypatch):
+    """The rows that each step of an iteration stores, with every season cut into blocks."""
+    stored, append = [], LoopHistory.append
+
+    def note_and_append(self, step, rows):
+        stored.append(rows)
+        append(self, step, rows)
+
+    monkeypatch.setattr(LoopHistory, "append", note_and_append)
+    monkeypatch.setattr("hoopframe.ratings.fixed_point.LINKS_PER_BLOCK", 4)
+    monkeypatch.setattr("hoopframe.ratings.fixed_point.MIN_LINKS_PER_TASK", 4)
+    return stored
+
+
+@pytest.fixture(scope="module")
+def hub_dir(tmp_path_factory):
+    """A season in which team 9 plays every other team again and again."""
+    games = [game(day, 1 + day % 3, 9, w_score=61 + day) for day in range(14)]
+    games += [game(20, 9, 1, w_loc="A"), game(21, 1, 2, w_loc="N"), game(22, 2, 3)]
+    return write_league(tmp_path_factory.mktemp("hub"), games=games)
+
+
+def test_efficiencies_hold_across_blocks_with_a_busy_team(spark, hub_dir, steps, monkeypatch):
+    monkeypatch.setattr("hoopframe.ratings.mutual.BUSY_GAMES", 10)
+    test_adjusted_efficiencies_solve_their_equations(spark, hub_dir)
+    assert {len(rows.columns) for rows in steps} == {5}
+    assert spark.sql("SHOW TABLES LIKE 'hoopframe_history_*'").isEmpty()

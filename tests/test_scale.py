@@ -118,3 +118,9 @@ def test_stored_comparisons_keep_each_opponents_rows_together(spark, sample_dir)
     opponents = flow.comparisons.select("season", "opp_id").collect()
     n_runs = 1 + sum(a != b for a, b in zip(opponents, opponents[1:]))
     assert n_runs == len(set(opponents))
+
+
+def test_games_are_stored_compactly_and_without_a_shuffle(spark, sample_dir):
+    stored = Workflow.read(spark, sample_dir, stored=["games"]).games
+    assert all(path.endswith(".zstd.parquet") for path in stored.inputFiles())
+    assert stored.collect() == Workflow.read(spark, sample_dir).games.collect()

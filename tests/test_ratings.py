@@ -164,3 +164,8 @@ def test_efficiencies_hold_across_blocks_with_a_busy_team(spark, hub_dir, steps,
     test_adjusted_efficiencies_solve_their_equations(spark, hub_dir)
     assert {len(rows.columns) for rows in steps} == {5}
     assert spark.sql("SHOW TABLES LIKE 'hoopframe_history_*'").isEmpty()
+
+
+def test_win_graph_steps_store_only_their_own_result_and_change(spark, hub_dir, steps):
+    test_win_graph_ratings_solve_their_equations(spark, hub_dir)
+    assert {tuple(rows.columns) for rows in steps} == {("block", "part_result", "part_change")}

@@ -124,3 +124,10 @@ def test_games_are_stored_compactly_and_without_a_shuffle(spark, sample_dir):
     stored = Workflow.read(spark, sample_dir, stored=["games"]).games
     assert all(path.endswith(".zstd.parquet") for path in stored.inputFiles())
     assert stored.collect() == Workflow.read(spark, sample_dir).games.collect()
+
+
+def test_team_figures_are_summed_before_names_scatter_the_games(spark, sample_dir):
+    flow = Workflow(League.read(spark, sample_dir), stored=["games"], named_games=True)
+    for figures in (flow.averages, flow.win_rates):
+        assert set(flow.league.games.inputFiles()) <= set(figures.inputFiles())
+        assert set(flow.games.inputFiles()).isdisjoint(figures.inputFiles())

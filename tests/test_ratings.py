@@ -169,3 +169,9 @@ def test_efficiencies_hold_across_blocks_with_a_busy_team(spark, hub_dir, steps,
 def test_win_graph_steps_store_only_their_own_result_and_change(spark, hub_dir, steps):
     test_win_graph_ratings_solve_their_equations(spark, hub_dir)
     assert {tuple(rows.columns) for rows in steps} == {("block", "part_result", "part_change")}
+
+
+def test_margin_ratings_hold_across_blocks_with_a_busy_team(spark, hub_dir, steps, monkeypatch):
+    monkeypatch.setattr("hoopframe.ratings.mutual.BUSY_GAMES", 10)
+    test_margin_ratings_solve_their_equations(spark, hub_dir)
+    assert {len(rows.columns) for rows in steps} == {3}

@@ -47,6 +47,10 @@ TABLE_KEYS = {
 }
 TEAM_ID_COLUMNS = ("team_id", "team_a", "team_b")
 
+AUDITED_ROWS_PER_TASK = 500_000
+# Spark would run all audits that have a single partition together in one task.
+MIN_AUDIT_TASKS = 2
+
 
 def with_broken_rules(games: DataFrame) -> DataFrame:
     """Add ``broken_rules``: the names of all rules that the game breaks, empty if it is sound."""
@@ -68,8 +72,13 @@ def audit_keys(rows: DataFrame, key: tuple[str, ...], teams: DataFrame) -> DataF
     Args:
         key: The table's entry in ``TABLE_KEYS``.
     """
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
-    keys = variants.groupBy(*map(F.expr, key)).agg(
+    # Nearly all rows differ, so a task holds all that it gets. Sizing tasks by compressed bytes,
+    # as scans and adaptive execution do, would give each many millions.
+    n_tasks = max(rows.count() // AUDITED_ROWS_PER_TASK + 1, MIN_AUDIT_TASKS)
+    key_names = rows.selectExpr(*key).columns
+    keyed = rows.selectExpr(*key, *rows.drop(*key_names).columns).repartition(n_tasks, *key_names)
+    variants = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("n_rows"))
+    keys = variants.groupBy(*key_names).agg(
         F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_variants")
     )
     ids = [name for name in keys.columns if name in TEAM_ID_COLUMNS]

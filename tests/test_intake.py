@@ -1,15 +1,17 @@
 """What the jobs that check and correct games leave in storage."""
 
 import random
+import re
 from collections import defaultdict
 
+from hoopframe.operators import quality
 from hoopframe.operators.quality import stack_tables
 from hoopframe.plans import intake, intake_sql
 from hoopframe.sources.game_files import GAME_COLUMNS
 from hoopframe.sources.league import read_table
 from hoopframe.sources.season_table import SeasonTable
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, data_files
-from tests.leagues import game, update, write_league
+from tests.leagues import frame, game, update, write_league
 
 
 def test_every_game_is_saved_once_as_clean_or_as_suspect(spark, odd_dir, tmp_path):
@@ -100,3 +102,14 @@ def test_consolidation_picks_each_games_report_and_sets_the_others_aside(spark,
     quarantined = spark.read.parquet(f"{folder}/{intake.QUARANTINED_LINES}")
     assert quarantined.collect() == [(1, 62, "bad_width", "made-up,broken line")]
     assert read_table(spark, folder, "games").where("season = 2015").count() == len(expected)
+
+
+def test_an_audit_takes_more_tasks_for_more_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(quality, "AUDITED_ROWS_PER_TASK", 10)
+    reported = [game(day, 1, 2) for day in range(62)] + [game(0, 1, 2), game(1, 2, 1)]
+    games, teams = frame(spark, "games", reported), frame(spark, "teams", [(1, "One")])
+    audit = quality.audit_keys(games, quality.TABLE_KEYS["games"], teams)
+    audit.explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"Exchange hashpartitioning\(season.*, (\d+)\)", plan) == ["7"]
+    assert audit.collect() == [(64, 62, 1, 1, 64, 1)]

@@ -175,3 +175,24 @@ def test_margin_ratings_hold_across_blocks_with_a_busy_team(spark, hub_dir, step
     monkeypatch.setattr("hoopframe.ratings.mutual.BUSY_GAMES", 10)
     test_margin_ratings_solve_their_equations(spark, hub_dir)
     assert {len(rows.columns) for rows in steps} == {3}
+
+
+def test_a_step_of_paired_strengths_shuffles_only_the_values_sent(
+    spark, hub_dir, steps, monkeypatch
+):
+    append, shuffles = LoopHistory.append, []
+
+    def shuffled_columns(plan):
+        if plan.nodeName() == "Exchange":
+            yield list(plan.schema().fieldNames())
+        for child in range(plan.children().size()):
+            yield from shuffled_columns(plan.children().apply(child))
+
+    def inspect_and_append(self, step, rows):
+        plan = rows._jdf.queryExecution().executedPlan().executedPlan()
+        shuffles.append(list(shuffled_columns(plan)))
+        append(self, step, rows)
+
+    monkeypatch.setattr(LoopHistory, "append", inspect_and_append)
+    test_paired_strengths_make_expected_wins_match_actual_ones(spark, hub_dir)
+    assert len(steps) > 1 and shuffles == [[["sender", "block", "sent_log_s"]]] * len(steps)

@@ -264,3 +264,16 @@ def test_components_are_the_leading_eigenvectors(spark, sample_dir, tmp_path):
     scores = to_pandas(SeasonTable(spark, folder, forecasts.COMPONENT_SCORES).read())
     expected = (points @ loadings.T).to_numpy()
     assert scores.set_index(["season", "team_id"]).sort_index().to_numpy() == approx(expected)
+
+
+def test_searching_whole_branches_finds_what_visiting_each_leaf_finds(spark):
+    points = np.random.default_rng(3).normal(size=(330, 6))
+    points[::5] = points[0]
+    rows = [(2015 + (n >= 300), 2**60 + n, point.tolist()) for n, point in enumerate(points)]
+    table = small_table(spark, rows, "season int, team_id long, point array<double>")
+    past, new = table.where("season = 2015"), table.where("season = 2016")
+    by_leaf, by_branch = (
+        sorted(neighbours.nearest(new, past, 5, leaf_size=16, branch_size=size).collect())
+        for size in (0, 300)
+    )
+    assert len(by_leaf) == 150 and by_branch == by_leaf

@@ -1,38 +1,38 @@
 """Choosing one report of each game among stored games, delivered files and corrections."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopframe.functions.basketball import game_key
-from hoopframe.operators.joins import lookup
-from hoopframe.operators.ordering import first_rows
 from hoopframe.operators.quality import with_broken_rules
 from hoopframe.operators.updates import GAME_KEY
 from hoopframe.sources.game_files import GAME_COLUMNS
 
 VERSION = (*GAME_COLUMNS, "is_void")
+KEYED_VERSION = tuple(dict.fromkeys((*GAME_KEY, *VERSION)))
 
 
 def game_versions(games: DataFrame, delivered: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per distinct report of a game, with ``n_reports`` and its most trusted origin.
 
-    Repeats are merged first, so even a game that is reported very often costs little afterwards.
+    The reports are partitioned by game, so ``ranked_versions`` needs no further shuffle.
     """
     reports = updates.withColumn("source_table", F.lit("game_updates"))
     for name, rows in {"games": games, "game_files": delivered}.items():
         tagged = rows.withColumns({"source_table": F.lit(name), "is_void": F.lit(False)})
         reports = reports.unionByName(tagged, allowMissingColumns=True)
     trust = "issued_at, update_id, source_table = 'games' AS is_stored, source_table, num_ot"
-    versions = reports.groupBy(*VERSION).agg(
+    by_game = reports.withColumns(game_key()).repartition(*GAME_KEY)
+    versions = by_game.groupBy(*KEYED_VERSION).agg(
         F.count("*").alias("n_reports"), F.expr(f"max(struct({trust})) AS origin")
     )
     return with_broken_rules(versions).selectExpr(
-        *VERSION, "n_reports", "origin.*", "size(broken_rules) = 0 AS is_clean"
+        *KEYED_VERSION, "n_reports", "origin.*", "size(broken_rules) = 0 AS is_clean"
     )
 
 
-def deciding_versions(versions: DataFrame) -> DataFrame:
-    """Each game's deciding version, even if void, with the game's totals of reports and versions.
+def ranked_versions(versions: DataFrame) -> DataFrame:
+    """Add each version's ``place`` in its game, the game's totals and whether it is withdrawn.
 
     The latest update decides. Without one, clean reports come first, then stored games before
     delivered files, and then the least values, so that the order of rows never matters.
@@ -41,23 +41,28 @@ def deciding_versions(versions: DataFrame) -> DataFrame:
         *map(F.desc_nulls_last, ("issued_at", "update_id", "is_clean", "is_stored")),
         *map(F.asc_nulls_last, GAME_COLUMNS),
     ]
-    keyed = versions.withColumns(game_key())
-    totals = keyed.groupBy(*GAME_KEY).agg(
-        F.sum("n_reports").alias("n_reports"), F.expr("count_if(NOT is_void) AS n_versions")
+    in_order = Window.partitionBy(*GAME_KEY).orderBy(*precedence)
+    whole_game = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return versions.select(
+        *VERSION,
+        *("num_ot", "source_table", "update_id", "is_clean", "n_reports"),
+        F.row_number().over(in_order).alias("place"),
+        F.sum("n_reports").over(whole_game).alias("n_game_reports"),
+        F.count_if(~F.col("is_void")).over(whole_game).alias("n_versions"),
+        F.first("is_void").over(whole_game).alias("is_withdrawn"),
     )
-    deciding = first_rows(keyed.drop("n_reports"), GAME_KEY, precedence, 1, "place")
-    return deciding.join(totals, list(GAME_KEY)).select(
-        *VERSION, "num_ot", "source_table", "is_clean", "n_reports", "n_versions"
+
+
+def deciding_versions(ranked: DataFrame) -> DataFrame:
+    """Each game's deciding version, even if void, with its totals of reports and versions."""
+    return ranked.where("place = 1").selectExpr(
+        *VERSION, "num_ot", "source_table", "is_clean", "n_game_reports AS n_reports", "n_versions"
     )
 
 
-def set_aside_versions(versions: DataFrame, deciding: DataFrame) -> DataFrame:
+def set_aside_versions(ranked: DataFrame) -> DataFrame:
     """The versions that do not stand, each with the ``reason``: overruled or withdrawn."""
-    version = F.struct(*VERSION)
-    decisions = deciding.withColumns(game_key()).select(*GAME_KEY, version.alias("final"))
-    reason = F.expr("IF(final.is_void, 'withdrawn', 'overruled') AS reason")
-    return (
-        lookup(versions.withColumns(game_key()), decisions, GAME_KEY)
-        .where(F.col("is_void") | (version != F.col("final")))
-        .select(*VERSION, "source_table", "update_id", "n_reports", reason)
+    reason = F.expr("IF(is_withdrawn, 'withdrawn', 'overruled') AS reason")
+    return ranked.where("is_void OR place > 1").select(
+        *VERSION, "source_table", "update_id", "n_reports", reason
     )

@@ -86,9 +86,10 @@ def consolidate_game_sources(
     lines = materialize(parse_lines(read_table(spark, data_dir, "game_files")))
     stored, feed = (read_table(spark, data_dir, name) for name in ("games", "game_updates"))
     delivered = _quarantine_unreadable(lines, folder)
-    versions = materialize(consolidation.game_versions(stored, delivered, feed))
-    deciding = materialize(consolidation.deciding_versions(versions))
-    set_aside = consolidation.set_aside_versions(versions, deciding)
+    versions = consolidation.game_versions(stored, delivered, feed)
+    ranked = materialize(consolidation.ranked_versions(versions))
+    deciding = consolidation.deciding_versions(ranked)
+    set_aside = consolidation.set_aside_versions(ranked)
     SeasonTable(spark, folder, SET_ASIDE_GAMES).write(set_aside)
     standing = deciding.where("NOT is_void").drop("is_void")
     saved = SeasonTable(spark, folder, CONSOLIDATED_GAMES).write(standing)

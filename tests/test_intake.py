@@ -4,7 +4,7 @@ import random
 import re
 from collections import defaultdict
 
-from hoopframe.operators import quality
+from hoopframe.operators import consolidation, quality
 from hoopframe.operators.quality import stack_tables
 from hoopframe.plans import intake, intake_sql
 from hoopframe.sources.game_files import GAME_COLUMNS
@@ -113,3 +113,18 @@ def test_an_audit_takes_more_tasks_for_more_rows(spark, monkeypatch, capsys):
     plan = capsys.readouterr().out
     assert re.findall(r"Exchange hashpartitioning\(season.*, (\d+)\)", plan) == ["7"]
     assert audit.collect() == [(64, 62, 1, 1, 64, 1)]
+
+
+def test_reports_are_merged_and_ranked_in_one_shuffle(spark, capsys):
+    stored = frame(spark, "games", [game(1, 1, 2), game(1, 1, 2), game(2, 1, 2)])
+    delivered = frame(spark, "games", [game(1, 2, 1)])
+    feed = frame(spark, "game_updates", [update(1, 0, game(2, 2, 1), void=True)])
+    ranked = consolidation.ranked_versions(consolidation.game_versions(stored, delivered, feed))
+    deciding = consolidation.deciding_versions(ranked).select("day_num", "n_reports", "n_versions")
+    set_aside = consolidation.set_aside_versions(ranked).select("day_num", "w_team_id", "reason")
+    for result in (deciding, set_aside):
+        result.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(deciding.collect()) == [(1, 3, 2), (2, 2, 1)]
+    reasons = [(1, 2, "overruled"), (2, 1, "withdrawn"), (2, 2, "withdrawn")]
+    assert sorted(set_aside.collect()) == reasons

@@ -165,3 +165,17 @@ def test_a_gzipped_export_loads_like_a_plain_one(spark, tmp_path):
     assert {part.suffix for part in tmp_path.glob("packed/part-*")} == {".gz"}
     plain, packed = (load_csv(spark, str(tmp_path / n), rows.schema) for n in ("plain", "packed"))
     assert packed.count() == len(ROWS) and set(packed.collect()) == set(plain.collect())
+
+
+@pytest.mark.parametrize(("open_files", "sorts"), [(None, False), ("0", True)])
+def test_seasons_are_written_unsorted_unless_the_user_asks(spark, tmp_path, open_files, sorts):
+    session = spark.newSession()
+    if open_files:
+        session.conf.set("spark.sql.maxConcurrentOutputFileWriters", open_files)
+    select = "SELECT id, int(id % 3) AS season FROM range(9)"
+    saved = SeasonTable(session, str(tmp_path), "table")
+    assert saved.write(session.sql(select)).count() == 9
+    session.catalog.createTable("by_season", saved.path)
+    plan = session.sql(f"EXPLAIN INSERT INTO by_season {select}").first().plan
+    session.sql("DROP TABLE by_season")
+    assert "WriteFiles" in plan and ("Sort [" in plan) == sorts

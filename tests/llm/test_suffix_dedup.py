@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from hoopframe.llm import queries
 from hoopframe.llm.suffix_array import bucket_pointers
 from hoopframe.llm.suffix_dedup import remove_repeats
-from tests.llm.corpora import documents, prose, read_rows
+from tests.llm.corpora import documents, prose, read_rows, save_table
 
 
 def by_counting(rows, length):
@@ -97,3 +97,13 @@ def test_the_sample_corpus(spark, sample_dir):
 
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_a_repeated_passage_goes_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    long, short = (" ".join(f"{stem}{n:02}" for n in range(60)) for stem in ("longer", "s"))
+    texts = [f"<{long}>", f"({long})", f"<{short}>", f"({short})", prose(200, 8)]
+    folder = save_table(documents(spark, enumerate(texts)), tmp_path, "documents")
+    found = sorted(queries.repeated_passages(spark, folder).collect())
+    assert len(short) < 400 <= len(long)
+    assert [row.n_bytes for row in found] == list(map(len, texts))
+    assert [row.n_removed for row in found] == [len(long), len(long), 0, 0, 0]

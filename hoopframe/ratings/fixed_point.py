@@ -2,7 +2,7 @@
 
 The teams of a season are hashed into blocks, and a block's values travel as arrays. The links are
 partitioned once, by the block of their team. In a step, every block sends each other block the
-values of just the teams that have played there. That is the step's only shuffle: it never holds
+values of just the teams that its links lead to. That is the step's only shuffle: it never holds
 more than one number per link and unknown, and all terms are summed where their team is.
 
 Plain substitution crawls where a few teams play mostly each other. Each step therefore starts
@@ -68,7 +68,7 @@ class _Blocks:
 
     Attributes:
         teams: The block's teams in the order of their ids, which gives each its ``place``.
-        routes: The ``places`` of the block's teams that have links to an ``opp_block``.
+        routes: The ``places`` of the block's teams that the links of an ``opp_block`` lead to.
         links: The links to an ``opp_block``: their figures, the team's ``place``, and
             ``opp_place``, the opponent's position on the route that comes from there.
     """
@@ -86,7 +86,8 @@ def solve(
 
     Args:
         teams: One row for each team and season of the links, and no others.
-        links: A stored table with one row per team, opponent and season, from both sides.
+        links: Stored rows, one per team, season and opponent whose values the team depends on.
+            Every team needs at least one, which may lead to itself.
 
     Raises:
         ArithmeticError: The tolerance was not met. An unfinished result is never returned.
@@ -122,9 +123,8 @@ def _into_blocks(
         return F.expr(f"{first} + pmod(xxhash64({team}), {by_season(n_blocks)})")
 
     def placed(rows: DataFrame) -> DataFrame:
-        place = F.dense_rank().over(Window.partitionBy("block").orderBy("team_id")) - 1
         dealt = rows.withColumn("block", block("team_id")).repartition(n_tasks, "block")
-        return dealt.withColumn("place", place)
+        return _with_places(dealt)
 
     def cached(rows: DataFrame) -> DataFrame:
         kept = rows.sortWithinPartitions("block").persist()
@@ -132,7 +132,6 @@ def _into_blocks(
         kept.count()  # Spark relies on a cache's partitioning only once it is filled.
         return kept
 
-    # Links are given from both sides, so the opponents in a block are the teams on its route here.
     by_opponent = Window.partitionBy(*BLOCK_PAIR).orderBy("opp_id")
     fields = ["place", "opp_place", *links.drop(*TEAM_SEASON, "opp_id").columns]
     packed_links = cached(
@@ -144,14 +143,31 @@ def _into_blocks(
             F.ceil(F.row_number().over(by_opponent) / LINKS_PER_KEY).alias("piece"),
         )
         .groupBy(*BLOCK_PAIR, "piece")
-        .agg(F.collect_list(F.struct(*fields)).alias("links"))
-        .select(*BLOCK_PAIR, *[f"links.{name}" for name in fields])
+        .agg(F.collect_list(F.struct(*fields)).alias("links"), F.collect_set("opp_id").alias("ids"))
+        .select(*BLOCK_PAIR, "ids", *[f"links.{name}" for name in fields])
     )
-    routes = packed_links.groupBy(*BLOCK_PAIR).agg(
-        F.expr("sort_array(array_distinct(flatten(collect_list(place)))) AS places")
+    packed_teams = cached(_packed(placed(teams), ["place", *teams.columns]))
+    routes = cached(_routes(packed_teams, packed_links, n_tasks))
+    return _Blocks(packed_teams, routes, packed_links.drop("ids"), n_tasks)
+
+
+def _routes(teams: DataFrame, links: DataFrame, n_tasks: int) -> DataFrame:
+    """Look up, in the opponents' own block, the places of the ``ids`` that packed links lead to."""
+    wanted = links.selectExpr("opp_block AS block", "block AS opp_block", "ids")
+    everyone = teams.selectExpr("block", "NULL AS opp_block", "team_id AS ids")
+    listed = wanted.unionByName(everyone).repartition(n_tasks, "block")
+    return (
+        _with_places(listed.select(*BLOCK_PAIR, F.explode("ids").alias("team_id")))
+        .dropna(subset="opp_block")
+        .groupBy(*BLOCK_PAIR)
+        .agg(F.expr("sort_array(collect_set(place)) AS places"))
     )
-    packed_teams = _packed(placed(teams), ["place", *teams.columns])
-    return _Blocks(cached(packed_teams), cached(routes), packed_links, n_tasks)
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add the team's ``place`` in its block. The rows must name all teams of the block."""
+    by_id = Window.partitionBy("block").orderBy("team_id")
+    return rows.withColumn("place", F.dense_rank().over(by_id) - 1)
 
 
 def _iterate(

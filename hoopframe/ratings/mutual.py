@@ -1,6 +1,7 @@
 """Ratings that are defined by each other: a team's depends on those of all its opponents.
 
-Each takes team-games between two different teams, and stops on a proven bound for its error.
+Each takes both team-games of games between two different teams, and stops on a proven bound for
+its error.
 """
 
 from pyspark.sql import DataFrame
@@ -100,11 +101,15 @@ def win_graph_ratings(
     Args:
         tolerance: The greatest relative error of any rating.
     """
-    records = opponent_records(contests, n_wins=F.sum("win"))
+    wins = opponent_records(contests.where("win = 1")).withColumn("n_wins", F.col("n_games"))
+    totals = (
+        _from_both_sides(wins, n_wins="0")
+        .groupBy(*TEAM_SEASON)
+        .agg(*sums(["n_wins"]), F.expr("sum(n_games - n_wins) AS n_losses"))
+    )
     # The unknown is one such part, so the links need not know how many losses a team has.
     teams = (
-        records.groupBy(*TEAM_SEASON)
-        .agg(*sums(["n_wins"]), F.expr("sum(n_games - n_wins) AS n_losses"))
+        materialize(totals)
         .withColumn("n_parts", F.expr("greatest(n_losses, 1)"))
         .withColumn("part", 1 / (1 - damping) / F.col("n_parts"))
     )
@@ -115,9 +120,11 @@ def win_graph_ratings(
         tolerance=tolerance,
         weight="pow(n_parts, 2) / (n_wins + 1)",
     )
-    solved = solve(teams, records.drop("n_games"), equations)
-    totals = solved.groupBy("season").agg(F.expr("sum(part * n_parts) AS total"))
-    return lookup(solved, totals, ["season"]).selectExpr(
+    # Credit flows only to winners. A team without a win gets a link to itself that carries none.
+    winless = teams.where("n_wins = 0").selectExpr(*TEAM_SEASON, "team_id AS opp_id", "n_wins")
+    solved = solve(teams, wins.drop("n_games").unionByName(winless), equations)
+    seasons = solved.groupBy("season").agg(F.expr("sum(part * n_parts) AS total"))
+    return lookup(solved, seasons, ["season"]).selectExpr(
         *TEAM_SEASON, "n_wins", "n_losses", "part * n_parts / total AS rating"
     )
 
@@ -154,6 +161,14 @@ def paired_comparison_strengths(contests: DataFrame, tolerance: float = 5e-3) ->
     return solved.selectExpr(*TEAM_SEASON, "n_games", "n_wins", "exp(log_s) AS strength")
 
 
+def _from_both_sides(records: DataFrame, **opposite: str) -> DataFrame:
+    """Each record, and the same as the opponent sees it, given SQL for the figures that differ."""
+    swapped = {"team_id": "opp_id", "opp_id": "team_id", **opposite}
+    sides = {name: F.expr(f"IF(is_own, {name}, {other})") for name, other in swapped.items()}
+    doubled = records.selectExpr("*", "explode(array(true, false)) AS is_own")
+    return doubled.withColumns(sides).drop("is_own")
+
+
 def _team_totals(records: DataFrame, *figures: str) -> DataFrame:
     """Each team's ``n_games``, its sums of the figures, and ``n_busy`` games against busy teams."""
     totals = materialize(records.groupBy(*TEAM_SEASON).agg(*sums(["n_games", *figures])))

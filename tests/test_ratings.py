@@ -8,6 +8,7 @@ from pytest import approx
 
 from hoopframe.plans import ratings
 from hoopframe.plans.workflow_sql import STEPS
+from hoopframe.ratings import mutual
 from hoopframe.ratings.components import schedule_components
 from hoopframe.ratings.fixed_point import Equations, solve
 from hoopframe.sources.scratch import LoopHistory, small_table
@@ -196,3 +197,51 @@ def test_a_step_of_paired_strengths_shuffles_only_the_values_sent(
     monkeypatch.setattr(LoopHistory, "append", inspect_and_append)
     test_paired_strengths_make_expected_wins_match_actual_ones(spark, hub_dir)
     assert len(steps) > 1 and shuffles == [[["sender", "block", "sent_log_s"]]] * len(steps)
+
+
+def test_links_may_lead_one_way_across_blocks(spark, steps):
+    ids = range(1, 13)
+    teams = small_table(spark, [(2015, n, 0.0) for n in ids], "season int, team_id long, x double")
+    leading_on = [(2015, n, n + 6, 1) if n <= 6 else (2015, n, n, 0) for n in ids]
+    links = small_table(spark, leading_on, "season int, team_id long, opp_id long, share int")
+    terms, updates = {"total": "share * opp_x"}, {"x": "team_id + total"}
+    adding = Equations(terms, updates, "max(abs(x_change))", tolerance=1e-6)
+    found = dict(solve(teams, links, adding, max_steps=8).select("team_id", "x").collect())
+    assert found == approx({n: 2 * n + 6 if n <= 6 else n for n in ids}, abs=1e-5)
+
+
+@pytest.fixture
+def prepare(spark, tmp_path, monkeypatch):
+    """Start a job on five games. Gives its teams, its links and how many of those it stores."""
+    games = [
+        game(1, 1, 2, w_score=70, l_score=60, w_loc="H"),
+        game(2, 1, 2, w_score=64, l_score=60, w_loc="A"),
+        game(3, 2, 1, w_score=63, l_score=60, w_loc="H"),
+        game(4, 2, 3, w_score=65, l_score=60, w_loc="N"),
+        game(5, 4, 3, w_score=61, l_score=60, w_loc="N"),
+    ]
+    folder, seen, store = write_league(tmp_path, games=games), {}, mutual.opponent_records
+
+    def store_and_count(team_games, **totals):
+        records = store(team_games, **totals)
+        seen["n_stored"] = records.count()
+        return records
+
+    def note(teams, links, _equations):
+        seen.update(teams=teams.orderBy("team_id").collect(), links=links.drop("season").collect())
+        return teams
+
+    def start(job):
+        job(spark, folder)
+        return seen["teams"], sorted(seen["links"]), seen["n_stored"]
+
+    monkeypatch.setattr(mutual, "opponent_records", store_and_count)
+    monkeypatch.setattr(mutual, "solve", note)
+    return start
+
+
+def test_the_win_graph_links_a_team_only_to_those_that_it_beat(prepare):
+    teams, links, n_stored = prepare(ratings.win_graph_ratings)
+    assert [(team.n_wins, team.n_losses) for team in teams] == [(2, 1), (2, 2), (0, 2), (1, 0)]
+    assert links == [(1, 2, 2), (2, 1, 1), (2, 3, 1), (3, 3, 0), (4, 3, 1)]
+    assert n_stored == 4

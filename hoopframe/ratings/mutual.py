@@ -4,7 +4,7 @@ Each takes both team-games of games between two different teams, and stops on a
 its error.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.columns import TEAM_SEASON
@@ -30,15 +30,11 @@ def margin_ratings(contests: DataFrame, tolerance: float = 0.04) -> DataFrame:
         tolerance: The greatest error of any rating, in points.
     """
     scored = contests.withColumns({"margin": margin(), "venue": venue_sign("team_loc")})
-    records = opponent_records(
-        scored.where("margin IS NOT NULL"),
-        lead=F.sum("margin"),
-        venues=F.sum("venue"),
-        home_lead=F.expr("sum(margin) FILTER (WHERE venue = 1)"),
-        n_home=F.expr("count_if(venue = 1)"),
-    )
-    home_edges = records.groupBy("season").agg(
-        F.expr("coalesce(try_divide(sum(home_lead), sum(n_home)), 0) AS home_edge")
+    kept = scored.where("margin IS NOT NULL")
+    pairs = _pair_records(kept, lead=F.sum("margin"), venues=F.sum("venue"))
+    records = _from_both_sides(pairs, lead="-lead", venues="-venues")
+    home_edges = kept.groupBy("season").agg(
+        F.expr("coalesce(avg(margin) FILTER (WHERE venue = 1), 0) AS home_edge")
     )
     totals = _team_totals(records, "lead", "venues")
     teams = lookup(totals, home_edges, ["season"]).selectExpr(
@@ -66,7 +62,8 @@ def adjusted_efficiency(metrics: DataFrame, tolerance: float = 9e-4) -> DataFram
         tolerance: The greatest relative error of any value.
     """
     complete = metrics.where("team_poss > 0 AND opp_poss > 0").dropna(subset=["team_oe", "team_de"])
-    records = opponent_records(complete, offence=F.sum("team_oe"), defence=F.sum("team_de"))
+    pairs = _pair_records(complete, offence=F.sum("team_oe"), defence=F.sum("team_de"))
+    records = _from_both_sides(pairs, offence="defence", defence="offence")
     league_means = records.groupBy("season").agg(F.expr("sum(offence) / sum(n_games) AS par"))
     totals = _team_totals(records, "offence", "defence")
     teams = lookup(totals, league_means, ["season"]).selectExpr(
@@ -161,6 +158,11 @@ def paired_comparison_strengths(contests: DataFrame, tolerance: float = 5e-3) ->
     return solved.selectExpr(*TEAM_SEASON, "n_games", "n_wins", "exp(log_s) AS strength")
 
 
+def _pair_records(contests: DataFrame, **totals: Column) -> DataFrame:
+    """One stored record per pair of teams and season, from the side of the lower id."""
+    return opponent_records(contests.where("team_id < opp_id"), **totals)
+
+
 def _from_both_sides(records: DataFrame, **opposite: str) -> DataFrame:
     """Each record, and the same as the opponent sees it, given SQL for the figures that differ."""
     swapped = {"team_id": "opp_id", "opp_id": "team_id", **opposite}

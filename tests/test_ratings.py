@@ -245,3 +245,16 @@ def test_the_win_graph_links_a_team_only_to_those_that_it_beat(prepare):
     assert [(team.n_wins, team.n_losses) for team in teams] == [(2, 1), (2, 2), (0, 2), (1, 0)]
     assert links == [(1, 2, 2), (2, 1, 1), (2, 3, 1), (3, 3, 0), (4, 3, 1)]
     assert n_stored == 4
+
+
+def test_margins_are_stored_once_per_pair_and_count_for_both_teams(prepare):
+    teams, links, n_stored = prepare(ratings.margin_ratings)
+    assert [team.neutral_lead for team in teams] == [14, -9, -6, 1]
+    assert links == [(1, 2, 3), (2, 1, 3), (2, 3, 1), (3, 2, 1), (3, 4, 1), (4, 3, 1)]
+    assert n_stored == 3
+
+
+def test_efficiencies_are_stored_once_per_pair(prepare):
+    teams, links, n_stored = prepare(ratings.iterated_adjusted_efficiency)
+    assert [team.n_games for team in teams] == [3, 4, 2, 1]
+    assert (len(links), n_stored) == (6, 3)

@@ -136,7 +136,8 @@ def paired_comparison_strengths(contests: DataFrame, tolerance: float = 5e-3) ->
     Args:
         tolerance: The greatest relative gap between any team's expected and actual wins.
     """
-    records = opponent_records(contests, n_wins=F.sum("win"))
+    pairs = _pair_records(contests, n_wins=F.sum("win"))
+    records = _from_both_sides(pairs, n_wins="n_games - n_wins")
     teams = (
         records.groupBy(*TEAM_SEASON)
         .agg(*sums(["n_games", "n_wins"]))

@@ -258,3 +258,11 @@ def test_efficiencies_are_stored_once_per_pair(prepare):
     teams, links, n_stored = prepare(ratings.iterated_adjusted_efficiency)
     assert [team.n_games for team in teams] == [3, 4, 2, 1]
     assert (len(links), n_stored) == (6, 3)
+
+
+def test_wins_are_stored_once_per_pair_and_count_for_both_teams(prepare):
+    teams, links, n_stored = prepare(ratings.paired_comparison_strengths)
+    assert [(team.n_games, team.n_wins) for team in teams] == [(3, 2), (4, 2), (2, 0), (1, 1)]
+    assert links[:3] == [(1, 2, 3, 2), (2, 1, 3, 1), (2, 3, 1, 1)]
+    assert links[3:] == [(3, 2, 1, 0), (3, 4, 1, 0), (4, 3, 1, 1)]
+    assert n_stored == 3

@@ -13,7 +13,7 @@ from hoopframe.sources import files
 from hoopframe.sources.csv_records import has_odd_quotes, read_lines, read_records
 from hoopframe.sources.league import League
 from hoopframe.sources.schemas import LEAGUE_TABLES, TEXT, table_schema
-from hoopframe.sources.scratch import materialize
+from hoopframe.sources.scratch import COMPACT_PARQUET, materialize
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +51,8 @@ DIALECT = {
 # A file whose fields may hold line breaks is read by one task, so no written file gets large.
 WRITE_OPTIONS = {**DIALECT, "maxRecordsPerFile": "500000"}
 
-# As text, figures take ten times their size in Parquet. The fastest level saves most of that.
-GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# As text, figures take ten times their size in Parquet. Higher levels than this save little more.
+GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 # Nulls are written as nothing and empty text as "". Naming a null marker keeps the two apart.
 READ_BACK_OPTIONS = {**DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\uffff"}
@@ -150,7 +150,8 @@ def load_csv(
             .withColumn(BAD_LINE, F.when(~is_sound, F.col("value")))
             .where(F.when(F.isnull(BAD_LINE), is_wanted).otherwise(~_is_header(headers)))
             .select(*[column.alias(name) for name, column in columns.items()], BAD_LINE)
-            .observe(problems, F.min(BAD_LINE).alias("bad"), open_quote)
+            .observe(problems, F.min(BAD_LINE).alias("bad"), open_quote),
+            options=COMPACT_PARQUET,
         )
         return stored.drop(BAD_LINE), problems.get["bad"], problems.get["open_quote"]
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopframe import Settings
+from hoopframe.columns import DIFFERENTIALS
 from hoopframe.operators import form, rankings, schedule, strength
 from hoopframe.plans import inspection, teams, workflow
 from hoopframe.plans.workflow import GAME_STEPS, STAGES, Workflow
@@ -131,3 +132,10 @@ def test_team_figures_are_summed_before_names_scatter_the_games(spark, sample_di
     for figures in (flow.averages, flow.win_rates):
         assert set(flow.league.games.inputFiles()) <= set(figures.inputFiles())
         assert set(flow.games.inputFiles()).isdisjoint(figures.inputFiles())
+
+
+def test_the_gaps_are_worked_out_from_the_stored_comparisons(spark, odd_dir):
+    comparisons = Workflow.read(spark, odd_dir, stored=["comparisons"]).comparisons
+    stored = spark.read.parquet(*comparisons.inputFiles())
+    assert set(stored.columns).isdisjoint(DIFFERENTIALS)
+    assert_same_rows(comparisons, Workflow.read(spark, odd_dir).comparisons)

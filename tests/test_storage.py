@@ -179,3 +179,14 @@ def test_seasons_are_written_unsorted_unless_the_user_asks(spark, tmp_path, open
     plan = session.sql(f"EXPLAIN INSERT INTO by_season {select}").first().plan
     session.sql("DROP TABLE by_season")
     assert "WriteFiles" in plan and ("Sort [" in plan) == sorts
+
+
+def test_exports_and_loaded_tables_are_stored_compactly(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("id", "pmod(hash(id), 90) / 7D AS rate")
+    write_csv(rows, str(tmp_path), "packed", gzip=True)
+    (part,) = tmp_path.glob("packed/part-*")
+    at_fastest_level = gzip.compress(gzip.decompress(part.read_bytes()), 1)
+    assert part.stat().st_size < 0.95 * len(at_fastest_level)
+    loaded = load_csv(spark, str(tmp_path / "packed"), rows.schema)
+    assert all(path.endswith(".zstd.parquet") for path in loaded.inputFiles())
+    assert sorted(loaded.collect()) == rows.collect()

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from hoopframe.llm import queries
 from hoopframe.llm.suffix_array import bucket_pointers
@@ -86,6 +87,25 @@ def test_crowded_buckets_are_split_without_loss(spark, length):
     assert_as_counted(spark, rows, length, bucket_runs=2)
 
 
+@pytest.mark.parametrize(("bucket_runs", "n_tables"), [(1024, 2), (2, 6)])
+def test_few_tables_are_written_and_none_stays_cached(spark, monkeypatch, bucket_runs, n_tables):
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, *args, **kwargs):
+        written.append(path)
+        write(writer, path, *args, **kwargs)
+
+    def cached():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    cached_before, passage = cached(), prose(100, 0)
+    rows = [(n, f"{prose(60, n)} {passage} {prose(60, 100 + n)}") for n in range(1, 30)]
+    assert_as_counted(spark, rows, 400, bucket_runs=bucket_runs)
+    assert len(written) == n_tables
+    assert cached() <= cached_before
+
+
 def test_the_sample_corpus(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
     expected = [
